@@ -117,3 +117,28 @@ def design_layout_tally(spark: SparkSession, root: str) -> DataFrame:
 def design_pair_tally(spark: SparkSession, root: str) -> DataFrame:
     """Users per (color, layout) pair, among users with both votes."""
     return tally(*_inputs(spark, root), "color", "layout")
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_LATEST = """(SELECT key, {v}, record_ts AS updated_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC) AS rn
+    FROM {t} WHERE key IS NOT NULL)
+  WHERE rn = 1 AND NOT tombstone AND {v} IS NOT NULL)"""
+
+COLOR_VOTE_CURRENT_SQL = "SELECT * FROM " + _LATEST.format(v="color", t="color_vote_log")
+LAYOUT_VOTE_CURRENT_SQL = "SELECT * FROM " + _LATEST.format(v="layout", t="layout_vote_log")
+
+_PAIRS = ("WITH c AS " + _LATEST.format(v="color", t="color_vote_log")
+          + ", l AS " + _LATEST.format(v="layout", t="layout_vote_log") + "\n")
+
+DESIGN_VOTE_INNER_SQL = _PAIRS + "SELECT c.key, color, layout FROM c JOIN l ON c.key = l.key"
+DESIGN_VOTE_LEFT_SQL = _PAIRS + "SELECT c.key, color, layout FROM c LEFT JOIN l ON c.key = l.key"
+DESIGN_VOTE_OUTER_SQL = _PAIRS + ("SELECT coalesce(c.key, l.key) AS key, color, layout "
+                                  "FROM c FULL OUTER JOIN l ON c.key = l.key")
+DESIGN_COLOR_TALLY_SQL = _PAIRS + ("SELECT color, count(*) AS voters "
+                                   "FROM c JOIN l ON c.key = l.key GROUP BY color")
+DESIGN_LAYOUT_TALLY_SQL = _PAIRS + ("SELECT layout, count(*) AS voters "
+                                    "FROM c JOIN l ON c.key = l.key GROUP BY layout")
+DESIGN_PAIR_TALLY_SQL = _PAIRS + ("SELECT color, layout, count(*) AS voters "
+                                  "FROM c JOIN l ON c.key = l.key GROUP BY color, layout")

@@ -95,3 +95,34 @@ def sentiment_by_word(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_hourly_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Good and bad word occurrences per location and wall-clock hour."""
     return hourly_counts_by_location(read_topic(spark, root, TABLE))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_OCCURRENCES = """WITH r AS (SELECT DISTINCT * FROM feedback_log WHERE feedback IS NOT NULL),
+t AS (SELECT src_partition, src_offset, key, location, feedbackDateTime, record_ts,
+             unnest(regexp_split_to_array(lower(feedback), '[ \\t\\n\\r\\v\\f]+')) AS word FROM r),
+o AS (SELECT *, CASE WHEN word IN ('happy', 'good', 'helpful') THEN 'good' ELSE 'bad' END AS sentiment
+      FROM t WHERE word IN ('happy', 'good', 'helpful', 'angry', 'sad', 'bad'))
+"""
+
+GOOD_WORDS_SQL = _OCCURRENCES + """
+SELECT src_partition, src_offset, key, word FROM o WHERE sentiment = 'good'"""
+
+GOOD_WORDS_BY_LOCATION_SQL = _OCCURRENCES + """
+SELECT src_partition, src_offset, location, word FROM o WHERE sentiment = 'good'"""
+
+SENTIMENT_WORDS_SQL = _OCCURRENCES + """
+SELECT src_partition, src_offset, location, word, sentiment FROM o"""
+
+SENTIMENT_BY_LOCATION_SQL = _OCCURRENCES + """
+SELECT sentiment, location, count(*) AS word_count FROM o WHERE location IS NOT NULL GROUP BY ALL"""
+
+SENTIMENT_BY_WORD_SQL = _OCCURRENCES + """
+SELECT sentiment, word, count(*) AS word_count FROM o GROUP BY ALL"""
+
+SENTIMENT_HOURLY_BY_LOCATION_SQL = _OCCURRENCES + """
+SELECT location, sentiment,
+       date_trunc('hour', coalesce(feedbackDateTime, timezone('UTC', record_ts))) AS hour_start,
+       count(*) AS word_count
+FROM o WHERE location IS NOT NULL GROUP BY ALL"""

@@ -79,3 +79,27 @@ def flash_vote_tally_timed(spark: SparkSession, root: str) -> DataFrame:
 def flash_vote_distinct_voters_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct customers who ever voted for each item."""
     return distinct_voters_estimate(read_topic(spark, root, TABLE))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_CURRENT = """WITH v AS (SELECT DISTINCT * FROM flash_vote_log
+                         WHERE NOT tombstone AND customerId IS NOT NULL{extra}),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customerId
+                     ORDER BY record_ts DESC, src_partition DESC, src_offset DESC) AS rn FROM v)
+      WHERE rn = 1)
+"""
+
+FLASH_CURRENT_VOTE_SQL = _CURRENT.format(extra="") + """
+SELECT customerId, itemName, record_ts AS vote_ts FROM c WHERE itemName IS NOT NULL"""
+
+_TALLY = """
+SELECT i.itemName, count(c.customerId) AS votes
+FROM (SELECT DISTINCT itemName FROM v WHERE itemName IS NOT NULL) i
+LEFT JOIN c ON c.itemName = i.itemName GROUP BY i.itemName"""
+
+FLASH_VOTE_TALLY_SQL = _CURRENT.format(extra="") + _TALLY
+
+FLASH_VOTE_TALLY_TIMED_SQL = _CURRENT.format(
+    extra=" AND record_ts BETWEEN TIMESTAMPTZ '2026-03-14 08:40:00+00' "
+          "AND TIMESTAMPTZ '2026-03-14 08:50:00+00'") + _TALLY

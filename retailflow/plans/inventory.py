@@ -163,3 +163,58 @@ def inventory_late_records(spark: SparkSession, root: str) -> DataFrame:
 def inventory_quantity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of movement quantity per item key."""
     return quantity_quantiles(read_topic(spark, root, TABLE))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_DISTINCT_KEYED = """WITH r AS (SELECT DISTINCT * FROM inventory_log WHERE key IS NOT NULL),
+m AS (SELECT *, CASE WHEN type = 'ADD' THEN quantity ELSE -quantity END AS signed,
+             coalesce(timezone('UTC', transactionTime), record_ts) AS event_ts FROM r)
+"""
+
+INVENTORY_GROSS_SQL = _DISTINCT_KEYED + """
+SELECT key, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM m GROUP BY key"""
+
+INVENTORY_NET_SQL = _DISTINCT_KEYED + """
+SELECT key, CAST(sum(signed) AS BIGINT) AS net_quantity FROM m GROUP BY key"""
+
+INVENTORY_EVENT_TIME_SQL = """
+SELECT src_partition, src_offset, key, item, location, quantity, type, transactionTime,
+       coalesce(timezone('UTC', transactionTime), record_ts) AS event_ts
+FROM (SELECT DISTINCT * FROM inventory_log)"""
+
+INVENTORY_TUMBLING_SQL = _DISTINCT_KEYED + """
+SELECT key, to_timestamp((epoch_us(event_ts) // 3600000000) * 3600) AS window_start,
+       to_timestamp((epoch_us(event_ts) // 3600000000 + 1) * 3600) AS window_end,
+       CAST(sum(signed) AS BIGINT) AS net_quantity
+FROM m GROUP BY ALL"""
+
+INVENTORY_HOPPING_SQL = _DISTINCT_KEYED + """
+SELECT key, to_timestamp(((epoch_us(event_ts) // 1200000000) - k) * 1200) AS window_start,
+       to_timestamp(((epoch_us(event_ts) // 1200000000) - k) * 1200 + 3600) AS window_end,
+       CAST(sum(signed) AS BIGINT) AS net_quantity
+FROM m, (SELECT unnest([0, 1, 2]) AS k) GROUP BY ALL"""
+
+INVENTORY_RUNNING_TOTAL_SQL = _DISTINCT_KEYED + """
+SELECT src_partition, src_offset, key,
+       CAST(sum(signed) OVER (PARTITION BY key ORDER BY src_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net
+FROM m"""
+
+INVENTORY_TUMBLING_LOCAL_ZONE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM inventory_log WHERE key IS NOT NULL),
+m AS (SELECT *, CASE WHEN type = 'ADD' THEN quantity ELSE -quantity END AS signed,
+             coalesce(timezone('Europe/Berlin', transactionTime), record_ts) AS event_ts FROM r)
+SELECT key, to_timestamp((epoch_us(event_ts) // 3600000000) * 3600) AS window_start,
+       to_timestamp((epoch_us(event_ts) // 3600000000 + 1) * 3600) AS window_end,
+       CAST(sum(signed) AS BIGINT) AS net_quantity
+FROM m GROUP BY ALL"""
+
+INVENTORY_LATE_RECORDS_SQL = _DISTINCT_KEYED + """
+SELECT src_partition, src_offset, key, event_ts, window_end, stream_time FROM (
+  SELECT src_partition, src_offset, key, event_ts,
+         to_timestamp((epoch_us(event_ts) // 3600000000 + 1) * 3600) AS window_end,
+         max(event_ts) OVER (ORDER BY record_ts, src_partition, src_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM m)
+WHERE window_end + INTERVAL 23 HOUR <= stream_time"""

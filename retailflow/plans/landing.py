@@ -70,3 +70,14 @@ def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = No
         out = out.unionByName(r)
     return out.groupBy("table_name").agg(F.sum("_r").cast("bigint").alias("rows_read"),
                                          F.sum("_k").cast("bigint").alias("records_kept"))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+TOPIC_REPLAY_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, src_partition, src_offset, count(*) AS copies "
+    f"FROM {t} GROUP BY src_partition, src_offset HAVING count(*) > 1" for t in TOPIC_TABLES)
+
+TOPIC_DEDUP_MERGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
+    f"count(DISTINCT (src_partition, src_offset)) AS records_kept FROM {t}" for t in TOPIC_TABLES)

@@ -221,3 +221,71 @@ def order_fanout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     _masked(spark, root).write.mode("overwrite").parquet(stage)
     paths = write_fanout(spark.read.parquet(stage), out_dir)
     return fanout_counts(spark, paths)
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_MASKED = """WITH m AS (
+  SELECT * REPLACE (regexp_replace(creditCardNumber, '[0-9]{12}', '************') AS creditCardNumber)
+  FROM (SELECT DISTINCT * FROM order_log))
+"""
+
+ORDERS_MASKED_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, record_ts, orderId, orderNumber, orderLocation,
+       orderDateTime, creditCardNumber, id, itemName, price, quantity FROM m"""
+
+ORDER_PATTERN_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, itemName, CAST(price AS BIGINT) * quantity AS totalAmount,
+       orderDateTime, orderLocation, orderNumber FROM m"""
+
+ORDER_PATTERN_ROUTED_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, itemName, CAST(price AS BIGINT) * quantity AS totalAmount,
+       orderDateTime, orderLocation, orderNumber,
+       CASE WHEN starts_with(itemName, 'Plastic') THEN 'plastic' ELSE 'notplastic' END AS route
+FROM m"""
+
+REWARD_LARGE_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, orderId, orderNumber, orderLocation, orderDateTime, id,
+       itemName, price, quantity FROM m WHERE quantity > 5"""
+
+REWARD_LARGE_EXPENSIVE_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, orderId, orderNumber, orderLocation, orderDateTime, id,
+       itemName, price, quantity FROM m WHERE quantity > 5 AND price > 10"""
+
+REWARD_BY_LOCATION_SQL = _MASKED + """
+SELECT src_partition, src_offset, orderLocation AS key, orderId, orderNumber, orderLocation,
+       orderDateTime, id, itemName, price, quantity FROM m WHERE quantity > 5 AND price > 10"""
+
+ORDER_STORAGE_ENCODED_SQL = _MASKED + """
+SELECT src_partition, src_offset, to_base64(encode(orderNumber)) AS key, orderId, orderNumber,
+       orderLocation, orderDateTime, creditCardNumber, id, itemName, price, quantity FROM m"""
+
+FRAUD_ALERTS_SQL = _MASKED + """
+SELECT src_partition, src_offset, key, orderId, orderNumber, orderLocation, orderDateTime,
+       creditCardNumber, id, itemName, price, quantity FROM m
+WHERE starts_with(upper(orderLocation), 'C')"""
+
+FRAUD_TOTALS_SQL = _MASKED + """
+SELECT src_partition, src_offset, substring(orderLocation, 1, 1) || '***' AS location_redacted,
+       CAST(price AS BIGINT) * quantity AS total_amount FROM m
+WHERE starts_with(upper(orderLocation), 'C')"""
+
+CARD_MASK_LEAKS_SQL = _MASKED + """
+SELECT * FROM (
+  SELECT src_partition, src_offset, orderNumber, creditCardNumber AS masked_card,
+         CAST(length(regexp_replace(creditCardNumber, '[^0-9]', '', 'g')) AS INTEGER) AS digit_count
+  FROM m WHERE creditCardNumber IS NOT NULL)
+WHERE digit_count >= 12"""
+
+ORDER_REVENUE_HOURLY_SQL = """
+SELECT orderLocation,
+       date_trunc('hour', coalesce(orderDateTime, timezone('UTC', record_ts))) AS hour_start,
+       count(*) AS line_count, CAST(sum(CAST(price AS BIGINT) * quantity) AS BIGINT) AS revenue
+FROM (SELECT DISTINCT * FROM order_log) WHERE orderLocation IS NOT NULL GROUP BY ALL"""
+
+ORDER_FANOUT_SQL = _MASKED + """
+SELECT 'pattern_plastic' AS output, count(*) AS rows_written FROM m WHERE starts_with(itemName, 'Plastic')
+UNION ALL SELECT 'pattern_notplastic', count(*) FROM m WHERE NOT coalesce(starts_with(itemName, 'Plastic'), false)
+UNION ALL SELECT 'reward', count(*) FROM m WHERE quantity > 5 AND price > 10
+UNION ALL SELECT 'storage', count(*) FROM m
+UNION ALL SELECT 'fraud', count(*) FROM m WHERE starts_with(upper(orderLocation), 'C')"""

@@ -124,3 +124,35 @@ def order_payment_outer(spark: SparkSession, root: str) -> DataFrame:
 def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
     """How long after the order each payment method pays, over matched pairs."""
     return delay_by_method(*_inputs(spark, root))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_SIDES = """WITH o AS (SELECT src_partition AS order_partition, src_offset AS order_offset, key AS o_key,
+                   onlineOrderNumber, orderDateTime, totalAmount, username,
+                   coalesce(timezone('UTC', orderDateTime), record_ts) AS o_ts
+            FROM (SELECT DISTINCT * FROM online_order_log WHERE key IS NOT NULL)),
+p AS (SELECT src_partition AS payment_partition, src_offset AS payment_offset, key AS p_key,
+             paymentDateTime, paymentMethod,
+             coalesce(timezone('UTC', paymentDateTime), record_ts) AS p_ts
+      FROM (SELECT DISTINCT * FROM online_payment_log WHERE key IS NOT NULL))
+"""
+
+_COLUMNS = """SELECT order_partition, order_offset, payment_partition, payment_offset,
+       {key} AS key, onlineOrderNumber, orderDateTime, paymentDateTime, paymentMethod,
+       CAST(NULL AS VARCHAR) AS paymentNumber, {amount} AS totalAmount, username
+FROM o {join} JOIN p ON o.o_key = p.p_key
+  AND p.p_ts BETWEEN o.o_ts - INTERVAL 1 HOUR AND o.o_ts + INTERVAL 1 HOUR"""
+
+ORDER_PAYMENT_INNER_SQL = _SIDES + _COLUMNS.format(key="o_key", amount="totalAmount", join="INNER")
+ORDER_PAYMENT_LEFT_SQL = _SIDES + _COLUMNS.format(key="o_key", amount="totalAmount", join="LEFT")
+ORDER_PAYMENT_OUTER_SQL = _SIDES + _COLUMNS.format(
+    key="coalesce(o_key, p_key)", amount="coalesce(totalAmount, 0)", join="FULL OUTER")
+
+PAYMENT_DELAY_BY_METHOD_SQL = _SIDES + """
+SELECT paymentMethod, count(*) AS pair_count, CAST(trunc(min(d)) AS BIGINT) AS min_delay_s,
+       CAST(trunc(max(d)) AS BIGINT) AS max_delay_s, avg(d) AS avg_delay_s
+FROM (SELECT paymentMethod, (epoch_us(p_ts) - epoch_us(o_ts)) / 1e6 AS d
+      FROM o JOIN p ON o.o_key = p.p_key
+       AND p.p_ts BETWEEN o.o_ts - INTERVAL 1 HOUR AND o.o_ts + INTERVAL 1 HOUR)
+GROUP BY paymentMethod"""

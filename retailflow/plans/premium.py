@@ -92,3 +92,37 @@ def premium_members_current(spark: SparkSession, root: str) -> DataFrame:
 def premium_offer_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Premium offers per level."""
     return offers_by_level(*_inputs(spark, root))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+_AT_PURCHASE = """WITH ev AS (
+  SELECT key AS k, record_ts AS ts, 0 AS kind, src_offset AS off, NULL::INTEGER AS pp,
+         NULL::BIGINT AS po, NULL::VARCHAR AS purchaseNumber,
+         {'l': CASE WHEN NOT tombstone AND lower(level) IN ('gold', 'diamond') THEN level END} AS u
+  FROM (SELECT DISTINCT * FROM premium_user_log WHERE key IS NOT NULL)
+  UNION ALL
+  SELECT username, record_ts, 1, src_offset, src_partition, src_offset, purchaseNumber, NULL
+  FROM (SELECT DISTINCT * FROM premium_purchase_log WHERE username IS NOT NULL)),
+lv AS (SELECT pp AS src_partition, po AS src_offset, k AS username, purchaseNumber, kind,
+              (last_value(u IGNORE NULLS) OVER (PARTITION BY k ORDER BY ts, kind, off
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).l AS level
+       FROM ev)
+"""
+
+PREMIUM_OFFER_LEFT_SQL = _AT_PURCHASE + """
+SELECT src_partition, src_offset, username, level, purchaseNumber FROM lv WHERE kind = 1"""
+
+PREMIUM_OFFER_INNER_SQL = _AT_PURCHASE + """
+SELECT src_partition, src_offset, username, level, purchaseNumber FROM lv
+WHERE kind = 1 AND level IS NOT NULL"""
+
+PREMIUM_OFFER_BY_LEVEL_SQL = _AT_PURCHASE + """
+SELECT lower(level) AS level, count(*) AS offer_count FROM lv
+WHERE kind = 1 AND level IS NOT NULL GROUP BY ALL"""
+
+PREMIUM_MEMBERS_CURRENT_SQL = """
+SELECT key, level, record_ts AS updated_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM premium_user_log WHERE key IS NOT NULL))
+WHERE rn = 1 AND NOT tombstone AND lower(level) IN ('gold', 'diamond')"""

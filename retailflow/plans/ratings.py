@@ -93,3 +93,13 @@ def rating_running_histogram(spark: SparkSession, root: str) -> DataFrame:
 def rating_final_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Final rating count, sum, mean and histogram per location."""
     return final_by_location(read_topic(spark, root, TABLE))
+
+
+# --- reference SQL (DuckDB, topic tables registered under their names) -------
+
+RATING_RUNNING_AVERAGE_SQL = """
+SELECT src_partition, src_offset, key, location,
+       CAST(sum(rating) OVER w AS DOUBLE) / count(*) OVER w AS averageRating
+FROM (SELECT DISTINCT * FROM feedback_log WHERE location IS NOT NULL)
+WINDOW w AS (PARTITION BY location ORDER BY record_ts, src_partition, src_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
