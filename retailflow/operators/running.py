@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.session import ship_package
+
 BUCKET = "_bucket"
 
 
@@ -98,12 +100,14 @@ def running_histogram(df: DataFrame, group: Sequence[str], order: Sequence[str],
     ``run_count`` and ``run_sum``.  ``keep`` lists the input columns to carry
     through.  Values must be integers.
 
-    The in-bucket step runs as ``applyInPandas`` over ``(group, bucket)``
-    groups, since Spark has no windowed map-of-counts aggregate; bucket
-    width bounds each pandas group.  The carry step runs per group over the
-    bucket histogram table, which has at most (buckets x distinct values)
-    rows per group.
+    Spark has no windowed map-of-counts aggregate, so the in-bucket step is
+    one vectorised ``mapInPandas`` pass over rows hash-partitioned by
+    ``(group, bucket)`` and sorted by the order: work is linear in the rows
+    and no group is ever held whole in memory.  The carry step runs per
+    group over the bucket histogram table, which has at most
+    (buckets x distinct values) rows per group.
     """
+    ship_package(df.sparkSession)
     rows = df.withColumn(BUCKET, bucket)
     group_fields = [rows.schema[g] for g in group]
 
@@ -126,29 +130,83 @@ def running_histogram(df: DataFrame, group: Sequence[str], order: Sequence[str],
     carry = bucket_hist.groupBy(*group).applyInPandas(carry_fn, _carry_schema(group_fields))
 
     keep = [c for c in keep if c not in group]
-    joined = rows.select(*group, BUCKET, *order, value, *[c for c in keep if c not in order and c != value]) \
-        .join(carry, [*group, BUCKET], "left")
-    in_schema = joined.schema
-    out_fields = [f for f in in_schema.fields if f.name not in ("_carry_keys", "_carry_counts")]
+    columns = list(dict.fromkeys([*group, BUCKET, *order, value, *keep]))
+    joined = (rows.select(*columns).join(carry, [*group, BUCKET], "left")
+              .repartition(*group, BUCKET)
+              .sortWithinPartitions(*group, BUCKET, *order))
+    out_fields = [joined.schema[c] for c in columns]
     out_schema = T.StructType(out_fields + [
         T.StructField("hist_keys", T.ArrayType(T.LongType())),
         T.StructField("hist_counts", T.ArrayType(T.LongType())),
         T.StructField("run_count", T.LongType()),
         T.StructField("run_sum", T.LongType()),
     ])
-    out_names = [f.name for f in out_fields]
-
-    def bucket_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="mergesort").reset_index(drop=True)
-        ck, cc = pdf["_carry_keys"].iloc[0], pdf["_carry_counts"].iloc[0]
-        ck = np.asarray(ck if ck is not None else [], dtype=np.int64)
-        cc = np.asarray(cc if cc is not None else [], dtype=np.int64)
-        keys, counts, n, s = histogram_steps(pdf[value].to_numpy(), ck, cc)
-        res = pdf[out_names].copy()
-        res["hist_keys"] = keys
-        res["hist_counts"] = counts
-        res["run_count"] = n
-        res["run_sum"] = s
-        return res
-
-    return joined.groupBy(*group, BUCKET).applyInPandas(bucket_fn, out_schema).drop(BUCKET)
+    segment_cols = [*group, BUCKET]
+
+    def partition_fn(batches):
+        previous = None  # (segment key, {value: count}) of the last row seen
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            res, previous = _histogram_batch(pdf, segment_cols, value, columns, previous)
+            yield res
+
+    return joined.mapInPandas(partition_fn, out_schema).drop(BUCKET)
+
+
+def _histogram_batch(pdf: pd.DataFrame, segment_cols: list[str], value: str,
+                     columns: list[str], previous):
+    """Running histograms for one Arrow batch of rows sorted by segment and order.
+
+    A segment is one ``(group, bucket)``; it starts from its carry-in counts,
+    or from the previous batch's last counts when it continues that segment.
+    """
+    m = len(pdf)
+    seg = pdf[segment_cols].reset_index(drop=True)
+    change = np.ones(m, dtype=bool)
+    if m > 1:
+        change[1:] = (seg.iloc[1:].to_numpy() != seg.iloc[:-1].to_numpy()).any(axis=1)
+    first_key = tuple(seg.iloc[0])
+    continues = previous is not None and previous[0] == first_key
+    starts = np.flatnonzero(change)
+    seg_of_row = np.cumsum(change) - 1
+
+    start_maps = []
+    for k, row in enumerate(starts):
+        if k == 0 and continues:
+            start_maps.append(previous[1])
+            continue
+        ck, cc = pdf["_carry_keys"].iloc[row], pdf["_carry_counts"].iloc[row]
+        if ck is None or (not isinstance(ck, (list, np.ndarray))):
+            start_maps.append({})
+        else:
+            start_maps.append(dict(zip((int(x) for x in ck), (int(x) for x in cc))))
+
+    values = pdf[value].to_numpy().astype(np.int64)
+    seen = set(values.tolist())
+    for mp in start_maps:
+        seen.update(mp)
+    keys = np.array(sorted(seen), dtype=np.int64)
+    start = np.zeros((len(starts), len(keys)), dtype=np.int64)
+    for k, mp in enumerate(start_maps):
+        if mp:
+            start[k, np.searchsorted(keys, np.fromiter(mp.keys(), dtype=np.int64))] = list(mp.values())
+
+    onehot = np.zeros((m, len(keys)), dtype=np.int64)
+    onehot[np.arange(m), np.searchsorted(keys, values)] = 1
+    cs = np.cumsum(onehot, axis=0)
+    before = np.zeros((len(starts), len(keys)), dtype=np.int64)
+    nonzero = starts > 0
+    before[nonzero] = cs[starts[nonzero] - 1]
+    counts = cs - before[seg_of_row] + start[seg_of_row]
+
+    present = counts > 0
+    cuts = np.cumsum(present.sum(axis=1))[:-1]
+    res = pdf[columns].copy()
+    res["hist_keys"] = np.split(np.broadcast_to(keys, counts.shape)[present], cuts)
+    res["hist_counts"] = np.split(counts[present], cuts)
+    res["run_count"] = counts.sum(axis=1)
+    res["run_sum"] = counts @ keys
+    last = counts[-1]
+    previous = (tuple(seg.iloc[-1]), {int(k): int(c) for k, c in zip(keys, last) if c > 0})
+    return res, previous

@@ -18,7 +18,7 @@ from retailflow.functions.time import MICROS_PER_SECOND, bucket_index, event_tim
 from retailflow.operators.records import RECORD_ID, distinct_records, keyed
 from retailflow.plans import design, feedback, inventory, orders, payments, premium, promotions
 from retailflow.plans.ratings import half_up_one_decimal
-from retailflow.session import run_folder
+from retailflow.session import run_folder, ship_package
 from retailflow.sources.sinks import (append_batches, read_appended, read_upserts,
                                       upsert_batches)
 from retailflow.sources.topics import stream_topic
@@ -30,6 +30,7 @@ PAYMENT_GRACE = "22 hours"
 
 
 def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
+    ship_package(spark)
     run_dir = run_dir or run_folder(spark, name)
     return run_dir, f"{run_dir}/checkpoint"
 
