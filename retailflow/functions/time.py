@@ -45,7 +45,8 @@ def event_time(payload_time: Column | str, record_ts: Column | str = "record_ts"
 def wall_clock_hour(payload_time: Column | str, record_ts: Column | str = "record_ts") -> Column:
     """Start of the wall-clock hour of the payload time, else of the record time in UTC."""
     wall = F.coalesce(_col(payload_time), instant_to_wall_clock(record_ts, "UTC"))
-    return F.date_trunc("hour", wall)
+    return F.make_timestamp_ntz(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall),
+                                F.lit(0), F.lit(0))
 
 
 def bucket_index(ts: Column | str, width_seconds: int) -> Column:
