@@ -14,16 +14,31 @@ value, so they skip this shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_ID = ("src_partition", "src_offset")
 
 
-def distinct_records(df: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row per record id, optionally after a row filter."""
+def distinct_records(df: DataFrame, where: Column | None = None,
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per record id, optionally after a row filter.
+
+    With ``columns`` (the columns the caller needs; the record id is always
+    kept) a batch input is de-duplicated with a hash aggregation on exactly
+    those columns: copies are equal in every column, so this is exact, and
+    only the needed columns are read and shuffled.  Without it, or on a
+    stream, rows are de-duplicated on the record id alone (for streams the
+    state is then keyed by the id only).
+    """
     if where is not None:
         df = df.where(where)
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*RECORD_ID, *columns]))
+        if not df.isStreaming:
+            return df.distinct()
     return df.dropDuplicates(list(RECORD_ID))
 
 

@@ -22,7 +22,7 @@ def word_occurrences(feedback: DataFrame, words: tuple[str, ...] = GOOD_WORDS +
                      keep: tuple[str, ...] = ("src_partition", "src_offset", "key", "location")
                      ) -> DataFrame:
     """One row per matching token, with ``word`` and ``sentiment``."""
-    rows = distinct_records(feedback, F.col("feedback").isNotNull())
+    rows = distinct_records(feedback, F.col("feedback").isNotNull(), [*keep, "feedback"])
     return (rows.select(*keep, F.explode(word_matches("feedback", words)).alias("word"))
             .withColumn("sentiment", sentiment_of("word")))
 

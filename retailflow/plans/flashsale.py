@@ -54,7 +54,7 @@ def timed_vote_tally(votes: DataFrame, start: dt.datetime = SALE_START,
 def distinct_voters_estimate(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per item over all votes ever cast."""
     rows = distinct_records(votes, ~F.col("tombstone") & F.col("customerId").isNotNull()
-                            & F.col("itemName").isNotNull())
+                            & F.col("itemName").isNotNull(), ["customerId", "itemName"])
     return rows.groupBy("itemName").agg(
         F.approx_count_distinct("customerId", rsd).cast("bigint").alias("voters_estimate"))
 

@@ -27,25 +27,31 @@ def signed_quantity(type_col: str = "type", quantity: str = "quantity") -> Colum
     return F.when(F.col(type_col) == F.lit("ADD"), F.col(quantity)).otherwise(-F.col(quantity))
 
 
-def movements(inventory: DataFrame, zone: str = "UTC", keyed_only: bool = True) -> DataFrame:
+MOVEMENT_COLUMNS = ("record_ts", "key", "quantity", "type", "transactionTime")
+
+
+def movements(inventory: DataFrame, zone: str = "UTC", keyed_only: bool = True,
+              columns: tuple[str, ...] = MOVEMENT_COLUMNS) -> DataFrame:
     """Distinct movements with ``signed`` quantity and ``event_ts``."""
-    rows = distinct_records(inventory, keyed(inventory) if keyed_only else None)
+    rows = distinct_records(inventory, keyed(inventory) if keyed_only else None, columns)
     return (rows.withColumn("signed", signed_quantity())
             .withColumn("event_ts", event_time("transactionTime", "record_ts", zone)))
 
 
 def gross_stock(inventory: DataFrame) -> DataFrame:
-    rows = distinct_records(inventory, keyed(inventory))
+    rows = distinct_records(inventory, keyed(inventory), ["key", "quantity"])
     return rows.groupBy("key").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
 def net_stock(inventory: DataFrame) -> DataFrame:
-    rows = distinct_records(inventory, keyed(inventory))
+    rows = distinct_records(inventory, keyed(inventory), ["key", "type", "quantity"])
     return rows.groupBy("key").agg(F.sum(signed_quantity()).cast("bigint").alias("net_quantity"))
 
 
 def restamped(inventory: DataFrame, zone: str = "UTC") -> DataFrame:
-    rows = movements(inventory, zone, keyed_only=False)
+    rows = movements(inventory, zone, keyed_only=False,
+                     columns=("record_ts", "key", "item", "location", "quantity", "type",
+                              "transactionTime"))
     return rows.select("src_partition", "src_offset", "key", "item", "location", "quantity",
                        "type", "transactionTime", "event_ts")
 
@@ -67,7 +73,7 @@ def running_net(inventory: DataFrame, offsets_per_bucket: int = 1_000_000) -> Da
     One key lives in one topic partition, so the offset orders its records;
     buckets are ranges of ``offsets_per_bucket`` offsets.
     """
-    rows = distinct_records(inventory, keyed(inventory)).select(
+    rows = distinct_records(inventory, keyed(inventory), ["key", "type", "quantity"]).select(
         "src_partition", "src_offset", "key", signed_quantity().alias("signed"))
     bucket = (F.col("src_offset") - F.pmod("src_offset", F.lit(offsets_per_bucket))) / F.lit(offsets_per_bucket)
     out = running_sums(rows, ["key"], ["src_offset"], bucket.cast("bigint"),
@@ -110,7 +116,7 @@ def quantity_quantiles(inventory: DataFrame, accuracy: int = 10_000) -> DataFram
     Quantile sketches merge map-side, so a hot key is summarised in parallel;
     ``accuracy`` 10,000 bounds the rank error at 0.01%.
     """
-    rows = distinct_records(inventory, keyed(inventory))
+    rows = distinct_records(inventory, keyed(inventory), ["key", "quantity"])
     q = F.percentile_approx("quantity", [0.5, 0.95], accuracy)
     return (rows.groupBy("key").agg(F.count(F.lit(1)).alias("record_count"), q.alias("_q"))
             .select("key", "record_count", F.col("_q")[0].cast("bigint").alias("p50_quantity"),

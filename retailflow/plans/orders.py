@@ -32,10 +32,19 @@ def line_total() -> Column:
     return F.col("price").cast("bigint") * F.col("quantity").cast("bigint")
 
 
-def masked_orders(orders: DataFrame) -> DataFrame:
-    """Distinct order lines with the card number masked."""
-    rows = distinct_records(orders)
-    return rows.withColumn("creditCardNumber", mask_card("creditCardNumber"))
+ALL_COLUMNS = ("key", "record_ts", *PAYLOAD)
+
+
+def masked_orders(orders: DataFrame, columns: tuple[str, ...] | None = ALL_COLUMNS) -> DataFrame:
+    """Distinct order lines with the card number masked.
+
+    ``columns`` names the columns to keep (all by default); ``None`` keeps
+    every column and de-duplicates on the record id alone.
+    """
+    rows = distinct_records(orders, columns=columns)
+    if "creditCardNumber" in rows.columns:
+        rows = rows.withColumn("creditCardNumber", mask_card("creditCardNumber"))
+    return rows
 
 
 def masked_view(masked: DataFrame) -> DataFrame:
@@ -108,7 +117,8 @@ def mask_leaks(masked: DataFrame, exposed_digits: int = 12) -> DataFrame:
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:
-    rows = distinct_records(orders, F.col("orderLocation").isNotNull())
+    rows = distinct_records(orders, F.col("orderLocation").isNotNull(),
+                            ["orderLocation", "orderDateTime", "record_ts", "price", "quantity"])
     return (rows.groupBy("orderLocation", wall_clock_hour("orderDateTime").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("line_count"), F.sum(line_total()).alias("revenue")))
 
@@ -144,8 +154,12 @@ def fanout_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 # --- queries over landed tables ---------------------------------------------
 
-def _masked(spark: SparkSession, root: str) -> DataFrame:
-    return masked_orders(read_topic(spark, root, TABLE))
+def _masked(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return masked_orders(read_topic(spark, root, TABLE), columns or ALL_COLUMNS)
+
+
+_PATTERN_NEEDS = ("key", "itemName", "price", "quantity", "orderDateTime", "orderLocation",
+                  "orderNumber")
 
 
 def orders_masked(spark: SparkSession, root: str) -> DataFrame:
@@ -155,52 +169,52 @@ def orders_masked(spark: SparkSession, root: str) -> DataFrame:
 
 def order_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Item, line total, time, location and order number per order line."""
-    return patterns(_masked(spark, root))
+    return patterns(_masked(spark, root, *_PATTERN_NEEDS))
 
 
 def order_pattern_routed(spark: SparkSession, root: str) -> DataFrame:
     """Order patterns with their plastic / not-plastic route."""
-    return routed_patterns(_masked(spark, root))
+    return routed_patterns(_masked(spark, root, *_PATTERN_NEEDS))
 
 
 def order_pattern_encoded(spark: SparkSession, root: str) -> DataFrame:
     """Order patterns encoded as JSON messages."""
-    return encoded_patterns(_masked(spark, root))
+    return encoded_patterns(_masked(spark, root, *_PATTERN_NEEDS))
 
 
 def reward_large(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with quantity above 5, without card data."""
-    return large_rewards(_masked(spark, root))
+    return large_rewards(_masked(spark, root, "key", *REWARD_PAYLOAD))
 
 
 def reward_large_expensive(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with quantity above 5 and unit price above 10."""
-    return large_expensive_rewards(_masked(spark, root))
+    return large_expensive_rewards(_masked(spark, root, "key", *REWARD_PAYLOAD))
 
 
 def reward_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying reward lines re-keyed by order location."""
-    return rewards_by_location(_masked(spark, root))
+    return rewards_by_location(_masked(spark, root, "key", *REWARD_PAYLOAD))
 
 
 def order_storage_encoded(spark: SparkSession, root: str) -> DataFrame:
     """Masked order lines keyed by the Base64 form of the order number."""
-    return storage_records(_masked(spark, root))
+    return storage_records(_masked(spark, root, *PAYLOAD))
 
 
 def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Masked order lines from locations starting with C, for fraud review."""
-    return fraud_flagged(_masked(spark, root))
+    return fraud_flagged(_masked(spark, root, "key", *PAYLOAD))
 
 
 def fraud_totals(spark: SparkSession, root: str) -> DataFrame:
     """Redacted location and line total of each fraud-flagged line."""
-    return fraud_line_totals(_masked(spark, root))
+    return fraud_line_totals(_masked(spark, root, "orderLocation", "price", "quantity"))
 
 
 def card_mask_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Masked card numbers that still expose twelve or more digits."""
-    return mask_leaks(_masked(spark, root))
+    return mask_leaks(_masked(spark, root, "orderNumber", "creditCardNumber"))
 
 
 def order_revenue_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,8 @@ OUTPUT = ["order_partition", "order_offset", "payment_partition", "payment_offse
 
 
 def order_side(orders: DataFrame) -> DataFrame:
-    rows = distinct_records(orders, keyed(orders))
+    rows = distinct_records(orders, keyed(orders), ["key", "record_ts", "onlineOrderNumber",
+                                                    "orderDateTime", "totalAmount", "username"])
     return rows.select(F.col("src_partition").alias("order_partition"),
                        F.col("src_offset").alias("order_offset"),
                        F.col("key").alias("o_key"), "onlineOrderNumber", "orderDateTime",
@@ -35,7 +36,8 @@ def order_side(orders: DataFrame) -> DataFrame:
 
 
 def payment_side(payments: DataFrame) -> DataFrame:
-    rows = distinct_records(payments, keyed(payments))
+    rows = distinct_records(payments, keyed(payments), ["key", "record_ts", "paymentDateTime",
+                                                        "paymentMethod"])
     return rows.select(F.col("src_partition").alias("payment_partition"),
                        F.col("src_offset").alias("payment_offset"),
                        F.col("key").alias("p_key"), "paymentDateTime", "paymentMethod",

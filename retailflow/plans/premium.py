@@ -39,7 +39,8 @@ def user_changes(users: DataFrame) -> DataFrame:
 
 def purchases_with_level(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Every purchase with a username, with the buyer's premium level then (or null)."""
-    buys = distinct_records(purchases, F.col("username").isNotNull()).select(
+    buys = distinct_records(purchases, F.col("username").isNotNull(),
+                            ["username", "purchaseNumber", "record_ts"]).select(
         "src_partition", "src_offset", "username", "purchaseNumber",
         F.col("record_ts").alias("purchase_ts"))
     changes = user_changes(users)

@@ -14,12 +14,13 @@ TABLE = "promotion_log"
 
 def uppercased_text(promotions: DataFrame) -> DataFrame:
     """The whole raw value uppercased, without parsing (null stays null)."""
-    rows = distinct_records(promotions)
+    rows = distinct_records(promotions, columns=["key", "value"])
     return rows.select("src_partition", "src_offset", "key", F.upper("value").alias("value"))
 
 
 def _live(promotions: DataFrame) -> DataFrame:
-    return distinct_records(promotions, ~F.col("tombstone") & F.col("value").isNotNull())
+    return distinct_records(promotions, ~F.col("tombstone") & F.col("value").isNotNull(),
+                            ["key", "value"])
 
 
 def uppercased_codes(promotions: DataFrame) -> DataFrame:

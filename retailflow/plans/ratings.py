@@ -28,8 +28,9 @@ def half_up_one_decimal(x: Column) -> Column:
     return F.floor(x * 10 + F.lit(0.5)) / 10
 
 
-def located(feedback: DataFrame) -> DataFrame:
-    return distinct_records(feedback, F.col("location").isNotNull())
+def located(feedback: DataFrame,
+            columns: tuple[str, ...] = ("key", "location", "record_ts", "rating")) -> DataFrame:
+    return distinct_records(feedback, F.col("location").isNotNull(), columns)
 
 
 def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -58,7 +59,7 @@ def running_rating_histogram(feedback: DataFrame, bucket_seconds: int = BUCKET_S
 
 def final_by_location(feedback: DataFrame) -> DataFrame:
     """Count, sum, mean and histogram of all ratings per location."""
-    rows = located(feedback)
+    rows = located(feedback, ("location", "rating"))
     per_value = rows.groupBy("location", "rating").agg(F.count(F.lit(1)).alias("_n"))
     return (per_value.groupBy("location").agg(
         F.sum("_n").cast("bigint").alias("rating_count"),
