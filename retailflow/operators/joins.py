@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.time import MICROS_PER_SECOND, bucket_index
+from retailflow.functions.time import bucket_index
+from retailflow.operators.running import next_in_order
 
 _B = "_tbucket"
 
@@ -45,7 +46,8 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
 
     The table is a changelog: its rows, ordered per key by ``table_order``
     (which starts with ``table_ts``), each hold from their time until the
-    next row's time.  An event at time t sees the last row with
+    next row's time.  The next row is found in two levels over time buckets,
+    so a key with a long history is not sorted in one task.  An event at time t sees the last row with
     ``table_ts <= t``; a change at the same instant as the event is seen.
     Events before the key's first row, or without a key, get nulls.
     ``values`` must not clash with event column names.  With
@@ -57,9 +59,11 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
     ``(key, bucket)`` with the range condition: every event matches at most
     one interval and the event side is shuffled once.
     """
-    nxt = F.lead(table_ts).over(Window.partitionBy(table_key).orderBy(*table_order))
-    spans = (table.select(F.col(table_key).alias("_k"), F.col(table_ts).alias("_from"),
-                          nxt.alias("_to"), *values)
+    with_next = next_in_order(table.select(table_key, *table_order, *values), [table_key],
+                              table_order, bucket_index(table_ts, bucket_seconds), table_ts,
+                              "_to")
+    spans = (with_next.select(F.col(table_key).alias("_k"), F.col(table_ts).alias("_from"),
+                              "_to", *values)
              .where(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
     if drop_null_spans:
         has_value = F.lit(False)
