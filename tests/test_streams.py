@@ -104,3 +104,48 @@ def test_outer_stream_pads_only_never_matched(spark, small_root, scratch):
     assert extra.count() == 0
     inner = payments.order_payment_inner(spark, small_root)
     assert inner.select(*ids).exceptAll(got.select(*ids)).count() == 0
+
+
+def _land(spark, root, table, rows, first_offset, mtime=None):
+    """Append one file of rows to a landed topic folder (file time ``mtime`` if given)."""
+    import glob
+    from retailflow.schemas import topic_schema
+    before = set(glob.glob(f"{root}/{table}/*.parquet"))
+    schema = topic_schema(table)
+    full = []
+    for i, r in enumerate(rows):
+        rec = {"src_partition": 0, "src_offset": first_offset + i, "tombstone": False}
+        rec.update(r)
+        full.append(tuple(rec.get(f.name) for f in schema.fields))
+    spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{root}/{table}")
+    if mtime is not None:
+        for path in set(glob.glob(f"{root}/{table}/*.parquet")) - before:
+            os.utime(path, (mtime, mtime))
+
+
+def test_tumbling_stream_lateness(spark, scratch, tmp_path):
+    """Records beyond the grace period are dropped once the watermark has moved.
+
+    Spark judges late rows against the watermark of the micro-batch before
+    the current one, so the late rows arrive in the third file.
+    """
+    import datetime as dt
+    utc = dt.timezone.utc
+    root = str(tmp_path)
+    move = {"key": "i", "item": "i", "type": "ADD", "quantity": 1}
+    _land(spark, root, "inventory_log", [
+        dict(move, record_ts=dt.datetime(2026, 3, 10, 12, 0, tzinfo=utc),
+             transactionTime=dt.datetime(2026, 3, 10, 12, 0))], 0, mtime=1_000_000)
+    _land(spark, root, "inventory_log", [
+        dict(move, record_ts=dt.datetime(2026, 3, 10, 12, 1, tzinfo=utc),
+             transactionTime=dt.datetime(2026, 3, 10, 12, 1))], 1, mtime=2_000_000)
+    _land(spark, root, "inventory_log", [
+        # Window ends 11:00 on the 9th, more than 23 hours before 12:00 on the 10th: dropped.
+        dict(move, record_ts=dt.datetime(2026, 3, 10, 12, 5, tzinfo=utc),
+             transactionTime=dt.datetime(2026, 3, 9, 10, 0)),
+        # Window ends 14:00 on the 9th, inside the grace period: kept.
+        dict(move, record_ts=dt.datetime(2026, 3, 10, 12, 6, tzinfo=utc),
+             transactionTime=dt.datetime(2026, 3, 9, 13, 30))], 2, mtime=3_000_000)
+    got = jobs.inventory_tumbling_stream(spark, root, run_dir=scratch, max_files_per_trigger=1)
+    hours = sorted((r.window_start.day, r.window_start.hour, r.net_quantity) for r in got.collect())
+    assert hours == [(9, 13, 1), (10, 12, 2)]
