@@ -38,6 +38,28 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return l_exp.join(r_b, cond, "inner").drop(l_exp[_B]).drop(r_b[_B])
 
 
+def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
+                       bucket_seconds: int | None = None) -> DataFrame:
+    """Left rows with no right row of equal key and ``left_ts - before <= right_ts <= left_ts + after``.
+
+    Each left row sits in exactly one bucket; each right row is copied into
+    every left bucket it could match, so one anti-join per bucket is exact
+    and no pair is ever built.
+    """
+    width = bucket_seconds or max(before_seconds + after_seconds, 1)
+    lo = F.col(right_ts) - F.make_dt_interval(secs=F.lit(after_seconds))
+    hi = F.col(right_ts) + F.make_dt_interval(secs=F.lit(before_seconds))
+    r_exp = right.select(F.col(right_key).alias("_rk"), F.col(right_ts).alias("_rt"),
+                         F.explode(F.sequence(bucket_index(lo, width),
+                                              bucket_index(hi, width))).alias(_B))
+    l_b = left.withColumn(_B, bucket_index(left_ts, width))
+    cond = ((l_b[left_key] == r_exp["_rk"]) & (l_b[_B] == r_exp[_B])
+            & (r_exp["_rt"] >= l_b[left_ts] - F.make_dt_interval(secs=F.lit(before_seconds)))
+            & (r_exp["_rt"] <= l_b[left_ts] + F.make_dt_interval(secs=F.lit(after_seconds))))
+    return l_b.join(r_exp, cond, "left_anti").drop(_B)
+
+
 def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key: str,
                 event_ts: str, table_ts: str, table_order: Sequence[str],
                 values: Sequence[str], bucket_seconds: int = 3600,

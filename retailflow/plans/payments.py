@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.time import event_time
-from retailflow.operators.joins import interval_pairs
+from retailflow.operators.joins import interval_pairs, interval_unmatched
 from retailflow.operators.records import distinct_records, keyed
 from retailflow.sources.topics import read_topic
 
@@ -62,17 +62,17 @@ def inner_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return _shape(matched_pairs(orders, payments), F.col("o_key"))
 
 
-def _unmatched_orders(orders: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = pairs.select("order_partition", "order_offset")
-    lone = order_side(orders).join(ids, ["order_partition", "order_offset"], "left_anti")
+def _unmatched_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    lone = interval_unmatched(order_side(orders), payment_side(payments), "o_key", "p_key",
+                              "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS)
     return _shape(lone.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
         ("payment_partition", "int"), ("payment_offset", "bigint"),
         ("paymentDateTime", "timestamp_ntz"), ("paymentMethod", "string")]]), F.col("o_key"))
 
 
-def _unmatched_payments(payments: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = pairs.select("payment_partition", "payment_offset")
-    lone = payment_side(payments).join(ids, ["payment_partition", "payment_offset"], "left_anti")
+def _unmatched_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    lone = interval_unmatched(payment_side(payments), order_side(orders), "p_key", "o_key",
+                              "p_ts", "o_ts", BOUND_SECONDS, BOUND_SECONDS)
     return _shape(lone.select("*", *[F.lit(v).cast(t).alias(c) for c, v, t in [
         ("order_partition", None, "int"), ("order_offset", None, "bigint"),
         ("onlineOrderNumber", None, "string"), ("orderDateTime", None, "timestamp_ntz"),
@@ -82,14 +82,14 @@ def _unmatched_payments(payments: DataFrame, pairs: DataFrame) -> DataFrame:
 def left_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs plus orders that match no payment (padded once, never provisionally)."""
     pairs = matched_pairs(orders, payments)
-    return _shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, pairs))
+    return _shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, payments))
 
 
 def outer_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs plus unmatched orders and unmatched payments (amount 0, order null)."""
     pairs = matched_pairs(orders, payments)
-    return (_shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, pairs))
-            .unionByName(_unmatched_payments(payments, pairs)))
+    return (_shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, payments))
+            .unionByName(_unmatched_payments(orders, payments)))
 
 
 def delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:

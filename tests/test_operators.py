@@ -85,3 +85,19 @@ def test_choice_tally_keeps_abandoned_choices(spark):
         "voter string, choice string, o long")
     got = sorted(choice_tally(votes, "voter", "choice", ["o"]).collect())
     assert [tuple(r) for r in got] == [("A", 0), ("B", 1), ("C", 1)]
+
+
+@pytest.mark.parametrize("seed", [10, 11])
+def test_interval_unmatched_equals_brute_force(spark, seed):
+    from retailflow.operators.joins import interval_unmatched
+    left = _events(spark, 120, seed).select(F.col("g").alias("lk"), F.col("ts").alias("lt"),
+                                            F.col("seq").alias("ls"))
+    right = _events(spark, 60, seed + 100).select(F.col("g").alias("rk"), F.col("ts").alias("rt"),
+                                                  F.col("seq").alias("rs"))
+    got = interval_unmatched(left, right, "lk", "rk", "lt", "rt", 1800, 3600)
+    lrows, rrows = left.collect(), right.collect()
+    want = sorted(a.ls for a in lrows
+                  if not any(a.lk is not None and a.lk == b.rk
+                             and a.lt - dt.timedelta(seconds=1800) <= b.rt
+                             <= a.lt + dt.timedelta(seconds=3600) for b in rrows))
+    assert sorted(r.ls for r in got.collect()) == want
