@@ -7,6 +7,10 @@ spreads evenly whatever the key skew, with map-side de-duplication first.
 Apply row filters before it: copies are equal, so filtering first is exact
 and lets the filter reach the Parquet scan.
 
+A de-duplicated copy of a topic (see ``plans.landing``) is flagged as such
+when read, and de-duplication is then skipped: jobs over the copies run
+without this shuffle.
+
 Jobs that only keep the latest row per key (``max_by``) need no
 de-duplication at all: a copy ties with its original and yields the same
 value, so they skip this shuffle.
@@ -37,11 +41,20 @@ def distinct_records(df: DataFrame, where: Column | None = None,
         df = df.where(where)
     if columns is not None:
         df = df.select(*dict.fromkeys([*RECORD_ID, *columns]))
-        if not df.isStreaming:
-            return df.distinct()
+    if is_distinct(df):
+        return df
+    if columns is not None and not df.isStreaming:
+        return df.distinct()
     return df.dropDuplicates(list(RECORD_ID))
 
 
+def is_distinct(df: DataFrame) -> bool:
+    """True when ``df`` is flagged as one row per record id (a de-duplicated copy)."""
+    from retailflow.sources.topics import DISTINCT_FLAG
+    return "src_offset" in df.columns and bool(
+        df.schema["src_offset"].metadata.get(DISTINCT_FLAG, False))
+
+
 def without_copies_ok(df: DataFrame, where: Column | None = None) -> DataFrame:
     """Row filter only, for operators whose result is the same with copies."""
     return df.where(where) if where is not None else df

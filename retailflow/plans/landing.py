@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.records import RECORD_ID
 from retailflow.schemas import TOPIC_TABLES
-from retailflow.sources.topics import read_topic
+from retailflow.sources.topics import mark_distinct, read_topic
 
 
 def landed_copies(table: DataFrame, table_name: str) -> DataFrame:
@@ -34,13 +34,16 @@ def merge_distinct(spark: SparkSession, landed: DataFrame, copy_path: str) -> No
     """Append to the copy at ``copy_path`` the records it does not hold yet.
 
     The copy is partitioned by ``src_partition``; each run writes its new
-    records as new files, so existing rows are never changed.
+    records as new files, so existing rows are never changed.  The copy is
+    then marked as one row per record, so jobs reading it (``root`` set to
+    the copy folder) skip their de-duplication shuffle.
     """
     fresh = landed.dropDuplicates(list(RECORD_ID))
     if _exists(spark, copy_path):
         held = spark.read.parquet(copy_path).select(*RECORD_ID)
         fresh = fresh.join(held, list(RECORD_ID), "left_anti")
     fresh.write.mode("append").partitionBy("src_partition").parquet(copy_path)
+    mark_distinct(spark, copy_path)
 
 
 def topic_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +56,17 @@ def topic_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = None) -> DataFrame:
-    """Merge every topic table into its de-duplicated copy; report rows and records."""
+    """Merge every topic table into its de-duplicated copy; report rows and records.
+
+    Copies go to ``copy_root`` (by default a folder of the work folder named
+    after ``root``), one folder per topic; jobs can then read ``copy_root``
+    as their root.
+    """
+    import hashlib
     from retailflow.session import work_dir
-    copy_root = copy_root or f"{work_dir(spark)}/topic_copies"
+    if copy_root is None:
+        source_id = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        copy_root = f"{work_dir(spark)}/topic_copies/{source_id}"
     reports = []
     for t in TOPIC_TABLES:
         landed = read_topic(spark, root, t)

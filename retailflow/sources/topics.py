@@ -14,13 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.schemas import topic_schema
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+# Marker file in a topic folder whose rows are known to be one per record id.
+DISTINCT_MARKER = "_RECORDS_DISTINCT"
+# Column metadata flag set on ``src_offset`` when the rows are one per record id.
+DISTINCT_FLAG = "retailflow.records_distinct"
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def mark_distinct(spark: SparkSession, folder: str) -> None:
+    """Record that the topic folder holds exactly one row per record id."""
+    fs, hpath = _fs_path(spark, f"{folder}/{DISTINCT_MARKER}")
+    fs.create(hpath, True).close()
+
+
+def as_distinct(df: DataFrame) -> DataFrame:
+    """Flag ``df`` as holding one row per record id, so jobs skip de-duplication."""
+    from pyspark.sql import functions as F
+    meta = dict(df.schema["src_offset"].metadata, **{DISTINCT_FLAG: True})
+    return df.withColumn("src_offset", F.col("src_offset").alias("src_offset", metadata=meta))
+
+
 def topic_location(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
     """Return ``(path, file_name_filter)`` for a landed table below ``root``."""
     root = root.rstrip("/")
@@ -31,12 +59,19 @@ def topic_location(spark: SparkSession, root: str, table: str) -> tuple[str, str
 
 
 def read_topic(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Batch read of one landed topic table."""
+    """Batch read of one landed topic table.
+
+    A folder carrying the distinct-records marker (written by the topic
+    merge) is read with its ids flagged as distinct.
+    """
     path, name = topic_location(spark, root, table)
     reader = spark.read.schema(topic_schema(table))
     if name:
         return reader.parquet(f"{path}/{name}")
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if path_exists(spark, f"{path}/{DISTINCT_MARKER}"):
+        df = as_distinct(df)
+    return df
 
 
 def stream_topic(spark: SparkSession, root: str, table: str,

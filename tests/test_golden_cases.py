@@ -249,3 +249,21 @@ def test_copies_count_once(spark, scratch):
     write_topic(spark, scratch, "inventory_log", [rec, dict(rec), dict(rec, src_offset=8)])
     assert rows(inventory.inventory_net(spark, scratch), "key", "net_quantity") == [("i", 10)]
     assert len(inventory.inventory_running_total(spark, scratch).collect()) == 2
+
+
+def test_jobs_over_merged_copies_skip_deduplication(spark, small_root, scratch):
+    from retailflow.plans import landing
+    from retailflow.sources.topics import read_topic
+    from retailflow.operators.records import is_distinct
+    landing.topic_dedup_merge(spark, small_root, copy_root=scratch).collect()
+    again = {r.table_name: (r.rows_read, r.records_kept)
+             for r in landing.topic_dedup_merge(spark, small_root, copy_root=scratch).collect()}
+    assert all(rows >= kept for rows, kept in again.values())
+    assert is_distinct(read_topic(spark, scratch, "inventory_log"))
+    plan = inventory.net_stock(read_topic(spark, scratch, "inventory_log"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert sorted(inventory.inventory_net(spark, scratch).collect()) == sorted(
+        inventory.inventory_net(spark, small_root).collect())
+    assert sorted(orders.orders_masked(spark, scratch).collect()) == sorted(
+        orders.orders_masked(spark, small_root).collect())
