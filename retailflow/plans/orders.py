@@ -133,6 +133,18 @@ FANOUT_OUTPUTS = {
 }
 
 
+def write_routes(masked: DataFrame, out_dir: str) -> None:
+    """Write routed patterns, one output folder per route (``route=plastic|notplastic``)."""
+    routed_patterns(masked).write.mode("overwrite").partitionBy("route").parquet(out_dir)
+
+
+def report_fraud(masked: DataFrame, logger_name: str = "retailflow.fraud") -> None:
+    """Log every fraud-flagged order line to the fraud log."""
+    from retailflow.sources.sinks import report_rows
+    report_rows(fraud_flagged(masked), logger_name,
+                lambda r: f"fraud alert: order {r.orderNumber} line {r.id} from {r.orderLocation}")
+
+
 def write_fanout(masked: DataFrame, out_dir: str) -> dict[str, str]:
     """Write every fan-out output from one masked input; returns output paths."""
     paths = {}

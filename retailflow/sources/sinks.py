@@ -62,3 +62,35 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     last = (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*values, DELETED), F.col("batch_id")).alias("_v")))
     return last.where(~F.col("_v." + DELETED)).select(*keys, *[f"_v.{c}" for c in values])
+
+
+def print_labelled(df: DataFrame, label: str, rows: int = 20) -> None:
+    """Show rows on the console with a label column in front."""
+    df.select(F.lit(label).alias("label"), "*").show(rows, truncate=False)
+
+
+def console_batches(label: str, rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function printing each micro-batch with a label."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        print_labelled(batch.withColumn("batch_id", F.lit(batch_id)), label, rows)
+    return sink
+
+
+def report_rows(df: DataFrame, logger_name: str, message: Callable[[object], str]) -> None:
+    """Log one message per row, from the executors (a side effect per record)."""
+    def log_partition(rows) -> None:
+        import logging
+        log = logging.getLogger(logger_name)
+        for row in rows:
+            log.warning(message(row))
+    df.foreachPartition(log_partition)
+
+
+def tapped(df: DataFrame, name: str):
+    """Pass ``df`` through while counting its rows; returns ``(df, observation)``.
+
+    Read ``observation.get["rows"]`` after an action on the returned frame.
+    """
+    from pyspark.sql import Observation
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
