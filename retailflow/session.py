@@ -76,6 +76,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run pandas code on executors call this; it zips the
     installed package and adds it with ``addPyFile``, as ``--py-files`` would.
+    On a cluster the archive is first copied into the shared work folder.
     """
     import os
     import zipfile
@@ -92,5 +93,12 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    if not sc.master.startswith("local"):
+        shared = f"{work_dir(spark)}/pyfiles/{uuid.uuid4().hex}/retailflow.zip"
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(shared)
+        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), target)
+        archive = shared
     sc.addPyFile(archive)
     _SHIPPED.add(app)

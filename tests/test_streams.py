@@ -46,11 +46,14 @@ ONE_BATCH = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted({**EXACT, **ONE_BATCH}))
-def test_stream_equals_batch_in_one_micro_batch(spark, small_root, scratch, name):
+def test_stream_equals_batch_in_one_micro_batch(spark, scratch, name, scale):
+    from tests.conftest import data_dir
+    root = data_dir(scale)
     stream_job, batch_job = {**EXACT, **ONE_BATCH}[name]
-    got = stream_job(spark, small_root, run_dir=scratch)
-    assert_same_rows(got, _batch_rows(batch_job(spark, small_root)))
+    got = stream_job(spark, root, run_dir=scratch)
+    assert_same_rows(got, _batch_rows(batch_job(spark, root)))
 
 
 @pytest.fixture(scope="module")
