@@ -73,6 +73,26 @@ def tally(colors: DataFrame, layouts: DataFrame, *by: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("voters")))
 
 
+def write_vote_stages(colors: DataFrame, layouts: DataFrame, stage_dir: str) -> dict[str, str]:
+    """Write the current-color and current-layout stage tables for later jobs.
+
+    Each run replaces the stage with the current state, which applies every
+    upsert and delete since the last run.
+    """
+    paths = {"colors": f"{stage_dir}/color_vote_current",
+             "layouts": f"{stage_dir}/layout_vote_current"}
+    current_colors(colors).write.mode("overwrite").parquet(paths["colors"])
+    current_layouts(layouts).write.mode("overwrite").parquet(paths["layouts"])
+    return paths
+
+
+def pairs_from_stages(spark: SparkSession, stage_dir: str, how: str = "inner") -> DataFrame:
+    """Join the stage tables on key (``inner``, ``left`` or ``full``)."""
+    c = spark.read.parquet(f"{stage_dir}/color_vote_current").select("key", "color")
+    lay = spark.read.parquet(f"{stage_dir}/layout_vote_current").select("key", "layout")
+    return c.join(lay, "key", how).select("key", "color", "layout")
+
+
 # --- queries over landed tables ---------------------------------------------
 
 def _inputs(spark: SparkSession, root: str):

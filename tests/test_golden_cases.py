@@ -267,3 +267,14 @@ def test_jobs_over_merged_copies_skip_deduplication(spark, small_root, scratch):
         inventory.inventory_net(spark, small_root).collect())
     assert sorted(orders.orders_masked(spark, scratch).collect()) == sorted(
         orders.orders_masked(spark, small_root).collect())
+
+
+def test_staged_design_votes_equal_direct_jobs(spark, small_root, scratch):
+    from retailflow.sources.topics import read_topic
+    design.write_vote_stages(read_topic(spark, small_root, "color_vote_log"),
+                             read_topic(spark, small_root, "layout_vote_log"), scratch)
+    for how, job in (("inner", design.design_vote_inner), ("left", design.design_vote_left),
+                     ("full", design.design_vote_outer)):
+        staged = design.pairs_from_stages(spark, scratch, how)
+        direct = job(spark, small_root)
+        assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
