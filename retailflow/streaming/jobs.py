@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from retailflow.functions.time import MICROS_PER_SECOND, bucket_index, event_time
+from retailflow.functions.time import bucket_index, event_time
 from retailflow.operators.records import RECORD_ID, distinct_records, keyed
 from retailflow.plans import design, feedback, inventory, orders, payments, premium, promotions
 from retailflow.plans.ratings import half_up_one_decimal
@@ -230,7 +230,9 @@ def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None
     """Each user's current color and layout, upserted and deleted per micro-batch."""
     run_dir, ckpt = _dirs(spark, "design_vote_outer_stream", run_dir)
     sides = _design_sides(spark, root, max_files_per_trigger)
-    offset_of = lambda s: F.when(F.col("side") == s, F.col("src_offset"))
+    def offset_of(side: str) -> Column:
+        return F.when(F.col("side") == side, F.col("src_offset"))
+
     pairs = sides.groupBy("key").agg(
         F.max_by(F.struct("value"), offset_of("color"))["value"].alias("color"),
         F.max_by(F.struct("value"), offset_of("layout"))["value"].alias("layout"))
