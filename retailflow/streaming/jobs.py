@@ -21,7 +21,7 @@ from retailflow.plans.ratings import half_up_one_decimal
 from retailflow.session import run_folder, ship_package
 from retailflow.sources.sinks import (append_batches, read_appended, read_upserts,
                                       upsert_batches)
-from retailflow.sources.topics import stream_topic
+from retailflow.sources.topics import as_distinct, stream_topic
 from retailflow.streaming import state as st
 from retailflow.streaming.runner import run_available
 
@@ -64,7 +64,8 @@ def promotion_upper_code_stream(spark: SparkSession, root: str, run_dir: str | N
     bad_sink = append_batches(f"{run_dir}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Copies were dropped upstream with checkpointed state.
+        batch = as_distinct(batch).persist()
         out_sink(promotions.uppercased_codes(batch), batch_id)
         bad_sink(promotions.quarantined(batch), batch_id)
         batch.unpersist()
