@@ -13,25 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.time import bucket_index
+from retailflow.operators.records import distinct_within
 from retailflow.operators.running import next_in_order
 
 _B = "_tbucket"
 
 
+def _sides(l_b: DataFrame, r_b: DataFrame, left_key: str, right_key: str,
+           drop_copies: bool) -> tuple[DataFrame, DataFrame]:
+    if not drop_copies:
+        return l_b, r_b
+    return distinct_within(l_b, [left_key, _B]), distinct_within(r_b, [right_key, _B])
+
+
 def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
-                   bucket_seconds: int | None = None) -> DataFrame:
+                   bucket_seconds: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Pairs with equal keys and ``left_ts - before <= right_ts <= left_ts + after``.
 
     Each left row is copied into the right-side buckets its range touches
     (two on average with the default bucket of the range's width), and each
-    pair is found exactly once, in the bucket of its right row.
+    pair is found exactly once, in the bucket of its right row.  With
+    ``drop_copies`` landed copies on either side are removed inside the
+    join's own ``(key, bucket)`` shuffle (copies fall into the same buckets);
+    the inputs must then hold only record ids and needed columns.
     """
     width = bucket_seconds or max(before_seconds + after_seconds, 1)
     lo = F.col(left_ts) - F.make_dt_interval(secs=F.lit(before_seconds))
     hi = F.col(left_ts) + F.make_dt_interval(secs=F.lit(after_seconds))
     l_exp = left.withColumn(_B, F.explode(F.sequence(bucket_index(lo, width), bucket_index(hi, width))))
     r_b = right.withColumn(_B, bucket_index(right_ts, width))
+    l_exp, r_b = _sides(l_exp, r_b, left_key, right_key, drop_copies)
     cond = ((l_exp[left_key] == r_b[right_key]) & (l_exp[_B] == r_b[_B])
             & (r_b[right_ts] >= l_exp[left_ts] - F.make_dt_interval(secs=F.lit(before_seconds)))
             & (r_b[right_ts] <= l_exp[left_ts] + F.make_dt_interval(secs=F.lit(after_seconds))))
@@ -40,12 +52,14 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
 def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
-                       bucket_seconds: int | None = None) -> DataFrame:
+                       bucket_seconds: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Left rows with no right row of equal key and ``left_ts - before <= right_ts <= left_ts + after``.
 
     Each left row sits in exactly one bucket; each right row is copied into
     every left bucket it could match, so one anti-join per bucket is exact
-    and no pair is ever built.
+    and no pair is ever built.  ``drop_copies`` as for ``interval_pairs``
+    (copies on the right side only matter as duplicates, which an anti-join
+    ignores, so only the left side is de-duplicated).
     """
     width = bucket_seconds or max(before_seconds + after_seconds, 1)
     lo = F.col(right_ts) - F.make_dt_interval(secs=F.lit(after_seconds))
@@ -54,6 +68,8 @@ def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_k
                          F.explode(F.sequence(bucket_index(lo, width),
                                               bucket_index(hi, width))).alias(_B))
     l_b = left.withColumn(_B, bucket_index(left_ts, width))
+    if drop_copies:
+        l_b = distinct_within(l_b, [left_key, _B])
     cond = ((l_b[left_key] == r_exp["_rk"]) & (l_b[_B] == r_exp[_B])
             & (r_exp["_rt"] >= l_b[left_ts] - F.make_dt_interval(secs=F.lit(before_seconds)))
             & (r_exp["_rt"] <= l_b[left_ts] + F.make_dt_interval(secs=F.lit(after_seconds))))
@@ -63,7 +79,7 @@ def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_k
 def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key: str,
                 event_ts: str, table_ts: str, table_order: Sequence[str],
                 values: Sequence[str], bucket_seconds: int = 3600,
-                drop_null_spans: bool = True) -> DataFrame:
+                drop_null_spans: bool = True, drop_event_copies: bool = False) -> DataFrame:
     """Attach to each event the table row current at the event's time.
 
     The table is a changelog: its rows, ordered per key by ``table_order``
@@ -74,7 +90,9 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
     Events before the key's first row, or without a key, get nulls.
     ``values`` must not clash with event column names.  With
     ``drop_null_spans`` intervals whose values are all null are left out of
-    the join (their events get nulls either way).
+    the join (their events get nulls either way).  With ``drop_event_copies``
+    landed copies of events are removed inside the event side's
+    ``(key, bucket)`` shuffle; copies in the table only add empty intervals.
 
     Each validity interval is spread over the time buckets it covers (open
     intervals up to the newest event), then events join on
@@ -102,6 +120,8 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
     spans = spans.withColumn(_B, F.explode(F.sequence(bucket_index("_from", bucket_seconds),
                                                       bucket_index(last_instant, bucket_seconds))))
     ev = events.withColumn(_B, bucket_index(event_ts, bucket_seconds))
+    if drop_event_copies:
+        ev = distinct_within(ev, [event_key, _B])
     cond = ((ev[event_key] == spans["_k"]) & (ev[_B] == spans[_B])
             & (ev[event_ts] >= spans["_from"])
             & (spans["_to"].isNull() | (ev[event_ts] < spans["_to"])))

@@ -48,11 +48,23 @@ def distinct_records(df: DataFrame, where: Column | None = None,
     return df.dropDuplicates(list(RECORD_ID))
 
 
+def distinct_within(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Hash-partition by ``partition_cols`` and drop copies inside each partition.
+
+    Copies of a record are equal in every column, so they meet in the same
+    partition: one shuffle serves both the de-duplication and whatever needs
+    that partitioning next (a window or aggregation on those columns), and
+    the de-duplication adds no exchange of its own.  ``df`` must hold only the
+    record id and the columns the caller needs.
+    """
+    out = df.repartition(*partition_cols)
+    return out if is_distinct(df) else out.distinct()
+
+
 def is_distinct(df: DataFrame) -> bool:
     """True when ``df`` is flagged as one row per record id (a de-duplicated copy)."""
     from retailflow.sources.topics import DISTINCT_FLAG
-    return "src_offset" in df.columns and bool(
-        df.schema["src_offset"].metadata.get(DISTINCT_FLAG, False))
+    return any(f.metadata.get(DISTINCT_FLAG, False) for f in df.schema.fields)
 
 
 def without_copies_ok(df: DataFrame, where: Column | None = None) -> DataFrame:

@@ -22,19 +22,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators.records import distinct_within
 from retailflow.session import ship_package
 
 BUCKET = "_bucket"
 
 
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                 bucket: Column, sums: Mapping[str, Column]) -> DataFrame:
+                 bucket: Column, sums: Mapping[str, Column],
+                 drop_copies: bool = False) -> DataFrame:
     """Add one column per entry of ``sums``: its sum over the group's rows so far.
 
     Rows are ordered by ``order`` (which must identify a row within a group);
-    each running value includes the row itself.
+    each running value includes the row itself.  With ``drop_copies`` landed
+    copies in ``df`` are removed inside the ``(group, bucket)`` shuffle.
     """
     rows = df.withColumn(BUCKET, bucket)
+    if drop_copies:
+        rows = distinct_within(rows, [*group, BUCKET])
     inside = (Window.partitionBy(*group, BUCKET).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name, value in sums.items():
@@ -113,12 +118,15 @@ def _carry_schema(group_fields: list[T.StructField]) -> T.StructType:
 
 
 def running_histogram(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                      bucket: Column, value: str, keep: Sequence[str]) -> DataFrame:
+                      bucket: Column, value: str, keep: Sequence[str],
+                      drop_copies: bool = False) -> DataFrame:
     """Per row: histogram of ``value`` over the group's rows so far (inclusive).
 
     Adds ``hist_keys`` (sorted values seen), ``hist_counts`` (their counts),
     ``run_count`` and ``run_sum``.  ``keep`` lists the input columns to carry
-    through.  Values must be integers.
+    through.  Values must be integers with few distinct values (each Arrow
+    batch builds a rows x values matrix).  With ``drop_copies`` landed copies
+    are removed inside the ``(group, bucket)`` shuffle.
 
     Spark has no windowed map-of-counts aggregate, so the in-bucket step is
     one vectorised ``mapInPandas`` pass over rows hash-partitioned by
@@ -128,7 +136,11 @@ def running_histogram(df: DataFrame, group: Sequence[str], order: Sequence[str],
     (buckets x distinct values) rows per group.
     """
     ship_package(df.sparkSession)
-    rows = df.withColumn(BUCKET, bucket)
+    keep = [c for c in keep if c not in group]
+    columns = list(dict.fromkeys([*group, BUCKET, *order, value, *keep]))
+    rows = df.withColumn(BUCKET, bucket).select(*columns)
+    rows = distinct_within(rows, [*group, BUCKET]) if drop_copies else \
+        rows.repartition(*group, BUCKET)
     group_fields = [rows.schema[g] for g in group]
 
     bucket_hist = rows.groupBy(*group, BUCKET, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -149,10 +161,7 @@ def running_histogram(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
     carry = bucket_hist.groupBy(*group).applyInPandas(carry_fn, _carry_schema(group_fields))
 
-    keep = [c for c in keep if c not in group]
-    columns = list(dict.fromkeys([*group, BUCKET, *order, value, *keep]))
-    joined = (rows.select(*columns).join(carry, [*group, BUCKET], "left")
-              .repartition(*group, BUCKET)
+    joined = (rows.join(carry, [*group, BUCKET], "left")
               .sortWithinPartitions(*group, BUCKET, *order))
     out_fields = [joined.schema[c] for c in columns]
     out_schema = T.StructType(out_fields + [

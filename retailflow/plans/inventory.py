@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.time import bucket_index, event_time
-from retailflow.operators.records import distinct_records, keyed
+from retailflow.operators.records import distinct_records, distinct_within, keyed
 from retailflow.operators.running import running_sums
 from retailflow.operators.windows import window_sum
 from retailflow.sources.topics import read_topic
@@ -73,11 +73,11 @@ def running_net(inventory: DataFrame, offsets_per_bucket: int = 1_000_000) -> Da
     One key lives in one topic partition, so the offset orders its records;
     buckets are ranges of ``offsets_per_bucket`` offsets.
     """
-    rows = distinct_records(inventory, keyed(inventory), ["key", "type", "quantity"]).select(
+    rows = inventory.where(keyed(inventory)).select(
         "src_partition", "src_offset", "key", signed_quantity().alias("signed"))
     bucket = (F.col("src_offset") - F.pmod("src_offset", F.lit(offsets_per_bucket))) / F.lit(offsets_per_bucket)
     out = running_sums(rows, ["key"], ["src_offset"], bucket.cast("bigint"),
-                       {"running_net": F.col("signed")})
+                       {"running_net": F.col("signed")}, drop_copies=True)
     return out.select("src_partition", "src_offset", "key",
                       F.col("running_net").cast("bigint").alias("running_net"))
 
@@ -92,9 +92,10 @@ def late_movements(inventory: DataFrame, zone: str = "UTC", grace_hours: int = G
     record time: within each bucket, and across the per-bucket maxima (one
     row per bucket) for everything earlier.
     """
-    rows = movements(inventory, zone).select("src_partition", "src_offset", "key", "record_ts",
-                                             "event_ts")
-    rows = rows.withColumn("_b", bucket_index("record_ts", bucket_seconds))
+    rows = inventory.where(keyed(inventory)).select(
+        "src_partition", "src_offset", "key", "record_ts",
+        event_time("transactionTime", "record_ts", zone).alias("event_ts"))
+    rows = distinct_within(rows.withColumn("_b", bucket_index("record_ts", bucket_seconds)), ["_b"])
     order = ["record_ts", "src_partition", "src_offset"]
     inside = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_max", F.max("event_ts").over(inside))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.time import event_time
 from retailflow.operators.joins import interval_pairs, interval_unmatched
-from retailflow.operators.records import distinct_records, keyed
+from retailflow.operators.records import keyed
 from retailflow.sources.topics import read_topic
 
 ORDERS = "online_order_log"
@@ -26,8 +26,8 @@ OUTPUT = ["order_partition", "order_offset", "payment_partition", "payment_offse
 
 
 def order_side(orders: DataFrame) -> DataFrame:
-    rows = distinct_records(orders, keyed(orders), ["key", "record_ts", "onlineOrderNumber",
-                                                    "orderDateTime", "totalAmount", "username"])
+    """Keyed orders with their event time; copies are removed inside the join shuffle."""
+    rows = orders.where(keyed(orders))
     return rows.select(F.col("src_partition").alias("order_partition"),
                        F.col("src_offset").alias("order_offset"),
                        F.col("key").alias("o_key"), "onlineOrderNumber", "orderDateTime",
@@ -36,8 +36,8 @@ def order_side(orders: DataFrame) -> DataFrame:
 
 
 def payment_side(payments: DataFrame) -> DataFrame:
-    rows = distinct_records(payments, keyed(payments), ["key", "record_ts", "paymentDateTime",
-                                                        "paymentMethod"])
+    """Keyed payments with their event time; copies are removed inside the join shuffle."""
+    rows = payments.where(keyed(payments))
     return rows.select(F.col("src_partition").alias("payment_partition"),
                        F.col("src_offset").alias("payment_offset"),
                        F.col("key").alias("p_key"), "paymentDateTime", "paymentMethod",
@@ -55,7 +55,7 @@ def _shape(df: DataFrame, key_col) -> DataFrame:
 def matched_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Order-payment pairs with both event times (``o_ts``, ``p_ts``)."""
     return interval_pairs(order_side(orders), payment_side(payments), "o_key", "p_key",
-                          "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS)
+                          "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS, drop_copies=True)
 
 
 def inner_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def inner_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _unmatched_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     lone = interval_unmatched(order_side(orders), payment_side(payments), "o_key", "p_key",
-                              "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS)
+                              "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS, drop_copies=True)
     return _shape(lone.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
         ("payment_partition", "int"), ("payment_offset", "bigint"),
         ("paymentDateTime", "timestamp_ntz"), ("paymentMethod", "string")]]), F.col("o_key"))
@@ -72,7 +72,7 @@ def _unmatched_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _unmatched_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     lone = interval_unmatched(payment_side(payments), order_side(orders), "p_key", "o_key",
-                              "p_ts", "o_ts", BOUND_SECONDS, BOUND_SECONDS)
+                              "p_ts", "o_ts", BOUND_SECONDS, BOUND_SECONDS, drop_copies=True)
     return _shape(lone.select("*", *[F.lit(v).cast(t).alias(c) for c, v, t in [
         ("order_partition", None, "int"), ("order_offset", None, "bigint"),
         ("onlineOrderNumber", None, "string"), ("orderDateTime", None, "timestamp_ntz"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import asof_lookup
 from retailflow.operators.latest import latest_per_key
-from retailflow.operators.records import distinct_records, keyed, without_copies_ok
+from retailflow.operators.records import keyed, without_copies_ok
 from retailflow.sources.topics import read_topic
 
 PURCHASES = "premium_purchase_log"
@@ -39,13 +39,12 @@ def user_changes(users: DataFrame) -> DataFrame:
 
 def purchases_with_level(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Every purchase with a username, with the buyer's premium level then (or null)."""
-    buys = distinct_records(purchases, F.col("username").isNotNull(),
-                            ["username", "purchaseNumber", "record_ts"]).select(
+    buys = purchases.where(F.col("username").isNotNull()).select(
         "src_partition", "src_offset", "username", "purchaseNumber",
         F.col("record_ts").alias("purchase_ts"))
     changes = user_changes(users)
     joined = asof_lookup(buys, changes, "username", "key", "purchase_ts", "record_ts",
-                         ["record_ts", "src_offset"], ["premium_level"])
+                         ["record_ts", "src_offset"], ["premium_level"], drop_event_copies=True)
     return joined.select("src_partition", "src_offset", "username",
                          F.col("premium_level").alias("level"), "purchaseNumber")
 

@@ -33,11 +33,17 @@ def located(feedback: DataFrame,
     return distinct_records(feedback, F.col("location").isNotNull(), columns)
 
 
+def _located_rows(feedback: DataFrame) -> DataFrame:
+    """Feedback with a location, copies not yet removed (the running step drops them)."""
+    return feedback.where(F.col("location").isNotNull()).select(
+        "src_partition", "src_offset", "key", "location", "record_ts",
+        F.col("rating").cast("bigint").alias("rating"))
+
+
 def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    rows = located(feedback).select("src_partition", "src_offset", "key", "location",
-                                    "record_ts", "rating")
+    rows = _located_rows(feedback)
     out = running_sums(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
-                       {"_n": F.lit(1), "_s": F.col("rating").cast("bigint")})
+                       {"_n": F.lit(1), "_s": F.col("rating")}, drop_copies=True)
     return out.select("src_partition", "src_offset", "key", "location",
                       (F.col("_s") / F.col("_n")).cast("double").alias("averageRating"))
 
@@ -47,10 +53,9 @@ def _histogram_map() -> Column:
 
 
 def running_rating_histogram(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    rows = located(feedback).select("src_partition", "src_offset", "key", "location",
-                                    "record_ts", F.col("rating").cast("bigint").alias("rating"))
+    rows = _located_rows(feedback)
     out = running_histogram(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
-                            "rating", ["src_partition", "src_offset", "key"])
+                            "rating", ["src_partition", "src_offset", "key"], drop_copies=True)
     mean = (F.col("run_sum") / F.col("run_count")).cast("double")
     return out.select("src_partition", "src_offset", "key", "location",
                       half_up_one_decimal(mean).alias("averageRating"),
