@@ -18,15 +18,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def format_wall_clock(wall: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock time, whatever the session zone."""
+    return F.substring(_col(wall).cast("string"), 1, 19)
+
+
+def _fraction_of_second(wall: Column) -> Column:
+    digits = F.regexp_extract(wall.cast("string"), "\\.([0-9]+)$", 1)
+    return F.when(digits == "", F.lit(0)).otherwise(
+        F.concat(F.lit("0."), digits)).cast("decimal(16,6)")
+
+
 def wall_clock_to_instant(wall: Column | str, zone: str = "UTC") -> Column:
     """Read a wall-clock time of ``zone`` as an instant.
 
     A time inside a daylight-saving gap moves forward by the gap's length;
-    in an overlap the earlier instant is taken.
+    in an overlap the earlier instant is taken.  Only the fields of the
+    wall-clock value are used, so the session time zone plays no part.
     """
     w = _col(wall)
-    seconds = (F.second(w).cast("decimal(16,6)")
-               + F.date_format(w, "SSSSSS").cast("decimal(16,6)") / F.lit(MICROS_PER_SECOND))
+    seconds = F.second(w).cast("decimal(16,6)") + _fraction_of_second(w)
     return F.make_timestamp(F.year(w), F.month(w), F.dayofmonth(w), F.hour(w),
                             F.minute(w), seconds, F.lit(zone))
 

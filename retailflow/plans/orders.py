@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.text import base64_key, digit_count, mask_card, redact, starts_with_c
-from retailflow.functions.time import wall_clock_hour
+from retailflow.functions.time import format_wall_clock, wall_clock_hour
 from retailflow.operators.records import distinct_records
 from retailflow.sources.topics import read_topic
 
@@ -68,7 +68,7 @@ def encoded_patterns(masked: DataFrame) -> DataFrame:
     message = F.struct(
         F.col("itemName"),
         line_total().alias("totalAmoumt"),
-        F.date_format("orderDateTime", "yyyy-MM-dd HH:mm:ss").alias("orderDateTime"),
+        format_wall_clock("orderDateTime").alias("orderDateTime"),
         F.col("orderLocation"),
         F.col("orderNumber"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.functions.time import format_wall_clock
 from retailflow.schemas import PAYLOAD_DDL
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -68,7 +69,7 @@ def encode_payload(df: DataFrame, fields: Sequence[str | Column],
         c = F.col(f) if isinstance(f, str) else f
         name = f if isinstance(f, str) else None
         if name is not None and isinstance(df.schema[name].dataType, T.TimestampNTZType):
-            c = F.date_format(c, TIME_FORMAT)
+            c = format_wall_clock(c)
         cols.append(c.alias(names.get(name, name)) if name is not None else c)
     envelope = [c for c in ("src_partition", "src_offset", "key") if c in df.columns]
     return df.select(*envelope, F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias(out))
