@@ -39,8 +39,14 @@ def vote_tally(votes: DataFrame) -> DataFrame:
     return choice_tally(counted_votes(votes), "customerId", "itemName", ORDER)
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _utc_literal(t: dt.datetime):
-    micros = int(t.timestamp() * 1_000_000)
+    """An instant as a literal, exact to the microsecond (naive times are UTC)."""
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    micros = (t - _EPOCH) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 
