@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from retailflow.functions.time import bucket_index, event_time
+from retailflow.functions.time import event_time
+from retailflow.operators.windows import window_sum
 from retailflow.operators.records import RECORD_ID, distinct_records, keyed
 from retailflow.plans import design, feedback, inventory, orders, payments, premium, promotions
 from retailflow.plans.ratings import half_up_one_decimal
@@ -25,7 +26,9 @@ from retailflow.sources.topics import as_distinct, stream_topic
 from retailflow.streaming import state as st
 from retailflow.streaming.runner import run_available
 
-INVENTORY_GRACE = "23 hours"
+# Lateness: windows accept records up to 23 hours behind the greatest event
+# time (watermark delay = grace + window length); joins accept 22 hours.
+WINDOW_WATERMARK_DELAY = "24 hours"
 PAYMENT_GRACE = "22 hours"
 
 
@@ -114,38 +117,31 @@ def inventory_net_stream(spark: SparkSession, root: str, run_dir: str | None = N
     return read_upserts(spark, f"{run_dir}/output", ["key"])
 
 
-def _windowed_inventory(src: DataFrame, slide_minutes: int) -> DataFrame:
+def _windowed_inventory(src: DataFrame, slide: str | None) -> DataFrame:
     """Windowed net stock with 23 hours of lateness and bounded state.
 
-    Each record is expanded into the one-hour windows holding it.  The
-    watermark runs on the window end with a 24-hour delay, which never
-    drops a record whose window end is later than the greatest event time
-    minus 23 hours.  Copies are removed per (record, window) under the same
-    watermark, so both de-duplication and window state are discarded once
-    a window is closed.
+    The watermark runs on event time with a 24-hour delay: the grace period
+    plus the one-hour window, so a record is dropped only when its event
+    time is more than 24 hours behind the greatest one seen, which puts its
+    window end more than 23 hours behind.  Copies are removed per record
+    under the same watermark, then native event-time windows are summed;
+    both kinds of state are discarded once the watermark passes them.
     """
-    rows = src.where(keyed(src)).select(*RECORD_ID, "key",
-                                        inventory.signed_quantity().alias("signed"),
-                                        event_time("transactionTime").alias("event_ts"))
-    slide = slide_minutes * 60
-    first = bucket_index("event_ts", slide)
-    per_record = 60 // slide_minutes
-    starts = F.explode(F.sequence(first - F.lit(per_record - 1), first))
-    win = (rows.select("*", starts.alias("_w"))
-           .withColumn("window_start", F.timestamp_seconds(F.col("_w") * slide))
-           .withColumn("window_end", F.timestamp_seconds(F.col("_w") * slide + 3600))
-           .drop("_w"))
-    win = win.withWatermark("window_end", "24 hours")
-    win = win.dropDuplicates([*RECORD_ID, "window_end"])
-    return (win.groupBy("key", "window_start", "window_end")
-            .agg(F.sum("signed").cast("bigint").alias("net_quantity")))
+    rows = (src.where(keyed(src))
+            .select(*RECORD_ID, "key", inventory.signed_quantity().alias("signed"),
+                    event_time("transactionTime").alias("event_ts"))
+            .withWatermark("event_ts", WINDOW_WATERMARK_DELAY)
+            .dropDuplicatesWithinWatermark(list(RECORD_ID)))
+    return window_sum(rows, ["key"], "event_ts", F.col("signed"), "1 hour", slide,
+                      out="net_quantity").withColumn("net_quantity",
+                                                     F.col("net_quantity").cast("bigint"))
 
 
 def inventory_tumbling_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly net stock per item key, tolerating 23 hours of lateness."""
     run_dir, ckpt = _dirs(spark, "inventory_tumbling_stream", run_dir)
-    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger), 60)
+    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger), None)
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"])
 
@@ -154,7 +150,8 @@ def inventory_hopping_stream(spark: SparkSession, root: str, run_dir: str | None
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Net stock per item key over 1-hour windows every 20 minutes, 23 hours of lateness."""
     run_dir, ckpt = _dirs(spark, "inventory_hopping_stream", run_dir)
-    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger), 20)
+    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger),
+                                 "20 minutes")
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"])
 
