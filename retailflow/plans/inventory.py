@@ -75,8 +75,8 @@ def running_net(inventory: DataFrame, offsets_per_bucket: int = 1_000_000) -> Da
     """
     rows = inventory.where(keyed(inventory)).select(
         "src_partition", "src_offset", "key", signed_quantity().alias("signed"))
-    bucket = (F.col("src_offset") - F.pmod("src_offset", F.lit(offsets_per_bucket))) / F.lit(offsets_per_bucket)
-    out = running_sums(rows, ["key"], ["src_offset"], bucket.cast("bigint"),
+    bucket = F.expr(f"src_offset div {int(offsets_per_bucket)}")
+    out = running_sums(rows, ["key"], ["src_offset"], bucket,
                        {"running_net": F.col("signed")}, drop_copies=True)
     return out.select("src_partition", "src_offset", "key",
                       F.col("running_net").cast("bigint").alias("running_net"))
