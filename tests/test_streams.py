@@ -67,8 +67,13 @@ def split_root(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("split"))
     for t in TOPIC_TABLES:
         df = spark.read.parquet(os.path.join(data_dir("sf0.01"), f"{t}.parquet"))
-        part = F.pmod(F.xxhash64("src_partition", "src_offset", F.monotonically_increasing_id()), F.lit(4))
-        df.repartition(4, part).write.mode("overwrite").parquet(f"{root}/{t}")
+        part = F.pmod(F.xxhash64("src_partition", "src_offset", F.monotonically_increasing_id()),
+                      F.lit(4))
+        tagged = df.withColumn("_part", part).cache()
+        for i in range(4):
+            (tagged.where(F.col("_part") == i).drop("_part").coalesce(1)
+             .write.mode("append").parquet(f"{root}/{t}"))
+        tagged.unpersist()
     return root
 
 
@@ -152,3 +157,54 @@ def test_tumbling_stream_lateness(spark, scratch, tmp_path):
     got = jobs.inventory_tumbling_stream(spark, root, run_dir=scratch, max_files_per_trigger=1)
     hours = sorted((r.window_start.day, r.window_start.hour, r.net_quantity) for r in got.collect())
     assert hours == [(9, 13, 1), (10, 12, 2)]
+
+
+def _land_part(split_root, target, table, files):
+    """Copy some of a split topic's files into a landing folder, oldest first."""
+    import glob
+    import shutil
+    os.makedirs(f"{target}/{table}", exist_ok=True)
+    parts = sorted(glob.glob(f"{split_root}/{table}/*.parquet"))
+    for i in files:
+        dest = f"{target}/{table}/{os.path.basename(parts[i])}"
+        shutil.copyfile(parts[i], dest)
+        os.utime(dest, (1_000_000 + i, 1_000_000 + i))
+
+
+@pytest.mark.parametrize("name", ["flash_vote_tally_stream", "design_vote_outer_stream",
+                                  "inventory_net_stream"])
+def test_resume_with_state_after_more_files_land(spark, small_root, split_root, scratch,
+                                                 tmp_path, name):
+    stream_job, batch_job = EXACT[name]
+    tables = {"flash_vote_tally_stream": ["flash_vote_log"],
+              "design_vote_outer_stream": ["color_vote_log", "layout_vote_log"],
+              "inventory_net_stream": ["inventory_log"]}[name]
+    landing = str(tmp_path / "landing")
+    for t in tables:
+        _land_part(split_root, landing, t, [0, 1])
+    stream_job(spark, landing, run_dir=scratch, max_files_per_trigger=1)
+    for t in tables:
+        _land_part(split_root, landing, t, [2, 3])
+    got = stream_job(spark, landing, run_dir=scratch, max_files_per_trigger=1)
+    assert_same_rows(got, _batch_rows(batch_job(spark, small_root)))
+
+
+def test_running_average_stream_resumes_per_location_state(spark, small_root, split_root,
+                                                           scratch, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land_part(split_root, landing, "feedback_log", [0, 1])
+    jobs.rating_running_average_stream(spark, landing, run_dir=scratch, max_files_per_trigger=1)
+    _land_part(split_root, landing, "feedback_log", [2, 3])
+    got = jobs.rating_running_average_stream(spark, landing, run_dir=scratch,
+                                             max_files_per_trigger=1)
+    assert got.count() == ratings.rating_running_average(spark, small_root).count()
+    # The state carries over: per location, the largest running count seen is all records.
+    final = {r.location: r.averageRating
+             for r in ratings.rating_final_by_location(spark, small_root).collect()}
+    hist = jobs.rating_running_histogram_stream(spark, landing, run_dir=scratch + "-h")
+    last = (hist.withColumn("_n", F.aggregate(F.map_values("ratingCountMap"), F.lit(0).cast("bigint"),
+                                              lambda acc, x: acc + x))
+            .groupBy("location").agg(F.max_by("ratingCountMap", "_n").alias("m")).collect())
+    for r in last:
+        total = sum(r.m.values())
+        assert sum(k * v for k, v in r.m.items()) / total == pytest.approx(final[r.location])
