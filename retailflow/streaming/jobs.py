@@ -239,6 +239,34 @@ def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None
     return read_upserts(spark, f"{run_dir}/output", ["key"])
 
 
+def _current_vote_stream(spark, root, table, value, name, run_dir, max_files):
+    run_dir, ckpt = _dirs(spark, name, run_dir)
+    src = _source(spark, root, table, max_files)
+    rows = distinct_records(src, keyed(src))
+    latest = rows.groupBy("key").agg(F.max_by(
+        F.struct(value, "tombstone", F.col("record_ts").alias("updated_ts")),
+        F.col("src_offset")).alias("_v"))
+    current = latest.select(
+        "key", F.col(f"_v.{value}").alias(value), F.col("_v.updated_ts").alias("updated_ts"),
+        (F.col("_v.tombstone") | F.col(f"_v.{value}").isNull()).alias("_gone"))
+    run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
+    return read_upserts(spark, f"{run_dir}/output", ["key"])
+
+
+def color_vote_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage table of each user's current color, upserted and deleted per micro-batch."""
+    return _current_vote_stream(spark, root, design.COLORS, "color", "color_vote_current_stream",
+                                run_dir, max_files_per_trigger)
+
+
+def layout_vote_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage table of each user's current layout, upserted and deleted per micro-batch."""
+    return _current_vote_stream(spark, root, design.LAYOUTS, "layout",
+                                "layout_vote_current_stream", run_dir, max_files_per_trigger)
+
+
 def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Users per current color among users with both votes, with retraction."""
@@ -272,6 +300,13 @@ def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | Non
     return read_appended(spark, f"{run_dir}/output")
 
 
+def premium_offer_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving purchases whose buyer is gold or diamond at that time."""
+    offers = premium_offer_left_stream(spark, root, run_dir, max_files_per_trigger)
+    return offers.where(F.col("level").isNotNull())
+
+
 # --- stream-stream interval joins -------------------------------------------
 
 def _payment_streams(spark, root, max_files):

@@ -30,6 +30,8 @@ EXACT = {
     "flash_vote_tally_stream": (jobs.flash_vote_tally_stream, flashsale.flash_vote_tally),
     "inventory_net_stream": (jobs.inventory_net_stream, inventory.inventory_net),
     "design_vote_outer_stream": (jobs.design_vote_outer_stream, design.design_vote_outer),
+    "color_vote_current_stream": (jobs.color_vote_current_stream, design.color_vote_current),
+    "layout_vote_current_stream": (jobs.layout_vote_current_stream, design.layout_vote_current),
 }
 
 # Jobs equal to their batch job when all input arrives in one micro-batch.
@@ -43,6 +45,7 @@ ONE_BATCH = {
     "order_payment_inner_stream": (jobs.order_payment_inner_stream,
                                    payments.order_payment_inner),
     "premium_offer_left_stream": (jobs.premium_offer_left_stream, premium.premium_offer_left),
+    "premium_offer_inner_stream": (jobs.premium_offer_inner_stream, premium.premium_offer_inner),
 }
 
 
