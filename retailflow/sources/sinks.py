@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 DELETED = "_deleted"
 
@@ -50,14 +51,31 @@ def upsert_batches(path: str, deleted: str | None = None) -> Callable[[DataFrame
     return sink
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an append output."""
-    return spark.read.parquet(path).drop("batch_id")
+def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    from retailflow.sources.topics import path_exists
+    if schema is not None:
+        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(path)
+    return spark.read.parquet(path)
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current state of an upsert output: last value per key, deletes removed."""
-    log = spark.read.parquet(path)
+def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All rows of an append output (empty, with ``schema``, if nothing was written)."""
+    return _read_batches(spark, path, schema).drop("batch_id")
+
+
+def read_upserts(spark: SparkSession, path: str, keys: list[str],
+                 schema: StructType | None = None) -> DataFrame:
+    """Current state of an upsert output: last value per key, deletes removed.
+
+    ``schema`` is the schema of the rows written (with the delete flag when
+    one was written); it lets an output with no batches yet read as empty.
+    """
+    if schema is not None and DELETED not in schema.fieldNames():
+        schema = StructType(list(schema.fields) + [StructField(DELETED, BooleanType())])
+    log = _read_batches(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c not in ("batch_id", DELETED)]
     last = (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*values, DELETED), F.col("batch_id")).alias("_v")))

@@ -50,7 +50,7 @@ def promotion_upper_text_stream(spark: SparkSession, root: str, run_dir: str | N
     run_dir, ckpt = _dirs(spark, "promotion_upper_text_stream", run_dir)
     rows = promotions.uppercased_text(_source(spark, root, promotions.TABLE, max_files_per_trigger))
     run_available(rows, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    return read_appended(spark, f"{run_dir}/output", rows.schema)
 
 
 def promotion_upper_code_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -74,7 +74,8 @@ def promotion_upper_code_stream(spark: SparkSession, root: str, run_dir: str | N
         batch.unpersist()
 
     run_available(live, sink, ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    schema = promotions.uppercased_codes(as_distinct(live)).schema
+    return read_appended(spark, f"{run_dir}/output", schema)
 
 
 def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -105,7 +106,7 @@ def sentiment_by_location_stream(spark: SparkSession, root: str, run_dir: str |
     run_dir, ckpt = _dirs(spark, "sentiment_by_location_stream", run_dir)
     counts = feedback.counts_by_location(_source(spark, root, feedback.TABLE, max_files_per_trigger))
     run_available(counts, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["sentiment", "location"])
+    return read_upserts(spark, f"{run_dir}/output", ["sentiment", "location"], counts.schema)
 
 
 def inventory_net_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -114,7 +115,7 @@ def inventory_net_stream(spark: SparkSession, root: str, run_dir: str | None = N
     run_dir, ckpt = _dirs(spark, "inventory_net_stream", run_dir)
     totals = inventory.net_stock(_source(spark, root, inventory.TABLE, max_files_per_trigger))
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key"])
+    return read_upserts(spark, f"{run_dir}/output", ["key"], totals.schema)
 
 
 def _windowed_inventory(src: DataFrame, slide: str | None) -> DataFrame:
@@ -143,7 +144,8 @@ def inventory_tumbling_stream(spark: SparkSession, root: str, run_dir: str | Non
     run_dir, ckpt = _dirs(spark, "inventory_tumbling_stream", run_dir)
     totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger), None)
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"])
+    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
+                        totals.schema)
 
 
 def inventory_hopping_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -153,7 +155,8 @@ def inventory_hopping_stream(spark: SparkSession, root: str, run_dir: str | None
     totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger),
                                  "20 minutes")
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"])
+    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
+                        totals.schema)
 
 
 def _ratings_input(spark, root, max_files) -> DataFrame:
@@ -173,7 +176,7 @@ def rating_running_average_stream(spark: SparkSession, root: str, run_dir: str |
         st.running_average_fn, st.RATING_AVERAGE_OUT, st.RATING_STATE, "append",
         GroupStateTimeout.NoTimeout)
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    return read_appended(spark, f"{run_dir}/output", out.schema)
 
 
 def rating_running_histogram_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -185,7 +188,7 @@ def rating_running_histogram_stream(spark: SparkSession, root: str, run_dir: str
         st.running_histogram_fn, st.RATING_HISTOGRAM_OUT, st.RATING_STATE, "append",
         GroupStateTimeout.NoTimeout)
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    hist = read_appended(spark, f"{run_dir}/output")
+    hist = read_appended(spark, f"{run_dir}/output", out.schema)
     mean = (F.col("run_sum") / F.col("run_count")).cast("double")
     return hist.select("src_partition", "src_offset", "key", "location",
                        half_up_one_decimal(mean).alias("averageRating"),
@@ -208,7 +211,7 @@ def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None
         st.vote_delta_fn, st.VOTE_DELTA_OUT, st.VOTE_STATE, "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("itemName").agg(F.sum("delta").cast("bigint").alias("votes"))
     run_available(tally, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["itemName"])
+    return read_upserts(spark, f"{run_dir}/output", ["itemName"], tally.schema)
 
 
 def _design_sides(spark, root, max_files) -> DataFrame:
@@ -236,7 +239,8 @@ def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None
         F.max_by(F.struct("value"), offset_of("layout"))["value"].alias("layout"))
     pairs = pairs.withColumn("_gone", F.col("color").isNull() & F.col("layout").isNull())
     run_available(pairs, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key"])
+    return read_upserts(spark, f"{run_dir}/output", ["key"],
+                        pairs.withColumnRenamed("_gone", "_deleted").schema)
 
 
 def _current_vote_stream(spark, root, table, value, name, run_dir, max_files):
@@ -250,7 +254,8 @@ def _current_vote_stream(spark, root, table, value, name, run_dir, max_files):
         "key", F.col(f"_v.{value}").alias(value), F.col("_v.updated_ts").alias("updated_ts"),
         (F.col("_v.tombstone") | F.col(f"_v.{value}").isNull()).alias("_gone"))
     run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key"])
+    return read_upserts(spark, f"{run_dir}/output", ["key"],
+                        current.withColumnRenamed("_gone", "_deleted").schema)
 
 
 def color_vote_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -276,7 +281,7 @@ def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | Non
         st.pair_delta_fn, st.PAIR_DELTA_OUT, st.PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("voters"))
     run_available(tally, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["color"])
+    return read_upserts(spark, f"{run_dir}/output", ["color"], tally.schema)
 
 
 def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -297,7 +302,7 @@ def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | Non
     offers = b.unionByName(u).groupBy("k").applyInPandasWithState(
         st.premium_level_fn, st.OFFER_OUT, st.LEVEL_STATE, "append", GroupStateTimeout.NoTimeout)
     run_available(offers, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    return read_appended(spark, f"{run_dir}/output", offers.schema)
 
 
 def premium_offer_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -345,7 +350,7 @@ def order_payment_inner_stream(spark: SparkSession, root: str, run_dir: str | No
     o, p, cond = _payment_streams(spark, root, max_files_per_trigger)
     out = _payment_output(o.join(p, cond, "inner"), F.col("o_key"), F.col("totalAmount"))
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    return read_appended(spark, f"{run_dir}/output", out.schema)
 
 
 def order_payment_outer_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -356,4 +361,4 @@ def order_payment_outer_stream(spark: SparkSession, root: str, run_dir: str | No
     out = _payment_output(o.join(p, cond, "full_outer"), F.coalesce("o_key", "p_key"),
                           F.coalesce(F.col("totalAmount"), F.lit(0)))
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output")
+    return read_appended(spark, f"{run_dir}/output", out.schema)

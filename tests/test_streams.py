@@ -211,3 +211,16 @@ def test_running_average_stream_resumes_per_location_state(spark, small_root, sp
     for r in last:
         total = sum(r.m.values())
         assert sum(k * v for k, v in r.m.items()) / total == pytest.approx(final[r.location])
+
+
+@pytest.mark.parametrize("name,table,columns", [
+    ("inventory_net_stream", "inventory_log", ["key", "net_quantity"]),
+    ("premium_offer_left_stream", None,
+     ["src_partition", "src_offset", "username", "level", "purchaseNumber"]),
+])
+def test_stream_over_empty_topic_folders(spark, scratch, tmp_path, name, table, columns):
+    root = tmp_path / "landing"
+    for t in ([table] if table else ["premium_purchase_log", "premium_user_log"]):
+        (root / t).mkdir(parents=True)
+    got = getattr(jobs, name)(spark, str(root), run_dir=scratch)
+    assert got.columns == columns and got.count() == 0
