@@ -50,11 +50,18 @@ def as_distinct(df: DataFrame) -> DataFrame:
 
 
 def topic_location(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
-    """Return ``(path, file_name_filter)`` for a landed table below ``root``."""
+    """Return ``(path, file_name_filter)`` for a landed table below ``root``.
+
+    ``<root>/<table>.parquet`` may be a single file (read through a file-name
+    filter on ``root``, which streams need) or a folder; otherwise the table
+    is the folder ``<root>/<table>``.
+    """
     root = root.rstrip("/")
     single = f"{root}/{table}.parquet"
     if _is_file(spark, single):
         return root, f"{table}.parquet"
+    if path_exists(spark, single):
+        return single, None
     return f"{root}/{table}", None
 
 

@@ -67,3 +67,11 @@ def test_routes_land_in_separate_outputs(spark, small_root, scratch):
     plastic = spark.read.parquet(f"{scratch}/route=plastic").count()
     other = spark.read.parquet(f"{scratch}/route=notplastic").count()
     assert plastic + other == masked.count()
+
+
+def test_topic_layouts(spark, small_root, scratch):
+    landed = read_topic(spark, small_root, "flash_vote_log")
+    landed.write.parquet(f"{scratch}/a/flash_vote_log.parquet")
+    landed.write.parquet(f"{scratch}/b/flash_vote_log")
+    for root in (f"{scratch}/a", f"{scratch}/b"):
+        assert read_topic(spark, root, "flash_vote_log").exceptAll(landed).count() == 0
