@@ -139,7 +139,7 @@ def design_pair_tally(spark: SparkSession, root: str) -> DataFrame:
     return tally(*_inputs(spark, root), "color", "layout")
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _LATEST = """(SELECT key, {v}, record_ts AS updated_ts FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC) AS rn

@@ -97,7 +97,7 @@ def sentiment_hourly_by_location(spark: SparkSession, root: str) -> DataFrame:
     return hourly_counts_by_location(read_topic(spark, root, TABLE))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _OCCURRENCES = """WITH r AS (SELECT DISTINCT * FROM feedback_log WHERE feedback IS NOT NULL),
 t AS (SELECT src_partition, src_offset, key, location, feedbackDateTime, record_ts,

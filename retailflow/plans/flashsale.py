@@ -87,7 +87,7 @@ def flash_vote_distinct_voters_approx(spark: SparkSession, root: str) -> DataFra
     return distinct_voters_estimate(read_topic(spark, root, TABLE))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _CURRENT = """WITH v AS (SELECT DISTINCT * FROM flash_vote_log
                          WHERE NOT tombstone AND customerId IS NOT NULL{extra}),

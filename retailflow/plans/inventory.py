@@ -172,7 +172,7 @@ def inventory_quantity_quantiles_approx(spark: SparkSession, root: str) -> DataF
     return quantity_quantiles(read_topic(spark, root, TABLE))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _DISTINCT_KEYED = """WITH r AS (SELECT DISTINCT * FROM inventory_log WHERE key IS NOT NULL),
 m AS (SELECT *, CASE WHEN type = 'ADD' THEN quantity ELSE -quantity END AS signed,

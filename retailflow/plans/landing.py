@@ -83,7 +83,7 @@ def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = No
                                          F.sum("_k").cast("bigint").alias("records_kept"))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 TOPIC_REPLAY_DUPLICATES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, src_partition, src_offset, count(*) AS copies "

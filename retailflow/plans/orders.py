@@ -249,7 +249,7 @@ def order_fanout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return fanout_counts(spark, paths)
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _MASKED = """WITH m AS (
   SELECT * REPLACE (regexp_replace(creditCardNumber, '[0-9]{12}', '************') AS creditCardNumber)

@@ -128,7 +128,7 @@ def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
     return delay_by_method(*_inputs(spark, root))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _SIDES = """WITH o AS (SELECT src_partition AS order_partition, src_offset AS order_offset, key AS o_key,
                    onlineOrderNumber, orderDateTime, totalAmount, username,

@@ -94,7 +94,7 @@ def premium_offer_by_level(spark: SparkSession, root: str) -> DataFrame:
     return offers_by_level(*_inputs(spark, root))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _AT_PURCHASE = """WITH ev AS (
   SELECT key AS k, record_ts AS ts, 0 AS kind, src_offset AS off, NULL::INTEGER AS pp,

@@ -101,7 +101,7 @@ def rating_final_by_location(spark: SparkSession, root: str) -> DataFrame:
     return final_by_location(read_topic(spark, root, TABLE))
 
 
-# --- reference SQL (DuckDB, topic tables registered under their names) -------
+# --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 RATING_RUNNING_AVERAGE_SQL = """
 SELECT src_partition, src_offset, key, location,

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of their rules."""
+"""Jobs without expected-result SQL, checked against plain-Python versions of their rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     from tests.conftest import data_dir
     root = data_dir(scale)
     job, sql = CASES[name]
