@@ -221,6 +221,7 @@ def test_design_votes_follow_offsets(spark, scratch):
 
 
 def test_promotions(spark, scratch):
+    # Promotion texts made up for this test, some deliberately malformed.
     values = ['{"promotionCode":"sale10"}', '{"promotionCode":15}', '{oops', '',
               '{"promotionCode":"a","promotionCode":"straße"}', '{}', '{"promotionCode":null}',
               '{"promotionCode":{"x":1}}', '[{"promotionCode":"x"}]',

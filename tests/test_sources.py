@@ -26,6 +26,7 @@ def test_encode_then_decode_is_exact(spark, small_root, table):
 
 
 def test_strict_decoding_rejects_unknown_fields(spark):
+    # A stock movement made up for this test, with a field the schema lacks.
     raw = spark.createDataFrame([(0, 1, "k", '{"item":"cup","quantity":3,"colour":"red"}')],
                                 "src_partition int, src_offset bigint, key string, value string")
     assert decode_payload(raw, "inventory_log").collect()[0].quantity == 3
