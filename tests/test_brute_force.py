@@ -139,3 +139,20 @@ def test_upper_text_is_idempotent(spark):
     once = promotions.promotion_upper_text(spark, data_dir("sf0.01"))
     twice = once.select("src_partition", "src_offset", "key", F.upper("value").alias("value"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encoded_patterns(spark, scale):
+    from retailflow.plans import orders
+    od = _distinct("order_log", scale)
+    expected = {}
+    for r in od.itertuples():
+        when = None if pd.isna(r.orderDateTime) else r.orderDateTime.strftime("%Y-%m-%d %H:%M:%S")
+        message = {"itemName": r.itemName, "totalAmoumt": int(r.price) * int(r.quantity),
+                   "orderDateTime": when, "orderLocation": r.orderLocation,
+                   "orderNumber": r.orderNumber}
+        expected[(r.src_partition, r.src_offset)] = json.dumps(
+            message, ensure_ascii=False, separators=(",", ":"))
+    got = {(r.src_partition, r.src_offset): r.value
+           for r in orders.order_pattern_encoded(spark, data_dir(scale)).collect()}
+    assert got == expected
