@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.records import RECORD_ID
 from retailflow.schemas import TOPIC_TABLES
-from retailflow.sources.topics import mark_distinct, read_topic
+from retailflow.sources.topics import mark_distinct, path_exists, read_topic
 
 
 def landed_copies(table: DataFrame, table_name: str) -> DataFrame:
@@ -23,13 +23,6 @@ def landed_copies(table: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), *RECORD_ID, "copies"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def merge_distinct(spark: SparkSession, landed: DataFrame, copy_path: str) -> None:
     """Append to the copy at ``copy_path`` the records it does not hold yet.
 
@@ -39,7 +32,7 @@ def merge_distinct(spark: SparkSession, landed: DataFrame, copy_path: str) -> No
     the copy folder) skip their de-duplication shuffle.
     """
     fresh = landed.dropDuplicates(list(RECORD_ID))
-    if _exists(spark, copy_path):
+    if path_exists(spark, copy_path):
         held = spark.read.parquet(copy_path).select(*RECORD_ID)
         fresh = fresh.join(held, list(RECORD_ID), "left_anti")
     fresh.write.mode("append").partitionBy("src_partition").parquet(copy_path)
