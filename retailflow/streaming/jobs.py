@@ -26,6 +26,8 @@ from retailflow.sources.topics import as_distinct, stream_topic
 from retailflow.streaming import state as st
 from retailflow.streaming.runner import run_available
 
+DEDUPE_HORIZON_CONF = "retailflow.streaming.dedupeHorizon"
+
 # Lateness: windows accept records up to 23 hours behind the greatest event
 # time (watermark delay = grace + window length); joins accept 22 hours.
 WINDOW_WATERMARK_DELAY = "24 hours"
@@ -39,6 +41,26 @@ def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str
 
 
 def _source(spark, root, table, max_files):
+    """The topic's records, each once, flagged distinct for the transformations.
+
+    Copies are removed with checkpointed state keyed by the record id.  By
+    default that state never expires, which is exact.  Setting
+    ``retailflow.streaming.dedupeHorizon`` (for example ``"7 days"``)
+    bounds it: copies are then removed within a watermark on record time,
+    and a record arriving later than the horizon behind the newest one is
+    dropped.
+    """
+    src = stream_topic(spark, root, table, max_files)
+    horizon = spark.conf.get(DEDUPE_HORIZON_CONF, None)
+    if horizon:
+        src = (src.withWatermark("record_ts", horizon)
+               .dropDuplicatesWithinWatermark(list(RECORD_ID)))
+    else:
+        src = src.dropDuplicates(list(RECORD_ID))
+    return as_distinct(src)
+
+
+def _raw_source(spark, root, table, max_files):
     return stream_topic(spark, root, table, max_files)
 
 
@@ -142,7 +164,8 @@ def inventory_tumbling_stream(spark: SparkSession, root: str, run_dir: str | Non
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly net stock per item key, tolerating 23 hours of lateness."""
     run_dir, ckpt = _dirs(spark, "inventory_tumbling_stream", run_dir)
-    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger), None)
+    totals = _windowed_inventory(_raw_source(spark, root, inventory.TABLE, max_files_per_trigger),
+                                 None)
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
                         totals.schema)
@@ -152,7 +175,7 @@ def inventory_hopping_stream(spark: SparkSession, root: str, run_dir: str | None
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Net stock per item key over 1-hour windows every 20 minutes, 23 hours of lateness."""
     run_dir, ckpt = _dirs(spark, "inventory_hopping_stream", run_dir)
-    totals = _windowed_inventory(_source(spark, root, inventory.TABLE, max_files_per_trigger),
+    totals = _windowed_inventory(_raw_source(spark, root, inventory.TABLE, max_files_per_trigger),
                                  "20 minutes")
     run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
@@ -315,8 +338,8 @@ def premium_offer_inner_stream(spark: SparkSession, root: str, run_dir: str | No
 # --- stream-stream interval joins -------------------------------------------
 
 def _payment_streams(spark, root, max_files):
-    o = _source(spark, root, payments.ORDERS, max_files)
-    p = _source(spark, root, payments.PAYMENTS, max_files)
+    o = _raw_source(spark, root, payments.ORDERS, max_files)
+    p = _raw_source(spark, root, payments.PAYMENTS, max_files)
     o = (o.where(keyed(o)).withColumn("o_ts", event_time("orderDateTime"))
          .withWatermark("o_ts", PAYMENT_GRACE)
          .dropDuplicatesWithinWatermark(list(RECORD_ID))

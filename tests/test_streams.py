@@ -80,11 +80,18 @@ def split_root(spark, tmp_path_factory):
     return root
 
 
+@pytest.mark.parametrize("horizon", [None, "30 days"])
 @pytest.mark.parametrize("name", sorted(EXACT))
-def test_stream_equals_batch_over_many_micro_batches(spark, small_root, split_root, scratch, name):
+def test_stream_equals_batch_over_many_micro_batches(spark, small_root, split_root, scratch, name,
+                                                     horizon):
     stream_job, batch_job = EXACT[name]
-    got = stream_job(spark, split_root, run_dir=scratch, max_files_per_trigger=1)
-    assert_same_rows(got, _batch_rows(batch_job(spark, small_root)))
+    if horizon:
+        spark.conf.set(jobs.DEDUPE_HORIZON_CONF, horizon)
+    try:
+        got = stream_job(spark, split_root, run_dir=scratch, max_files_per_trigger=1)
+        assert_same_rows(got, _batch_rows(batch_job(spark, small_root)))
+    finally:
+        spark.conf.unset(jobs.DEDUPE_HORIZON_CONF)
 
 
 def test_design_color_tally_stream_matches_nonzero_counts(spark, small_root, split_root, scratch):
