@@ -231,3 +231,14 @@ def test_stream_over_empty_topic_folders(spark, scratch, tmp_path, name, table,
         (root / t).mkdir(parents=True)
     got = getattr(jobs, name)(spark, str(root), run_dir=scratch)
     assert got.columns == columns and got.count() == 0
+
+
+def test_stateful_stream_on_rocksdb_state(spark, small_root, split_root, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        got = jobs.flash_vote_tally_stream(spark, split_root, run_dir=scratch, max_files_per_trigger=1)
+        assert_same_rows(got, _batch_rows(flashsale.flash_vote_tally(spark, small_root)))
+    finally:
+        spark.conf.set(key, before)
