@@ -2,10 +2,12 @@
 
 Topics land at least once, so a record can appear several times.  A record
 is identified by ``(src_partition, src_offset)`` and its copies are equal in
-every column.  Removing copies is one shuffle hashed on the record id, which
-spreads evenly whatever the key skew, with map-side de-duplication first.
-Apply row filters before it: copies are equal, so filtering first is exact
-and lets the filter reach the Parquet scan.
+every column.  Removing copies is one shuffle hashed on the whole record
+(id plus the columns a job needs), which spreads evenly whatever the key
+skew, with map-side de-duplication first.  Apply row filters before it:
+copies are equal, so filtering first is exact and lets the filter reach the
+Parquet scan.  Where a job shuffles on other columns anyway, copies can be
+removed inside that shuffle instead (``distinct_within``).
 
 A de-duplicated copy of a topic (see ``plans.landing``) is flagged as such
 when read, and de-duplication is then skipped: jobs over the copies run
