@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,13 +80,20 @@ def ship_package(spark: SparkSession) -> None:
     installed package and adds it with ``addPyFile``, as ``--py-files`` would.
     On a cluster the archive is first copied into the shared work folder.
     """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        _add_package(spark)
+        _SHIPPED.add(app)
+
+
+def _add_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="retailflow-pyfiles-"), "retailflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -100,5 +109,10 @@ def ship_package(spark: SparkSession) -> None:
         fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
         fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), target)
         archive = shared
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    try:
+        sc.addPyFile(archive)
+    except Exception as exc:
+        # A second copy under the same name (the module was imported again
+        # in this application) is already on the workers' path.
+        if "already registered" not in str(exc):
+            raise
