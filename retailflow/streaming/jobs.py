@@ -266,16 +266,22 @@ def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None
                         pairs.withColumnRenamed("_gone", "_deleted").schema)
 
 
-def _current_vote_stream(spark, root, table, value, name, run_dir, max_files):
+def _current_value_stream(spark, root, table, value, name, run_dir, max_files, keep=None):
+    """Latest ``value`` per key by offset, upserted, and deleted when the latest
+    record is a tombstone, has no value, or fails ``keep`` (a function of the
+    value column)."""
     run_dir, ckpt = _dirs(spark, name, run_dir)
     src = _source(spark, root, table, max_files)
     rows = distinct_records(src, keyed(src))
     latest = rows.groupBy("key").agg(F.max_by(
         F.struct(value, "tombstone", F.col("record_ts").alias("updated_ts")),
         F.col("src_offset")).alias("_v"))
+    gone = F.col("_v.tombstone") | F.col(f"_v.{value}").isNull()
+    if keep is not None:
+        gone = gone | ~F.coalesce(keep(F.col(f"_v.{value}")), F.lit(False))
     current = latest.select(
         "key", F.col(f"_v.{value}").alias(value), F.col("_v.updated_ts").alias("updated_ts"),
-        (F.col("_v.tombstone") | F.col(f"_v.{value}").isNull()).alias("_gone"))
+        gone.alias("_gone"))
     run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"],
                         current.withColumnRenamed("_gone", "_deleted").schema)
@@ -284,15 +290,25 @@ def _current_vote_stream(spark, root, table, value, name, run_dir, max_files):
 def color_vote_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage table of each user's current color, upserted and deleted per micro-batch."""
-    return _current_vote_stream(spark, root, design.COLORS, "color", "color_vote_current_stream",
-                                run_dir, max_files_per_trigger)
+    return _current_value_stream(spark, root, design.COLORS, "color", "color_vote_current_stream",
+                                 run_dir, max_files_per_trigger)
 
 
 def layout_vote_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage table of each user's current layout, upserted and deleted per micro-batch."""
-    return _current_vote_stream(spark, root, design.LAYOUTS, "layout",
-                                "layout_vote_current_stream", run_dir, max_files_per_trigger)
+    return _current_value_stream(spark, root, design.LAYOUTS, "layout",
+                                 "layout_vote_current_stream", run_dir, max_files_per_trigger)
+
+
+def premium_members_current_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current premium members, upserted per micro-batch; a tombstone or a
+    level other than gold or diamond deletes the user."""
+    return _current_value_stream(
+        spark, root, premium.USERS, "level", "premium_members_current_stream", run_dir,
+        max_files_per_trigger,
+        keep=lambda level: F.lower(level).isin(*premium.PREMIUM_LEVELS))
 
 
 def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,

@@ -32,6 +32,8 @@ EXACT = {
     "design_vote_outer_stream": (jobs.design_vote_outer_stream, design.design_vote_outer),
     "color_vote_current_stream": (jobs.color_vote_current_stream, design.color_vote_current),
     "layout_vote_current_stream": (jobs.layout_vote_current_stream, design.layout_vote_current),
+    "premium_members_current_stream": (jobs.premium_members_current_stream,
+                                       premium.premium_members_current),
 }
 
 # Jobs equal to their batch job when all input arrives in one micro-batch.
