@@ -311,6 +311,27 @@ def premium_members_current_stream(spark: SparkSession, root: str, run_dir: str
         keep=lambda level: F.lower(level).isin(*premium.PREMIUM_LEVELS))
 
 
+def flash_current_vote_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each customer's current flash-sale item, upserted per micro-batch.
+
+    The latest vote by (record time, partition, offset) wins whatever the
+    arrival order; a vote with no item deletes the customer's row.
+    """
+    from retailflow.plans import flashsale
+    run_dir, ckpt = _dirs(spark, "flash_current_vote_stream", run_dir)
+    src = _source(spark, root, flashsale.TABLE, max_files_per_trigger)
+    votes = distinct_records(src, ~F.col("tombstone") & F.col("customerId").isNotNull())
+    latest = votes.groupBy("customerId").agg(F.max_by(
+        F.struct("itemName", F.col("record_ts").alias("vote_ts")),
+        F.struct(*flashsale.ORDER)).alias("_v"))
+    current = latest.select("customerId", "_v.itemName", "_v.vote_ts",
+                            F.col("_v.itemName").isNull().alias("_gone"))
+    run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
+    return read_upserts(spark, f"{run_dir}/output", ["customerId"],
+                        current.withColumnRenamed("_gone", "_deleted").schema)
+
+
 def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Users per current color among users with both votes, with retraction."""

@@ -28,6 +28,7 @@ EXACT = {
     "sentiment_by_location_stream": (jobs.sentiment_by_location_stream,
                                      feedback.sentiment_by_location),
     "flash_vote_tally_stream": (jobs.flash_vote_tally_stream, flashsale.flash_vote_tally),
+    "flash_current_vote_stream": (jobs.flash_current_vote_stream, flashsale.flash_current_vote),
     "inventory_net_stream": (jobs.inventory_net_stream, inventory.inventory_net),
     "design_vote_outer_stream": (jobs.design_vote_outer_stream, design.design_vote_outer),
     "color_vote_current_stream": (jobs.color_vote_current_stream, design.color_vote_current),
