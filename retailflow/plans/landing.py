@@ -31,7 +31,8 @@ def merge_distinct(spark: SparkSession, landed: DataFrame, copy_path: str) -> No
     then marked as one row per record, so jobs reading it (``root`` set to
     the copy folder) skip their de-duplication shuffle.
     """
-    fresh = landed.dropDuplicates(list(RECORD_ID))
+    # Copies are equal in every column, so a whole-row hash distinct is exact.
+    fresh = landed.distinct()
     if path_exists(spark, copy_path):
         held = spark.read.parquet(copy_path).select(*RECORD_ID)
         fresh = fresh.join(held, list(RECORD_ID), "left_anti")
