@@ -31,10 +31,12 @@ def _current(df: DataFrame, value: str) -> DataFrame:
 
 
 def current_colors(colors: DataFrame) -> DataFrame:
+    """Each user's current color: key, color, updated_ts."""
     return _current(colors, "color")
 
 
 def current_layouts(layouts: DataFrame) -> DataFrame:
+    """Each user's current layout: key, layout, updated_ts."""
     return _current(layouts, "layout")
 
 
@@ -55,20 +57,24 @@ def current_pairs(colors: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def votes_inner(colors: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Users holding both a current color and a current layout."""
     p = current_pairs(colors, layouts)
     return p.where(F.col("color").isNotNull() & F.col("layout").isNotNull())
 
 
 def votes_left(colors: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Users with a current color, with their layout or null."""
     return current_pairs(colors, layouts).where(F.col("color").isNotNull())
 
 
 def votes_outer(colors: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Users with a current color or layout, the other side null when missing."""
     p = current_pairs(colors, layouts)
     return p.where(F.col("color").isNotNull() | F.col("layout").isNotNull())
 
 
 def tally(colors: DataFrame, layouts: DataFrame, *by: str) -> DataFrame:
+    """Users per value of ``by`` among users holding both votes."""
     return (votes_inner(colors, layouts).groupBy(*by)
             .agg(F.count(F.lit(1)).alias("voters")))
 

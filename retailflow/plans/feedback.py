@@ -28,30 +28,36 @@ def word_occurrences(feedback: DataFrame, words: tuple[str, ...] = GOOD_WORDS +
 
 
 def good_word_rows(feedback: DataFrame) -> DataFrame:
+    """Good-word occurrences under the record key."""
     return word_occurrences(feedback, GOOD_WORDS).select("src_partition", "src_offset", "key", "word")
 
 
 def good_words_located(feedback: DataFrame) -> DataFrame:
+    """Good-word occurrences under the feedback location."""
     return word_occurrences(feedback, GOOD_WORDS).select("src_partition", "src_offset",
                                                          "location", "word")
 
 
 def sentiment_rows(feedback: DataFrame) -> DataFrame:
+    """Good and bad word occurrences with location and sentiment."""
     return word_occurrences(feedback).select("src_partition", "src_offset", "location", "word",
                                              "sentiment")
 
 
 def counts_by_location(feedback: DataFrame) -> DataFrame:
+    """Word occurrences per (sentiment, location), null locations dropped."""
     occ = word_occurrences(feedback.where(F.col("location").isNotNull()))
     return occ.groupBy("sentiment", "location").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def counts_by_word(feedback: DataFrame) -> DataFrame:
+    """Occurrences per (sentiment, word)."""
     occ = word_occurrences(feedback, keep=("src_partition", "src_offset"))
     return occ.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def hourly_counts_by_location(feedback: DataFrame) -> DataFrame:
+    """Occurrences per (location, sentiment, wall-clock hour)."""
     occ = word_occurrences(feedback.where(F.col("location").isNotNull()),
                            keep=("src_partition", "src_offset", "location", "feedbackDateTime",
                                  "record_ts"))

@@ -30,12 +30,14 @@ def counted_votes(votes: DataFrame) -> DataFrame:
 
 
 def current_votes(votes: DataFrame) -> DataFrame:
+    """Each customer's current item and the time of that vote."""
     cur = current_choice(counted_votes(votes), "customerId", "itemName", ORDER,
                          [F.col("record_ts").alias("vote_ts")])
     return cur.where(F.col("itemName").isNotNull()).select("customerId", "itemName", "vote_ts")
 
 
 def vote_tally(votes: DataFrame) -> DataFrame:
+    """Current voters per item, with 0 for items named but not held."""
     return choice_tally(counted_votes(votes), "customerId", "itemName", ORDER)
 
 

@@ -39,16 +39,19 @@ def movements(inventory: DataFrame, zone: str = "UTC", keyed_only: bool = True,
 
 
 def gross_stock(inventory: DataFrame) -> DataFrame:
+    """Sum of quantities per key, whatever the movement type."""
     rows = distinct_records(inventory, keyed(inventory), ["key", "quantity"])
     return rows.groupBy("key").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
 def net_stock(inventory: DataFrame) -> DataFrame:
+    """Signed sum of quantities per key."""
     rows = distinct_records(inventory, keyed(inventory), ["key", "type", "quantity"])
     return rows.groupBy("key").agg(F.sum(signed_quantity()).cast("bigint").alias("net_quantity"))
 
 
 def restamped(inventory: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Every movement (keyless ones too) with its event time."""
     rows = movements(inventory, zone, keyed_only=False,
                      columns=("record_ts", "key", "item", "location", "quantity", "type",
                               "transactionTime"))
@@ -57,12 +60,14 @@ def restamped(inventory: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def hourly_net(inventory: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Net movement per key and one-hour event-time window."""
     return window_sum(movements(inventory, zone), ["key"], "event_ts", F.col("signed"),
                       "1 hour", out="net_quantity")
 
 
 def hopping_net(inventory: DataFrame, zone: str = "UTC", duration: str = "1 hour",
                 slide: str = "20 minutes") -> DataFrame:
+    """Net movement per key over windows of ``duration`` starting every ``slide``."""
     return window_sum(movements(inventory, zone), ["key"], "event_ts", F.col("signed"),
                       duration, slide, out="net_quantity")
 

@@ -29,6 +29,7 @@ PLASTIC_PREFIX = "Plastic"
 
 
 def line_total() -> Column:
+    """price x quantity as an exact 64-bit integer."""
     return F.col("price").cast("bigint") * F.col("quantity").cast("bigint")
 
 
@@ -48,16 +49,19 @@ def masked_orders(orders: DataFrame, columns: tuple[str, ...] | None = ALL_COLUM
 
 
 def masked_view(masked: DataFrame) -> DataFrame:
+    """Masked orders with envelope and payload columns."""
     return masked.select("src_partition", "src_offset", "key", "record_ts", *PAYLOAD)
 
 
 def patterns(masked: DataFrame) -> DataFrame:
+    """Buying pattern per order line: item, line total, time, location, order number."""
     return masked.select("src_partition", "src_offset", "key", "itemName",
                          line_total().alias("totalAmount"), "orderDateTime",
                          "orderLocation", "orderNumber")
 
 
 def routed_patterns(masked: DataFrame) -> DataFrame:
+    """Buying patterns with their route by item-name prefix."""
     route = F.when(F.coalesce(F.col("itemName").startswith(PLASTIC_PREFIX), F.lit(False)),
                    F.lit("plastic")).otherwise(F.lit("notplastic"))
     return patterns(masked).withColumn("route", route)
@@ -77,30 +81,36 @@ def encoded_patterns(masked: DataFrame) -> DataFrame:
 
 
 def large_rewards(masked: DataFrame) -> DataFrame:
+    """Order lines with a large quantity, without card data."""
     return (masked.where(F.col("quantity") > LARGE_QUANTITY)
             .select("src_partition", "src_offset", "key", *REWARD_PAYLOAD))
 
 
 def large_expensive_rewards(masked: DataFrame) -> DataFrame:
+    """Order lines with a large quantity and a high unit price, without card data."""
     return (masked.where((F.col("quantity") > LARGE_QUANTITY) & (F.col("price") > HIGH_PRICE))
             .select("src_partition", "src_offset", "key", *REWARD_PAYLOAD))
 
 
 def rewards_by_location(masked: DataFrame) -> DataFrame:
+    """Large expensive reward lines keyed by order location."""
     return large_expensive_rewards(masked).withColumn("key", F.col("orderLocation"))
 
 
 def storage_records(masked: DataFrame) -> DataFrame:
+    """Masked order lines keyed by the Base64 form of the order number."""
     return masked.select("src_partition", "src_offset", base64_key("orderNumber").alias("key"),
                          *PAYLOAD)
 
 
 def fraud_flagged(masked: DataFrame) -> DataFrame:
+    """Masked order lines from locations starting with C in either case."""
     return (masked.where(starts_with_c("orderLocation"))
             .select("src_partition", "src_offset", "key", *PAYLOAD))
 
 
 def fraud_line_totals(masked: DataFrame) -> DataFrame:
+    """Redacted location and line total of each fraud-flagged line."""
     return (masked.where(starts_with_c("orderLocation"))
             .select("src_partition", "src_offset", redact("orderLocation").alias("location_redacted"),
                     line_total().alias("total_amount")))
@@ -117,6 +127,7 @@ def mask_leaks(masked: DataFrame, exposed_digits: int = 12) -> DataFrame:
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:
+    """Line count and revenue per order location and wall-clock hour."""
     rows = distinct_records(orders, F.col("orderLocation").isNotNull(),
                             ["orderLocation", "orderDateTime", "record_ts", "price", "quantity"])
     return (rows.groupBy("orderLocation", wall_clock_hour("orderDateTime").alias("hour_start"))

@@ -59,6 +59,7 @@ def matched_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def inner_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order-payment pairs within the bound, shaped as the output message."""
     return _shape(matched_pairs(orders, payments), F.col("o_key"))
 
 

@@ -26,12 +26,14 @@ PREMIUM_LEVELS = ("gold", "diamond")
 
 
 def is_premium(level: str = "level", tombstone: str = "tombstone") -> Column:
+    """Not a tombstone, and the level is gold or diamond ignoring case."""
     return (~F.col(tombstone)) & F.coalesce(F.lower(F.col(level)).isin(*PREMIUM_LEVELS),
                                             F.lit(False))
 
 
 def user_changes(users: DataFrame) -> DataFrame:
     # A copy of a change gives an empty validity interval, so copies need no removal.
+    """User changelog rows with the level kept only while premium."""
     rows = without_copies_ok(users, keyed(users))
     return rows.select("key", "record_ts", "src_offset",
                        F.when(is_premium(), F.col("level")).alias("premium_level"))
@@ -50,6 +52,7 @@ def purchases_with_level(purchases: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def premium_offers(purchases: DataFrame, users: DataFrame) -> DataFrame:
+    """Purchases whose buyer was premium at the time."""
     out = purchases_with_level(purchases, users).where(F.col("level").isNotNull())
     return out.select("src_partition", "src_offset", "username", "level", "purchaseNumber")
 
@@ -63,6 +66,7 @@ def current_members(users: DataFrame) -> DataFrame:
 
 
 def offers_by_level(purchases: DataFrame, users: DataFrame) -> DataFrame:
+    """Premium offers per lowercased level."""
     offers = premium_offers(purchases, users)
     return (offers.groupBy(F.lower("level").alias("level"))
             .agg(F.count(F.lit(1)).alias("offer_count")))

@@ -30,6 +30,7 @@ def half_up_one_decimal(x: Column) -> Column:
 
 def located(feedback: DataFrame,
             columns: tuple[str, ...] = ("key", "location", "record_ts", "rating")) -> DataFrame:
+    """Distinct feedback records with a location, restricted to ``columns``."""
     return distinct_records(feedback, F.col("location").isNotNull(), columns)
 
 
@@ -41,6 +42,7 @@ def _located_rows(feedback: DataFrame) -> DataFrame:
 
 
 def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per record, the location's mean rating so far (unrounded)."""
     rows = _located_rows(feedback)
     out = running_sums(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
                        {"_n": F.lit(1), "_s": F.col("rating")}, drop_copies=True)
@@ -53,6 +55,7 @@ def _histogram_map() -> Column:
 
 
 def running_rating_histogram(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per record, the location's rating histogram so far and its mean to one decimal."""
     rows = _located_rows(feedback)
     out = running_histogram(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
                             "rating", ["src_partition", "src_offset", "key"], drop_copies=True)

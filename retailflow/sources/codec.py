@@ -21,6 +21,7 @@ ENVELOPE = ["src_partition", "src_offset", "record_ts", "key", "tombstone"]
 
 
 def payload_schema(table: str) -> T.StructType:
+    """Payload columns of a topic as a schema."""
     return T.StructType.fromDDL(PAYLOAD_DDL[table])
 
 

@@ -32,6 +32,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 

@@ -49,6 +49,7 @@ def _running_ratings(key, pdfs, state):
 
 
 def running_average_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
+    """Emit each record with its location's running mean rating."""
     pdf, _, _, n, s = _running_ratings(key, pdfs, state)
     yield pd.DataFrame({"src_partition": pdf["src_partition"].to_numpy(),
                         "src_offset": pdf["src_offset"].to_numpy(),
@@ -57,6 +58,7 @@ def running_average_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
 
 
 def running_histogram_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
+    """Emit each record with its location's running rating histogram."""
     pdf, keys, counts, n, s = _running_ratings(key, pdfs, state)
     yield pd.DataFrame({"src_partition": pdf["src_partition"].to_numpy(),
                         "src_offset": pdf["src_offset"].to_numpy(),
