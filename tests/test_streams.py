@@ -245,3 +245,22 @@ def test_stateful_stream_on_rocksdb_state(spark, small_root, split_root, scratch
         assert_same_rows(got, _batch_rows(flashsale.flash_vote_tally(spark, small_root)))
     finally:
         spark.conf.set(key, before)
+
+
+def test_premium_stream_in_time_order_equals_batch(spark, small_root, scratch, tmp_path):
+    """Both topics land in four record-time slices, one file per slice and micro-batch."""
+    import datetime as dt
+    root = str(tmp_path / "landing")
+    cuts = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in (9, 16, 23)]
+    for t in ("premium_purchase_log", "premium_user_log"):
+        df = spark.read.parquet(os.path.join(small_root, f"{t}.parquet"))
+        bounds = [None, *cuts, None]
+        for i in range(4):
+            part = df
+            if bounds[i] is not None:
+                part = part.where(F.col("record_ts") >= F.lit(bounds[i]))
+            if bounds[i + 1] is not None:
+                part = part.where(F.col("record_ts") < F.lit(bounds[i + 1]))
+            _land(spark, root, t, [r.asDict() for r in part.collect()], 0, mtime=1_000_000 + i)
+    got = jobs.premium_offer_left_stream(spark, root, run_dir=scratch, max_files_per_trigger=1)
+    assert_same_rows(got, _batch_rows(premium.premium_offer_left(spark, small_root)))
