@@ -36,16 +36,28 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
+# Rows per step of the running histogram: bounds the rows x values matrix.
+CHUNK_ROWS = 50_000
+
+
 def _running_ratings(key, pdfs, state):
     pdf = _rows(pdfs).sort_values(["ts_us", "src_partition", "src_offset"], kind="mergesort")
     if state.exists:
         start_keys, start_counts = state.get
     else:
         start_keys, start_counts = [], []
-    keys, counts, n, s = histogram_steps(pdf["rating"].to_numpy(), start_keys or [],
-                                         start_counts or [])
-    state.update(([int(k) for k in keys[-1]], [int(c) for c in counts[-1]]))
-    return pdf, keys, counts, n, s
+    start_keys, start_counts = list(start_keys or []), list(start_counts or [])
+    ratings = pdf["rating"].to_numpy()
+    keys, counts, n, s = [], [], [], []
+    for lo in range(0, len(ratings), CHUNK_ROWS):
+        k, c, cn, cs = histogram_steps(ratings[lo:lo + CHUNK_ROWS], start_keys, start_counts)
+        keys.extend(k)
+        counts.extend(c)
+        n.append(cn)
+        s.append(cs)
+        start_keys, start_counts = k[-1], c[-1]
+    state.update(([int(x) for x in start_keys], [int(x) for x in start_counts]))
+    return pdf, keys, counts, np.concatenate(n), np.concatenate(s)
 
 
 def running_average_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
