@@ -1,20 +1,21 @@
 """Time-bounded joins on a key: interval joins and as-of lookups.
 
-Both are equi-joins on ``(key, time bucket)`` plus a range condition, so a
-hot key is spread over its buckets instead of being compared pairwise in
-one task, and no pair outside the time bound is ever formed.
+Interval joins are equi-joins on ``(key, time bucket)`` plus a range
+condition, so a hot key is spread over its buckets instead of being compared
+pairwise in one task, and no pair outside the time bound is ever formed.
+As-of lookups work in two levels over the same kind of buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.functions.time import bucket_index
 from retailflow.operators.records import distinct_within
-from retailflow.operators.running import next_in_order
 
 _B = "_tbucket"
 
@@ -79,50 +80,59 @@ def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_k
 def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key: str,
                 event_ts: str, table_ts: str, table_order: Sequence[str],
                 values: Sequence[str], bucket_seconds: int = 3600,
-                drop_null_spans: bool = True, drop_event_copies: bool = False) -> DataFrame:
+                drop_event_copies: bool = False) -> DataFrame:
     """Attach to each event the table row current at the event's time.
 
-    The table is a changelog: its rows, ordered per key by ``table_order``
-    (which starts with ``table_ts``), each hold from their time until the
-    next row's time.  The next row is found in two levels over time buckets,
-    so a key with a long history is not sorted in one task.  An event at time t sees the last row with
-    ``table_ts <= t``; a change at the same instant as the event is seen.
-    Events before the key's first row, or without a key, get nulls.
-    ``values`` must not clash with event column names.  With
-    ``drop_null_spans`` intervals whose values are all null are left out of
-    the join (their events get nulls either way).  With ``drop_event_copies``
-    landed copies of events are removed inside the event side's
-    ``(key, bucket)`` shuffle; copies in the table only add empty intervals.
-
-    Each validity interval is spread over the time buckets it covers (open
-    intervals up to the newest event), then events join on
-    ``(key, bucket)`` with the range condition: every event matches at most
-    one interval and the event side is shuffled once.
+    The table is a changelog: per key, ordered by ``table_order`` (which
+    starts with ``table_ts``), each row holds until the next.  An event at
+    time t sees the last row with ``table_ts <= t``; a change at the same
+    instant as the event is seen.  Events before the key's first row get
+    nulls.  ``values`` (table columns) must not clash with event columns.
+
+    Two levels over time buckets, so neither a hot key nor a long history
+    lands in one task and nothing is copied across buckets:
+
+    1. inside each ``(key, bucket)``, events and changes are ordered together
+       and each event takes the last change before it in the bucket;
+    2. the state carried into a bucket is the last change of the key's
+       earlier buckets, found over a small table with one row per bucket
+       that has changes or events;
+    3. events join their carry on ``(key, bucket)``.
+
+    With ``drop_event_copies`` landed copies of events are removed inside
+    the ``(key, bucket)`` shuffle; copies in the table change nothing.
     """
-    with_next = next_in_order(table.select(table_key, *table_order, *values), [table_key],
-                              table_order, bucket_index(table_ts, bucket_seconds), table_ts,
-                              "_to")
-    spans = (with_next.select(F.col(table_key).alias("_k"), F.col(table_ts).alias("_from"),
-                              "_to", *values)
-             .where(F.col("_to").isNull() | (F.col("_to") > F.col("_from"))))
-    if drop_null_spans:
-        has_value = F.lit(False)
-        for v in values:
-            has_value = has_value | F.col(v).isNotNull()
-        spans = spans.where(has_value)
-
-    newest = events.agg(F.max(F.unix_micros(event_ts))).first()[0]
-    if newest is None:
-        newest = 0
-    newest_lit = F.timestamp_micros(F.lit(newest))
-    last_instant = F.coalesce(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"),
-                              F.greatest(newest_lit, F.col("_from")))
-    spans = spans.withColumn(_B, F.explode(F.sequence(bucket_index("_from", bucket_seconds),
-                                                      bucket_index(last_instant, bucket_seconds))))
-    ev = events.withColumn(_B, bucket_index(event_ts, bucket_seconds))
+    tiebreak = list(table_order[1:])
+    state_type = T.StructType([table.schema[v] for v in values])
+    ev = events.select("*", F.col(event_key).alias("_k"), F.col(event_ts).alias("_t"),
+                       F.lit(1).alias("_kind"))
+    ev = ev.withColumn(_B, bucket_index("_t", bucket_seconds))
     if drop_event_copies:
-        ev = distinct_within(ev, [event_key, _B])
-    cond = ((ev[event_key] == spans["_k"]) & (ev[_B] == spans[_B])
-            & (ev[event_ts] >= spans["_from"])
-            & (spans["_to"].isNull() | (ev[event_ts] < spans["_to"])))
-    return ev.join(spans, cond, "left").drop(ev[_B]).drop(spans[_B]).drop("_k", "_from", "_to")
+        ev = distinct_within(ev, ["_k", _B])
+    changes = table.select(F.col(table_key).alias("_k"), F.col(table_ts).alias("_t"),
+                           F.lit(0).alias("_kind"), F.struct(*tiebreak).alias("_o"),
+                           F.struct(*values).alias("_state"))
+    changes = changes.withColumn(_B, bucket_index("_t", bucket_seconds))
+
+    # 1. last change before each event inside its bucket
+    both = ev.unionByName(changes, allowMissingColumns=True)
+    inside = (Window.partitionBy("_k", _B).orderBy("_t", "_kind", "_o")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ev_in = (both.withColumn("_in", F.last("_state", ignorenulls=True).over(inside))
+             .where(F.col("_kind") == 1))
+
+    # 2. state carried into each bucket that has events
+    bucket_last = changes.groupBy("_k", _B).agg(
+        F.max_by("_state", F.struct("_t", "_o")).alias("_state"), F.lit(1).alias("_kind"))
+    markers = ev.select("_k", _B).distinct().select(
+        "_k", _B, F.lit(None).cast(state_type).alias("_state"), F.lit(0).alias("_kind"))
+    earlier = (Window.partitionBy("_k").orderBy(_B, "_kind")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carry = (markers.unionByName(bucket_last)
+             .withColumn("_carry", F.last("_state", ignorenulls=True).over(earlier))
+             .where(F.col("_kind") == 0).select("_k", _B, "_carry"))
+
+    # 3. combine
+    out = ev_in.join(carry, ["_k", _B], "left")
+    current = F.coalesce(F.col("_in"), F.col("_carry"))
+    return out.select(*events.columns, *[current[v].alias(v) for v in values])

@@ -116,3 +116,22 @@ def test_histogram_steps_in_chunks_equal_one_pass():
         start_k, start_c = k[-1], c[-1]
     assert [list(x) for x in keys] == [list(x) for x in whole[0]]
     assert [list(x) for x in counts] == [list(x) for x in whole[1]]
+
+
+@pytest.mark.parametrize("seed", [12, 13, 14])
+def test_asof_lookup_equals_brute_force(spark, seed):
+    from retailflow.operators.joins import asof_lookup
+    rnd = random.Random(seed)
+    minutes = [0, 30, 59, 60, 61, 119, 120, 600, 3000]
+    changes = [(rnd.choice(["hot", "a", "b"]), T0 + dt.timedelta(minutes=rnd.choice(minutes)), i,
+                rnd.choice(["gold", None, "silver"])) for i in range(40)]
+    events = [(rnd.choice(["hot", "hot", "a", "c"]), T0 + dt.timedelta(minutes=rnd.choice(minutes)), i)
+              for i in range(150)]
+    table = spark.createDataFrame(changes, "k string, ts timestamp, off long, lvl string")
+    ev = spark.createDataFrame(events, "ek string, ets timestamp, seq long")
+    got = asof_lookup(ev, table, "ek", "k", "ets", "ts", ["ts", "off"], ["lvl"])
+    want = {}
+    for k, t, seq in events:
+        seen = [c for c in changes if c[0] == k and c[1] <= t]
+        want[seq] = max(seen, key=lambda c: (c[1], c[2]))[3] if seen else None
+    assert {r.seq: r.lvl for r in got.collect()} == want
