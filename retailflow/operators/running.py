@@ -59,26 +59,6 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return joined.drop(BUCKET, *[f"_in_{n}" for n in sums], *[f"_carry_{n}" for n in sums])
 
 
-def next_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-                  value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the next row of the group in ``order`` (null for the last).
-
-    Two levels, like ``running_sums``: the next row inside the same bucket,
-    else the first row of the group's next non-empty bucket (from a table
-    with one row per bucket).
-    """
-    rows = df.withColumn(BUCKET, bucket)
-    inside = Window.partitionBy(*group, BUCKET).orderBy(*order)
-    rows = rows.withColumn(out, F.lead(value).over(inside))
-    firsts = rows.groupBy(*group, BUCKET).agg(
-        F.min_by(F.col(value), F.struct(*order)).alias("_first"))
-    following = firsts.select(*group, BUCKET, F.lead("_first").over(
-        Window.partitionBy(*group).orderBy(BUCKET)).alias("_next_first"))
-    rows = rows.join(following, [*group, BUCKET], "left")
-    return rows.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop(
-        BUCKET, "_next_first")
-
-
 # --- running histogram -------------------------------------------------------
 
 def histogram_steps(values: np.ndarray, start_keys: np.ndarray, start_counts: np.ndarray):
