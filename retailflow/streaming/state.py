@@ -147,22 +147,23 @@ def premium_level_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
     """Purchases with the level of the user record processed last before them.
 
     Within a micro-batch, rows are ordered by (record time, user change
-    first, offset); the state carries the last user record across batches.
+    first, offset); the state carries the last user record's level (null
+    when that record is not premium) across batches.
     """
-    pdf = _rows(pdfs).sort_values(["ts_us", "kind", "src_offset"], kind="mergesort")
-    none = "\u0000none"
-    current = (state.get[0] if state.get[0] is not None else none) if state.exists else none
+    pdf = _rows(pdfs).sort_values(["ts_us", "kind", "src_offset"],
+                                  kind="mergesort").reset_index(drop=True)
+    carried = state.get[0] if state.exists else None
     is_user = pdf["kind"].to_numpy() == 0
-    levels = pd.Series(np.where(is_user, pdf["level"].fillna(none).to_numpy(), None),
-                       dtype="object")
-    filled = levels.ffill().fillna(current)
+    levels = pdf["level"].to_numpy(dtype=object)
+    # Position of the last user change at or before each row (-1: none in this batch).
+    last_change = np.maximum.accumulate(np.where(is_user, np.arange(len(pdf)), -1))
+    current = np.where(last_change >= 0, levels[np.maximum(last_change, 0)], carried)
     if is_user.any():
-        last = levels[is_user].iloc[-1]
-        state.update((None if last == none else last,))
-    buys = pdf[~is_user]
-    lv = filled[~is_user].to_numpy()
-    yield pd.DataFrame({"src_partition": buys["src_partition"].to_numpy(),
-                        "src_offset": buys["src_offset"].to_numpy(),
-                        "username": buys["username"].to_numpy(),
-                        "level": [None if v == none else v for v in lv],
-                        "purchaseNumber": buys["purchaseNumber"].to_numpy()})
+        level = levels[last_change[-1]]
+        state.update((None if pd.isna(level) else level,))
+    buys = ~is_user
+    yield pd.DataFrame({"src_partition": pdf["src_partition"].to_numpy()[buys],
+                        "src_offset": pdf["src_offset"].to_numpy()[buys],
+                        "username": pdf["username"].to_numpy()[buys],
+                        "level": [None if pd.isna(v) else v for v in current[buys]],
+                        "purchaseNumber": pdf["purchaseNumber"].to_numpy()[buys]})
