@@ -42,7 +42,8 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     width = bucket_seconds or max(before_seconds + after_seconds, 1)
     lo = F.col(left_ts) - F.make_dt_interval(secs=F.lit(before_seconds))
     hi = F.col(left_ts) + F.make_dt_interval(secs=F.lit(after_seconds))
-    l_exp = left.withColumn(_B, F.explode(F.sequence(bucket_index(lo, width), bucket_index(hi, width))))
+    buckets = F.sequence(bucket_index(lo, width), bucket_index(hi, width))
+    l_exp = left.withColumn(_B, F.explode(buckets))
     r_b = right.withColumn(_B, bucket_index(right_ts, width))
     l_exp, r_b = _sides(l_exp, r_b, left_key, right_key, drop_copies)
     cond = ((l_exp[left_key] == r_b[right_key]) & (l_exp[_B] == r_b[_B])
@@ -54,7 +55,9 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
 def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
                        bucket_seconds: int | None = None, drop_copies: bool = False) -> DataFrame:
-    """Left rows with no right row of equal key and ``left_ts - before <= right_ts <= left_ts + after``.
+    """Left rows with no right row of equal key within the bound.
+
+    The bound is ``left_ts - before <= right_ts <= left_ts + after``.
 
     Each left row sits in exactly one bucket; each right row is copied into
     every left bucket it could match, so one anti-join per bucket is exact

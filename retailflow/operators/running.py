@@ -199,7 +199,8 @@ def _histogram_batch(pdf: pd.DataFrame, segment_cols: list[str], value: str,
     start = np.zeros((len(starts), len(keys)), dtype=np.int64)
     for k, mp in enumerate(start_maps):
         if mp:
-            start[k, np.searchsorted(keys, np.fromiter(mp.keys(), dtype=np.int64))] = list(mp.values())
+            cols = np.searchsorted(keys, np.fromiter(mp.keys(), dtype=np.int64))
+            start[k, cols] = list(mp.values())
 
     onehot = np.zeros((m, len(keys)), dtype=np.int64)
     onehot[np.arange(m), np.searchsorted(keys, values)] = 1

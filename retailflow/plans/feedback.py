@@ -29,7 +29,8 @@ def word_occurrences(feedback: DataFrame, words: tuple[str, ...] = GOOD_WORDS +
 
 def good_word_rows(feedback: DataFrame) -> DataFrame:
     """Good-word occurrences under the record key."""
-    return word_occurrences(feedback, GOOD_WORDS).select("src_partition", "src_offset", "key", "word")
+    occ = word_occurrences(feedback, GOOD_WORDS)
+    return occ.select("src_partition", "src_offset", "key", "word")
 
 
 def good_words_located(feedback: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def fraud_flagged(masked: DataFrame) -> DataFrame:
 def fraud_line_totals(masked: DataFrame) -> DataFrame:
     """Redacted location and line total of each fraud-flagged line."""
     return (masked.where(starts_with_c("orderLocation"))
-            .select("src_partition", "src_offset", redact("orderLocation").alias("location_redacted"),
+            .select("src_partition", "src_offset",
+                    redact("orderLocation").alias("location_redacted"),
                     line_total().alias("total_amount")))
 
 
@@ -136,8 +137,10 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
 
 # Outputs of the order fan-out, each a function of the masked orders.
 FANOUT_OUTPUTS = {
-    "pattern_plastic": lambda m: routed_patterns(m).where(F.col("route") == "plastic").drop("route"),
-    "pattern_notplastic": lambda m: routed_patterns(m).where(F.col("route") == "notplastic").drop("route"),
+    "pattern_plastic": lambda m: routed_patterns(m).where(F.col("route") == "plastic")
+    .drop("route"),
+    "pattern_notplastic": lambda m: routed_patterns(m).where(F.col("route") == "notplastic")
+    .drop("route"),
     "reward": rewards_by_location,
     "storage": storage_records,
     "fraud": fraud_line_totals,

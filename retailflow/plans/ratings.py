@@ -51,10 +51,12 @@ def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
 
 
 def _histogram_map() -> Column:
-    return F.map_from_arrays(F.transform("hist_keys", lambda k: k.cast("int")), F.col("hist_counts"))
+    keys = F.transform("hist_keys", lambda k: k.cast("int"))
+    return F.map_from_arrays(keys, F.col("hist_counts"))
 
 
-def running_rating_histogram(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def running_rating_histogram(feedback: DataFrame,
+                             bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per record, the location's rating histogram so far and its mean to one decimal."""
     rows = _located_rows(feedback)
     out = running_histogram(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),

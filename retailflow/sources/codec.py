@@ -73,4 +73,5 @@ def encode_payload(df: DataFrame, fields: Sequence[str | Column],
             c = format_wall_clock(c)
         cols.append(c.alias(names.get(name, name)) if name is not None else c)
     envelope = [c for c in ("src_partition", "src_offset", "key") if c in df.columns]
-    return df.select(*envelope, F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias(out))
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return df.select(*envelope, text.alias(out))

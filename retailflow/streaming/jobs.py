@@ -126,7 +126,8 @@ def sentiment_by_location_stream(spark: SparkSession, root: str, run_dir: str |
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Good and bad word counts per location, updated each micro-batch."""
     run_dir, ckpt = _dirs(spark, "sentiment_by_location_stream", run_dir)
-    counts = feedback.counts_by_location(_source(spark, root, feedback.TABLE, max_files_per_trigger))
+    src = _source(spark, root, feedback.TABLE, max_files_per_trigger)
+    counts = feedback.counts_by_location(src)
     run_available(counts, upsert_batches(f"{run_dir}/output"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["sentiment", "location"], counts.schema)
 
