@@ -29,7 +29,8 @@ def _sides(l_b: DataFrame, r_b: DataFrame, left_key: str, right_key: str,
 
 def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
-                   bucket_seconds: int | None = None, drop_copies: bool = False) -> DataFrame:
+                   bucket_seconds: int | None = None, drop_copies: bool = False,
+                   keep_unmatched_right: bool = False) -> DataFrame:
     """Pairs with equal keys and ``left_ts - before <= right_ts <= left_ts + after``.
 
     Each left row is copied into the right-side buckets its range touches
@@ -38,6 +39,12 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     ``drop_copies`` landed copies on either side are removed inside the
     join's own ``(key, bucket)`` shuffle (copies fall into the same buckets);
     the inputs must then hold only record ids and needed columns.
+
+    With ``keep_unmatched_right`` right rows matching no left row are kept
+    too, with null left columns: the same join runs as a full outer join,
+    which is exact for right rows because every left row that could match
+    one has a copy in its bucket.  (Unmatched left rows need
+    ``interval_unmatched``: a left row is copied into several buckets.)
     """
     width = bucket_seconds or max(before_seconds + after_seconds, 1)
     lo = F.col(left_ts) - F.make_dt_interval(secs=F.lit(before_seconds))
@@ -49,7 +56,11 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     cond = ((l_exp[left_key] == r_b[right_key]) & (l_exp[_B] == r_b[_B])
             & (r_b[right_ts] >= l_exp[left_ts] - F.make_dt_interval(secs=F.lit(before_seconds)))
             & (r_b[right_ts] <= l_exp[left_ts] + F.make_dt_interval(secs=F.lit(after_seconds))))
-    return l_exp.join(r_b, cond, "inner").drop(l_exp[_B]).drop(r_b[_B])
+    if not keep_unmatched_right:
+        return l_exp.join(r_b, cond, "inner").drop(l_exp[_B]).drop(r_b[_B])
+    marked = r_b.withColumn("_right_row", F.lit(True))
+    joined = l_exp.join(marked, cond, "full_outer")
+    return joined.where(F.col("_right_row")).drop(l_exp[_B]).drop(marked[_B]).drop("_right_row")
 
 
 def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

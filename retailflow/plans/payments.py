@@ -87,10 +87,18 @@ def left_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def outer_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pairs plus unmatched orders and unmatched payments (amount 0, order null)."""
-    pairs = matched_pairs(orders, payments)
-    return (_shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, payments))
-            .unionByName(_unmatched_payments(orders, payments)))
+    """Pairs plus unmatched orders and unmatched payments (amount 0, order null).
+
+    One bucketed full outer join gives the pairs and the unmatched payments;
+    one bucketed anti-join gives the unmatched orders.
+    """
+    with_lone_payments = interval_pairs(
+        order_side(orders), payment_side(payments), "o_key", "p_key", "o_ts", "p_ts",
+        BOUND_SECONDS, BOUND_SECONDS, drop_copies=True, keep_unmatched_right=True)
+    shaped = _shape(with_lone_payments.withColumn(
+        "totalAmount", F.coalesce(F.col("totalAmount"), F.lit(0))),
+        F.coalesce(F.col("o_key"), F.col("p_key")))
+    return shaped.unionByName(_unmatched_orders(orders, payments))
 
 
 def delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:

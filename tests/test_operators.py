@@ -126,3 +126,24 @@ def test_asof_lookup_equals_brute_force(spark, seed):
         seen = [c for c in changes if c[0] == k and c[1] <= t]
         want[seq] = max(seen, key=lambda c: (c[1], c[2]))[3] if seen else None
     assert {r.seq: r.lvl for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("seed", [15, 16])
+def test_interval_pairs_keeping_unmatched_right(spark, seed):
+    left = _events(spark, 100, seed).select(F.col("g").alias("lk"), F.col("ts").alias("lt"),
+                                            F.col("seq").alias("ls"))
+    right = _events(spark, 80, seed + 100).select(F.col("g").alias("rk"), F.col("ts").alias("rt"),
+                                                  F.col("seq").alias("rs"))
+    got = interval_pairs(left, right, "lk", "rk", "lt", "rt", 3600, 1800,
+                         keep_unmatched_right=True)
+    lrows, rrows = left.collect(), right.collect()
+
+    def match(a, b):
+        return (a.lk is not None and a.lk == b.rk
+                and a.lt - dt.timedelta(seconds=3600) <= b.rt <= a.lt + dt.timedelta(seconds=1800))
+
+    want = [(a.ls, b.rs) for a in lrows for b in rrows if match(a, b)]
+    want += [(None, b.rs) for b in rrows if not any(match(a, b) for a in lrows)]
+    def key(t):
+        return (t[0] is None, t[0] or 0, t[1])
+    assert sorted(((r.ls, r.rs) for r in got.collect()), key=key) == sorted(want, key=key)
