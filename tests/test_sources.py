@@ -76,3 +76,11 @@ def test_topic_layouts(spark, small_root, scratch):
     landed.write.parquet(f"{scratch}/b/flash_vote_log")
     for root in (f"{scratch}/a", f"{scratch}/b"):
         assert read_topic(spark, root, "flash_vote_log").exceptAll(landed).count() == 0
+
+
+def test_malformed_json_fails_decoding(spark):
+    # A truncated record made up for this test.
+    raw = spark.createDataFrame([(0, 1, "k", '{"item":"cup","quantity":')],
+                                "src_partition int, src_offset bigint, key string, value string")
+    with pytest.raises(Exception):
+        decode_payload(raw, "inventory_log").collect()
