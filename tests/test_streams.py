@@ -264,3 +264,28 @@ def test_premium_stream_in_time_order_equals_batch(spark, small_root, scratch, t
             _land(spark, root, t, [r.asDict() for r in part.collect()], 0, mtime=1_000_000 + i)
     got = jobs.premium_offer_left_stream(spark, root, run_dir=scratch, max_files_per_trigger=1)
     assert_same_rows(got, _batch_rows(premium.premium_offer_left(spark, small_root)))
+
+
+def test_outer_stream_complete_after_the_watermark_passes(spark, small_root, scratch, tmp_path):
+    """Unmatched rows appear once a far later record moves the watermark past them."""
+    import datetime as dt
+    import glob
+    import shutil
+    root = tmp_path / "landing"
+    for i, t in enumerate(("online_order_log", "online_payment_log")):
+        (root / t).mkdir(parents=True)
+        target = root / t / "part-0.parquet"
+        shutil.copyfile(os.path.join(small_root, f"{t}.parquet"), target)
+        os.utime(target, (1_000_000, 1_000_000))
+    # An order and a payment made up for this test, three days after all others.
+    later = dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)
+    _land(spark, str(root), "online_order_log", [
+        {"src_partition": 99, "src_offset": 0, "key": "LATER", "record_ts": later,
+         "onlineOrderNumber": "LATER", "totalAmount": 1}], 0, mtime=2_000_000)
+    _land(spark, str(root), "online_payment_log", [
+        {"src_partition": 99, "src_offset": 0, "key": "LATER", "record_ts": later,
+         "onlineOrderNumber": "LATER"}], 0, mtime=2_000_000)
+    got = jobs.order_payment_outer_stream(spark, str(root), run_dir=scratch, max_files_per_trigger=1)
+    got = got.where(F.col("key") != "LATER")
+    assert_same_rows(got, _batch_rows(payments.order_payment_outer(spark, small_root)))
+    assert len(glob.glob(f"{scratch}/output/batch_id=*")) >= 2
