@@ -289,3 +289,24 @@ def test_outer_stream_complete_after_the_watermark_passes(spark, small_root, scr
     got = got.where(F.col("key") != "LATER")
     assert_same_rows(got, _batch_rows(payments.order_payment_outer(spark, small_root)))
     assert len(glob.glob(f"{scratch}/output/batch_id=*")) >= 2
+
+
+def test_windowed_stream_discards_closed_windows(spark, scratch, tmp_path):
+    import datetime as dt
+    from retailflow.sources.sinks import upsert_batches
+    from retailflow.sources.topics import stream_topic
+    from retailflow.streaming.runner import run_available
+    utc = dt.timezone.utc
+    root = str(tmp_path)
+    move = {"key": "i", "item": "i", "type": "ADD", "quantity": 1, "transactionTime": None}
+    _land(spark, root, "inventory_log", [
+        dict(move, record_ts=dt.datetime(2026, 3, 2, h, tzinfo=utc)) for h in range(10)],
+        0, mtime=1_000_000)
+    _land(spark, root, "inventory_log", [
+        dict(move, record_ts=dt.datetime(2026, 3, 6, 12, tzinfo=utc))], 10, mtime=2_000_000)
+    totals = jobs._windowed_inventory(stream_topic(spark, root, "inventory_log", 1), None)
+    query = run_available(totals, upsert_batches(f"{scratch}/out"), f"{scratch}/ck", "update")
+    state_rows = {op["operatorName"]: op["numRowsTotal"]
+                  for op in query.recentProgress[-1]["stateOperators"]}
+    # Only the window and the record of the 6th remain; the ten windows of the 2nd are gone.
+    assert all(n <= 1 for n in state_rows.values()), state_rows
