@@ -310,3 +310,27 @@ def test_windowed_stream_discards_closed_windows(spark, scratch, tmp_path):
                   for op in query.recentProgress[-1]["stateOperators"]}
     # Only the window and the record of the 6th remain; the ten windows of the 2nd are gone.
     assert all(n <= 1 for n in state_rows.values()), state_rows
+
+
+def test_payment_join_state_is_released(spark, small_root, scratch, tmp_path):
+    import datetime as dt
+    import shutil
+    from retailflow.sources.sinks import append_batches
+    from retailflow.streaming.runner import run_available
+    root = tmp_path / "landing"
+    for t in ("online_order_log", "online_payment_log"):
+        (root / t).mkdir(parents=True)
+        shutil.copyfile(os.path.join(small_root, f"{t}.parquet"), root / t / "part-0.parquet")
+        os.utime(root / t / "part-0.parquet", (1_000_000, 1_000_000))
+    # An order and a payment made up for this test, three days after all others.
+    later = dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)
+    for t, extra in (("online_order_log", {"onlineOrderNumber": "LATER", "totalAmount": 1}),
+                     ("online_payment_log", {"onlineOrderNumber": "LATER"})):
+        _land(spark, str(root), t, [dict({"src_partition": 99, "src_offset": 0, "key": "LATER",
+                                          "record_ts": later}, **extra)], 0, mtime=2_000_000)
+    o, p, cond = jobs._payment_streams(spark, str(root), 1)
+    query = run_available(o.join(p, cond, "inner"), append_batches(f"{scratch}/out"),
+                          f"{scratch}/ck")
+    join_state = [op["numRowsTotal"] for op in query.recentProgress[-1]["stateOperators"]
+                  if op["operatorName"].startswith("symmetricHashJoin")]
+    assert join_state and join_state[0] <= 2
