@@ -15,6 +15,8 @@ Package layout:
   retracting tallies, running aggregates, interval and as-of joins, windows)
 * ``plans``     - the batch jobs, one module per business area
 * ``streaming`` - the continuous forms of the jobs
+
+Run a job from the command line with ``python -m retailflow <module>.<job>``.
 """
 
 __version__ = "0.1.0"
