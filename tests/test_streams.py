@@ -334,3 +334,16 @@ def test_payment_join_state_is_released(spark, small_root, scratch, tmp_path):
     join_state = [op["numRowsTotal"] for op in query.recentProgress[-1]["stateOperators"]
                   if op["operatorName"].startswith("symmetricHashJoin")]
     assert join_state and join_state[0] <= 2
+
+
+def test_jobs_keep_running_on_a_processing_time_trigger(spark, small_root, scratch):
+    from retailflow.streaming.runner import PROCESSING_TIME_CONF
+    spark.conf.set(PROCESSING_TIME_CONF, "1 second")
+    try:
+        snapshot = jobs.inventory_net_stream(spark, small_root, run_dir=scratch)
+        assert [q for q in spark.streams.active if q.isActive]
+        assert_same_rows(snapshot, _batch_rows(inventory.inventory_net(spark, small_root)))
+    finally:
+        spark.conf.unset(PROCESSING_TIME_CONF)
+        for q in spark.streams.active:
+            q.stop()
