@@ -61,10 +61,15 @@ def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = No
     if copy_root is None:
         source_id = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
         copy_root = f"{work_dir(spark)}/topic_copies/{source_id}"
+    # The merges are independent jobs; a few run at once so that small
+    # topics do not leave the cluster idle while one table is written.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(4, len(TOPIC_TABLES))) as pool:
+        list(pool.map(lambda t: merge_distinct(spark, read_topic(spark, root, t),
+                                               f"{copy_root}/{t}"), TOPIC_TABLES))
     reports = []
     for t in TOPIC_TABLES:
         landed = read_topic(spark, root, t)
-        merge_distinct(spark, landed, f"{copy_root}/{t}")
         copy = spark.read.parquet(f"{copy_root}/{t}")
         reports.append(landed.select(F.lit(t).alias("table_name"), F.lit(1).alias("_r"),
                                      F.lit(0).alias("_k")))
