@@ -160,11 +160,19 @@ def report_fraud(masked: DataFrame, logger_name: str = "retailflow.fraud") -> No
 
 
 def write_fanout(masked: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write every fan-out output from one masked input; returns output paths."""
-    paths = {}
-    for name, build in FANOUT_OUTPUTS.items():
-        paths[name] = f"{out_dir}/{name}"
-        build(masked).write.mode("overwrite").parquet(paths[name])
+    """Write every fan-out output from one masked input; returns output paths.
+
+    The five writes are independent jobs over the same input and run
+    side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    paths = {name: f"{out_dir}/{name}" for name in FANOUT_OUTPUTS}
+
+    def write(name: str) -> None:
+        FANOUT_OUTPUTS[name](masked).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=len(FANOUT_OUTPUTS)) as pool:
+        list(pool.map(write, FANOUT_OUTPUTS))
     return paths
 
 

@@ -111,9 +111,11 @@ def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = No
     sinks = {name: append_batches(f"{run_dir}/{name}") for name in orders.FANOUT_OUTPUTS}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        from concurrent.futures import ThreadPoolExecutor
         batch.persist()
-        for name, build in orders.FANOUT_OUTPUTS.items():
-            sinks[name](build(batch), batch_id)
+        with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
+            list(pool.map(lambda name: sinks[name](orders.FANOUT_OUTPUTS[name](batch), batch_id),
+                          sinks))
         batch.unpersist()
 
     run_available(masked, sink, ckpt)
