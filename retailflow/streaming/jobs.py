@@ -113,6 +113,7 @@ def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = No
     def sink(batch: DataFrame, batch_id: int) -> None:
         from concurrent.futures import ThreadPoolExecutor
         batch.persist()
+        batch.count()  # compute the micro-batch once; the writes below read the cache
         with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
             list(pool.map(lambda name: sinks[name](orders.FANOUT_OUTPUTS[name](batch), batch_id),
                           sinks))
