@@ -40,9 +40,24 @@ def decodes(value: Column) -> Column:
     return F.coalesce(is_json_object(value) & code_is_scalar(value), F.lit(False))
 
 
+# The last occurrence of the code written as a JSON number, digits as written.
+_NUMBER_CODE = f'(?s).*"{CODE_FIELD}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
+
+
 def code_text(value: Column) -> Column:
-    """The promotion code as text (null when null or absent)."""
-    return F.from_json(value, f"{CODE_FIELD} STRING")[CODE_FIELD]
+    """The promotion code as text (null when null or absent).
+
+    A number keeps the digits it was written with (``1.50`` stays ``1.50``):
+    the parsed text of a fractional number is normalised, so its raw text is
+    taken instead whenever it denotes the same value.
+    """
+    parsed = F.from_json(value, f"{CODE_FIELD} STRING")[CODE_FIELD]
+    kind = F.split(_code_type(value), "\\(")[0]
+    raw = F.regexp_extract(value, _NUMBER_CODE, 1)
+    same_number = raw.try_cast("double") == parsed.try_cast("double")
+    fractional = kind.isin("DECIMAL", "DOUBLE", "FLOAT")
+    return F.when(fractional & (raw != "") & F.coalesce(same_number, F.lit(False)), raw) \
+        .otherwise(parsed)
 
 
 def encode_code(code: Column) -> Column:

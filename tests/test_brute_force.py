@@ -85,7 +85,8 @@ def test_distinct_voter_estimates(spark, scale):
 def _lenient_code(value):
     """Decode like a lenient JSON object reader; returns (ok, code text)."""
     try:
-        obj = json.loads(value)
+        # Numbers keep the digits they were written with.
+        obj = json.loads(value, parse_int=str, parse_float=str)
     except (ValueError, TypeError):
         return False, None
     if not isinstance(obj, dict):
@@ -95,9 +96,7 @@ def _lenient_code(value):
         return False, None
     if isinstance(code, bool):
         return True, "true" if code else "false"
-    if code is None or isinstance(code, str):
-        return True, code
-    return True, json.dumps(code)
+    return True, code
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

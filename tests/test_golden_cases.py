@@ -225,7 +225,8 @@ def test_promotions(spark, scratch):
     values = ['{"promotionCode":"sale10"}', '{"promotionCode":15}', '{oops', '',
               '{"promotionCode":"a","promotionCode":"straße"}', '{}', '{"promotionCode":null}',
               '{"promotionCode":{"x":1}}', '[{"promotionCode":"x"}]',
-              '{"promotionCode":"x","channel":"email"}', None]
+              '{"promotionCode":"x","channel":"email"}', None, '{"promotionCode":1.50}',
+              '{"promotionCode":1e3}']
     write_topic(spark, scratch, "promotion_log", [
         {"key": f"p{i}", "value": v, "tombstone": v is None} for i, v in enumerate(values)])
     text = dict(rows(promotions.promotion_upper_text(spark, scratch), "src_offset", "value"))
@@ -236,7 +237,8 @@ def test_promotions(spark, scratch):
                     1: ("15", '{"promotionCode":"15"}'),
                     4: ("STRASSE", '{"promotionCode":"STRASSE"}'),
                     5: (None, '{"promotionCode":null}'), 6: (None, '{"promotionCode":null}'),
-                    9: ("X", '{"promotionCode":"X"}')}
+                    9: ("X", '{"promotionCode":"X"}'),
+                    11: ("1.50", '{"promotionCode":"1.50"}'), 12: ("1E3", '{"promotionCode":"1E3"}')}
     strict = dict(rows(promotions.promotion_strict_check(spark, scratch), "src_offset", "reason"))
     assert strict == {2: "malformed", 3: "malformed", 7: "malformed", 8: "malformed",
                       9: "unknown_field"}
