@@ -1,17 +1,21 @@
 """Benchmark items inside documents, also with their numbers, names or units changed.
 
 Texts are brought to a template: numbers, names in mid-sentence and units after a
-number become typed placeholders, letters are lower case, punctuation goes.  Each
-window of ``WINDOW`` template words is hashed; documents and benchmark meet in a
-hash join of windows.  An item counts as leaked into a document that holds half
-of its windows, or ``LONG_RUN`` of them.  What stands in the placeholders is then
-compared: a re-worded question replaces the same value by the same other value
-everywhere, while text that only looks alike does not.
+number become typed placeholders, letters are lower case, punctuation goes.  Runs
+of template words are hashed into windows, every window of the benchmark but only
+each fourth of a document, and both meet in a hash join.  An item's windows are at
+least three words shorter than the item, so a whole item always meets one.
+
+Each meeting says where in the document the item would lie.  There, word by word,
+the item counts as leaked if half of its template is found, or ``LONG_RUN`` words.
+What stands in the placeholders must be consistent: a re-worded question replaces
+the same value by the same other value everywhere, while text that only looks
+alike does not.
 
 Documents are joined by a hash of their text, so null, repeated or reused ids do
 no harm, and copies are checked once.  Null and empty texts hold no item.
 Items of fewer than ``SHORTEST`` words are left out, because such short strings
-occur in any text; items shorter than a window are one window.
+occur in any text.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ from ..session import run_folder
 from .columns import read_table, spare_name
 
 WINDOW = 8
-SHORTEST = 5
-LONG_RUN = 6
+STRIDE = 4
+SHORTEST = 8
+LONG_RUN = 13
 NUMBER, NAME, UNIT = "0", "@name", "@unit"
 UNITS = ("mm|cm|km|m|inch|inches|ft|feet|miles?|yards?|mg|g|kg|lbs?|pounds?|tons?|ml|l|liters?|litres?"
          "|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|kmh|mph")
@@ -32,14 +37,15 @@ UNITS = ("mm|cm|km|m|inch|inches|ft|feet|miles?|yards?|mg|g|kg|lbs?|pounds?|tons
 
 def template(text: Column) -> Column:
     """Template words of a text; as many as the text has words, in the same order."""
-    named = F.regexp_replace(text, r"(?<=[a-z,;] )[A-Z][a-z]+", NAME)
+    named = F.regexp_replace(text, r"[A-Z](?<=[a-z,;] [A-Z])[a-z]+", NAME)
     counted = F.regexp_replace(named, r"[0-9][0-9.,:/-]*", NUMBER)
-    measured = F.regexp_replace(F.lower(counted), rf"(?<=0 )(?:{UNITS})\b", UNIT)
-    return words(F.regexp_replace(measured, r"[.,;:!?\"'()]+(?=\s|$)|(?<=\s|^)[\"'(]+", ""))
+    measured = F.regexp_replace(counted, rf"(?<=0 )(?:{UNITS})\b", UNIT)
+    valued = F.when(text.rlike("[0-9]"), measured).otherwise(named)
+    return words(_bare(F.lower(valued)))
 
 
 def words(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]")
+    return F.split(text, r"[ \t\n\x0B\f\r]+")
 
 
 def text_key(text: Column) -> Column:
@@ -47,79 +53,78 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def windows(template_words: Column, size: int) -> Column:
-    """Hash of every run of ``size`` words."""
+def windows(template_words: str, size: Column | int, stride: int) -> Column:
+    """Hash and place of a run of ``size`` words at each ``stride``-th word."""
     last = F.size(template_words) - size
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                         lambda i: F.xxhash64(F.slice(template_words, i + 1, size))))
-
-
-def _tidy(text: str) -> Column:
-    """White space runs as one blank, so that word positions agree and matches cross lines."""
-    return F.trim(F.regexp_replace(F.col(text), r"[ \t\n\x0B\f\r]+", " "))
+    return F.when(last >= 0, F.transform(
+        F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride)),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(template_words, i + 1, size)).alias(
+            "window"))))
 
 
-def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Windows of each item, with its template and its own words."""
-    items = benchmark.select(F.col(item).alias("item"), _tidy(text).alias("t")).where("t != ''").select(
-        "item", words(F.col("t")).alias("item_words"), template(F.col("t")).alias("item_template")).where(
-        F.size("item_words") >= SHORTEST)
-    size = F.least(F.lit(WINDOW), F.size("item_template"))
-    last = F.size("item_template") - size
-    return items.select("*", size.alias("size"), (last + 1).alias("item_windows"), F.posexplode(
-        F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-            F.slice("item_template", i + 1, size)))).alias("item_at", "window"))
+def benchmark_items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """Each item with its words, its template and the size of its windows."""
+    trimmed = F.regexp_replace(F.col(text), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")
+    items = benchmark.select(F.col(item).alias("item"), words(trimmed).alias("item_words"),
+                             template(trimmed).alias("item_template"))
+    return items.where(F.size("item_words") >= SHORTEST).select(
+        "*", F.least(F.lit(WINDOW), F.size("item_words") - STRIDE + 1).alias("size")).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """Texts (``key``, as ``text_key`` gives it) with the items leaked into them.
 
-    ``coverage`` is the share of the item's windows that the text holds and
-    ``changed`` tells whether numbers, names or units differ.
+    ``coverage`` is the share of the item's words that the text holds in their
+    places, and ``changed`` tells whether numbers, names or units differ.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "template_leaks")
-    # As tables, both small sides have a known size, from which Spark picks the join.
-    benchmark_windows(benchmark, item, item_text).write.parquet(f"{folder}/items")
+    # As tables, the small sides have a known size, from which Spark picks the join.
+    benchmark_items(benchmark, item, item_text).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    sizes = sorted(row[0] for row in items.select("size").distinct().collect()) or [WINDOW]
-    own = docs.select(text_key(F.col(text)).alias("key"), template(_tidy(text)).alias("t"))
-    hashes = F.flatten(F.array_compact(F.array(*[F.transform(
-        windows(F.col("t"), size), lambda h, i: F.struct(i.alias("at"), h.alias("window")))
-        for size in sizes]))) if len(sizes) > 1 else None
-    exploded = own.select("key", F.posexplode(windows(F.col("t"), sizes[0])).alias("at", "window")) \
-        if hashes is None else own.select("key", F.inline(hashes))
-    met = exploded.join(items.select("window", "item", "item_at", "item_windows", F.xxhash64(
-        "item_words").alias("item_key")), "window")
-    met.groupBy("key", "item", "item_key", "item_windows", "item_at").agg(
-        F.min("at").alias("at")).groupBy("key", "item", "item_key", "item_windows").agg(
-        F.count("*").alias("met"), F.collect_list(F.struct("item_at", "at")).alias("places")).where(
-        (F.col("met") >= LONG_RUN) | (2 * F.col("met") >= F.col("item_windows"))).write.parquet(
-        f"{folder}/met")
-    candidates = spark.read.parquet(f"{folder}/met")
-
-    # Only items with placeholders need the documents' words again.
-    slots = items.where("item_at = 0").select(
-        F.xxhash64("item_words").alias("item_key"), "size", "item_words", "item_template").distinct()
-    slotted = slots.where(F.exists("item_template", lambda w: w.isin(NUMBER, NAME, UNIT)))
-    open_ones = candidates.join(slotted, "item_key")
-    doc_words = docs.select(text_key(F.col(text)).alias("key"), words(_tidy(text)).alias("doc_words"))
-    pairs = F.array_distinct(F.flatten(F.transform("places", lambda p: F.filter(F.transform(
-        F.sequence(F.lit(1), F.col("size")), lambda j: F.struct(
-            F.get("item_template", p["item_at"] + j - 1).alias("slot"),
-            F.get("item_words", p["item_at"] + j - 1).alias("old"),
-            F.get("doc_words", p["at"] + j - 1).alias("new"))),
-        lambda s: s["slot"].isin(NUMBER, NAME, UNIT)))))
-    compared = doc_words.join(open_ones, "key").withColumn("pairs", pairs).groupBy(
-        "key", "item", "item_key").agg(
-        F.first(F.size("pairs") == F.size(F.array_distinct(F.transform(
-            "pairs", lambda s: F.struct(s["slot"], s["old"]))))).alias("consistent"),
-        F.first(F.exists("pairs", lambda s: s["old"] != s["new"])).alias("changed"))
-    return candidates.join(compared, ["key", "item", "item_key"], "left").where(
-        F.coalesce("consistent", F.lit(True))).select(
-        "key", "item", (F.col("met") / F.col("item_windows")).alias("coverage"),
-        F.coalesce("changed", F.lit(False)).alias("changed"))
+    items.select("item", "size", F.xxhash64("item_words").alias("item_key"), F.inline(
+        windows("item_template", F.col("size"), 1))).write.parquet(f"{folder}/windows")
+    item_windows = spark.read.parquet(f"{folder}/windows")
+    sizes = [row[0] for row in item_windows.select("size").distinct().collect()]  # at most four
+
+    own = docs.select(text_key(F.col(text)).alias("key"), template(F.col(text)).alias("t"))
+    runs = F.flatten(F.array_compact(F.array(*[windows("t", size, STRIDE) for size in sizes]))) \
+        if len(sizes) > 1 else windows("t", (sizes or [WINDOW])[0], STRIDE)
+    met = own.select("key", F.inline(runs)).join(item_windows.select(
+        "window", "item", "item_key", F.col("at").alias("item_at")), "window")
+    met.select("key", "item", "item_key", (F.col("at") - F.col("item_at")).alias("offset")).distinct(
+        ).write.parquet(f"{folder}/met")
+    places = spark.read.parquet(f"{folder}/met").join(items.withColumn(
+        "item_key", F.xxhash64("item_words")).drop("item", "size").distinct(), "item_key")
+
+    placed = docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("t")).join(
+        places, "key").select(
+        "key", "item", "item_words", "item_template", "offset", words(F.col("t")).alias("doc_words"),
+        template(F.col("t")).alias("doc_template"))
+    # The stretch of the document where the item would lie, cut where either one ends.
+    skipped = F.greatest(F.lit(0), -F.col("offset"))
+    length = F.size("item_words") - skipped
+    at_item = lambda name: F.slice(name, skipped + 1, length)
+    at_doc = lambda name: F.slice(name, F.col("offset") + skipped + 1, length)
+    same = F.filter(F.arrays_zip(
+        at_item("item_template").alias("slot"), at_item("item_words").alias("old"),
+        at_doc("doc_template").alias("found"), at_doc("doc_words").alias("new")),
+        lambda w: w["slot"] == w["found"])
+    compared = placed.select("key", "item", F.size("item_words").alias("length"), same.alias("same"))
+    slots = F.array_distinct(F.transform(F.filter("same", lambda w: w["slot"].isin(
+        NUMBER, NAME, UNIT)), lambda w: F.struct(w["slot"], _bare(w["old"]).alias("old"),
+                                                 _bare(w["new"]).alias("new"))))
+    return compared.withColumn("slots", slots).where(
+        (2 * F.size("same") >= F.col("length")) | (F.size("same") >= LONG_RUN)).where(
+        F.size("slots") == F.size(F.array_distinct(F.transform(
+            "slots", lambda s: F.struct(s["slot"], s["old"]))))).groupBy("key", "item").agg(
+        F.max(F.size("same") / F.col("length")).alias("coverage"),
+        F.min(F.exists("slots", lambda s: s["old"] != s["new"])).alias("changed"))
+
+
+def _bare(word: Column) -> Column:
+    return F.translate(word, ".,;:!?\"'()", "")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
