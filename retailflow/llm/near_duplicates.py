@@ -24,12 +24,12 @@ there is no other.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -45,7 +45,15 @@ FREQUENT = 2**16
 FREQUENT_FROM = 50
 FILTER_BITS = 2**24
 
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, 2 * WORDS, dtype=np.uint64) | np.uint64(1)
+CHUNK_BYTES = 2**18
+
+_RANDOM = np.random.default_rng(5)
+_FACTORS = _RANDOM.integers(1, 2**63, 2 * WORDS, dtype=np.uint64) | np.uint64(1)
+# A random number for each byte, the same for a capital and a small ASCII letter.
+_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -54,18 +62,65 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the text's 5-word shingles; of all its words if it has fewer."""
-    words = (text or "").encode("utf-8", "replace").lower().split()  # both touch ASCII only
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(WORDS, len(words))
+@functools.lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2 to the 64."""
+    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
+                 for base in (np.uint64(_BASE), np.uint64(pow(_BASE, -1, 2**64))))
+
+
+def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in several texts laid end to end, and where each text's words end.
+
+    A word's hash is its part of a running sum, moved back to position 0.
+    """
+    power, inverse = _powers(1 << max(len(data), CHUNK_BYTES).bit_length())
+    blank = _BLANK[data]
+    first, last = np.r_[True, blank[:-1]], np.r_[blank[1:], True]
+    inner = ends[(ends > 0) & (ends < len(data))]
+    first[inner], last[inner - 1] = True, True
+    start, end = np.flatnonzero(first & ~blank), np.flatnonzero(last & ~blank) + 1
+    sums = np.r_[np.uint64(0), np.cumsum(_BYTES[data] * power[:len(data)])]
+    return _mix((sums[end] - sums[start]) * inverse[start]), np.searchsorted(start, ends)
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """By text, the sorted distinct hashes of its 5-word shingles; of all words if it has fewer."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(texts):
+        until = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        chunk = data[offsets[at]:offsets[until]]
+        if not len(chunk):
+            yield from [np.zeros(0, np.uint64)] * (until - at)
+        else:
+            words, ends = _word_hashes(chunk, offsets[at + 1:until + 1] - offsets[at])
+            windows = _folded(words, WORDS)
+            begin = 0
+            for end in ends.tolist():
+                if end - begin >= WORDS:
+                    yield np.unique(windows[begin:end - WORDS + 1])
+                else:
+                    yield _folded(words[begin:end], end - begin)
+                begin = end
+        at = until
+
+
+def _folded(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
     starts = len(words) - size + 1
+    if size == 0 or starts < 1:
+        return np.zeros(0, np.uint64)
     total = np.full(starts, size, np.uint64)
     for k in range(size):
-        total += hashes[k:k + starts] * _FACTORS[k]
-    return np.unique(_mix(total))
+        total += words[k:k + starts] * _FACTORS[k]
+    return _mix(total)
+
+
+def shingles(text: str | None) -> np.ndarray:
+    return next(shingle_sets(pa.array([text], pa.string())))
 
 
 def set_class(tokens: np.ndarray) -> int:
@@ -119,8 +174,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's class and size, and shingles that several sets of the task have."""
     for batch in batches:
         classes, sizes, sets = [], [], {}
-        for text in batch["text"]:
-            tokens = shingles(text.as_py())
+        for tokens in shingle_sets(batch["text"]):
             classes.append(set_class(tokens) if len(tokens) else None)
             sizes.append(len(tokens))
             sets[classes[-1]] = tokens
@@ -237,8 +291,7 @@ class NearDuplicates:
             told: set[int] = set()  # copies in one task are told once
             for batch in batches:
                 found, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for text in batch["text"]:
-                    tokens = shingles(text.as_py())
+                for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
                     if len(tokens) and name not in told:
                         told.add(name)
@@ -262,8 +315,7 @@ class NearDuplicates:
             bits, told = needed.value, set()
             for batch in batches:
                 classes, values = [], []
-                for text in batch["text"]:
-                    tokens = shingles(text.as_py())
+                for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
                     bit = name % FILTER_BITS
                     if len(tokens) and int(bits[bit >> 6]) >> (bit & 63) & 1 and name not in told:
@@ -277,8 +329,8 @@ class NearDuplicates:
             ["class"]), "sets")
         links, tried = None, None
         component = lists.select("class", F.col("class").alias("component")).distinct()
-        # Pivots by three orders; whoever still stands apart is compared with all others.
-        for step, order in enumerate([F.col("class"), -F.col("class"), F.xxhash64("class"), None]):
+        # Pivots by two orders; whoever still stands apart is compared with all others.
+        for step, order in enumerate([F.col("class"), F.xxhash64("class"), None]):
             placed = lists.join(component, "class")
             if order is not None:
                 pivots = placed.groupBy("list").agg(
