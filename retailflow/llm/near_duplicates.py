@@ -275,15 +275,16 @@ class NearDuplicates:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def _lists(self, survey: DataFrame) -> DataFrame:
-        seen = survey.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).where(
-            F.col("seen") >= FREQUENT_FROM)
+        seen = survey.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
         # The order of the shingles needs no complete list of frequent ones, only the same for all.
-        top = np.array(seen.orderBy(F.desc("seen"), "token").limit(FREQUENT).collect(),
-                       np.int64).reshape(-1, 2)
+        top = np.array(seen.where(F.col("seen") >= FREQUENT_FROM).orderBy(
+            F.desc("seen"), "token").limit(FREQUENT).collect(), np.int64).reshape(-1, 2)
         tokens = top[:, 0].view(np.uint64) if len(top) else np.zeros(0, np.uint64)
         order = np.argsort(tokens)
-        total = survey.agg(F.sum("size")).first()[0] or 1
-        small = boundary(float((top[:, 1].astype(float) ** 2).sum() / total))
+        # Frequent shingles come last, so lists are as long as those of the others.
+        met = seen.where(F.col("seen") < FREQUENT_FROM).agg(
+            F.sum(F.col("seen").cast("double") * F.col("seen"))).first()[0] or 0
+        small = boundary(met / (survey.agg(F.sum("size")).first()[0] or 1))
         shared = self.spark.sparkContext.broadcast((tokens[order], top[order, 1], small))
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
