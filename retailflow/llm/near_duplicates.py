@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, LongType
 
 from ..session import run_folder, ship_package
 from .columns import read_table, spare_name
@@ -41,8 +41,9 @@ from .components import connected_components
 
 WORDS = 5
 PERCENT = 75
-FREQUENT = 2**16
-FREQUENT_FROM = 50
+FREQUENT = 2**18
+FREQUENT_FROM = 6
+SKETCH_BITS = 4096
 FILTER_BITS = 2**24
 
 CHUNK_BYTES = 2**18
@@ -243,6 +244,20 @@ def _linked(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=bool)
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """A bitmap with the bit of every shingle."""
+    bits = np.zeros(SKETCH_BITS, bool)
+    bits[(tokens % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+@pandas_udf(LongType())
+def _least_different(first: pd.Series, second: pd.Series) -> pd.Series:
+    """Shingles that only one of two sets has, at least: each differing bit stands for one."""
+    a, b = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, SKETCH_BITS // 64) for s in (first, second))
+    return pd.Series(np.bitwise_count(a ^ b).sum(1, dtype=np.int64))
+
+
 def _filter_of(classes: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that has a bit for every class given, and few others."""
     words = classes.select((F.pmod("class", F.lit(FILTER_BITS))).alias("bit")).groupBy(
@@ -254,6 +269,11 @@ def _filter_of(classes: DataFrame) -> np.ndarray:
     return found
 
 
+def _with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add what is known ``of`` both classes of a pair."""
+    return pairs.join(known.toDF("a", "first"), "a").join(known.toDF("b", "second"), "b")
+
+
 class NearDuplicates:
     """Groups of near-duplicate texts: ``documents`` has their classes, ``groups`` the components."""
 
@@ -315,19 +335,21 @@ class NearDuplicates:
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits, told = needed.value, set()
             for batch in batches:
-                classes, values = [], []
+                classes, values, sketches = [], [], []
                 for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
                     bit = name % FILTER_BITS
                     if len(tokens) and int(bits[bit >> 6]) >> (bit & 63) & 1 and name not in told:
                         told.add(name)
                         classes.append(name)
+                        sketches.append(_sketch(tokens))
                         values.append((tokens >> np.uint64(32)).astype(np.uint32).tobytes())
                 yield pa.RecordBatch.from_pydict({"class": pa.array(classes, pa.int64()),
+                                                  "sketch": pa.array(sketches, pa.binary()),
                                                   "set": pa.array(values, pa.binary())})
 
-        known = self._stored(self.texts.mapInArrow(sets, "class long, set binary").dropDuplicates(
-            ["class"]), "sets")
+        known = self._stored(self.texts.mapInArrow(sets, "class long, sketch binary, set binary").dropDuplicates(
+            ["class"]).withColumn("size", F.length("set") / 4), "sets")
         links, tried = None, None
         component = lists.select("class", F.col("class").alias("component")).distinct()
         # Pivots by two orders; whoever still stands apart is compared with all others.
@@ -351,13 +373,17 @@ class NearDuplicates:
             pairs = pairs.distinct()
             if tried is not None:
                 pairs = pairs.join(tried, ["a", "b"], "left_anti")
-            judged = pairs.join(known.select(F.col("class").alias("a"), F.col("set").alias("first")), "a").join(
-                known.select(F.col("class").alias("b"), F.col("set").alias("second")), "b").where(
-                F.least(F.length("first"), F.length("second")) * 100
-                >= F.greatest(F.length("first"), F.length("second")) * PERCENT).select(
-                "a", "b", _linked.asNondeterministic()("first", "second").alias("linked"))
+            # Sketches are small and rule out most pairs; only the others meet with whole sets.
+            sketched = _with_both(pairs, known.select("class", F.struct("size", "sketch").alias("of")))
+            both = F.col("first.size") + F.col("second.size")
+            near = sketched.where(
+                (100 * F.least("first.size", "second.size") >= PERCENT * F.greatest("first.size", "second.size"))
+                & (_least_different("first.sketch", "second.sketch") * (100 + PERCENT) <= both * (100 - PERCENT)))
+            judged = _with_both(near.select("a", "b"), known.select("class", F.col("set").alias("of"))).select(
+                "a", "b", _linked("first", "second").alias("linked"))
             result = self._stored(judged, f"judged{step}")
-            tried = result.select("a", "b") if tried is None else tried.unionByName(result.select("a", "b"))
+            met = result.select("a", "b")
+            tried = met if tried is None else tried.unionByName(met)
             new = result.where("linked").select("a", "b")
             links = new if links is None else links.unionByName(new)
             if order is not None:
