@@ -157,15 +157,16 @@ def train(counts: dict[int, int], rounds: int = 60) -> list[bool]:
     """Decide on every (form, votes) from how often each occurs in the corpus.
 
     Expectation-maximisation estimates, by kind of span, the share of personal
-    ones and each labeler's reliability, starting from labelers that are right
-    four times in five.  A logistic classifier then learns the posteriors from
+    ones and each labeler's reliability, starting from labelers that are
+    mostly right, the gazetteer most of all.  A logistic classifier then learns the posteriors from
     form and votes together.
     """
     codes = np.arange(CODES)
     weight = np.array([counts.get(int(c), 0) for c in codes], float)
     kind, form = codes // (8 * 27), codes // 27 % 8
     votes = np.stack([codes // 9 % 3, codes // 3 % 3, codes % 3], 1) - 1
-    right = np.full((len(MORE_KINDS), 3), 0.8)
+    first = np.array([0.75, 0.9, 0.85])  # pattern, gazetteer, context
+    right = np.tile(first, (len(MORE_KINDS), 1))
     share = np.full(len(MORE_KINDS), 0.3)
     for _ in range(rounds):
         log_odds = np.log(share / (1 - share))[kind] + (
@@ -177,7 +178,7 @@ def train(counts: dict[int, int], rounds: int = 60) -> list[bool]:
             share[k] = np.clip((w @ posterior + 3) / (w.sum() + 10), 0.01, 0.7)
             for j in range(3):
                 agree = np.where(votes[:, j] > 0, posterior, 1 - posterior) * (votes[:, j] != 0)
-                right[k, j] = np.clip((w @ agree + 8) / (w @ (votes[:, j] != 0) + 10), 0.55, 0.98)
+                right[k, j] = np.clip((w @ agree + 10 * first[j]) / (w @ (votes[:, j] != 0) + 10), 0.55, 0.98)
     features = np.hstack([np.eye(len(MORE_KINDS))[kind], 0.3 * np.eye(8)[form],
                           votes * (kind == 0)[:, None], votes * (kind == 1)[:, None]])
     w = (weight + 1e-2) / (weight + 1e-2).sum()
