@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 CODE_FIELD = "promotionCode"
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 # Variant type names of a code that can be read as text.
 _OBJECT_OR_ARRAY = ("OBJECT", "ARRAY")
 
@@ -25,14 +27,25 @@ def _code_type(value: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object (trailing text is ignored)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text is exactly one JSON object.
+
+    Parsers stop after the first value, so the text is also parsed as a field
+    and as a list's only element: what follows the object then breaks one or both.
+    """
+    field = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v STRING", _STRICT)["v"]
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "ARRAY<STRING>", _STRICT)
+    return (F.json_object_keys(value).isNotNull() & field.isNotNull()
+            & F.coalesce(F.size(element) == 1, F.lit(False)))
 
 
 def code_is_scalar(value: Column) -> Column:
     """True unless the code is a JSON object or array."""
     kind = _code_type(value)
-    return kind.isNull() | ~F.split(kind, "<")[0].isin(*_OBJECT_OR_ARRAY)
+    # An object that repeats a field has no variant type; a map still reads it.
+    nested = [F.from_json(value, f"{CODE_FIELD} {t}")[CODE_FIELD].isNotNull()
+              for t in ("MAP<STRING,STRING>", "ARRAY<STRING>")]
+    return F.when(kind.isNull(), ~(nested[0] | nested[1])).otherwise(
+        ~F.split(kind, "<")[0].isin(*_OBJECT_OR_ARRAY))
 
 
 def decodes(value: Column) -> Column:

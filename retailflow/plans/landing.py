@@ -23,23 +23,39 @@ def landed_copies(table: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), *RECORD_ID, "copies"))
 
 
+OFFSETS_PER_FILE = 5_000_000
+
+
 def merge_distinct(spark: SparkSession, landed: DataFrame, copy_path: str) -> None:
     """Append to the copy at ``copy_path`` the records it does not hold yet.
 
     The copy is partitioned by ``src_partition``; each run writes its new
-    records as new files, so existing rows are never changed.  The copy is
-    then marked as one row per record, so jobs reading it (``root`` set to
-    the copy folder) skip their de-duplication shuffle.
+    records as new files, one per partition and range of offsets, so existing
+    rows are never changed.  Only held records in the range of offsets that
+    landed are compared.  The copy is then marked as one row per record, so
+    jobs reading it (``root`` set to the copy folder) skip their
+    de-duplication shuffle.
     """
     # Copies are equal in every column, so a whole-row hash distinct is exact.
     fresh = landed.distinct()
     if path_exists(spark, copy_path):
-        held = spark.read.parquet(copy_path).select(*RECORD_ID)
-        fresh = fresh.join(held, list(RECORD_ID), "left_anti")
-    fresh.write.mode("append").partitionBy("src_partition").parquet(copy_path)
+        # One row per topic partition.
+        landed_range = landed.groupBy("src_partition").agg(
+            F.min("src_offset").alias("low"), F.max("src_offset").alias("high"))
+        held = read_copy(spark, landed, copy_path).select(*RECORD_ID).join(
+            landed_range, "src_partition").where(F.col("src_offset").between(F.col("low"), F.col("high")))
+        fresh = fresh.join(held.select(*RECORD_ID), list(RECORD_ID), "left_anti")
+    files = F.floor(F.col("src_offset") / OFFSETS_PER_FILE)
+    fresh.repartition("src_partition", files).write.mode("append").partitionBy(
+        "src_partition").parquet(copy_path)
     mark_distinct(spark, copy_path)
 
 
+def read_copy(spark: SparkSession, landed: DataFrame, copy_path: str) -> DataFrame:
+    """The copy with the topic's own schema, also while it holds no file."""
+    return spark.read.schema(landed.schema).parquet(copy_path)
+
+
 def topic_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Records landed more than once, in every topic table."""
     parts = [landed_copies(read_topic(spark, root, t), t) for t in TOPIC_TABLES]
@@ -67,10 +83,12 @@ def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = No
     with ThreadPoolExecutor(max_workers=min(4, len(TOPIC_TABLES))) as pool:
         list(pool.map(lambda t: merge_distinct(spark, read_topic(spark, root, t),
                                                f"{copy_root}/{t}"), TOPIC_TABLES))
-    reports = []
+    # Topics that nothing has landed in are reported too.
+    reports = [spark.createDataFrame([(t, 0, 0) for t in TOPIC_TABLES],
+                                     "table_name string, _r int, _k int")]
     for t in TOPIC_TABLES:
         landed = read_topic(spark, root, t)
-        copy = spark.read.parquet(f"{copy_root}/{t}")
+        copy = read_copy(spark, landed, f"{copy_root}/{t}")
         reports.append(landed.select(F.lit(t).alias("table_name"), F.lit(1).alias("_r"),
                                      F.lit(0).alias("_k")))
         reports.append(copy.select(F.lit(t).alias("table_name"), F.lit(0).alias("_r"),

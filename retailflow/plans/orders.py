@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.text import base64_key, digit_count, mask_card, redact, starts_with_c
 from retailflow.functions.time import format_wall_clock, wall_clock_hour
 from retailflow.operators.records import distinct_records
-from retailflow.sources.topics import read_topic
+from retailflow.sources.topics import path_exists, read_topic
 
 TABLE = "order_log"
 
@@ -177,8 +177,11 @@ def write_fanout(masked: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def fanout_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows written per output, read back from the written outputs."""
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows_written"))
+    """Rows written per output, read back; 0 for an output that nothing has reached yet."""
+    def written(path: str) -> DataFrame:
+        return spark.read.parquet(path) if path_exists(spark, path) else spark.range(0)
+
+    parts = [written(p).agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(name).alias("output"), "rows_written") for name, p in paths.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -82,15 +82,16 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str],
     return last.where(~F.col("_v." + DELETED)).select(*keys, *[f"_v.{c}" for c in values])
 
 
-def print_labelled(df: DataFrame, label: str, rows: int = 20) -> None:
-    """Show rows on the console with a label column in front."""
-    df.select(F.lit(label).alias("label"), "*").show(rows, truncate=False)
+def print_labelled(df: DataFrame, label: str) -> None:
+    """Print every row after a label, fetching one partition at a time."""
+    for row in df.toLocalIterator():
+        print(f"[{label}]: {row.asDict(recursive=True)}")
 
 
-def console_batches(label: str, rows: int = 20) -> Callable[[DataFrame, int], None]:
+def console_batches(label: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function printing each micro-batch with a label."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        print_labelled(batch.withColumn("batch_id", F.lit(batch_id)), label, rows)
+        print_labelled(batch.withColumn("batch_id", F.lit(batch_id)), label)
     return sink
 
 

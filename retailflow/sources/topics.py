@@ -91,7 +91,9 @@ def stream_topic(spark: SparkSession, root: str, table: str,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    merged = not name and path_exists(spark, f"{path}/{DISTINCT_MARKER}")
+    return as_distinct(df) if merged else df
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,

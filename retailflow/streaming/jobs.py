@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retailflow.functions.time import event_time
 from retailflow.operators.windows import window_sum
-from retailflow.operators.records import RECORD_ID, distinct_records, keyed
+from retailflow.operators.records import RECORD_ID, distinct_records, is_distinct, keyed
 from retailflow.plans import design, feedback, inventory, orders, payments, premium, promotions
 from retailflow.plans.ratings import half_up_one_decimal
 from retailflow.session import run_folder, ship_package
@@ -26,8 +26,6 @@ from retailflow.sources.topics import as_distinct, stream_topic
 from retailflow.streaming import state as st
 from retailflow.streaming.runner import run_available
 
-DEDUPE_HORIZON_CONF = "retailflow.streaming.dedupeHorizon"
-
 # Lateness: windows accept records up to 23 hours behind the greatest event
 # time (watermark delay = grace + window length); joins accept 22 hours.
 WINDOW_WATERMARK_DELAY = "24 hours"
@@ -43,21 +41,21 @@ def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str
 def _source(spark, root, table, max_files):
     """The topic's records, each once, flagged distinct for the transformations.
 
-    Copies are removed with checkpointed state keyed by the record id.  By
-    default that state never expires, which is exact.  Setting
-    ``retailflow.streaming.dedupeHorizon`` (for example ``"7 days"``)
-    bounds it: copies are then removed within a watermark on record time,
-    and a record arriving later than the horizon behind the newest one is
-    dropped.
+    Copies are removed with checkpointed state keyed by the record id.  That
+    state never expires, so the result is exact however late a copy arrives.
+    A stream over merged copies (``landing.topic_dedup_merge``) needs none.
     """
     src = stream_topic(spark, root, table, max_files)
-    horizon = spark.conf.get(DEDUPE_HORIZON_CONF, None)
-    if horizon:
-        src = (src.withWatermark("record_ts", horizon)
-               .dropDuplicatesWithinWatermark(list(RECORD_ID)))
-    else:
-        src = src.dropDuplicates(list(RECORD_ID))
-    return as_distinct(src)
+    return src if is_distinct(src) else as_distinct(src.dropDuplicates(list(RECORD_ID)))
+
+
+def _source_with_copies(spark, root, table, max_files):
+    """The topic's rows for jobs that keep the latest value per key.
+
+    A copy ties with its original there and changes nothing, so the rows pass
+    for distinct and no state is spent on removing copies.
+    """
+    return as_distinct(stream_topic(spark, root, table, max_files))
 
 
 def _raw_source(spark, root, table, max_files):
@@ -230,7 +228,7 @@ def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None
     """Current voters per flash-sale item, retracting a customer's old vote."""
     from retailflow.plans import flashsale
     run_dir, ckpt = _dirs(spark, "flash_vote_tally_stream", run_dir)
-    src = _source(spark, root, flashsale.TABLE, max_files_per_trigger)
+    src = _source_with_copies(spark, root, flashsale.TABLE, max_files_per_trigger)
     votes = distinct_records(src, ~F.col("tombstone") & F.col("customerId").isNotNull())
     votes = votes.select("customerId", "itemName", "src_partition", "src_offset",
                          F.unix_micros("record_ts").alias("ts_us"))
@@ -242,8 +240,8 @@ def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None
 
 
 def _design_sides(spark, root, max_files) -> DataFrame:
-    colors = _source(spark, root, design.COLORS, max_files)
-    layouts = _source(spark, root, design.LAYOUTS, max_files)
+    colors = _source_with_copies(spark, root, design.COLORS, max_files)
+    layouts = _source_with_copies(spark, root, design.LAYOUTS, max_files)
     c = distinct_records(colors, keyed(colors)).select(
         "key", F.lit("color").alias("side"), "src_offset",
         F.when(~F.col("tombstone"), F.col("color")).alias("value"))
@@ -275,7 +273,7 @@ def _current_value_stream(spark, root, table, value, name, run_dir, max_files, k
     record is a tombstone, has no value, or fails ``keep`` (a function of the
     value column)."""
     run_dir, ckpt = _dirs(spark, name, run_dir)
-    src = _source(spark, root, table, max_files)
+    src = _source_with_copies(spark, root, table, max_files)
     rows = distinct_records(src, keyed(src))
     latest = rows.groupBy("key").agg(F.max_by(
         F.struct(value, "tombstone", F.col("record_ts").alias("updated_ts")),
@@ -324,7 +322,7 @@ def flash_current_vote_stream(spark: SparkSession, root: str, run_dir: str | Non
     """
     from retailflow.plans import flashsale
     run_dir, ckpt = _dirs(spark, "flash_current_vote_stream", run_dir)
-    src = _source(spark, root, flashsale.TABLE, max_files_per_trigger)
+    src = _source_with_copies(spark, root, flashsale.TABLE, max_files_per_trigger)
     votes = distinct_records(src, ~F.col("tombstone") & F.col("customerId").isNotNull())
     latest = votes.groupBy("customerId").agg(F.max_by(
         F.struct("itemName", F.col("record_ts").alias("vote_ts")),
@@ -348,12 +346,10 @@ def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | Non
     return read_upserts(spark, f"{run_dir}/output", ["color"], tally.schema)
 
 
-def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each arriving purchase with the buyer's premium level at that time."""
-    run_dir, ckpt = _dirs(spark, "premium_offer_left_stream", run_dir)
-    buys = _source(spark, root, premium.PURCHASES, max_files_per_trigger)
-    users = _source(spark, root, premium.USERS, max_files_per_trigger)
+def _premium_offers(spark, root, max_files) -> DataFrame:
+    """Arriving purchases with the buyer's premium level at that time."""
+    buys = _source(spark, root, premium.PURCHASES, max_files)
+    users = _source(spark, root, premium.USERS, max_files)
     b = distinct_records(buys, F.col("username").isNotNull()).select(
         F.col("username").alias("k"), F.lit(1).alias("kind"), "src_partition", "src_offset",
         F.unix_micros("record_ts").alias("ts_us"), "username", "purchaseNumber",
@@ -363,17 +359,26 @@ def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | Non
         F.unix_micros("record_ts").alias("ts_us"), F.lit(None).cast("string").alias("username"),
         F.lit(None).cast("string").alias("purchaseNumber"),
         F.when(premium.is_premium(), F.col("level")).alias("level"))
-    offers = b.unionByName(u).groupBy("k").applyInPandasWithState(
+    return b.unionByName(u).groupBy("k").applyInPandasWithState(
         st.premium_level_fn, st.OFFER_OUT, st.LEVEL_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each arriving purchase with the buyer's premium level at that time."""
+    run_dir, ckpt = _dirs(spark, "premium_offer_left_stream", run_dir)
+    offers = _premium_offers(spark, root, max_files_per_trigger)
     run_available(offers, append_batches(f"{run_dir}/output"), ckpt)
     return read_appended(spark, f"{run_dir}/output", offers.schema)
 
 
 def premium_offer_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving purchases whose buyer is gold or diamond at that time."""
-    offers = premium_offer_left_stream(spark, root, run_dir, max_files_per_trigger)
-    return offers.where(F.col("level").isNotNull())
+    """Arriving purchases whose buyer is gold or diamond at that time; only these are written."""
+    run_dir, ckpt = _dirs(spark, "premium_offer_inner_stream", run_dir)
+    offers = _premium_offers(spark, root, max_files_per_trigger).where(F.col("level").isNotNull())
+    run_available(offers, append_batches(f"{run_dir}/output"), ckpt)
+    return read_appended(spark, f"{run_dir}/output", offers.schema)
 
 
 # --- stream-stream interval joins -------------------------------------------
