@@ -174,16 +174,21 @@ def train(counts: dict[int, int], rounds: int = 60) -> list[bool]:
         posterior = 1 / (1 + np.exp(-log_odds))
         for k in range(len(MORE_KINDS)):
             w = weight * (kind == k)
-            # Ten imagined spans keep labelers and share near their start where data is thin.
-            share[k] = np.clip((w @ posterior + 3) / (w.sum() + 10), 0.01, 0.7)
+            # As many imagined spans as real ones, and ten more, hold the estimates near their
+            # start: two labelers that contradict each other don't tell which one is right.
+            imagined = w.sum() + 10
+            share[k] = np.clip((w @ posterior + 0.3 * imagined) / (w.sum() + imagined), 0.01, 0.7)
             for j in range(3):
-                agree = np.where(votes[:, j] > 0, posterior, 1 - posterior) * (votes[:, j] != 0)
-                right[k, j] = np.clip((w @ agree + 10 * first[j]) / (w @ (votes[:, j] != 0) + 10), 0.55, 0.98)
+                voted = (votes[:, j] != 0).astype(float)
+                agree = np.where(votes[:, j] > 0, posterior, 1 - posterior) * voted
+                imagined = w @ voted + 10
+                right[k, j] = np.clip(
+                    (w @ agree + first[j] * imagined) / (w @ voted + imagined), 0.55, 0.98)
     features = np.hstack([np.eye(len(MORE_KINDS))[kind], 0.3 * np.eye(8)[form],
                           votes * (kind == 0)[:, None], votes * (kind == 1)[:, None]])
     w = (weight + 1e-2) / (weight + 1e-2).sum()
     theta = np.zeros(features.shape[1])
-    for _ in range(500):
+    for _ in range(5000):
         error = posterior - 1 / (1 + np.exp(-features @ theta))
         theta += 2 * (features.T @ (w * error) - 1e-4 * theta)
     # A span needs a vote for it: its form alone doesn't make it personal.
