@@ -11,7 +11,7 @@ the inverted lists of single shingles.  ``boundary`` picks the size up to which
 subsets cost less.  Sets near it do both, so that small and large ones meet.
 
 Lists of sets with a common signature are not expanded into pairs.  Each set is
-first compared with one pivot of its lists, which joins most of a group.  Then
+first compared with a few pivots of its lists, which join most of a group.  Then
 only sets outside their list's main component are compared with the others, so
 no link between different groups is missed and none inside a group is repeated.
 
@@ -44,6 +44,7 @@ PERCENT = 75
 FREQUENT = 2**18
 FREQUENT_FROM = 6
 SKETCH_BITS = 4096
+PIVOTS = 6
 FILTER_BITS = 2**24
 
 CHUNK_BYTES = 2**18
@@ -352,15 +353,18 @@ class NearDuplicates:
             ["class"]).withColumn("size", F.length("set") / 4), "sets")
         links, tried = None, None
         component = lists.select("class", F.col("class").alias("component")).distinct()
-        # Pivots by two orders; whoever still stands apart is compared with all others.
-        for step, order in enumerate([F.col("class"), F.xxhash64("class"), None]):
+        # One pivot, then several others; whoever still stands apart is compared with all.
+        for step, orders in enumerate([
+                [F.col("class")], [F.xxhash64(F.lit(i), "class") for i in range(PIVOTS)], None]):
             placed = lists.join(component, "class")
-            if order is not None:
+            if orders is not None:
                 pivots = placed.groupBy("list").agg(
                     F.min("component").alias("low"), F.max("component").alias("high"),
-                    F.min_by(F.struct("class", "component"), order).alias("pivot")).where("low < high")
-                pairs = placed.join(pivots, "list").where("component != pivot.component").groupBy(
-                    "class").agg(F.min("pivot.class").alias("other")).select(
+                    F.array(*[F.min_by(F.struct("class", "component"), order) for order in orders]).alias(
+                        "pivots")).where("low < high")
+                pairs = placed.join(pivots, "list").select(
+                    "class", "component", F.posexplode("pivots").alias("turn", "pivot")).where(
+                    "component != pivot.component").groupBy("class", "turn").agg(F.min("pivot.class").alias("other")).select(
                     F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b"))
             else:
                 main = placed.groupBy("list", "component").count().groupBy("list").agg(
@@ -386,7 +390,7 @@ class NearDuplicates:
             tried = met if tried is None else tried.unionByName(met)
             new = result.where("linked").select("a", "b")
             links = new if links is None else links.unionByName(new)
-            if order is not None:
+            if orders is not None:
                 found = connected_components(links).withColumnRenamed("node", "class")
                 component = lists.select("class").distinct().join(found, "class", "left").select(
                     "class", F.coalesce("component", "class").alias("component")).checkpoint()
