@@ -14,6 +14,9 @@ Lists of sets with a common signature are not expanded into pairs.  Each set is
 first compared with a few pivots of its lists, which join most of a group.  Then
 only sets outside their list's main component are compared with the others, so
 no link between different groups is missed and none inside a group is repeated.
+Two sets have none of the shingles before their first shared one in common, so the
+place of a signature bounds the size of a partner that it can lead to.  The last
+comparison meets only partners within these bounds.
 
 Sets are compared through hashes of 64 bits for signatures and 32 bits for
 overlaps.  Equal sets form one class and count as one.  Null texts and texts
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, LongType
@@ -46,6 +49,8 @@ FREQUENT_FROM = 6
 SKETCH_BITS = 4096
 PIVOTS = 6
 FILTER_BITS = 2**24
+TOLD = 2**18
+SIZE_STEPS = 20  # steps of size by which sets are dealt out, for each factor e
 
 CHUNK_BYTES = 2**18
 
@@ -145,14 +150,20 @@ def boundary(list_length: float) -> int:
     return size
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray, small: int) -> np.ndarray:
-    """What a set looks for partners with; odd numbers are frequent shingles.
+def reach(size: int, place: np.ndarray) -> np.ndarray:
+    """Size of the largest set linked to one of this size, if their first shared shingle has this place."""
+    return (size - place) * (100 + PERCENT) // PERCENT - size
+
+
+def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray,
+               small: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set looks for partners with, and the reach of each; odd numbers are frequent shingles.
 
     ``frequent`` is sorted, ``rank`` says how frequent each one is.
     """
     n = len(tokens)
     if n == 0:
-        return tokens
+        return tokens, np.zeros(0, np.int64)
     common = np.zeros(n, bool)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
@@ -162,14 +173,16 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray, small
         common = np.sort(common)
     prefix = n - least_shared(n) + 1
     flagged = (tokens >> np.uint64(1) << np.uint64(1)) | common.astype(np.uint64)
-    found = []
+    found, places = [], []
     if n <= small:
         i, j = np.triu_indices(min(prefix + 1, n), 1)
         both = _mix(tokens[i] * _FACTORS[5] + tokens[j] * _FACTORS[6])
         found.append((both >> np.uint64(1) << np.uint64(1)) | (common[i] & common[j]).astype(np.uint64))
+        places.append(i)
     if n > small or 100 * n >= PERCENT * (small + 1):
         found.append(flagged[:prefix])
-    return np.concatenate(found)
+        places.append(np.arange(prefix))
+    return np.concatenate(found), reach(n, np.concatenate(places))
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,43 +208,50 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists of at least two classes from rows sorted by signature, equal lists once.
+    """Lists of at least two classes from rows sorted by signature.
 
-    A list is named by its members.  Frequent shingles are dealt out by class,
-    so they keep their own name and are passed on.
+    A list is named by its members, so equal lists become one; they are told
+    again only where a member reaches farther.  Frequent shingles are dealt out
+    by class, so they keep their own name and are passed on.
     """
-    told: set[int] = set()
-    sig, cls = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    told: dict[int, np.ndarray] = {}
+    rows = [np.zeros(0, np.int64)] * 3
 
-    def lists(sig: np.ndarray, cls: np.ndarray) -> pa.RecordBatch:
+    def lists(sig: np.ndarray, cls: np.ndarray, far: np.ndarray) -> pa.RecordBatch:
         new = np.ones(len(sig), bool)
         new[1:] = (sig[1:] != sig[:-1]) | (cls[1:] != cls[:-1])
-        sig, cls = sig[new], cls[new]
+        sig, cls, far = sig[new], cls[new], far[new]
         common = (sig & 1).astype(bool)
-        names, members = [sig[common]], [cls[common]]
-        sig, cls = sig[~common], cls[~common]
+        names, members, reaches = [sig[common]], [cls[common]], [far[common]]
+        sig, cls, far = sig[~common], cls[~common], far[~common]
         starts = np.flatnonzero(np.r_[True, sig[1:] != sig[:-1]]) if len(sig) else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, len(sig)])
         if len(starts):
             totals = _mix(np.add.reduceat(_mix(cls.view(np.uint64)), starts)).view(np.int64)
             for start, size, name in zip(starts[sizes > 1], sizes[sizes > 1], totals[sizes > 1].tolist()):
-                if name not in told:
-                    if len(told) < 1_000_000:
-                        told.add(name)
-                    names.append(np.full(size, name & ~1))
-                    members.append(cls[start:start + size])
-        return pa.RecordBatch.from_pydict({"list": np.concatenate(names), "class": np.concatenate(members)})
+                farthest, before = far[start:start + size], told.get(name)
+                if before is not None:
+                    if (farthest <= before).all():
+                        continue
+                    farthest = np.maximum(farthest, before)
+                if before is not None or len(told) < TOLD:
+                    told[name] = farthest.copy()
+                names.append(np.full(size, name & ~1))
+                members.append(cls[start:start + size])
+                reaches.append(farthest)
+        return pa.RecordBatch.from_pydict({"list": np.concatenate(names), "class": np.concatenate(members),
+                                           "reach": np.concatenate(reaches)})
 
     for batch in batches:
-        sig = np.concatenate([sig, batch["sig"].to_numpy(zero_copy_only=False)])
-        cls = np.concatenate([cls, batch["class"].to_numpy(zero_copy_only=False)])
-        if len(sig):
-            whole = int(np.searchsorted(sig, sig[-1]))  # the last list may go on
+        rows = [np.concatenate([old, batch[name].to_numpy(zero_copy_only=False)])
+                for old, name in zip(rows, ("sig", "class", "reach"))]
+        if len(rows[0]):
+            whole = int(np.searchsorted(rows[0], rows[0][-1]))  # the last list may go on
             if whole:
-                yield lists(sig[:whole], cls[:whole])
-                sig, cls = sig[whole:], cls[whole:]
-    if len(sig):
-        yield lists(sig, cls)
+                yield lists(*[column[:whole] for column in rows])
+                rows = [column[whole:] for column in rows]
+    if len(rows[0]):
+        yield lists(*rows)
 
 
 @pandas_udf(BooleanType())
@@ -270,6 +290,10 @@ def _filter_of(classes: DataFrame) -> np.ndarray:
     return found
 
 
+def _size_step(size: Column) -> Column:
+    return F.floor(F.log(size) * SIZE_STEPS)
+
+
 def _with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Add what is known ``of`` both classes of a pair."""
     return pairs.join(known.toDF("a", "first"), "a").join(known.toDF("b", "second"), "b")
@@ -312,22 +336,25 @@ class NearDuplicates:
             frequent, rank, small = shared.value
             told: set[int] = set()  # copies in one task are told once
             for batch in batches:
-                found, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                found, classes, reaches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
                     if len(tokens) and name not in told:
                         told.add(name)
-                        found.append(signatures(tokens, frequent, rank, small))
-                        classes.append(np.full(len(found[-1]), name))
+                        signs, farthest = signatures(tokens, frequent, rank, small)
+                        found.append(signs)
+                        reaches.append(farthest)
+                        classes.append(np.full(len(signs), name))
                 yield pa.RecordBatch.from_pydict({"sig": np.concatenate(found).view(np.int64),
-                                                  "class": np.concatenate(classes)})
+                                                  "class": np.concatenate(classes),
+                                                  "reach": np.concatenate(reaches)})
 
-        rows = self.texts.mapInArrow(emit, "sig long, class long")
+        rows = self.texts.mapInArrow(emit, "sig long, class long, reach long")
         spread = F.when(F.col("sig") % 2 == 0, F.col("sig")).otherwise(F.xxhash64("sig", "class"))
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         met = rows.repartition(parts, spread).sortWithinPartitions("sig", "class").mapInArrow(
-            _grouped, "list long, class long")
-        return self._stored(met.distinct(), "lists")
+            _grouped, "list long, class long, reach long")
+        return self._stored(met.groupBy("list", "class").agg(F.max("reach").alias("reach")), "lists")
 
     def _links(self, lists: DataFrame) -> DataFrame:
         """Verified links that connect every group."""
@@ -353,9 +380,10 @@ class NearDuplicates:
             ["class"]).withColumn("size", F.length("set") / 4), "sets")
         links, tried = None, None
         component = lists.select("class", F.col("class").alias("component")).distinct()
-        # One pivot, then several others; whoever still stands apart is compared with all.
+        # The set with the fewest rare shingles is close to most others of its list.  Then
+        # several others are pivots; whoever still stands apart is compared with all.
         for step, orders in enumerate([
-                [F.col("class")], [F.xxhash64(F.lit(i), "class") for i in range(PIVOTS)], None]):
+                [F.struct(-F.col("reach"), "class")], [F.xxhash64(F.lit(i), "class") for i in range(PIVOTS)], None]):
             placed = lists.join(component, "class")
             if orders is not None:
                 pivots = placed.groupBy("list").agg(
@@ -369,10 +397,15 @@ class NearDuplicates:
             else:
                 main = placed.groupBy("list", "component").count().groupBy("list").agg(
                     F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-                members = placed.join(main, "list")
+                members = placed.join(main, "list").join(known.select("class", "size"), "class").withColumn(
+                    "step", _size_step(F.col("size")))
                 outside = members.where("component != main").select(
-                    "list", F.col("class").alias("other"), F.col("component").alias("apart"))
-                pairs = members.join(outside, "list").where("component != apart").select(
+                    "list", F.col("class").alias("other"), F.col("component").alias("apart"),
+                    F.col("size").alias("other_size"), F.col("reach").alias("other_reach"),
+                    F.explode(F.sequence(_size_step(F.col("size") * PERCENT / 100),
+                                         _size_step(F.greatest("reach", F.col("size") * PERCENT / 100)))).alias("step"))
+                pairs = members.join(outside, ["list", "step"]).where(
+                    "component != apart and size <= other_reach and other_size <= reach").select(
                     F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b"))
             pairs = pairs.distinct()
             if tried is not None:
