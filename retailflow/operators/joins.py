@@ -30,7 +30,8 @@ def _sides(l_b: DataFrame, r_b: DataFrame, left_key: str, right_key: str,
 def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    left_ts: str, right_ts: str, before_seconds: int, after_seconds: int,
                    bucket_seconds: int | None = None, drop_copies: bool = False,
-                   keep_unmatched_right: bool = False) -> DataFrame:
+                   keep_unmatched_right: bool = False,
+                   keep_unmatched_left: bool = False) -> DataFrame:
     """Pairs with equal keys and ``left_ts - before <= right_ts <= left_ts + after``.
 
     Each left row is copied into the right-side buckets its range touches
@@ -41,26 +42,34 @@ def interval_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     the inputs must then hold only record ids and needed columns.
 
     With ``keep_unmatched_right`` right rows matching no left row are kept
-    too, with null left columns: the same join runs as a full outer join,
-    which is exact for right rows because every left row that could match
-    one has a copy in its bucket.  (Unmatched left rows need
-    ``interval_unmatched``: a left row is copied into several buckets.)
+    too, with null left columns: the same join runs as an outer join, which is
+    exact for right rows because every left row that could match one has a
+    copy in its bucket.  With ``keep_unmatched_left`` a left row is kept, with
+    null right columns, when as many of its copies found nothing as it has;
+    counting them groups the joined rows, so rows must differ (record ids do)
+    and have no map columns.
     """
     width = bucket_seconds or max(before_seconds + after_seconds, 1)
     lo = F.col(left_ts) - F.make_dt_interval(secs=F.lit(before_seconds))
     hi = F.col(left_ts) + F.make_dt_interval(secs=F.lit(after_seconds))
     buckets = F.sequence(bucket_index(lo, width), bucket_index(hi, width))
     l_exp = left.withColumn(_B, F.explode(buckets))
+    if keep_unmatched_left:
+        l_exp = l_exp.withColumn("_left_copies", bucket_index(hi, width) - bucket_index(lo, width) + 1)
     r_b = right.withColumn(_B, bucket_index(right_ts, width))
     l_exp, r_b = _sides(l_exp, r_b, left_key, right_key, drop_copies)
     cond = ((l_exp[left_key] == r_b[right_key]) & (l_exp[_B] == r_b[_B])
             & (r_b[right_ts] >= l_exp[left_ts] - F.make_dt_interval(secs=F.lit(before_seconds)))
             & (r_b[right_ts] <= l_exp[left_ts] + F.make_dt_interval(secs=F.lit(after_seconds))))
-    if not keep_unmatched_right:
+    if not keep_unmatched_right and not keep_unmatched_left:
         return l_exp.join(r_b, cond, "inner").drop(l_exp[_B]).drop(r_b[_B])
     marked = r_b.withColumn("_right_row", F.lit(True))
-    joined = l_exp.join(marked, cond, "full_outer")
-    return joined.where(F.col("_right_row")).drop(l_exp[_B]).drop(marked[_B]).drop("_right_row")
+    how = "right" if not keep_unmatched_left else "full" if keep_unmatched_right else "left"
+    joined = l_exp.join(marked, cond, how).drop(l_exp[_B]).drop(marked[_B])
+    if keep_unmatched_left:
+        joined = joined.groupBy(*joined.columns).agg(F.count(F.lit(1)).alias("_alone")).where(
+            F.col("_right_row").isNotNull() | (F.col("_alone") == F.col("_left_copies")))
+    return joined.drop("_right_row", "_left_copies", "_alone")
 
 
 def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -113,16 +122,15 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
        that has changes or events;
     3. events join their carry on ``(key, bucket)``.
 
-    With ``drop_event_copies`` landed copies of events are removed inside
-    the ``(key, bucket)`` shuffle; copies in the table change nothing.
+    Events and changes share one shuffle on ``(key, bucket)``.  With
+    ``drop_event_copies`` landed copies of events are removed inside it;
+    copies in the table change nothing.
     """
     tiebreak = list(table_order[1:])
     state_type = T.StructType([table.schema[v] for v in values])
     ev = events.select("*", F.col(event_key).alias("_k"), F.col(event_ts).alias("_t"),
                        F.lit(1).alias("_kind"))
     ev = ev.withColumn(_B, bucket_index("_t", bucket_seconds))
-    if drop_event_copies:
-        ev = distinct_within(ev, ["_k", _B])
     changes = table.select(F.col(table_key).alias("_k"), F.col(table_ts).alias("_t"),
                            F.lit(0).alias("_kind"), F.struct(*tiebreak).alias("_o"),
                            F.struct(*values).alias("_state"))
@@ -130,6 +138,8 @@ def asof_lookup(events: DataFrame, table: DataFrame, event_key: str, table_key:
 
     # 1. last change before each event inside its bucket
     both = ev.unionByName(changes, allowMissingColumns=True)
+    if drop_event_copies:
+        both = distinct_within(both, ["_k", _B])
     inside = (Window.partitionBy("_k", _B).orderBy("_t", "_kind", "_o")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ev_in = (both.withColumn("_in", F.last("_state", ignorenulls=True).over(inside))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.records import distinct_records, without_copies_ok
+from retailflow.operators.records import without_copies_ok
 from retailflow.operators.tally import choice_tally, current_choice
 from retailflow.sources.topics import read_topic
 
@@ -52,17 +52,20 @@ def _utc_literal(t: dt.datetime):
     return F.timestamp_micros(F.lit(micros))
 
 
+def in_sale(start: dt.datetime = SALE_START, end: dt.datetime = SALE_END) -> Column:
+    """Cast within the sale window, bounds included."""
+    return F.col("record_ts").between(_utc_literal(start), _utc_literal(end))
+
+
 def timed_vote_tally(votes: DataFrame, start: dt.datetime = SALE_START,
                      end: dt.datetime = SALE_END) -> DataFrame:
     """Tally over votes cast in ``[start, end]``; other votes neither count nor replace."""
-    in_window = F.col("record_ts").between(_utc_literal(start), _utc_literal(end))
-    return choice_tally(counted_votes(votes.where(in_window)), "customerId", "itemName", ORDER)
+    return vote_tally(votes.where(in_sale(start, end)))
 
 
 def distinct_voters_estimate(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per item over all votes ever cast."""
-    rows = distinct_records(votes, ~F.col("tombstone") & F.col("customerId").isNotNull()
-                            & F.col("itemName").isNotNull(), ["customerId", "itemName"])
+    rows = counted_votes(votes).where(F.col("itemName").isNotNull())
     return rows.groupBy("itemName").agg(
         F.approx_count_distinct("customerId", rsd).cast("bigint").alias("voters_estimate"))
 

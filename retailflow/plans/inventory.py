@@ -100,11 +100,13 @@ def late_movements(inventory: DataFrame, zone: str = "UTC", grace_hours: int = G
     rows = inventory.where(keyed(inventory)).select(
         "src_partition", "src_offset", "key", "record_ts",
         event_time("transactionTime", "record_ts", zone).alias("event_ts"))
-    rows = distinct_within(rows.withColumn("_b", bucket_index("record_ts", bucket_seconds)), ["_b"])
+    rows = rows.withColumn("_b", bucket_index("record_ts", bucket_seconds))
+    # Copies cannot change a maximum, so only partial maxima are shuffled here.
+    per_bucket = rows.groupBy("_b").agg(F.max("event_ts").alias("_bmax"))
+    rows = distinct_within(rows, ["_b"])
     order = ["record_ts", "src_partition", "src_offset"]
     inside = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_max", F.max("event_ts").over(inside))
-    per_bucket = rows.groupBy("_b").agg(F.max("event_ts").alias("_bmax"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
     rows = rows.join(carry, "_b", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.time import event_time
-from retailflow.operators.joins import interval_pairs, interval_unmatched
+from retailflow.operators.joins import interval_pairs
 from retailflow.operators.records import keyed
 from retailflow.sources.topics import read_topic
 
@@ -63,42 +63,40 @@ def inner_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return _shape(matched_pairs(orders, payments), F.col("o_key"))
 
 
-def _unmatched_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    lone = interval_unmatched(order_side(orders), payment_side(payments), "o_key", "p_key",
-                              "o_ts", "p_ts", BOUND_SECONDS, BOUND_SECONDS, drop_copies=True)
-    return _shape(lone.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
-        ("payment_partition", "int"), ("payment_offset", "bigint"),
-        ("paymentDateTime", "timestamp_ntz"), ("paymentMethod", "string")]]), F.col("o_key"))
-
-
-def _unmatched_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    lone = interval_unmatched(payment_side(payments), order_side(orders), "p_key", "o_key",
-                              "p_ts", "o_ts", BOUND_SECONDS, BOUND_SECONDS, drop_copies=True)
-    return _shape(lone.select("*", *[F.lit(v).cast(t).alias(c) for c, v, t in [
-        ("order_partition", None, "int"), ("order_offset", None, "bigint"),
-        ("onlineOrderNumber", None, "string"), ("orderDateTime", None, "timestamp_ntz"),
-        ("totalAmount", 0, "int"), ("username", None, "string")]]), F.col("p_key"))
-
-
 def left_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs plus orders that match no payment (padded once, never provisionally)."""
-    pairs = matched_pairs(orders, payments)
-    return _shape(pairs, F.col("o_key")).unionByName(_unmatched_orders(orders, payments))
+    found = interval_pairs(order_side(orders), payment_side(payments), "o_key", "p_key", "o_ts", "p_ts",
+                           BOUND_SECONDS, BOUND_SECONDS, drop_copies=True, keep_unmatched_left=True)
+    return _shape(found, F.col("o_key"))
 
 
 def outer_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pairs plus unmatched orders and unmatched payments (amount 0, order null).
+    """Pairs plus unmatched orders and unmatched payments (amount 0, order null)."""
+    found = interval_pairs(order_side(orders), payment_side(payments), "o_key", "p_key", "o_ts", "p_ts",
+                           BOUND_SECONDS, BOUND_SECONDS, drop_copies=True,
+                           keep_unmatched_right=True, keep_unmatched_left=True)
+    return _shape(found.withColumn("totalAmount", F.coalesce(F.col("totalAmount"), F.lit(0))),
+                  F.coalesce(F.col("o_key"), F.col("p_key")))
+
 
-    One bucketed full outer join gives the pairs and the unmatched payments;
-    one bucketed anti-join gives the unmatched orders.
+def exceptions(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order numbers that are unpaid, paid more than once, or paid without an order.
+
+    A payment sent again keeps its payment number and counts once; one without
+    a number counts by itself.
     """
-    with_lone_payments = interval_pairs(
-        order_side(orders), payment_side(payments), "o_key", "p_key", "o_ts", "p_ts",
-        BOUND_SECONDS, BOUND_SECONDS, drop_copies=True, keep_unmatched_right=True)
-    shaped = _shape(with_lone_payments.withColumn(
-        "totalAmount", F.coalesce(F.col("totalAmount"), F.lit(0))),
-        F.coalesce(F.col("o_key"), F.col("p_key")))
-    return shaped.unionByName(_unmatched_orders(orders, payments))
+    ordered = orders.select("onlineOrderNumber", F.lit(1).alias("ordered"), "src_partition",
+                            "src_offset", F.lit(None).cast("string").alias("paymentNumber"))
+    unnumbered = F.col("paymentNumber").isNull()
+    paid = payments.select("onlineOrderNumber", F.lit(0).alias("ordered"),
+                           *[F.when(unnumbered, F.col(c)).alias(c) for c in ("src_partition", "src_offset")],
+                           "paymentNumber")
+    counts = ordered.unionByName(paid).distinct().groupBy("onlineOrderNumber").agg(
+        F.sum("ordered").alias("order_records"), F.sum(1 - F.col("ordered")).alias("payment_count"))
+    issue = (F.when(F.col("order_records") == 0, "no_order").when(F.col("payment_count") == 0, "unpaid")
+             .when(F.col("payment_count") > 1, "paid_again"))
+    return counts.select("onlineOrderNumber", issue.alias("issue"), "order_records",
+                         "payment_count").where(F.col("issue").isNotNull())
 
 
 def delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -137,6 +135,11 @@ def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
     return delay_by_method(*_inputs(spark, root))
 
 
+def payment_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Order numbers whose orders and payments do not add up, with the reason."""
+    return exceptions(*_inputs(spark, root))
+
+
 # --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _SIDES = """WITH o AS (SELECT src_partition AS order_partition, src_offset AS order_offset, key AS o_key,
@@ -167,3 +170,18 @@ FROM (SELECT paymentMethod, (epoch_us(p_ts) - epoch_us(o_ts)) / 1e6 AS d
       FROM o JOIN p ON o.o_key = p.p_key
        AND p.p_ts BETWEEN o.o_ts - INTERVAL 1 HOUR AND o.o_ts + INTERVAL 1 HOUR)
 GROUP BY paymentMethod"""
+
+
+PAYMENT_EXCEPTIONS_SQL = """
+WITH o AS (SELECT onlineOrderNumber, count(DISTINCT (src_partition, src_offset)) AS n
+           FROM online_order_log GROUP BY ALL),
+p AS (SELECT onlineOrderNumber, count(DISTINCT paymentNumber) + count(DISTINCT
+             CASE WHEN paymentNumber IS NULL THEN (src_partition, src_offset) END) AS n
+      FROM online_payment_log GROUP BY ALL),
+b AS (SELECT coalesce(o.onlineOrderNumber, p.onlineOrderNumber) AS onlineOrderNumber,
+             coalesce(o.n, 0) AS order_records, coalesce(p.n, 0) AS payment_count
+      FROM o FULL JOIN p ON o.onlineOrderNumber = p.onlineOrderNumber)
+SELECT onlineOrderNumber, CASE WHEN order_records = 0 THEN 'no_order'
+                               WHEN payment_count = 0 THEN 'unpaid' ELSE 'paid_again' END AS issue,
+       order_records, payment_count
+FROM b WHERE order_records = 0 OR payment_count <> 1"""

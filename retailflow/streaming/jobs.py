@@ -133,6 +133,44 @@ def sentiment_by_location_stream(spark: SparkSession, root: str, run_dir: str |
     return read_upserts(spark, f"{run_dir}/output", ["sentiment", "location"], counts.schema)
 
 
+def sentiment_by_word_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count of each good and bad word, kept in separate outputs (``run_dir/good`` and ``bad``)."""
+    run_dir, ckpt = _dirs(spark, "sentiment_by_word_stream", run_dir)
+    counts = feedback.counts_by_word(_source(spark, root, feedback.TABLE, max_files_per_trigger))
+    sinks = {kind: upsert_batches(f"{run_dir}/{kind}") for kind in ("good", "bad")}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for kind, write in sinks.items():
+            write(batch.where(F.col("sentiment") == kind), batch_id)
+        batch.unpersist()
+
+    run_available(counts, sink, ckpt, "update")
+    good, bad = (read_upserts(spark, f"{run_dir}/{kind}", ["sentiment", "word"], counts.schema)
+                 for kind in sinks)
+    return good.unionByName(bad)
+
+
+def inventory_gross_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quantity moved per item key, whatever the movement type; state never expires."""
+    run_dir, ckpt = _dirs(spark, "inventory_gross_stream", run_dir)
+    totals = inventory.gross_stock(_source(spark, root, inventory.TABLE, max_files_per_trigger))
+    run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    return read_upserts(spark, f"{run_dir}/output", ["key"], totals.schema)
+
+
+def inventory_event_time_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                zone: str = "UTC") -> DataFrame:
+    """Every arriving stock movement re-stamped with its event time, written once."""
+    run_dir, ckpt = _dirs(spark, "inventory_event_time_stream", run_dir)
+    rows = inventory.restamped(_source(spark, root, inventory.TABLE, max_files_per_trigger), zone)
+    run_available(rows, append_batches(f"{run_dir}/output"), ckpt)
+    return read_appended(spark, f"{run_dir}/output", rows.schema)
+
+
 def inventory_net_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Net stock per item key, updated each micro-batch; state never expires."""
@@ -223,13 +261,11 @@ def rating_running_histogram_stream(spark: SparkSession, root: str, run_dir: str
 
 # --- retracting tallies and current tables ----------------------------------
 
-def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current voters per flash-sale item, retracting a customer's old vote."""
+def _flash_tally(spark, root, name, run_dir, max_files, where: Column | None = None) -> DataFrame:
     from retailflow.plans import flashsale
-    run_dir, ckpt = _dirs(spark, "flash_vote_tally_stream", run_dir)
-    src = _source_with_copies(spark, root, flashsale.TABLE, max_files_per_trigger)
-    votes = distinct_records(src, ~F.col("tombstone") & F.col("customerId").isNotNull())
+    run_dir, ckpt = _dirs(spark, name, run_dir)
+    src = _source_with_copies(spark, root, flashsale.TABLE, max_files)
+    votes = flashsale.counted_votes(src if where is None else src.where(where))
     votes = votes.select("customerId", "itemName", "src_partition", "src_offset",
                          F.unix_micros("record_ts").alias("ts_us"))
     deltas = votes.groupBy("customerId").applyInPandasWithState(
@@ -239,6 +275,20 @@ def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None
     return read_upserts(spark, f"{run_dir}/output", ["itemName"], tally.schema)
 
 
+def flash_vote_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current voters per flash-sale item, retracting a customer's old vote."""
+    return _flash_tally(spark, root, "flash_vote_tally_stream", run_dir, max_files_per_trigger)
+
+
+def flash_vote_tally_timed_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current voters per item over votes cast inside the sale window."""
+    from retailflow.plans import flashsale
+    return _flash_tally(spark, root, "flash_vote_tally_timed_stream", run_dir, max_files_per_trigger,
+                        flashsale.in_sale())
+
+
 def _design_sides(spark, root, max_files) -> DataFrame:
     colors = _source_with_copies(spark, root, design.COLORS, max_files)
     layouts = _source_with_copies(spark, root, design.LAYOUTS, max_files)
@@ -251,23 +301,42 @@ def _design_sides(spark, root, max_files) -> DataFrame:
     return c.unionByName(lay)
 
 
-def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each user's current color and layout, upserted and deleted per micro-batch."""
-    run_dir, ckpt = _dirs(spark, "design_vote_outer_stream", run_dir)
-    sides = _design_sides(spark, root, max_files_per_trigger)
-    def offset_of(side: str) -> Column:
-        return F.when(F.col("side") == side, F.col("src_offset"))
+def _design_pairs(spark, root, name, run_dir, max_files, gone: Column) -> DataFrame:
+    """Current color and layout per key, upserted, and deleted where ``gone`` holds."""
+    run_dir, ckpt = _dirs(spark, name, run_dir)
+    sides = _design_sides(spark, root, max_files)
 
-    pairs = sides.groupBy("key").agg(
-        F.max_by(F.struct("value"), offset_of("color"))["value"].alias("color"),
-        F.max_by(F.struct("value"), offset_of("layout"))["value"].alias("layout"))
-    pairs = pairs.withColumn("_gone", F.col("color").isNull() & F.col("layout").isNull())
+    def current(side: str) -> Column:
+        offset = F.when(F.col("side") == side, F.col("src_offset"))
+        return F.max_by(F.struct("value"), offset)["value"].alias(side)
+
+    pairs = sides.groupBy("key").agg(current("color"), current("layout")).withColumn("_gone", gone)
     run_available(pairs, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"],
                         pairs.withColumnRenamed("_gone", "_deleted").schema)
 
 
+def design_vote_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current color and layout of users who hold both, upserted and deleted per micro-batch."""
+    return _design_pairs(spark, root, "design_vote_inner_stream", run_dir, max_files_per_trigger,
+                         F.col("color").isNull() | F.col("layout").isNull())
+
+
+def design_vote_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current color and layout of users with a current color."""
+    return _design_pairs(spark, root, "design_vote_left_stream", run_dir, max_files_per_trigger,
+                         F.col("color").isNull())
+
+
+def design_vote_outer_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's current color and layout, upserted and deleted per micro-batch."""
+    return _design_pairs(spark, root, "design_vote_outer_stream", run_dir, max_files_per_trigger,
+                         F.col("color").isNull() & F.col("layout").isNull())
+
+
 def _current_value_stream(spark, root, table, value, name, run_dir, max_files, keep=None):
     """Latest ``value`` per key by offset, upserted, and deleted when the latest
     record is a tombstone, has no value, or fails ``keep`` (a function of the
@@ -422,6 +491,16 @@ def order_payment_inner_stream(spark: SparkSession, root: str, run_dir: str | No
     return read_appended(spark, f"{run_dir}/output", out.schema)
 
 
+def order_payment_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pairs as they match; unpaid orders once no payment can match them any more."""
+    run_dir, ckpt = _dirs(spark, "order_payment_left_stream", run_dir)
+    o, p, cond = _payment_streams(spark, root, max_files_per_trigger)
+    out = _payment_output(o.join(p, cond, "left_outer"), F.col("o_key"), F.col("totalAmount"))
+    run_available(out, append_batches(f"{run_dir}/output"), ckpt)
+    return read_appended(spark, f"{run_dir}/output", out.schema)
+
+
 def order_payment_outer_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Pairs as they match; unmatched orders and payments once they can no longer match."""

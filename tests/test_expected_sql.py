@@ -51,6 +51,7 @@ CASES = {
     "order_payment_outer": (payments.order_payment_outer, payments.ORDER_PAYMENT_OUTER_SQL),
     "payment_delay_by_method": (payments.payment_delay_by_method,
                                 payments.PAYMENT_DELAY_BY_METHOD_SQL),
+    "payment_exceptions": (payments.payment_exceptions, payments.PAYMENT_EXCEPTIONS_SQL),
     "premium_offer_inner": (premium.premium_offer_inner, premium.PREMIUM_OFFER_INNER_SQL),
     "premium_offer_left": (premium.premium_offer_left, premium.PREMIUM_OFFER_LEFT_SQL),
     "premium_offer_by_level": (premium.premium_offer_by_level, premium.PREMIUM_OFFER_BY_LEVEL_SQL),

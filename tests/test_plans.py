@@ -49,3 +49,19 @@ def test_plan_shape(spark, small_root, job):
 def test_filters_reach_the_scan(spark, small_root, job, pushed):
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert f"PushedFilters: [{pushed}" in plan or f", {pushed}" in plan
+
+
+@pytest.mark.parametrize("job", [payments.order_payment_left, payments.order_payment_outer],
+                         ids=lambda j: j.__name__)
+def test_payment_joins_read_each_topic_once(spark, small_root, job):
+    assert _plan(job(spark, small_root)).count("FileScan parquet") == 2
+
+
+def test_approximate_voters_shuffle_only_sketches(spark, small_root):
+    plan = _plan(flashsale.flash_vote_distinct_voters_approx(spark, small_root))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_purchases_shuffle_once_in_full(spark, small_root):
+    plan = _plan(premium.premium_offer_left(spark, small_root))
+    assert plan.count("REPARTITION_BY_COL") == 1

@@ -30,6 +30,14 @@ EXACT = {
     "flash_vote_tally_stream": (jobs.flash_vote_tally_stream, flashsale.flash_vote_tally),
     "flash_current_vote_stream": (jobs.flash_current_vote_stream, flashsale.flash_current_vote),
     "inventory_net_stream": (jobs.inventory_net_stream, inventory.inventory_net),
+    "flash_vote_tally_timed_stream": (jobs.flash_vote_tally_timed_stream,
+                                      flashsale.flash_vote_tally_timed),
+    "inventory_gross_stream": (jobs.inventory_gross_stream, inventory.inventory_gross),
+    "inventory_event_time_stream": (jobs.inventory_event_time_stream,
+                                    inventory.inventory_event_time),
+    "sentiment_by_word_stream": (jobs.sentiment_by_word_stream, feedback.sentiment_by_word),
+    "design_vote_inner_stream": (jobs.design_vote_inner_stream, design.design_vote_inner),
+    "design_vote_left_stream": (jobs.design_vote_left_stream, design.design_vote_left),
     "design_vote_outer_stream": (jobs.design_vote_outer_stream, design.design_vote_outer),
     "color_vote_current_stream": (jobs.color_vote_current_stream, design.color_vote_current),
     "layout_vote_current_stream": (jobs.layout_vote_current_stream, design.layout_vote_current),
@@ -110,6 +118,19 @@ def test_append_output_written_once_after_restart(spark, small_root, scratch):
     assert_same_rows(again, _batch_rows(promotions.promotion_upper_text(spark, small_root)))
 
 
+def test_left_stream_pads_only_unpaid_orders(spark, small_root, scratch):
+    got = jobs.order_payment_left_stream(spark, small_root, run_dir=scratch).toPandas()
+    want = payments.order_payment_left(spark, small_root).toPandas()
+    ids = ["order_partition", "order_offset", "payment_partition", "payment_offset"]
+
+    def rows(df):
+        return set(df[ids].fillna(-1).astype("int64").itertuples(index=False, name=None))
+
+    assert len(got) == len(rows(got)) and rows(got) <= rows(want)
+    paid = want["payment_offset"].notna()
+    assert rows(want[paid]) <= rows(got)
+
+
 def test_outer_stream_pads_only_never_matched(spark, small_root, scratch):
     got = jobs.order_payment_outer_stream(spark, small_root, run_dir=scratch)
     full = payments.order_payment_outer(spark, small_root)
