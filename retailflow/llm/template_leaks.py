@@ -2,12 +2,14 @@
 
 Texts are brought to a template: numbers, names in mid-sentence and units after a
 number become typed placeholders, letters are lower case, punctuation goes.  Runs
-of template words are hashed into windows, every window of the benchmark but only
-each fourth of a document, and both meet in a hash join.  An item's windows are at
-least three words shorter than the item, so a whole item always meets one.
+of template words are hashed into windows, and both sides meet in a hash join.  A
+document that holds half an item in one piece, or ``RUN`` words of it, always meets
+it: where only every n-th window of a document is hashed, windows are n - 1 words
+shorter than that piece, so one of them lies inside it wherever it starts.
 
 Each meeting says where in the document the item would lie.  There, word by word,
-the item counts as leaked if half of its template is found, or ``LONG_RUN`` words.
+the item counts as leaked if half of its template is found, but at least ``WINDOW``
+words, or ``LONG_RUN`` words.
 What stands in the placeholders must be consistent: a re-worded question replaces
 the same value by the same other value everywhere, while text that only looks
 alike does not.
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from .columns import read_table, spare_name
 
-WINDOW = 8
-STRIDE = 4
+RUN = 8
+WINDOW = 5
 SHORTEST = 8
 LONG_RUN = 13
 NUMBER, NAME, UNIT = "0", "@name", "@unit"
@@ -63,12 +65,13 @@ def windows(template_words: str, size: Column | int, stride: int) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Each item with its words, its template and the size of its windows."""
+    """Each item with its words, its template, the run that must meet and the size of its windows."""
     trimmed = F.regexp_replace(F.col(text), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")
     items = benchmark.select(F.col(item).alias("item"), words(trimmed).alias("item_words"),
                              template(trimmed).alias("item_template"))
-    return items.where(F.size("item_words") >= SHORTEST).select(
-        "*", F.least(F.lit(WINDOW), F.size("item_words") - STRIDE + 1).alias("size")).distinct()
+    return items.where(F.size("item_words") >= SHORTEST).withColumn(
+        "run", F.least(F.lit(RUN), F.floor(F.size("item_words") / 2).cast("int"))).withColumn(
+        "size", F.least(F.lit(WINDOW), "run")).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -83,20 +86,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     # As tables, the small sides have a known size, from which Spark picks the join.
     benchmark_items(benchmark, item, item_text).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    items.select("item", "size", F.xxhash64("item_words").alias("item_key"), F.inline(
+    items.select("item", F.xxhash64("item_words").alias("item_key"), F.inline(
         windows("item_template", F.col("size"), 1))).write.parquet(f"{folder}/windows")
     item_windows = spark.read.parquet(f"{folder}/windows")
-    sizes = [row[0] for row in item_windows.select("size").distinct().collect()]  # at most four
+    # At most two sizes, each with the widest stride that leaves a window in every such run.
+    strides = {size: run - size + 1 for size, run in items.groupBy("size").agg(F.min("run")).collect()}
 
     own = docs.select(text_key(F.col(text)).alias("key"), template(F.col(text)).alias("t"))
-    runs = F.flatten(F.array_compact(F.array(*[windows("t", size, STRIDE) for size in sizes]))) \
-        if len(sizes) > 1 else windows("t", (sizes or [WINDOW])[0], STRIDE)
+    found = [windows("t", size, stride) for size, stride in (strides or {WINDOW: 1}).items()]
+    runs = F.flatten(F.array_compact(F.array(*found))) if len(found) > 1 else found[0]
     met = own.select("key", F.inline(runs)).join(item_windows.select(
         "window", "item", "item_key", F.col("at").alias("item_at")), "window")
     met.select("key", "item", "item_key", (F.col("at") - F.col("item_at")).alias("offset")).distinct(
         ).write.parquet(f"{folder}/met")
     places = spark.read.parquet(f"{folder}/met").join(items.withColumn(
-        "item_key", F.xxhash64("item_words")).drop("item", "size").distinct(), "item_key")
+        "item_key", F.xxhash64("item_words")).drop("item", "run", "size").distinct(), "item_key")
 
     placed = docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("t")).join(
         places, "key").select(
@@ -116,7 +120,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         NUMBER, NAME, UNIT)), lambda w: F.struct(w["slot"], _bare(w["old"]).alias("old"),
                                                  _bare(w["new"]).alias("new"))))
     return compared.withColumn("slots", slots).where(
-        (2 * F.size("same") >= F.col("length")) | (F.size("same") >= LONG_RUN)).where(
+        (F.size("same") >= F.greatest(F.lit(WINDOW), F.col("length") / 2))
+        | (F.size("same") >= LONG_RUN)).where(
         F.size("slots") == F.size(F.array_distinct(F.transform(
             "slots", lambda s: F.struct(s["slot"], s["old"]))))).groupBy("key", "item").agg(
         F.max(F.size("same") / F.col("length")).alias("coverage"),

@@ -168,6 +168,20 @@ def test_leaks_with_changed_values(spark):
     assert kept.columns == docs.columns and kept.count() == len(ODD) + 2
 
 
+@pytest.mark.parametrize("length", [8, 11, 15, 16])
+def test_edited_and_half_copied_items_leak_at_every_place(spark, length):
+    item = [f"{w}x" for w in prose(40, length).replace(".", "").split()]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    middle = length // 2
+    copies = [item[:k] + ["changed"] + item[k + 1:] for k in (middle - 1, middle)]
+    half = max(5, (length + 1) // 2)
+    copies += [item[:half], item[-half:]]
+    texts = [" ".join(prose(50, before).split() + copy + prose(51, 30).split())
+             for copy in copies for before in range(20, 24)]
+    leaks = template_leaks.find_leaks(table(spark, [(i, t, "en", "x") for i, t in enumerate(texts)]), benchmark)
+    assert leaks.count() == len(texts) == 16
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<s>", r"<\s> <\\/s>", "<image>", "a<", None, "", "x\n\ny"]
     turns = spark.createDataFrame([(1, i, "assistant" if i % 2 else "us<t>er", t) for i, t in enumerate(texts)],
