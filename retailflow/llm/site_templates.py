@@ -5,7 +5,10 @@ pass hashes the element subtrees of every page and Spark counts them by host; a
 subtree found on at least ``MIN_PAGES`` pages and a tenth of the host's pages is
 part of the site's template.  A second pass drops template subtrees and elements
 that say what they are (``nav``, ``footer``, ``class="ad"``), and returns the
-rest block by block.  Paragraph-long prose and anything inside an ``article`` or
+rest block by block.  A name such as ``has-sidebar`` can also be on the wrapper of
+the whole page, so no element goes by its name if it holds most of the page's prose,
+or an ``article`` or ``main`` element; only short cards, beside a longer article
+elsewhere on the page, don't count as such.  Paragraph-long prose and anything inside an ``article`` or
 ``main`` element is never taken for a template, so articles that a site
 publishes more than once keep their text.
 
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -57,8 +61,10 @@ CONTENT_TAGS = frozenset(("article", "main"))
 
 
 def _is_junk(tag: str, rest: str, inside: bool) -> bool:
-    if tag in JUNK_TAGS or tag == "header" and not inside or _HIDDEN.search(rest):
-        return True
+    return bool(tag in JUNK_TAGS or tag == "header" and not inside or _HIDDEN.search(rest))
+
+
+def _has_junk_name(tag: str, rest: str) -> bool:
     if tag in CONTENT_TAGS and "comment" not in rest.lower() or tag in ("body", "html"):
         return False
     return any(word in JUNK_NAMES for found in _NAMES.finditer(rest)
@@ -73,9 +79,14 @@ class Page:
         self.blocks: list[tuple[str, bool]] = []  # text, and whether it is in a content element
         self.hashes: set[int] = set()
         self._text: list[str] = []
-        # Open elements: tag, where it starts, its first block, junk, inside content.
-        self._open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]
+        # Open elements: tag, where it starts, its first block, junk, inside content, junk by name.
+        self._open: list[tuple[str, int, int, bool, bool, bool]] = [("", 0, 0, False, False, False)]
+        # By open element, the words of the longest content element in it.
+        self._longest = [0]
+        # Elements with a junk name: first block, end, words of the longest content element.
+        self._named: list[tuple[int, int, int]] = []
         self._walk()
+        self._drop_named()
 
     def _flush(self) -> None:
         text = " ".join(unescape("".join(self._text)).split())
@@ -84,12 +95,19 @@ class Page:
             self.blocks.append((text, self._open[-1][4]))
 
     def _close(self, end: int) -> None:
-        tag, start, first, junk, inside = self._open[-1]
-        if tag not in INLINE or junk:
+        tag, start, first, junk, inside, named = self._open[-1]
+        if tag not in INLINE or junk or named:
             self._flush()
         self._open.pop()
+        longest = self._longest.pop()
         if junk:
-            del self.blocks[first:]
+            self._drop_from(first)
+            return
+        if tag in CONTENT_TAGS and not named:
+            longest = max(longest, sum(len(text.split()) for text, _ in self.blocks[first:]))
+        self._longest[-1] = max(self._longest[-1], longest)
+        if named:
+            self._named.append((first, len(self.blocks), longest))
         elif tag not in INLINE and tag not in ("html", "body") and not inside \
                 and len(self.blocks) > first:
             own = self.blocks[first:]
@@ -98,7 +116,24 @@ class Page:
                 found = xxhash.xxh3_64_intdigest(self.html[start:end].strip()) - 2**63
                 self.hashes.add(found)
                 if found in self.templates:
-                    del self.blocks[first:]
+                    self._drop_from(first)
+
+    def _drop_from(self, first: int) -> None:
+        del self.blocks[first:]
+        while self._named and self._named[-1][1] > first:
+            self._named.pop()
+
+    def _drop_named(self) -> None:
+        """Drop elements with a junk name, unless they hold the main text."""
+        # Squares, because prose has long blocks and menus have many short ones.
+        prose = [0, *accumulate(len(text.split()) ** 2 for text, _ in self.blocks)]
+        story = max(1, min(PROSE_WORDS, self._longest[0]))
+        depth = [0] * (len(self.blocks) + 1)
+        for first, end, longest in self._named:
+            if longest < story and 2 * (prose[end] - prose[first]) <= prose[-1]:
+                depth[first] += 1
+                depth[end] -= 1
+        self.blocks = [block for block, dropped in zip(self.blocks, accumulate(depth)) if not dropped]
 
     def _start(self, tag: str, rest: str, at: int) -> None:
         if tag not in INLINE:
@@ -115,11 +150,12 @@ class Page:
                 if names[depth] not in INLINE and names[depth] != "p":
                     break
         inside = self._open[-1][4]
-        junk = _is_junk(tag, rest, inside)
-        if junk:
+        junk, named = _is_junk(tag, rest, inside), _has_junk_name(tag, rest)
+        if junk or named:
             self._flush()
         self._open.append((tag, at, len(self.blocks), junk,
-                           (inside or tag in CONTENT_TAGS) and not junk))
+                           (inside or tag in CONTENT_TAGS and not named) and not junk, named))
+        self._longest.append(0)
 
     def _end(self, tag: str, end: int) -> None:
         for depth in range(len(self._open) - 1, 0, -1):

@@ -214,6 +214,15 @@ def test_site_templates(spark):
     assert text[91].startswith("Start")
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "no-sidebar"])
+@pytest.mark.parametrize("story", ["<article><p>{}</p></article>", "<main><p>{}</p></main>", "<p>{}</p>"])
+def test_wrappers_named_after_a_sidebar_keep_the_story(wrapper, story):
+    links = "".join(f"<li><a>link {i}</a></li>" for i in range(60))
+    cards = '<div class="related"><article>Another story</article></div>' if "article" in story else ""
+    page = f'<body><div class="{wrapper}">{story.format(prose(1))}<div class="sidebar"><ul>{links}</ul></div>{cards}</div>'
+    assert site_templates.Page(page).text() == prose(1)
+
+
 LETTERS = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
 
 
