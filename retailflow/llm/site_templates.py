@@ -10,7 +10,8 @@ the whole page, so no element goes by its name if it holds most of the page's pr
 or an ``article`` or ``main`` element; only short cards, beside a longer article
 elsewhere on the page, don't count as such.  Paragraph-long prose and anything inside an ``article`` or
 ``main`` element is never taken for a template, so articles that a site
-publishes more than once keep their text.
+publishes more than once keep their text.  Text outside these elements stays too,
+because on some sites only the cards of other stories are ``article`` elements.
 
 As each template covers a tenth of its host's pages, a host has at most ten times
 as many as a page has elements, however many pages it has.
@@ -126,11 +127,15 @@ class Page:
     def _drop_named(self) -> None:
         """Drop elements with a junk name, unless they hold the main text."""
         # Squares, because prose has long blocks and menus have many short ones.
-        prose = [0, *accumulate(len(text.split()) ** 2 for text, _ in self.blocks)]
+        words = [len(text.split()) for text, _ in self.blocks]
+        total, prose = [0, *accumulate(words)], [0, *accumulate(n * n for n in words)]
         story = max(1, min(PROSE_WORDS, self._longest[0]))
+        # Beside an article, however short, a few words are an advert and not the story.
+        least = PROSE_WORDS if self._longest[0] else 1
         depth = [0] * (len(self.blocks) + 1)
         for first, end, longest in self._named:
-            if longest < story and 2 * (prose[end] - prose[first]) <= prose[-1]:
+            if longest < story and (total[end] - total[first] < least
+                                    or 2 * (prose[end] - prose[first]) <= prose[-1]):
                 depth[first] += 1
                 depth[end] -= 1
         self.blocks = [block for block, dropped in zip(self.blocks, accumulate(depth)) if not dropped]
@@ -191,8 +196,7 @@ class Page:
         self._flush()
 
     def text(self) -> str:
-        content = [text for text, inside in self.blocks if inside]
-        return "\n\n".join(content or [text for text, _ in self.blocks])
+        return "\n\n".join(text for text, _ in self.blocks)
 
 
 @pandas_udf(ArrayType(LongType()))

@@ -223,6 +223,16 @@ def test_wrappers_named_after_a_sidebar_keep_the_story(wrapper, story):
     assert site_templates.Page(page).text() == prose(1)
 
 
+def test_story_beside_article_cards_stays():
+    page = f"<body><div><p>{prose(1)}</p><p>The end</p></div><article>Another story</article></body>"
+    assert site_templates.Page(page).text() == f"{prose(1)}\n\nThe end\n\nAnother story"
+
+
+def test_adverts_longer_than_the_article_go():
+    page = f'<body><div class="ad">{prose(1, 12)}</div><article><p>Short news</p></article></body>'
+    assert site_templates.Page(page).text() == "Short news"
+
+
 LETTERS = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
 
 
