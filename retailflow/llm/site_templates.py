@@ -2,8 +2,8 @@
 
 Menus, notices and teasers are the same element on many pages of a host.  One
 pass hashes the element subtrees of every page and Spark counts them by host; a
-subtree found on at least ``MIN_PAGES`` pages and a tenth of the host's pages is
-part of the site's template.  A second pass drops template subtrees and elements
+subtree found on at least ``MIN_PAGES`` pages of a host, however large the host is,
+is part of the site's template.  A second pass drops template subtrees and elements
 that say what they are (``nav``, ``footer``, ``class="ad"``), and returns the
 rest block by block.  A name such as ``has-sidebar`` can also be on the wrapper of
 the whole page, so no element goes by its name if it holds most of the page's prose,
@@ -13,8 +13,7 @@ elsewhere on the page, don't count as such.  Paragraph-long prose and anything i
 publishes more than once keep their text.  Text outside these elements stays too,
 because on some sites only the cards of other stories are ``article`` elements.
 
-As each template covers a tenth of its host's pages, a host has at most ten times
-as many as a page has elements, however many pages it has.
+Each page gets only the templates that it holds, so no list grows with the host.
 
 Null or empty pages give an empty text; pages without a host share one.
 Repeated rows each get the same text; other columns pass through.
@@ -37,7 +36,6 @@ from ..session import run_folder, ship_package
 from .columns import read_table, spare_name
 
 MIN_PAGES = 3
-MIN_SHARE = 0.1
 PROSE_WORDS = 40
 
 _TOKEN = re.compile(
@@ -214,33 +212,37 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """By host, the hashes of the subtrees that recur on many of its pages."""
-    ship_package(pages.sparkSession)
-    # The hash 0 counts the host's pages beside its subtrees.
-    counted = pages.select(host_of(url).alias("host"), F.explode(
-        F.concat(F.array(F.lit(0).cast("long")), _subtrees(F.col(html)))).alias("subtree")).groupBy(
-        "host", "subtree").agg(F.count("*").alias("pages")).where(
-        (F.col("pages") >= MIN_PAGES) | (F.col("subtree") == 0))
-    sizes = counted.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
-    return counted.where("subtree != 0").join(sizes, "host").where(
-        F.col("pages") >= MIN_SHARE * F.col("all_pages")).groupBy("host").agg(
-        F.collect_list("subtree").alias("templates"))
+def page_key(url: str, html: str) -> F.Column:
+    """Identifies a page by two hashes of 64 bits; copies on one host share it."""
+    page = (host_of(url), F.col(html))
+    return F.struct(F.xxhash64(*page).alias("a"), F.xxhash64(F.lit(1), *page).alias("b"))
+
+
+def page_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """By ``page``, as ``page_key`` gives it, the hashes of its subtrees that recur on its host."""
+    spark = pages.sparkSession
+    ship_package(spark)
+    folder = run_folder(spark, "site_templates")
+    pages.select(host_of(url).alias("host"), page_key(url, html).alias("page"), F.explode(
+        _subtrees(F.col(html))).alias("subtree")).write.parquet(f"{folder}/subtrees")
+    subtrees = spark.read.parquet(f"{folder}/subtrees")
+    # Written as tables, both results have a known size: Spark sends them to all
+    # tasks if they are small and otherwise joins by key, splitting frequent keys.
+    subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(
+        F.col("pages") >= MIN_PAGES).drop("pages").write.parquet(f"{folder}/templates")
+    subtrees.join(spark.read.parquet(f"{folder}/templates"), ["host", "subtree"]).groupBy("page").agg(
+        F.collect_set("subtree").alias("templates")).write.parquet(f"{folder}/pages")
+    return spark.read.parquet(f"{folder}/pages")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
                       name: str = "text") -> DataFrame:
     """Add each page's main text, blocks separated by an empty line."""
-    spark = pages.sparkSession
-    # Written as a table, the templates have a known size: Spark sends them to
-    # all tasks if they are small and otherwise joins by host, splitting large hosts.
-    folder = run_folder(spark, "site_templates")
-    site_templates(pages, url, html).write.parquet(folder)
-    host, templates = spare_name(pages, "page_host"), spare_name(pages, "page_templates")
-    known = spark.read.parquet(folder).select(
-        F.col("host").alias(host), F.col("templates").alias(templates))
-    return pages.withColumn(host, host_of(url)).join(known, host, "left").withColumn(
-        name, _main_text.asNondeterministic()(F.col(html), F.col(templates))).drop(host, templates)
+    key, templates = spare_name(pages, "page_key"), spare_name(pages, "page_templates")
+    known = page_templates(pages, url, html).select(
+        F.col("page").alias(key), F.col("templates").alias(templates))
+    return pages.withColumn(key, page_key(url, html)).join(known, key, "left").withColumn(
+        name, _main_text.asNondeterministic()(F.col(html), F.col(templates))).drop(key, templates)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -214,6 +214,15 @@ def test_site_templates(spark):
     assert text[91].startswith("Start")
 
 
+def test_notices_on_few_pages_of_a_large_site_go(spark):
+    notice = "<div>Closed on Monday</div>"
+    rows = [(i, f"https://a.example/{i}", f"<body>{notice if i < 3 else ''}<p>{prose(i, 50)}</p></body>")
+            for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    text = keyed_rows(site_templates.extract_main_text(pages), "page_id", "text")
+    assert text == {i: prose(i, 50) for i in range(60)}
+
+
 @pytest.mark.parametrize("wrapper", ["content has-sidebar", "no-sidebar"])
 @pytest.mark.parametrize("story", ["<article><p>{}</p></article>", "<main><p>{}</p></main>", "<p>{}</p>"])
 def test_wrappers_named_after_a_sidebar_keep_the_story(wrapper, story):
