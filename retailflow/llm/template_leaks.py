@@ -16,8 +16,8 @@ alike does not.
 
 Documents are joined by a hash of their text, so null, repeated or reused ids do
 no harm, and copies are checked once.  Null and empty texts hold no item.
-Items of fewer than ``SHORTEST`` words are left out, because such short strings
-occur in any text.
+Half an item of fewer than ``SHORTEST`` words, or one with other values, occurs in
+any text.  Such items leak only word for word, apart from case and punctuation.
 """
 
 from __future__ import annotations
@@ -74,6 +74,33 @@ def benchmark_items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
         "size", F.least(F.lit(WINDOW), "run")).distinct()
 
 
+def plain_words(text: Column) -> Column:
+    """Words in lower case, without the punctuation around them; null if there are none."""
+    bare = F.trim(F.regexp_replace(F.regexp_replace(
+        F.lower(text), r"(?<![^ \t-\r])[.,;:!?\"'()¿¡]+|[.,;:!?\"'()]+(?![^ \t-\r])", ""), r"[ \t-\r]+", " "))
+    return F.when(bare != "", F.split(bare, " "))
+
+
+def find_short_leaks(docs: DataFrame, benchmark: DataFrame, text: str, item: str,
+                     item_text: str, folder: str) -> DataFrame | None:
+    """Texts with the short items they hold word for word; None if no item is short."""
+    spark = docs.sparkSession
+    trimmed = F.regexp_replace(F.col(item_text), r"^[ \t-\r]+|[ \t-\r]+$", "")
+    benchmark.where(F.size(words(trimmed)) < SHORTEST).select(
+        F.col(item).alias("item"), plain_words(F.col(item_text)).alias("w")).where("w is not null").select(
+        "item", F.size("w").alias("size"), F.xxhash64("w").alias("window")).distinct().write.parquet(
+        f"{folder}/short")
+    short = spark.read.parquet(f"{folder}/short")
+    sizes = [row[0] for row in short.select("size").distinct().collect()]  # each below SHORTEST
+    if not sizes:
+        return None
+    runs = F.flatten(F.array_compact(F.array(*[F.transform(windows("w", size, 1), lambda run: F.struct(
+        F.lit(size).alias("size"), run["window"].alias("window"))) for size in sizes])))
+    return docs.select(text_key(F.col(text)).alias("key"), plain_words(F.col(text)).alias("w")).select(
+        "key", F.inline(runs)).join(short, ["size", "window"]).select(
+        "key", "item", F.lit(1.0).alias("coverage"), F.lit(False).alias("changed")).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """Texts (``key``, as ``text_key`` gives it) with the items leaked into them.
@@ -119,13 +146,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     slots = F.array_distinct(F.transform(F.filter("same", lambda w: w["slot"].isin(
         NUMBER, NAME, UNIT)), lambda w: F.struct(w["slot"], _bare(w["old"]).alias("old"),
                                                  _bare(w["new"]).alias("new"))))
-    return compared.withColumn("slots", slots).where(
+    leaks = compared.withColumn("slots", slots).where(
         (F.size("same") >= F.greatest(F.lit(WINDOW), F.col("length") / 2))
         | (F.size("same") >= LONG_RUN)).where(
         F.size("slots") == F.size(F.array_distinct(F.transform(
             "slots", lambda s: F.struct(s["slot"], s["old"]))))).groupBy("key", "item").agg(
         F.max(F.size("same") / F.col("length")).alias("coverage"),
         F.min(F.exists("slots", lambda s: s["old"] != s["new"])).alias("changed"))
+    short = find_short_leaks(docs, benchmark, text, item, item_text, folder)
+    return leaks if short is None else leaks.union(short).groupBy("key", "item").agg(
+        F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
 
 
 def _bare(word: Column) -> Column:

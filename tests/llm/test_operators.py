@@ -182,6 +182,18 @@ def test_edited_and_half_copied_items_leak_at_every_place(spark, length):
     assert leaks.count() == len(texts) == 16
 
 
+def test_short_items_leak_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is 3.5 + 4 ?"), (3, " ?"), (4, None)],
+                                      "item_id int, text string")
+    texts = [f"{prose(1)} \"Who wrote\nHamlet\", {prose(2)}", "who wrote Macbeth", "So what is 3.5 + 4?",
+             "what is 35 + 4", "what is 3.5 + 5", "who wrote hamlets"]
+    docs = table(spark, ODD + [(10 + i, t, "en", "x") for i, t in enumerate(texts)])
+    leaks = template_leaks.find_leaks(docs, benchmark)
+    found = keyed_rows(docs.withColumn("key", template_leaks.text_key(F.col("text"))).join(leaks, "key"),
+                       "doc_id", "item")
+    assert found == {10: 1, 12: 2}
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<s>", r"<\s> <\\/s>", "<image>", "a<", None, "", "x\n\ny"]
     turns = spark.createDataFrame([(1, i, "assistant" if i % 2 else "us<t>er", t) for i, t in enumerate(texts)],
