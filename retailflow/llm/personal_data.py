@@ -2,7 +2,8 @@
 
 Emails, IP addresses, payment cards and international phone numbers have a form
 that can be checked, so they are always reported.  Other numbers and names may
-or may not be personal.  For those, three labelers vote or abstain: a pattern
+or may not be personal; a name can follow a title or a phrase such as "my name is",
+or start with a known given name.  For those, three labelers vote or abstain: a pattern
 labeler looks at the form, a gazetteer at known names and known harmless
 neighbours (units, ISBN, versions), and a context labeler at cue words before
 the span.  Expectation-maximisation over all candidates of the corpus estimates
@@ -63,6 +64,19 @@ GIVEN_NAMES = frozenset(
     "Michel Nina Oliver Pablo Paul Pedro Peter Petra Pierre Richard Robert Rosa Sabine Sarah Sofia "
     "Sophie Stefan Susan Thomas Tom Ursula William Wolfgang".split())
 
+_CUES = ("name is", "name ist", "me llamo", "mi nombre es", "m'appelle", "heiße", "dear", "signed", "regards",
+         "ask for")
+INTRODUCTIONS = (*_CUES, *(cue[0].upper() + cue[1:] for cue in _CUES))
+_FURTHER = r"(?: [A-ZÀ-ÖØ-Þ][\w'-]+){0,2}"
+# Plain alternatives come first in both patterns, which lets the search skip most letters.
+_INTRODUCED = re.compile(
+    rf"(?:{'|'.join(INTRODUCTIONS)})\W{{1,3}}([A-ZÀ-ÖØ-Þ][\w'-]+{_FURTHER})")
+_GIVEN = re.compile(rf"(?:{'|'.join(sorted(GIVEN_NAMES))})(?![\w@-]|\.\w){_FURTHER}")
+_BEFORE_GIVEN = re.compile(r"\b(contact|by|from)\W+\Z", re.I)
+NOT_NAMES = frozenset(
+    "All Colleague Colleagues Customer Customers Editor Friend Friends Guest Madam Member Members Reader "
+    "Readers Sir Sirs Student Students Support Team The User Users".split())
+
 YES, NO_VOTE, NO = 2, 1, 0
 
 
@@ -106,6 +120,28 @@ def _candidate(text: str, start: int, end: int) -> int | None:
     return _pack(0, min(3, digits - 7) + 4 * (digits != len(span)), form, known, cue)
 
 
+def _untitled_names(text: str) -> list[tuple[int, int, int]]:
+    """Names after an introducing phrase or with a known given name: start, end, form and votes."""
+    found = []
+    if any(phrase in text for phrase in INTRODUCTIONS):
+        found += [(*m.span(1), True) for m in _INTRODUCED.finditer(text)
+                  if not text[max(0, m.start() - 1):m.start()].isalnum()]
+    found += [(*m.span(), False) for m in _GIVEN.finditer(text)
+              if not m.start() or not (text[m.start() - 1].isalnum() or text[m.start() - 1] in "._@/-")]
+    names, done = [], 0
+    for start, end, introduced in sorted(found, key=lambda f: (f[0], not f[2])):
+        words = text[start:end].split()
+        if start < done or words[0] in TITLES:
+            continue
+        done = end
+        known = YES if words[0] in GIVEN_NAMES else NO if words[0] in NOT_NAMES else NO_VOTE
+        cue = YES if introduced or _BEFORE_GIVEN.search(text[max(0, start - 20):start]) else NO_VOTE
+        # A given name alone can be another word, as in "Mark the date".
+        form = YES if len(words) > 1 and known != NO else NO_VOTE if cue == YES else NO
+        names.append((start, end, _pack(1, 2 + (len(words) > 1), form, known, cue)))
+    return names
+
+
 def _pack(kind: int, form: int, *votes: int) -> int:
     return (kind * 8 + form) * 27 + votes[0] * 9 + votes[1] * 3 + votes[2]
 
@@ -142,6 +178,7 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple
                 code = _candidate(text, *m.span())
                 if code is not None:
                     more.append((m.start(), 4, m.end(), code))
+    titled = set()
     if any(title in text for title in TITLES):
         for m in _TITLED.finditer(text):
             words = m[1].split()
@@ -149,6 +186,8 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple
             cue = YES if NAME_CUE.search(text[max(0, m.start(1) - 40):m.start(1)]) else NO_VOTE
             form = YES if len(words) == 2 else NO_VOTE
             more.append((m.start(1), 5, m.end(1), _pack(1, len(words) - 1, form, known, cue)))
+            titled.add(m.start(1))
+    more += [(start, 5, end, code) for start, end, code in _untitled_names(text) if start not in titled]
     base.sort()
     return base, more
 

@@ -6,6 +6,7 @@ All texts, names and numbers here are made up for the tests.
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,6 +83,17 @@ def test_personal_data_by_weak_supervision(spark):
     assert text[None] is None and text[1] == ""
 
 
+def test_names_without_a_title():
+    texts = {"Hello, my name is Maria Garcia and": "Hello, my name is <NAME> and", "Dear Customer, hi": None,
+             "my name is Zelda.": "my name is <NAME>.", "we met Thomas Becker there": "we met <NAME> there",
+             "Ask for Mr. Peter Miller": "Ask for Mr. <NAME>", "from New York by Monday": None,
+             "Marketing in Annapolis": None, "Ich heiße Jörg Braun": "Ich heiße <NAME>"}
+    counts = Counter(span[3] for text in texts for span in personal_data.find_spans(text)[1])
+    accepted = personal_data.train(counts)
+    assert {text: personal_data.redact(text, accepted) for text in texts} == {
+        text: wanted or text for text, wanted in texts.items()}
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
