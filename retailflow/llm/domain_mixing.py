@@ -17,6 +17,10 @@ A rate of 2.3 stands for two copies, and a third with probability 0.3, drawn fro
 a hash of the document.  Null and empty texts have no tokens and rate 1.  Rows
 with null domains aren't learned from; with fewer than two known domains all
 rates only meet the total.  Domains without a target get weight 0.
+
+Sources can have target shares too.  A document surely belongs to its one source, so
+sources join the same fit as further domains with probability 0 or 1.  Sources
+without a target share what the others leave.
 """
 
 from __future__ import annotations
@@ -94,8 +98,11 @@ def rate_after(posterior: Column, history: list[list[float]]) -> Column:
 
 
 def fit_rates(documents: DataFrame, posterior: str, tokens: str, target: list[float],
-              steps: int = STEPS) -> tuple[list[list[float]], list[float]]:
-    """Gradient by domain of each step, and the shares of all tokens reached at the end."""
+              steps: int = STEPS, groups: int = 1) -> tuple[list[list[float]], list[float]]:
+    """Gradient by domain of each step, and the shares of all tokens reached at the end.
+
+    A document's probabilities add up to ``groups``.
+    """
     size = len(target)
     history: list[list[float]] = []
     total = documents.agg(F.sum(F.col(tokens).cast("double"))).first()[0]
@@ -109,16 +116,18 @@ def fit_rates(documents: DataFrame, posterior: str, tokens: str, target: list[fl
         error = [r - t for r, t in zip(reached, target)]
         if len(history) == steps or max(map(abs, error)) < 1e-4:
             break
-        # The probabilities add up to 1, so steps scaled by the first shares can't overshoot.
-        history.append([e / s if s > 0 else 0.0 for e, s in zip(error, start)])
+        # Steps scaled by the first shares and the sum of the probabilities can't overshoot.
+        history.append([e / s / groups if s > 0 else 0.0 for e, s in zip(error, start)])
     return history, reached
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text: str = "text",
-        domain: str = "domain", name: str = "mixing") -> DataFrame:
+        domain: str = "domain", name: str = "mixing", source: str = "source",
+        source_weights: dict[str, float] | None = None) -> DataFrame:
     """Add a struct ``name``: ``tokens``, ``domains`` (probabilities), ``rate`` and ``copies``.
 
     ``labelled`` has texts with a known ``domain``.  Tokens are words here.
+    ``source_weights`` are shares of all tokens by the column ``source``.
     """
     model = fit_domains(labelled, text, domain)
     wanted = np.array([max(weights.get(d, 0.0), 0.0) for d in model.domains])
@@ -131,9 +140,17 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text: s
         seed, F.xxhash64(F.lit(17), *[c for c in docs.columns if c != text], text)), model, text, p)
     # Only probabilities and tokens are stored for the gradient steps, not the texts.
     folder = run_folder(docs.sparkSession, "domain_mixing")
-    scored.select(p, count).write.parquet(folder)
-    history, _ = fit_rates(docs.sparkSession.read.parquet(folder), p, count, target)
-    rate = F.when(F.col(count) > 0, rate_after(F.col(p), history)).otherwise(1.0)
+    member, groups = F.col(p), 1
+    if source_weights:
+        shares = {s: max(share, 0.0) for s, share in source_weights.items()}
+        whole = max(1.0, sum(shares.values()))
+        known = [F.coalesce(F.col(source) == s, F.lit(False)) for s in shares]
+        other = ~F.coalesce(F.col(source).isin(*shares), F.lit(False))
+        member, groups = F.concat(member, F.array(*[c.cast("double") for c in (*known, other)])), 2
+        target += [share / whole for share in shares.values()] + [1 - sum(shares.values()) / whole]
+    scored.select(member.alias(p), count).write.parquet(folder)
+    history, _ = fit_rates(docs.sparkSession.read.parquet(folder), p, count, target, groups=groups)
+    rate = F.when(F.col(count) > 0, rate_after(member, history)).otherwise(1.0)
     draw = F.pmod(F.col(seed), F.lit(2**31)) / 2**31
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return scored.withColumn(name, F.struct(
@@ -146,10 +163,14 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
 def mix_languages(docs: DataFrame, weights: dict[str, float] | None = None,
-                  name: str = "mixing") -> DataFrame:
-    """Add rates that bring the languages of ``docs`` to token shares, learning from ``lang``."""
+                  name: str = "mixing", source_weights: dict[str, float] | None = None) -> DataFrame:
+    """Add rates that bring the languages of ``docs`` to token shares, learning from ``lang``.
+
+    With ``source_weights``, the rates bring the column ``source`` to these shares as well.
+    """
     labelled = docs.select("text", F.col("lang").alias("domain"))
-    return mix(docs, labelled, weights or LANGUAGE_WEIGHTS, name=name)
+    return mix(docs, labelled, weights or LANGUAGE_WEIGHTS, name=name,
+               source_weights=source_weights)
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

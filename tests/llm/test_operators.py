@@ -323,3 +323,14 @@ def test_mixing_meets_targets(spark):
             mass["aa" if r.doc_id % 5 else "bb"] += r.mixing.rate * r.mixing.tokens
     assert abs(mass["aa"] / sum(mass.values()) - 0.5) < 0.05
     assert domain_mixing.mix_languages(table(spark, [])).count() == 0
+
+
+def test_mixing_meets_source_targets_too(spark):
+    rows = [(i, _in_language("aa" if i % 5 else "bb", i), "aa" if i % 5 else "bb", "web" if i % 3 else "books")
+            for i in range(10, 190)]
+    docs = table(spark, rows).withColumnRenamed("measured", "source")
+    mixed = domain_mixing.mix_languages(docs, {"aa": 0.5, "bb": 0.5}, source_weights={"books": 0.6}).collect()
+    mass = lambda rows: sum(r.mixing.rate * r.mixing.tokens for r in rows)
+    assert abs(mass(r for r in mixed if r.source == "books") / mass(mixed) - 0.6) < 0.05
+    assert abs(mass(r for r in mixed if r.lang == "aa") / mass(mixed) - 0.5) < 0.05
+    assert all(len(r.mixing.domains) == 2 for r in mixed)
