@@ -56,39 +56,40 @@ CHUNK_BYTES = 2**18
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**63, 2 * WORDS, dtype=np.uint64) | np.uint64(1)
-# A random number for each byte, the same for a capital and a small ASCII letter.
-_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTES[65:91] = _BYTES[97:123]
+# A random number for each byte; in the second table the same for a capital and a small ASCII letter.
+BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTES = np.r_[BYTES[:65], BYTES[97:123], BYTES[91:]]
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2 to the 64."""
     return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
                  for base in (np.uint64(_BASE), np.uint64(pow(_BASE, -1, 2**64))))
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray, numbers: np.ndarray = _BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in several texts laid end to end, and where each text's words end.
 
-    A word's hash is its part of a running sum, moved back to position 0.
+    A word's hash is its part of a running sum, moved back to position 0.  ``numbers``
+    has a random number for each byte, by default the same for a capital and a small letter.
     """
-    power, inverse = _powers(1 << max(len(data), CHUNK_BYTES).bit_length())
+    power, inverse = powers(1 << max(len(data), CHUNK_BYTES).bit_length())
     blank = _BLANK[data]
     first, last = np.r_[True, blank[:-1]], np.r_[blank[1:], True]
     inner = ends[(ends > 0) & (ends < len(data))]
     first[inner], last[inner - 1] = True, True
     start, end = np.flatnonzero(first & ~blank), np.flatnonzero(last & ~blank) + 1
-    sums = np.r_[np.uint64(0), np.cumsum(_BYTES[data] * power[:len(data)])]
-    return _mix((sums[end] - sums[start]) * inverse[start]), np.searchsorted(start, ends)
+    sums = np.r_[np.uint64(0), np.cumsum(numbers[data] * power[:len(data)])]
+    return mix((sums[end] - sums[start]) * inverse[start]), np.searchsorted(start, ends)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -103,7 +104,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         if not len(chunk):
             yield from [np.zeros(0, np.uint64)] * (until - at)
         else:
-            words, ends = _word_hashes(chunk, offsets[at + 1:until + 1] - offsets[at])
+            words, ends = word_hashes(chunk, offsets[at + 1:until + 1] - offsets[at])
             windows = _folded(words, WORDS)
             begin = 0
             for end in ends.tolist():
@@ -123,7 +124,7 @@ def _folded(words: np.ndarray, size: int) -> np.ndarray:
     total = np.full(starts, size, np.uint64)
     for k in range(size):
         total += words[k:k + starts] * _FACTORS[k]
-    return _mix(total)
+    return mix(total)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -132,7 +133,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 def set_class(tokens: np.ndarray) -> int:
     """One number for equal sets."""
-    return int(_mix(np.array([_mix(tokens + np.uint64(len(tokens))).sum()], np.uint64))[0].view(np.int64))
+    return int(mix(np.array([mix(tokens + np.uint64(len(tokens))).sum()], np.uint64))[0].view(np.int64))
 
 
 def least_shared(size: int) -> int:
@@ -176,7 +177,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray,
     found, places = [], []
     if n <= small:
         i, j = np.triu_indices(min(prefix + 1, n), 1)
-        both = _mix(tokens[i] * _FACTORS[5] + tokens[j] * _FACTORS[6])
+        both = mix(tokens[i] * _FACTORS[5] + tokens[j] * _FACTORS[6])
         found.append((both >> np.uint64(1) << np.uint64(1)) | (common[i] & common[j]).astype(np.uint64))
         places.append(i)
     if n > small or 100 * n >= PERCENT * (small + 1):
@@ -227,7 +228,7 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.r_[True, sig[1:] != sig[:-1]]) if len(sig) else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, len(sig)])
         if len(starts):
-            totals = _mix(np.add.reduceat(_mix(cls.view(np.uint64)), starts)).view(np.int64)
+            totals = mix(np.add.reduceat(mix(cls.view(np.uint64)), starts)).view(np.int64)
             for start, size, name in zip(starts[sizes > 1], sizes[sizes > 1], totals[sizes > 1].tolist()):
                 farthest, before = far[start:start + size], told.get(name)
                 if before is not None:
