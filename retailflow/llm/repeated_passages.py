@@ -3,7 +3,7 @@
 A window of 50 consecutive words is a repeat if it also occurs in a document with a
 smaller id.  All words covered by repeats are removed.
 
-Texts are cut where windows agree on an anchor, the run of 30 words with the least
+Texts are cut where windows agree on an anchor, the run of ten words with the least
 hash inside them.  Equal windows have equal anchors, so the pieces of text around one
 anchor hold all windows that could be equal.  Pieces whose anchor only one document has
 are done.  The others go to shards by anchor, equal pieces once.  A shard keeps a
@@ -36,7 +36,7 @@ from .fm_index import FmIndex
 from .near_duplicates import BYTES, CHUNK_BYTES, mix, powers, word_hashes
 
 WINDOW = 50
-ANCHOR = 30
+ANCHOR = 10
 FREQUENT, FREQUENT_FROM = 10_000, 256
 SHARD_WORDS = 2**19
 
@@ -73,10 +73,17 @@ def pieces(words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By batch, how often each anchor occurs and the least and greatest document with it."""
     for batch in batches:
         found = [pieces(_hashes(text), np.zeros(0, np.uint64))[0] for text in batch["text"].to_pylist()]
-        anchors, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"anchor": anchors, "count": counts})
+        ids = np.repeat(batch["id"].to_numpy(), [len(f) for f in found])
+        anchors = np.concatenate([np.zeros(0, np.int64), *found])
+        order = np.lexsort((ids, anchors))
+        anchors, ids = anchors[order], ids[order]
+        start = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.zeros(0, int)
+        end = np.r_[start[1:], len(anchors)][:len(start)]
+        yield pa.RecordBatch.from_pydict({"anchor": anchors[start], "count": end - start,
+                                          "low": ids[start], "high": ids[end - 1]})
 
 
 def _words_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +121,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _searched(shard: pa.Table) -> pa.RecordBatch:
+    # Repeated rows of a document all gave their pieces.
+    names = [shard[name].to_numpy() for name in ("anchor", "piece")]
+    shard = shard.filter(pa.array(np.r_[True, (names[0][1:] != names[0][:-1]) | (names[1][1:] != names[1][:-1])][:len(shard)]))
     words = [np.frombuffer(w, np.uint64) for w in shard["words"].to_pylist()]
     lengths = np.array([len(w) for w in words], np.int64)
     first = np.zeros(0, np.int64)
@@ -154,25 +164,25 @@ class RepeatedPassages:
         self.docs, self.key, self.text = docs, key, text
         self.texts = docs.where(F.col(key).isNotNull()).select(
             F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-        places = self._places(self._frequent())
+        anchors = self._stored(self.texts.mapInArrow(
+            _anchors, "anchor long, count long, low long, high long").groupBy("anchor").agg(
+            F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high")).where(
+            "low < high").select("anchor", "count"), "anchors")
+        places = self._places(anchors)
         self.repeats = self._repeats(places, self._first_documents(places))
 
     def _stored(self, rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def _frequent(self) -> np.ndarray:
-        """Anchors with more than a ten-thousandth of all pieces that recur: at most ten thousand."""
-        counts = self._stored(self.texts.select("text").mapInArrow(_anchors, "anchor long, count long").groupBy(
-            "anchor").agg(F.sum("count").alias("count")).where("count > 1"), "anchors")
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        found = counts.where((F.col("count") >= FREQUENT_FROM) & (F.col("count") * FREQUENT > total)).select(
+    def _places(self, anchors: DataFrame) -> DataFrame:
+        """The pieces of all documents whose anchor several documents have."""
+        total = anchors.agg(F.sum("count")).first()[0] or 0
+        # At most ten thousand: each has more than that share of the total.
+        frequent = anchors.where((F.col("count") >= FREQUENT_FROM) & (F.col("count") * FREQUENT > total)).select(
             "anchor").collect()
-        return np.sort(np.array([row[0] for row in found], np.int64).view(np.uint64))
-
-    def _places(self, frequent: np.ndarray) -> DataFrame:
-        """Every piece of every document."""
-        shared = self.spark.sparkContext.broadcast(frequent)
+        shared = self.spark.sparkContext.broadcast(
+            np.sort(np.array([row[0] for row in frequent], np.int64).view(np.uint64)))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -184,12 +194,15 @@ class RepeatedPassages:
                     [pa.array(np.repeat(batch[name].to_numpy(), sizes)) for name in ("id", "row")]
                     + [pa.array(column) for column in columns], ["id", "row", "anchor", "piece", "start", "count"])
 
-        return self._stored(self.texts.mapInArrow(
-            cut, "id long, row long, anchor long, piece long, start long, count long"), "places")
+        found = self.texts.mapInArrow(cut, "id long, row long, anchor long, piece long, start long, count long")
+        known = anchors.select("anchor", F.lit(True).alias("several"))
+        # A whole window is its own anchor and not among those counted.
+        return self._stored(found.join(known, "anchor", "left").where("several or anchor = piece").drop("several"),
+                            "places")
 
     def _first_documents(self, places: DataFrame) -> DataFrame:
         """For the pieces that could repeat something, the first document with each of their windows."""
-        # All these take their values from one row, whichever comes first.
+        # The columns from id on take their values from one row, whichever comes first.
         distinct = self._stored(places.groupBy("anchor", "piece").agg(
             F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("uses"),
             *[F.first(name).alias(name) for name in ("id", "row", "start", "count")]), "distinct")
@@ -198,10 +211,9 @@ class RepeatedPassages:
         wanted = distinct.join(several, "anchor").groupBy("id", "row").agg(F.collect_list(F.struct(
             "anchor", "piece", "first", "uses", "start", "count")).alias("wanted"))
         words = self.texts.join(wanted, ["id", "row"]).select("text", "wanted").mapInArrow(
-            _words_of_pieces, "anchor long, piece long, first long, uses long, words binary").dropDuplicates(
-            ["anchor", "piece"])
+            _words_of_pieces, "anchor long, piece long, first long, uses long, words binary")
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._stored(words.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        return self._stored(words.repartition(parts, "anchor").sortWithinPartitions("anchor", "piece").mapInArrow(
             _search, "anchor long, piece long, uses long, first array<long>"), "first")
 
     def _repeats(self, places: DataFrame, first: DataFrame) -> DataFrame:
