@@ -61,34 +61,6 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
 # --- running histogram -------------------------------------------------------
 
-def histogram_steps(values: np.ndarray, start_keys: np.ndarray, start_counts: np.ndarray):
-    """Running histograms of ``values`` on top of a starting histogram.
-
-    Returns per row the sorted keys seen so far and their counts, plus the
-    running count and sum of all values.  Vectorised with one cumulative
-    sum over a one-hot matrix of the distinct values.
-    """
-    values = np.asarray(values, dtype=np.int64)
-    start_keys = np.asarray(start_keys, dtype=np.int64)
-    start_counts = np.asarray(start_counts, dtype=np.int64)
-    keys = np.union1d(start_keys, values)
-    base = np.zeros(len(keys), dtype=np.int64)
-    if len(start_keys):
-        base[np.searchsorted(keys, start_keys)] = start_counts
-    codes = np.searchsorted(keys, values)
-    onehot = np.zeros((len(values), len(keys)), dtype=np.int64)
-    onehot[np.arange(len(values)), codes] = 1
-    counts = np.cumsum(onehot, axis=0) + base
-    present = counts > 0
-    per_row = present.sum(axis=1)
-    cuts = np.cumsum(per_row)[:-1]
-    row_keys = np.split(np.broadcast_to(keys, counts.shape)[present], cuts)
-    row_counts = np.split(counts[present], cuts)
-    total_n = counts.sum(axis=1)
-    total_sum = counts @ keys
-    return row_keys, row_counts, total_n, total_sum
-
-
 def _carry_schema(group_fields: list[T.StructField]) -> T.StructType:
     return T.StructType(group_fields + [
         T.StructField(BUCKET, T.LongType()),

@@ -87,19 +87,20 @@ def running_net(inventory: DataFrame, offsets_per_bucket: int = 1_000_000) -> Da
                       F.col("running_net").cast("bigint").alias("running_net"))
 
 
-def late_movements(inventory: DataFrame, zone: str = "UTC", grace_hours: int = GRACE_HOURS,
-                   bucket_seconds: int = 60) -> DataFrame:
-    """Movements whose hourly window had closed when they arrived.
+def with_stream_time(inventory: DataFrame, zone: str = "UTC", bucket_seconds: int = 60,
+                     before: Column | None = None, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Movements with a key, the end of their hourly window and the stream time before them.
 
     Stream time before a record is the greatest event time of all records
-    earlier in arrival order ``(record_ts, src_partition, src_offset)``.  It
+    earlier in arrival order ``(record_ts, src_partition, src_offset)``, and
+    ``before`` if given, which stands for records that arrived earlier still.  It
     is a global running maximum, computed in two levels over buckets of
     record time: within each bucket, and across the per-bucket maxima (one
     row per bucket) for everything earlier.
     """
     rows = inventory.where(keyed(inventory)).select(
         "src_partition", "src_offset", "key", "record_ts",
-        event_time("transactionTime", "record_ts", zone).alias("event_ts"))
+        event_time("transactionTime", "record_ts", zone).alias("event_ts"), *extra)
     rows = rows.withColumn("_b", bucket_index("record_ts", bucket_seconds))
     # Copies cannot change a maximum, so only partial maxima are shuffled here.
     per_bucket = rows.groupBy("_b").agg(F.max("event_ts").alias("_bmax"))
@@ -109,13 +110,23 @@ def late_movements(inventory: DataFrame, zone: str = "UTC", grace_hours: int = G
     rows = rows.withColumn("_in_max", F.max("event_ts").over(inside))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
-    rows = rows.join(carry, "_b", "left")
-    window_end = F.timestamp_seconds((bucket_index("event_ts", 3600) + 1) * 3600)
-    out = rows.select("src_partition", "src_offset", "key", "event_ts",
-                      window_end.alias("window_end"),
-                      F.greatest("_in_max", "_carry").alias("stream_time"))
-    return out.where(F.col("window_end") + F.make_dt_interval(hours=F.lit(grace_hours))
-                     <= F.col("stream_time"))
+    before = F.lit(None).cast("timestamp") if before is None else before
+    return (rows.join(carry, "_b", "left")
+            .withColumn("window_end", F.timestamp_seconds((bucket_index("event_ts", 3600) + 1) * 3600))
+            .withColumn("stream_time", F.greatest("_in_max", "_carry", before))
+            .drop("_b", "_in_max", "_carry", "record_ts"))
+
+
+def is_late(grace_hours: int = GRACE_HOURS) -> Column:
+    """Whether a movement's hourly window had closed when it arrived."""
+    closes = F.col("window_end") + F.make_dt_interval(hours=F.lit(grace_hours))
+    return F.coalesce(closes <= F.col("stream_time"), F.lit(False))
+
+
+def late_movements(inventory: DataFrame, zone: str = "UTC", grace_hours: int = GRACE_HOURS,
+                   bucket_seconds: int = 60) -> DataFrame:
+    """Movements whose hourly window had closed when they arrived."""
+    return with_stream_time(inventory, zone, bucket_seconds).where(is_late(grace_hours))
 
 
 def quantity_quantiles(inventory: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.text import base64_key, digit_count, mask_card, redact, starts_with_c
 from retailflow.functions.time import format_wall_clock, wall_clock_hour
 from retailflow.operators.records import distinct_records
-from retailflow.sources.topics import path_exists, read_topic
+from retailflow.sources.topics import read_topic
 
 TABLE = "order_log"
 
@@ -176,13 +176,10 @@ def write_fanout(masked: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def fanout_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows written per output, read back; 0 for an output that nothing has reached yet."""
-    def written(path: str) -> DataFrame:
-        return spark.read.parquet(path) if path_exists(spark, path) else spark.range(0)
-
-    parts = [written(p).agg(F.count(F.lit(1)).alias("rows_written"))
-             .select(F.lit(name).alias("output"), "rows_written") for name, p in paths.items()]
+def output_counts(outputs: dict[str, DataFrame]) -> DataFrame:
+    """Rows written per output."""
+    parts = [rows.agg(F.count(F.lit(1)).alias("rows_written"))
+             .select(F.lit(name).alias("output"), "rows_written") for name, rows in outputs.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -271,7 +268,7 @@ def order_fanout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     stage = f"{out_dir}/_masked"
     _masked(spark, root).write.mode("overwrite").parquet(stage)
     paths = write_fanout(spark.read.parquet(stage), out_dir)
-    return fanout_counts(spark, paths)
+    return output_counts({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 # --- SQL stating the expected result (DuckDB, topic tables as views) ----------

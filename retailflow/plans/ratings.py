@@ -41,30 +41,65 @@ def _located_rows(feedback: DataFrame) -> DataFrame:
         F.col("rating").cast("bigint").alias("rating"))
 
 
-def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Per record, the location's mean rating so far (unrounded)."""
+def rating_counts(feedback: DataFrame) -> DataFrame:
+    """Records per location and rating: what later records need to know of these."""
+    return located(feedback, ("location", "rating")).groupBy(
+        "location", F.col("rating").cast("bigint").alias("rating")).agg(F.count(F.lit(1)).alias("records"))
+
+
+def _with_earlier(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``_before``: the location's earlier ``rating_counts`` as a map, empty if none.
+
+    The map has an entry per distinct rating and the table a row per location.
+    """
+    empty = F.create_map().cast("map<bigint,bigint>")
+    maps = earlier.groupBy("location").agg(F.map_from_entries(
+        F.collect_list(F.struct("rating", "records"))).alias("_before"))
+    return rows.join(maps, "location", "left").withColumn("_before", F.coalesce("_before", empty))
+
+
+def _before(of: str) -> Column:
+    """Number (``records``) or sum (``ratings``) of all earlier ratings."""
+    return F.aggregate(F.map_entries("_before"), F.lit(0).cast("bigint"), lambda total, e: total + (
+        e["value"] if of == "records" else e["key"] * e["value"]))
+
+
+def running_average(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+                    earlier: DataFrame | None = None) -> DataFrame:
+    """Per record, the location's mean rating so far (unrounded).
+
+    ``earlier`` has the ``rating_counts`` of records that came before all these.
+    """
     rows = _located_rows(feedback)
     out = running_sums(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
                        {"_n": F.lit(1), "_s": F.col("rating")}, drop_copies=True)
+    if earlier is not None:
+        out = _with_earlier(out, earlier).withColumns({
+            "_n": F.col("_n") + _before("records"), "_s": F.col("_s") + _before("ratings")})
     return out.select("src_partition", "src_offset", "key", "location",
                       (F.col("_s") / F.col("_n")).cast("double").alias("averageRating"))
 
 
-def _histogram_map() -> Column:
-    keys = F.transform("hist_keys", lambda k: k.cast("int"))
-    return F.map_from_arrays(keys, F.col("hist_counts"))
-
+def running_rating_histogram(feedback: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+                             earlier: DataFrame | None = None) -> DataFrame:
+    """Per record, the location's rating histogram so far and its mean to one decimal.
 
-def running_rating_histogram(feedback: DataFrame,
-                             bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Per record, the location's rating histogram so far and its mean to one decimal."""
+    ``earlier`` has the ``rating_counts`` of records that came before all these.
+    """
     rows = _located_rows(feedback)
     out = running_histogram(rows, ["location"], ORDER, bucket_index("record_ts", bucket_seconds),
                             "rating", ["src_partition", "src_offset", "key"], drop_copies=True)
+    counts = F.map_from_arrays("hist_keys", "hist_counts")
+    if earlier is not None:
+        zero = F.lit(0).cast("bigint")
+        out = _with_earlier(out, earlier).withColumns({
+            "run_count": F.col("run_count") + _before("records"), "run_sum": F.col("run_sum") + _before("ratings")})
+        counts = F.map_zip_with(counts, "_before", lambda _, now, before: F.coalesce(now, zero) + F.coalesce(
+            before, zero))
     mean = (F.col("run_sum") / F.col("run_count")).cast("double")
     return out.select("src_partition", "src_offset", "key", "location",
                       half_up_one_decimal(mean).alias("averageRating"),
-                      _histogram_map().alias("ratingCountMap"))
+                      counts.cast("map<int,bigint>").alias("ratingCountMap"))
 
 
 def final_by_location(feedback: DataFrame) -> DataFrame:

@@ -1,25 +1,27 @@
 """Output tables for batch jobs and micro-batch streams.
 
-Streams write through ``foreachBatch``.  Each micro-batch lands in its own
-``batch_id=<n>`` folder and a replayed batch overwrites that folder, so a
-restart after a failure never writes a batch twice.
+Streams write through ``foreachBatch`` into published tables (see
+``sources.published``): readers see each micro-batch once and whole, also while
+a failed one is repeated.
 
 * Append outputs hold every row once.
 * Upsert outputs are changelogs: each batch writes the new value of every
   key it changed (or a delete marker); the current table is the last value
-  per key.  ``read_upserts`` folds the changelog, so readers never see a
-  half-applied batch and no file is rewritten in place.
+  per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-DELETED = "_deleted"
+from retailflow.sources.published import DELETED, Outputs, latest
+
+ROWS = "rows"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -32,41 +34,36 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each micro-batch, idempotently."""
+    """``foreachBatch`` function appending each micro-batch once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        Outputs(batch.sparkSession, path).publish(batch_id, {ROWS: batch})
     return sink
 
 
-def upsert_batches(path: str, deleted: str | None = None) -> Callable[[DataFrame, int], None]:
+def upsert_batches(path: str, keys: Sequence[str],
+                   deleted: str | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function recording upserts and deletes per micro-batch.
 
     ``deleted`` names a boolean column that marks rows deleting their key.
     """
+    outputs: list[Outputs] = []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if not outputs:
+            outputs.append(Outputs(batch.sparkSession, path, {ROWS: latest(*keys)}))
         flagged = batch if deleted else batch.withColumn(DELETED, F.lit(False))
         if deleted and deleted != DELETED:
             flagged = flagged.withColumnRenamed(deleted, DELETED)
-        flagged.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        outputs[0].publish(batch_id, {ROWS: flagged})
     return sink
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    from retailflow.sources.topics import path_exists
-    if schema is not None:
-        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(path)
-    return spark.read.parquet(path)
-
-
 def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows of an append output (empty, with ``schema``, if nothing was written)."""
-    return _read_batches(spark, path, schema).drop("batch_id")
+    return Outputs(spark, path).read(ROWS, schema)
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str],
+def read_upserts(spark: SparkSession, path: str, keys: Sequence[str],
                  schema: StructType | None = None) -> DataFrame:
     """Current state of an upsert output: last value per key, deletes removed.
 
@@ -75,11 +72,7 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str],
     """
     if schema is not None and DELETED not in schema.fieldNames():
         schema = StructType(list(schema.fields) + [StructField(DELETED, BooleanType())])
-    log = _read_batches(spark, path, schema)
-    values = [c for c in log.columns if c not in keys and c not in ("batch_id", DELETED)]
-    last = (log.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values, DELETED), F.col("batch_id")).alias("_v")))
-    return last.where(~F.col("_v." + DELETED)).select(*keys, *[f"_v.{c}" for c in values])
+    return Outputs(spark, path, {ROWS: latest(*keys)}).read(ROWS, schema)
 
 
 def print_labelled(df: DataFrame, label: str) -> None:

@@ -18,8 +18,8 @@ from retailflow.functions.time import event_time
 from retailflow.operators.windows import window_sum
 from retailflow.operators.records import RECORD_ID, distinct_records, is_distinct, keyed
 from retailflow.plans import design, feedback, inventory, orders, payments, premium, promotions
-from retailflow.plans.ratings import half_up_one_decimal
 from retailflow.session import run_folder, ship_package
+from retailflow.sources.published import DELETED, Outputs, latest
 from retailflow.sources.sinks import (append_batches, read_appended, read_upserts,
                                       upsert_batches)
 from retailflow.sources.topics import as_distinct, stream_topic
@@ -31,14 +31,16 @@ from retailflow.streaming.runner import run_available
 WINDOW_WATERMARK_DELAY = "24 hours"
 PAYMENT_GRACE = "22 hours"
 
+WINDOW_KEYS = ["key", "window_start", "window_end"]
 
-def _dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
+
+def run_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
     ship_package(spark)
     run_dir = run_dir or run_folder(spark, name)
     return run_dir, f"{run_dir}/checkpoint"
 
 
-def _source(spark, root, table, max_files):
+def source(spark, root, table, max_files):
     """The topic's records, each once, flagged distinct for the transformations.
 
     Copies are removed with checkpointed state keyed by the record id.  That
@@ -67,8 +69,8 @@ def _raw_source(spark, root, table, max_files):
 def promotion_upper_text_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw promotion text uppercased as records arrive; each record written once."""
-    run_dir, ckpt = _dirs(spark, "promotion_upper_text_stream", run_dir)
-    rows = promotions.uppercased_text(_source(spark, root, promotions.TABLE, max_files_per_trigger))
+    run_dir, ckpt = run_dirs(spark, "promotion_upper_text_stream", run_dir)
+    rows = promotions.uppercased_text(source(spark, root, promotions.TABLE, max_files_per_trigger))
     run_available(rows, append_batches(f"{run_dir}/output"), ckpt)
     return read_appended(spark, f"{run_dir}/output", rows.schema)
 
@@ -77,25 +79,23 @@ def promotion_upper_code_stream(spark: SparkSession, root: str, run_dir: str | N
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Promotion codes decoded, uppercased and re-encoded as records arrive.
 
-    Records that do not decode go to ``run_dir/quarantine`` with their raw
+    Records that do not decode go to the output ``quarantine`` with their raw
     value and never stop the stream.
     """
-    run_dir, ckpt = _dirs(spark, "promotion_upper_code_stream", run_dir)
-    src = _source(spark, root, promotions.TABLE, max_files_per_trigger)
+    run_dir, ckpt = run_dirs(spark, "promotion_upper_code_stream", run_dir)
+    src = source(spark, root, promotions.TABLE, max_files_per_trigger)
     live = distinct_records(src, ~F.col("tombstone") & F.col("value").isNotNull())
-    out_sink = append_batches(f"{run_dir}/output")
-    bad_sink = append_batches(f"{run_dir}/quarantine")
+    outputs = Outputs(spark, run_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Copies were dropped upstream with checkpointed state.
         batch = as_distinct(batch).persist()
-        out_sink(promotions.uppercased_codes(batch), batch_id)
-        bad_sink(promotions.quarantined(batch), batch_id)
+        outputs.publish(batch_id, {"output": promotions.uppercased_codes(batch),
+                                   "quarantine": promotions.quarantined(batch)})
         batch.unpersist()
 
     run_available(live, sink, ckpt)
-    schema = promotions.uppercased_codes(as_distinct(live)).schema
-    return read_appended(spark, f"{run_dir}/output", schema)
+    return outputs.read("output", promotions.uppercased_codes(as_distinct(live)).schema)
 
 
 def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -104,21 +104,19 @@ def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = No
 
     Returns the row count of each output after all input is processed.
     """
-    run_dir, ckpt = _dirs(spark, "order_fanout_stream", run_dir)
-    masked = orders.masked_orders(_source(spark, root, orders.TABLE, max_files_per_trigger))
-    sinks = {name: append_batches(f"{run_dir}/{name}") for name in orders.FANOUT_OUTPUTS}
+    run_dir, ckpt = run_dirs(spark, "order_fanout_stream", run_dir)
+    masked = orders.masked_orders(source(spark, root, orders.TABLE, max_files_per_trigger))
+    outputs = Outputs(spark, run_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from concurrent.futures import ThreadPoolExecutor
         batch.persist()
         batch.count()  # compute the micro-batch once; the writes below read the cache
-        with ThreadPoolExecutor(max_workers=len(sinks)) as pool:
-            list(pool.map(lambda name: sinks[name](orders.FANOUT_OUTPUTS[name](batch), batch_id),
-                          sinks))
+        outputs.publish(batch_id, {name: view(batch) for name, view in orders.FANOUT_OUTPUTS.items()})
         batch.unpersist()
 
     run_available(masked, sink, ckpt)
-    return orders.fanout_counts(spark, {n: f"{run_dir}/{n}" for n in orders.FANOUT_OUTPUTS})
+    return orders.output_counts({name: outputs.read(name, view(masked).schema)
+                                 for name, view in orders.FANOUT_OUTPUTS.items()})
 
 
 # --- running aggregates and totals -----------------------------------------
@@ -126,38 +124,38 @@ def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = No
 def sentiment_by_location_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Good and bad word counts per location, updated each micro-batch."""
-    run_dir, ckpt = _dirs(spark, "sentiment_by_location_stream", run_dir)
-    src = _source(spark, root, feedback.TABLE, max_files_per_trigger)
+    run_dir, ckpt = run_dirs(spark, "sentiment_by_location_stream", run_dir)
+    src = source(spark, root, feedback.TABLE, max_files_per_trigger)
     counts = feedback.counts_by_location(src)
-    run_available(counts, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    run_available(counts, upsert_batches(f"{run_dir}/output", ["sentiment", "location"]), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["sentiment", "location"], counts.schema)
 
 
 def sentiment_by_word_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count of each good and bad word, kept in separate outputs (``run_dir/good`` and ``bad``)."""
-    run_dir, ckpt = _dirs(spark, "sentiment_by_word_stream", run_dir)
-    counts = feedback.counts_by_word(_source(spark, root, feedback.TABLE, max_files_per_trigger))
-    sinks = {kind: upsert_batches(f"{run_dir}/{kind}") for kind in ("good", "bad")}
+    """Count of each good and bad word, kept in the separate outputs ``good`` and ``bad``."""
+    run_dir, ckpt = run_dirs(spark, "sentiment_by_word_stream", run_dir)
+    counts = feedback.counts_by_word(source(spark, root, feedback.TABLE, max_files_per_trigger))
+    keys, kinds = ["sentiment", "word"], ("good", "bad")
+    outputs = Outputs(spark, run_dir, {kind: latest(*keys) for kind in kinds})
+    marked = counts.withColumn(DELETED, F.lit(False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        for kind, write in sinks.items():
-            write(batch.where(F.col("sentiment") == kind), batch_id)
+        outputs.publish(batch_id, {kind: batch.where(F.col("sentiment") == kind) for kind in kinds})
         batch.unpersist()
 
-    run_available(counts, sink, ckpt, "update")
-    good, bad = (read_upserts(spark, f"{run_dir}/{kind}", ["sentiment", "word"], counts.schema)
-                 for kind in sinks)
+    run_available(marked, sink, ckpt, "update")
+    good, bad = (outputs.read(kind, marked.schema) for kind in kinds)
     return good.unionByName(bad)
 
 
 def inventory_gross_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Quantity moved per item key, whatever the movement type; state never expires."""
-    run_dir, ckpt = _dirs(spark, "inventory_gross_stream", run_dir)
-    totals = inventory.gross_stock(_source(spark, root, inventory.TABLE, max_files_per_trigger))
-    run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    run_dir, ckpt = run_dirs(spark, "inventory_gross_stream", run_dir)
+    totals = inventory.gross_stock(source(spark, root, inventory.TABLE, max_files_per_trigger))
+    run_available(totals, upsert_batches(f"{run_dir}/output", ["key"]), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"], totals.schema)
 
 
@@ -165,8 +163,8 @@ def inventory_event_time_stream(spark: SparkSession, root: str, run_dir: str | N
                                 max_files_per_trigger: int | None = None,
                                 zone: str = "UTC") -> DataFrame:
     """Every arriving stock movement re-stamped with its event time, written once."""
-    run_dir, ckpt = _dirs(spark, "inventory_event_time_stream", run_dir)
-    rows = inventory.restamped(_source(spark, root, inventory.TABLE, max_files_per_trigger), zone)
+    run_dir, ckpt = run_dirs(spark, "inventory_event_time_stream", run_dir)
+    rows = inventory.restamped(source(spark, root, inventory.TABLE, max_files_per_trigger), zone)
     run_available(rows, append_batches(f"{run_dir}/output"), ckpt)
     return read_appended(spark, f"{run_dir}/output", rows.schema)
 
@@ -174,9 +172,9 @@ def inventory_event_time_stream(spark: SparkSession, root: str, run_dir: str | N
 def inventory_net_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Net stock per item key, updated each micro-batch; state never expires."""
-    run_dir, ckpt = _dirs(spark, "inventory_net_stream", run_dir)
-    totals = inventory.net_stock(_source(spark, root, inventory.TABLE, max_files_per_trigger))
-    run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    run_dir, ckpt = run_dirs(spark, "inventory_net_stream", run_dir)
+    totals = inventory.net_stock(source(spark, root, inventory.TABLE, max_files_per_trigger))
+    run_available(totals, upsert_batches(f"{run_dir}/output", ["key"]), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"], totals.schema)
 
 
@@ -203,67 +201,28 @@ def _windowed_inventory(src: DataFrame, slide: str | None) -> DataFrame:
 def inventory_tumbling_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly net stock per item key, tolerating 23 hours of lateness."""
-    run_dir, ckpt = _dirs(spark, "inventory_tumbling_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "inventory_tumbling_stream", run_dir)
     totals = _windowed_inventory(_raw_source(spark, root, inventory.TABLE, max_files_per_trigger),
                                  None)
-    run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
-                        totals.schema)
+    run_available(totals, upsert_batches(f"{run_dir}/output", WINDOW_KEYS), ckpt, "update")
+    return read_upserts(spark, f"{run_dir}/output", WINDOW_KEYS, totals.schema)
 
 
 def inventory_hopping_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Net stock per item key over 1-hour windows every 20 minutes, 23 hours of lateness."""
-    run_dir, ckpt = _dirs(spark, "inventory_hopping_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "inventory_hopping_stream", run_dir)
     totals = _windowed_inventory(_raw_source(spark, root, inventory.TABLE, max_files_per_trigger),
                                  "20 minutes")
-    run_available(totals, upsert_batches(f"{run_dir}/output"), ckpt, "update")
-    return read_upserts(spark, f"{run_dir}/output", ["key", "window_start", "window_end"],
-                        totals.schema)
-
-
-def _ratings_input(spark, root, max_files) -> DataFrame:
-    src = _source(spark, root, feedback.TABLE, max_files)
-    rows = distinct_records(src, F.col("location").isNotNull())
-    return rows.select("src_partition", "src_offset", "key", "location",
-                       F.unix_micros("record_ts").alias("ts_us"),
-                       F.col("rating").cast("bigint").alias("rating"))
-
-
-def rating_running_average_stream(spark: SparkSession, root: str, run_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per arriving feedback record, its location's running mean rating."""
-    run_dir, ckpt = _dirs(spark, "rating_running_average_stream", run_dir)
-    rows = _ratings_input(spark, root, max_files_per_trigger)
-    out = rows.groupBy("location").applyInPandasWithState(
-        st.running_average_fn, st.RATING_AVERAGE_OUT, st.RATING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    return read_appended(spark, f"{run_dir}/output", out.schema)
-
-
-def rating_running_histogram_stream(spark: SparkSession, root: str, run_dir: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per arriving feedback record, its location's running histogram and rounded mean."""
-    run_dir, ckpt = _dirs(spark, "rating_running_histogram_stream", run_dir)
-    rows = _ratings_input(spark, root, max_files_per_trigger)
-    out = rows.groupBy("location").applyInPandasWithState(
-        st.running_histogram_fn, st.RATING_HISTOGRAM_OUT, st.RATING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(out, append_batches(f"{run_dir}/output"), ckpt)
-    hist = read_appended(spark, f"{run_dir}/output", out.schema)
-    mean = (F.col("run_sum") / F.col("run_count")).cast("double")
-    return hist.select("src_partition", "src_offset", "key", "location",
-                       half_up_one_decimal(mean).alias("averageRating"),
-                       F.map_from_arrays(F.transform("hist_keys", lambda k: k.cast("int")),
-                                         F.col("hist_counts")).alias("ratingCountMap"))
+    run_available(totals, upsert_batches(f"{run_dir}/output", WINDOW_KEYS), ckpt, "update")
+    return read_upserts(spark, f"{run_dir}/output", WINDOW_KEYS, totals.schema)
 
 
 # --- retracting tallies and current tables ----------------------------------
 
 def _flash_tally(spark, root, name, run_dir, max_files, where: Column | None = None) -> DataFrame:
     from retailflow.plans import flashsale
-    run_dir, ckpt = _dirs(spark, name, run_dir)
+    run_dir, ckpt = run_dirs(spark, name, run_dir)
     src = _source_with_copies(spark, root, flashsale.TABLE, max_files)
     votes = flashsale.counted_votes(src if where is None else src.where(where))
     votes = votes.select("customerId", "itemName", "src_partition", "src_offset",
@@ -271,7 +230,7 @@ def _flash_tally(spark, root, name, run_dir, max_files, where: Column | None = N
     deltas = votes.groupBy("customerId").applyInPandasWithState(
         st.vote_delta_fn, st.VOTE_DELTA_OUT, st.VOTE_STATE, "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("itemName").agg(F.sum("delta").cast("bigint").alias("votes"))
-    run_available(tally, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    run_available(tally, upsert_batches(f"{run_dir}/output", ["itemName"]), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["itemName"], tally.schema)
 
 
@@ -303,7 +262,7 @@ def _design_sides(spark, root, max_files) -> DataFrame:
 
 def _design_pairs(spark, root, name, run_dir, max_files, gone: Column) -> DataFrame:
     """Current color and layout per key, upserted, and deleted where ``gone`` holds."""
-    run_dir, ckpt = _dirs(spark, name, run_dir)
+    run_dir, ckpt = run_dirs(spark, name, run_dir)
     sides = _design_sides(spark, root, max_files)
 
     def current(side: str) -> Column:
@@ -311,7 +270,7 @@ def _design_pairs(spark, root, name, run_dir, max_files, gone: Column) -> DataFr
         return F.max_by(F.struct("value"), offset)["value"].alias(side)
 
     pairs = sides.groupBy("key").agg(current("color"), current("layout")).withColumn("_gone", gone)
-    run_available(pairs, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
+    run_available(pairs, upsert_batches(f"{run_dir}/output", ["key"], deleted="_gone"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"],
                         pairs.withColumnRenamed("_gone", "_deleted").schema)
 
@@ -341,7 +300,7 @@ def _current_value_stream(spark, root, table, value, name, run_dir, max_files, k
     """Latest ``value`` per key by offset, upserted, and deleted when the latest
     record is a tombstone, has no value, or fails ``keep`` (a function of the
     value column)."""
-    run_dir, ckpt = _dirs(spark, name, run_dir)
+    run_dir, ckpt = run_dirs(spark, name, run_dir)
     src = _source_with_copies(spark, root, table, max_files)
     rows = distinct_records(src, keyed(src))
     latest = rows.groupBy("key").agg(F.max_by(
@@ -353,7 +312,7 @@ def _current_value_stream(spark, root, table, value, name, run_dir, max_files, k
     current = latest.select(
         "key", F.col(f"_v.{value}").alias(value), F.col("_v.updated_ts").alias("updated_ts"),
         gone.alias("_gone"))
-    run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
+    run_available(current, upsert_batches(f"{run_dir}/output", ["key"], deleted="_gone"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["key"],
                         current.withColumnRenamed("_gone", "_deleted").schema)
 
@@ -390,7 +349,7 @@ def flash_current_vote_stream(spark: SparkSession, root: str, run_dir: str | Non
     arrival order; a vote with no item deletes the customer's row.
     """
     from retailflow.plans import flashsale
-    run_dir, ckpt = _dirs(spark, "flash_current_vote_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "flash_current_vote_stream", run_dir)
     src = _source_with_copies(spark, root, flashsale.TABLE, max_files_per_trigger)
     votes = distinct_records(src, ~F.col("tombstone") & F.col("customerId").isNotNull())
     latest = votes.groupBy("customerId").agg(F.max_by(
@@ -398,7 +357,7 @@ def flash_current_vote_stream(spark: SparkSession, root: str, run_dir: str | Non
         F.struct(*flashsale.ORDER)).alias("_v"))
     current = latest.select("customerId", "_v.itemName", "_v.vote_ts",
                             F.col("_v.itemName").isNull().alias("_gone"))
-    run_available(current, upsert_batches(f"{run_dir}/output", deleted="_gone"), ckpt, "update")
+    run_available(current, upsert_batches(f"{run_dir}/output", ["customerId"], deleted="_gone"), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["customerId"],
                         current.withColumnRenamed("_gone", "_deleted").schema)
 
@@ -406,19 +365,19 @@ def flash_current_vote_stream(spark: SparkSession, root: str, run_dir: str | Non
 def design_color_tally_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Users per current color among users with both votes, with retraction."""
-    run_dir, ckpt = _dirs(spark, "design_color_tally_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "design_color_tally_stream", run_dir)
     sides = _design_sides(spark, root, max_files_per_trigger)
     deltas = sides.groupBy("key").applyInPandasWithState(
         st.pair_delta_fn, st.PAIR_DELTA_OUT, st.PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("voters"))
-    run_available(tally, upsert_batches(f"{run_dir}/output"), ckpt, "update")
+    run_available(tally, upsert_batches(f"{run_dir}/output", ["color"]), ckpt, "update")
     return read_upserts(spark, f"{run_dir}/output", ["color"], tally.schema)
 
 
 def _premium_offers(spark, root, max_files) -> DataFrame:
     """Arriving purchases with the buyer's premium level at that time."""
-    buys = _source(spark, root, premium.PURCHASES, max_files)
-    users = _source(spark, root, premium.USERS, max_files)
+    buys = source(spark, root, premium.PURCHASES, max_files)
+    users = source(spark, root, premium.USERS, max_files)
     b = distinct_records(buys, F.col("username").isNotNull()).select(
         F.col("username").alias("k"), F.lit(1).alias("kind"), "src_partition", "src_offset",
         F.unix_micros("record_ts").alias("ts_us"), "username", "purchaseNumber",
@@ -435,7 +394,7 @@ def _premium_offers(spark, root, max_files) -> DataFrame:
 def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each arriving purchase with the buyer's premium level at that time."""
-    run_dir, ckpt = _dirs(spark, "premium_offer_left_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "premium_offer_left_stream", run_dir)
     offers = _premium_offers(spark, root, max_files_per_trigger)
     run_available(offers, append_batches(f"{run_dir}/output"), ckpt)
     return read_appended(spark, f"{run_dir}/output", offers.schema)
@@ -444,7 +403,7 @@ def premium_offer_left_stream(spark: SparkSession, root: str, run_dir: str | Non
 def premium_offer_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving purchases whose buyer is gold or diamond at that time; only these are written."""
-    run_dir, ckpt = _dirs(spark, "premium_offer_inner_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "premium_offer_inner_stream", run_dir)
     offers = _premium_offers(spark, root, max_files_per_trigger).where(F.col("level").isNotNull())
     run_available(offers, append_batches(f"{run_dir}/output"), ckpt)
     return read_appended(spark, f"{run_dir}/output", offers.schema)
@@ -484,7 +443,7 @@ def _payment_output(joined: DataFrame, key: Column, amount: Column) -> DataFrame
 def order_payment_inner_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Order-payment pairs within one hour, each emitted once as both sides arrive."""
-    run_dir, ckpt = _dirs(spark, "order_payment_inner_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "order_payment_inner_stream", run_dir)
     o, p, cond = _payment_streams(spark, root, max_files_per_trigger)
     out = _payment_output(o.join(p, cond, "inner"), F.col("o_key"), F.col("totalAmount"))
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
@@ -494,7 +453,7 @@ def order_payment_inner_stream(spark: SparkSession, root: str, run_dir: str | No
 def order_payment_left_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Pairs as they match; unpaid orders once no payment can match them any more."""
-    run_dir, ckpt = _dirs(spark, "order_payment_left_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "order_payment_left_stream", run_dir)
     o, p, cond = _payment_streams(spark, root, max_files_per_trigger)
     out = _payment_output(o.join(p, cond, "left_outer"), F.col("o_key"), F.col("totalAmount"))
     run_available(out, append_batches(f"{run_dir}/output"), ckpt)
@@ -504,7 +463,7 @@ def order_payment_left_stream(spark: SparkSession, root: str, run_dir: str | Non
 def order_payment_outer_stream(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Pairs as they match; unmatched orders and payments once they can no longer match."""
-    run_dir, ckpt = _dirs(spark, "order_payment_outer_stream", run_dir)
+    run_dir, ckpt = run_dirs(spark, "order_payment_outer_stream", run_dir)
     o, p, cond = _payment_streams(spark, root, max_files_per_trigger)
     out = _payment_output(o.join(p, cond, "full_outer"), F.coalesce("o_key", "p_key"),
                           F.coalesce(F.col("totalAmount"), F.lit(0)))

@@ -12,15 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from retailflow.operators.running import histogram_steps
-
-RATING_STATE = "hist_keys array<bigint>, hist_counts array<bigint>"
-RATING_AVERAGE_OUT = ("src_partition int, src_offset bigint, key string, location string, "
-                      "averageRating double")
-RATING_HISTOGRAM_OUT = ("src_partition int, src_offset bigint, key string, location string, "
-                        "run_count bigint, run_sum bigint, hist_keys array<bigint>, "
-                        "hist_counts array<bigint>")
-
 VOTE_STATE = "ts_us bigint, part int, off bigint, item string"
 VOTE_DELTA_OUT = "itemName string, delta bigint"
 
@@ -36,48 +27,6 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
-# Rows per step of the running histogram: bounds the rows x values matrix.
-CHUNK_ROWS = 50_000
-
-
-def _running_ratings(key, pdfs, state):
-    pdf = _rows(pdfs).sort_values(["ts_us", "src_partition", "src_offset"], kind="mergesort")
-    if state.exists:
-        start_keys, start_counts = state.get
-    else:
-        start_keys, start_counts = [], []
-    start_keys, start_counts = list(start_keys or []), list(start_counts or [])
-    ratings = pdf["rating"].to_numpy()
-    keys, counts, n, s = [], [], [], []
-    for lo in range(0, len(ratings), CHUNK_ROWS):
-        k, c, cn, cs = histogram_steps(ratings[lo:lo + CHUNK_ROWS], start_keys, start_counts)
-        keys.extend(k)
-        counts.extend(c)
-        n.append(cn)
-        s.append(cs)
-        start_keys, start_counts = k[-1], c[-1]
-    state.update(([int(x) for x in start_keys], [int(x) for x in start_counts]))
-    return pdf, keys, counts, np.concatenate(n), np.concatenate(s)
-
-
-def running_average_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
-    """Emit each record with its location's running mean rating."""
-    pdf, _, _, n, s = _running_ratings(key, pdfs, state)
-    yield pd.DataFrame({"src_partition": pdf["src_partition"].to_numpy(),
-                        "src_offset": pdf["src_offset"].to_numpy(),
-                        "key": pdf["key"].to_numpy(), "location": pdf["location"].to_numpy(),
-                        "averageRating": s / n})
-
-
-def running_histogram_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
-    """Emit each record with its location's running rating histogram."""
-    pdf, keys, counts, n, s = _running_ratings(key, pdfs, state)
-    yield pd.DataFrame({"src_partition": pdf["src_partition"].to_numpy(),
-                        "src_offset": pdf["src_offset"].to_numpy(),
-                        "key": pdf["key"].to_numpy(), "location": pdf["location"].to_numpy(),
-                        "run_count": n, "run_sum": s, "hist_keys": keys, "hist_counts": counts})
-
-
 def vote_delta_fn(key, pdfs, state) -> Iterator[pd.DataFrame]:
     """A customer's vote changes as tally deltas: -1 for the old item, +1 for the new.
 

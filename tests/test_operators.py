@@ -94,21 +94,6 @@ def test_interval_unmatched_equals_brute_force(spark, seed):
     assert sorted(r.ls for r in got.collect()) == want
 
 
-def test_histogram_steps_in_chunks_equal_one_pass():
-    import numpy as np
-    from retailflow.operators.running import histogram_steps
-    values = np.array([5, 4, 4, -1, 0, 7, 4, 5, 5, 0], dtype=np.int64)
-    whole = histogram_steps(values, [3], [2])
-    keys, counts, start_k, start_c = [], [], [3], [2]
-    for lo in range(0, len(values), 3):
-        k, c, _, _ = histogram_steps(values[lo:lo + 3], start_k, start_c)
-        keys += k
-        counts += c
-        start_k, start_c = k[-1], c[-1]
-    assert [list(x) for x in keys] == [list(x) for x in whole[0]]
-    assert [list(x) for x in counts] == [list(x) for x in whole[1]]
-
-
 @pytest.mark.parametrize("seed", [12, 13, 14])
 def test_asof_lookup_equals_brute_force(spark, seed):
     from retailflow.operators.joins import asof_lookup

@@ -43,7 +43,7 @@ def test_missing_numbers_read_as_zero(spark):
 
 def test_sinks_are_idempotent_per_batch(spark, scratch):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    sink = upsert_batches(f"{scratch}/u")
+    sink = upsert_batches(f"{scratch}/u", ["k"])
     sink(df, 0)
     sink(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
     sink(spark.createDataFrame([("a", 5)], "k string, v long"), 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailflow.plans import (design, feedback, flashsale, inventory, orders, payments, premium,
                               promotions, ratings)
 from retailflow.schemas import TOPIC_TABLES
-from retailflow.streaming import jobs
+from retailflow.streaming import carried, jobs
 from tests.compare import assert_same_rows
 
 
@@ -47,10 +47,12 @@ EXACT = {
 
 # Jobs equal to their batch job when all input arrives in one micro-batch.
 ONE_BATCH = {
-    "rating_running_average_stream": (jobs.rating_running_average_stream,
+    "rating_running_average_stream": (carried.rating_running_average_stream,
                                       ratings.rating_running_average),
-    "rating_running_histogram_stream": (jobs.rating_running_histogram_stream,
+    "rating_running_histogram_stream": (carried.rating_running_histogram_stream,
                                         ratings.rating_running_histogram),
+    "inventory_late_records_stream": (carried.inventory_late_records_stream,
+                                      inventory.inventory_late_records),
     "inventory_tumbling_stream": (jobs.inventory_tumbling_stream, inventory.inventory_tumbling),
     "inventory_hopping_stream": (jobs.inventory_hopping_stream, inventory.inventory_hopping),
     "order_payment_inner_stream": (jobs.order_payment_inner_stream,
@@ -220,15 +222,15 @@ def test_running_average_stream_resumes_per_location_state(spark, small_root, sp
                                                            scratch, tmp_path):
     landing = str(tmp_path / "landing")
     _land_part(split_root, landing, "feedback_log", [0, 1])
-    jobs.rating_running_average_stream(spark, landing, run_dir=scratch, max_files_per_trigger=1)
+    carried.rating_running_average_stream(spark, landing, run_dir=scratch, max_files_per_trigger=1)
     _land_part(split_root, landing, "feedback_log", [2, 3])
-    got = jobs.rating_running_average_stream(spark, landing, run_dir=scratch,
+    got = carried.rating_running_average_stream(spark, landing, run_dir=scratch,
                                              max_files_per_trigger=1)
     assert got.count() == ratings.rating_running_average(spark, small_root).count()
     # The state carries over: per location, the largest running count seen is all records.
     final = {r.location: r.averageRating
              for r in ratings.rating_final_by_location(spark, small_root).collect()}
-    hist = jobs.rating_running_histogram_stream(spark, landing, run_dir=scratch + "-h")
+    hist = carried.rating_running_histogram_stream(spark, landing, run_dir=scratch + "-h")
     last = (hist.withColumn("_n", F.aggregate(F.map_values("ratingCountMap"), F.lit(0).cast("bigint"),
                                               lambda acc, x: acc + x))
             .groupBy("location").agg(F.max_by("ratingCountMap", "_n").alias("m")).collect())
@@ -302,7 +304,7 @@ def test_outer_stream_complete_after_the_watermark_passes(spark, small_root, scr
     got = jobs.order_payment_outer_stream(spark, str(root), run_dir=scratch, max_files_per_trigger=1)
     got = got.where(F.col("key") != "LATER")
     assert_same_rows(got, _batch_rows(payments.order_payment_outer(spark, small_root)))
-    assert len(glob.glob(f"{scratch}/output/batch_id=*")) >= 2
+    assert len(glob.glob(f"{scratch}/output/_published/*")) >= 2
 
 
 def test_windowed_stream_discards_closed_windows(spark, scratch, tmp_path):
@@ -319,7 +321,7 @@ def test_windowed_stream_discards_closed_windows(spark, scratch, tmp_path):
     _land(spark, root, "inventory_log", [
         dict(move, record_ts=dt.datetime(2026, 3, 6, 12, tzinfo=utc))], 10, mtime=2_000_000)
     totals = jobs._windowed_inventory(stream_topic(spark, root, "inventory_log", 1), None)
-    query = run_available(totals, upsert_batches(f"{scratch}/out"), f"{scratch}/ck", "update")
+    query = run_available(totals, upsert_batches(f"{scratch}/out", jobs.WINDOW_KEYS), f"{scratch}/ck", "update")
     state_rows = {op["operatorName"]: op["numRowsTotal"]
                   for op in query.recentProgress[-1]["stateOperators"]}
     # Only the window and the record of the 6th remain; the ten windows of the 2nd are gone.
