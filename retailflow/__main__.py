@@ -20,14 +20,16 @@ def _resolve(name: str):
     module, _, function = name.rpartition(".")
     if not module or not function:
         raise SystemExit(f"job must be <module>.<function>, got {name!r}")
-    package = "retailflow.streaming.jobs" if module == "streaming" else f"retailflow.plans.{module}"
+    packages = (["retailflow.streaming.jobs", "retailflow.streaming.carried"] if module == "streaming"
+                else [f"retailflow.plans.{module}"])
     try:
-        job = getattr(importlib.import_module(package), function, None)
+        found = [getattr(importlib.import_module(package), function, None) for package in packages]
     except ModuleNotFoundError:
         raise SystemExit(f"no job module {module!r}") from None
-    if not callable(job):
-        raise SystemExit(f"no job {function!r} in {package}")
-    return job
+    for job in found:
+        if callable(job):
+            return job
+    raise SystemExit(f"no job {function!r} in {' or '.join(packages)}")
 
 
 def main(argv: list[str] | None = None) -> None:

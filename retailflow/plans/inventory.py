@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.time import bucket_index, event_time
+from retailflow.operators.neighbours import with_latest, with_neighbour
 from retailflow.operators.records import distinct_records, distinct_within, keyed
 from retailflow.operators.running import running_sums
 from retailflow.operators.windows import window_sum
@@ -87,6 +88,25 @@ def running_net(inventory: DataFrame, offsets_per_bucket: int = 1_000_000) -> Da
                       F.col("running_net").cast("bigint").alias("running_net"))
 
 
+def shortages(inventory: DataFrame, zone: str = "UTC", bucket_seconds: int = 86_400) -> DataFrame:
+    """Unbroken periods in which a key's stock is 0 or less, with the lowest stock in each.
+
+    Stock starts at 0 and follows event time; of several movements at one instant only
+    the stock after all of them counts.
+    """
+    instants = movements(inventory, zone).groupBy("key", "event_ts").agg(F.sum("signed").alias("signed"))
+    stock = running_sums(instants, ["key"], ["event_ts"], bucket_index("event_ts", bucket_seconds),
+                         {"stock": F.col("signed")}).select("key", "event_ts", "stock", (F.col("stock") <= 0).alias("out"))
+    compared = with_neighbour(stock, "key", "event_ts", "out", "was_out", bucket_seconds=bucket_seconds)
+    placed = with_latest(compared, "key", "event_ts", ~F.col("out").eqNullSafe(F.col("was_out")), "out_from",
+                         bucket_seconds)
+    periods = placed.groupBy("key", "out_from").agg(F.min("stock").cast("bigint").alias("lowest_stock"),
+                                                    F.bool_and("out").alias("out"))
+    closed = with_neighbour(periods, "key", "out_from", "out_from", "out_to", ahead=True,
+                            bucket_seconds=bucket_seconds)
+    return closed.where("out").select("key", "out_from", "out_to", "lowest_stock")
+
+
 def with_stream_time(inventory: DataFrame, zone: str = "UTC", bucket_seconds: int = 60,
                      before: Column | None = None, extra: tuple[Column, ...] = ()) -> DataFrame:
     """Movements with a key, the end of their hourly window and the stream time before them.
@@ -169,6 +189,11 @@ def inventory_hopping(spark: SparkSession, root: str) -> DataFrame:
     return hopping_net(read_topic(spark, root, TABLE))
 
 
+def stock_out_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each item was out of stock, and how deep the shortage went."""
+    return shortages(read_topic(spark, root, TABLE))
+
+
 def inventory_running_total(spark: SparkSession, root: str) -> DataFrame:
     """Net stock of the item key right after every movement."""
     return running_net(read_topic(spark, root, TABLE))
@@ -243,3 +268,16 @@ SELECT src_partition, src_offset, key, event_ts, window_end, stream_time FROM (
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
   FROM m)
 WHERE window_end + INTERVAL 23 HOUR <= stream_time"""
+
+STOCK_OUT_PERIODS_SQL = """
+WITH i AS (
+  SELECT key, coalesce(transactionTime AT TIME ZONE 'UTC', record_ts) AS t,
+         sum(CASE WHEN type = 'ADD' THEN quantity ELSE -quantity END) AS q
+  FROM (SELECT DISTINCT * FROM inventory_log WHERE key IS NOT NULL) GROUP BY ALL),
+s AS (SELECT key, t, sum(q) OVER (PARTITION BY key ORDER BY t) AS stock FROM i),
+c AS (SELECT *, (stock <= 0) IS DISTINCT FROM lag(stock <= 0) OVER (PARTITION BY key ORDER BY t) AS starts FROM s),
+g AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY key ORDER BY t) AS period FROM c),
+p AS (SELECT key, min(t) AS out_from, CAST(min(stock) AS BIGINT) AS lowest_stock, bool_and(stock <= 0) AS is_out
+      FROM g GROUP BY key, period),
+n AS (SELECT *, lead(out_from) OVER (PARTITION BY key ORDER BY out_from) AS out_to FROM p)
+SELECT key, out_from, out_to, lowest_stock FROM n WHERE is_out"""

@@ -8,12 +8,17 @@ row, so re-running it (or running it after more rows land) is safe.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from retailflow.operators.records import RECORD_ID
-from retailflow.schemas import TOPIC_TABLES
-from retailflow.sources.topics import mark_distinct, path_exists, read_topic
+from retailflow.operators.records import RECORD_ID, keyed
+from retailflow.schemas import TOPIC_TABLES, topic_schema
+from retailflow.session import work_dir
+from retailflow.sources.published import DELETED, Outputs, latest
+from retailflow.sources.topics import as_distinct, mark_distinct, path_exists, read_topic
 
 
 def landed_copies(table: DataFrame, table_name: str) -> DataFrame:
@@ -56,6 +61,61 @@ def read_copy(spark: SparkSession, landed: DataFrame, copy_path: str) -> DataFra
     return spark.read.schema(landed.schema).parquet(copy_path)
 
 
+# Topics that jobs read as tables: only the last record per key counts.
+TABLE_TOPICS = ("premium_user_log", "color_vote_log", "layout_vote_log")
+
+
+def _compacted(spark: SparkSession, copy_path: str) -> Outputs:
+    return Outputs(spark, copy_path, {"rows": latest("key")})
+
+
+def _flagged(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(DELETED, BooleanType())])
+
+
+def compact(spark: SparkSession, landed: DataFrame, copy_path: str) -> None:
+    """Bring the compacted copy up to date: per key, the record with the greatest offset.
+
+    Tombstones stay, so later readers learn of the deletion.  Only records newer than the
+    copy's are added, all at once; without any, nothing is written.
+    """
+    copy = _compacted(spark, copy_path)
+    newest = landed.where(keyed(landed)).groupBy("key").agg(
+        F.max_by(F.struct(*[c for c in landed.columns if c != "key"]), "src_offset").alias("_v")).select("key", "_v.*")
+    held = copy.read("rows", _flagged(landed.schema)).select("key", F.col("src_offset").alias("_held"))
+    newer = newest.join(held, "key", "left").where("_held is null or _held < src_offset").drop("_held").persist()
+    if not newer.isEmpty():
+        copy.publish(copy.next_batch(), {"rows": newer.withColumn(DELETED, F.lit(False))})
+    newer.unpersist()
+
+
+def read_compacted(spark: SparkSession, table: str, copy_root: str) -> DataFrame:
+    """The compacted copy of a topic, for jobs that take the topic itself."""
+    schema = topic_schema(table)
+    rows = _compacted(spark, f"{copy_root}/{table}").read("rows", _flagged(schema))
+    return as_distinct(rows.select(*schema.fieldNames()))
+
+
+def _copy_root(spark: SparkSession, root: str, kind: str) -> str:
+    """A folder of the work folder named after ``root``, so that later runs find it."""
+    source_id = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_dir(spark)}/{kind}/{source_id}"
+
+
+def topic_compaction(spark: SparkSession, root: str, copy_root: str | None = None) -> DataFrame:
+    """Keep compacted copies of the topics that are read as tables; lists their records.
+
+    Readers see a whole copy, old or new, at any time (``read_compacted``).
+    """
+    copy_root = copy_root or _copy_root(spark, root, "topic_compacted")
+    listed = []
+    for table in TABLE_TOPICS:
+        compact(spark, read_topic(spark, root, table), f"{copy_root}/{table}")
+        listed.append(read_compacted(spark, table, copy_root).select(
+            F.lit(table).alias("table_name"), "key", *RECORD_ID, "record_ts", "tombstone"))
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])
+
+
 def topic_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Records landed more than once, in every topic table."""
     parts = [landed_copies(read_topic(spark, root, t), t) for t in TOPIC_TABLES]
@@ -72,11 +132,7 @@ def topic_dedup_merge(spark: SparkSession, root: str, copy_root: str | None = No
     after ``root``), one folder per topic; jobs can then read ``copy_root``
     as their root.
     """
-    import hashlib
-    from retailflow.session import work_dir
-    if copy_root is None:
-        source_id = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-        copy_root = f"{work_dir(spark)}/topic_copies/{source_id}"
+    copy_root = copy_root or _copy_root(spark, root, "topic_copies")
     # The merges are independent jobs; a few run at once so that small
     # topics do not leave the cluster idle while one table is written.
     from concurrent.futures import ThreadPoolExecutor
@@ -109,3 +165,8 @@ TOPIC_REPLAY_DUPLICATES_SQL = "\nUNION ALL\n".join(
 TOPIC_DEDUP_MERGE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
     f"count(DISTINCT (src_partition, src_offset)) AS records_kept FROM {t}" for t in TOPIC_TABLES)
+
+TOPIC_COMPACTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, key, src_partition, src_offset, record_ts, tombstone FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC) AS place "
+    f"FROM {t} WHERE key IS NOT NULL) WHERE place = 1" for t in TABLE_TOPICS)

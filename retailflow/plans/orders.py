@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.text import base64_key, digit_count, mask_card, redact, starts_with_c
 from retailflow.functions.time import format_wall_clock, wall_clock_hour
-from retailflow.operators.records import distinct_records
+from retailflow.operators.records import RECORD_ID, distinct_records
+from retailflow.schemas import topic_schema
+from retailflow.sources.published import Outputs
+from retailflow.sources.sinks import report_rows
 from retailflow.sources.topics import read_topic
 
 TABLE = "order_log"
@@ -152,11 +155,24 @@ def write_routes(masked: DataFrame, out_dir: str) -> None:
     routed_patterns(masked).write.mode("overwrite").partitionBy("route").parquet(out_dir)
 
 
-def report_fraud(masked: DataFrame, logger_name: str = "retailflow.fraud") -> None:
-    """Log every fraud-flagged order line to the fraud log."""
-    from retailflow.sources.sinks import report_rows
-    report_rows(fraud_flagged(masked), logger_name,
-                lambda r: f"fraud alert: order {r.orderNumber} line {r.id} from {r.orderLocation}")
+def log_fraud(masked: DataFrame, log_dir: str, logger_name: str = "retailflow.fraud") -> None:
+    """Enter every fraud-flagged order line into the fraud log at ``log_dir``, once.
+
+    Entries go by record id, so a repeated micro-batch, a restart or another run over
+    the same orders adds none.  New entries are also reported to the executors' logger;
+    after a failure a report can be missing there, an entry in the log never is.
+    """
+    log = Outputs(masked.sparkSession, log_dir)
+    new = log.add_new("alerts", fraud_flagged(masked), RECORD_ID)
+    if new is not None:
+        report_rows(new, logger_name,
+                    lambda r: f"fraud alert: order {r.orderNumber} line {r.id} from {r.orderLocation}")
+
+
+def read_fraud_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All entries of the fraud log."""
+    return Outputs(spark, log_dir).read("alerts", fraud_flagged(masked_orders(
+        spark.createDataFrame([], topic_schema(TABLE)))).schema)
 
 
 def write_fanout(masked: DataFrame, out_dir: str) -> dict[str, str]:
@@ -236,9 +252,15 @@ def order_storage_encoded(spark: SparkSession, root: str) -> DataFrame:
     return storage_records(_masked(spark, root, *PAYLOAD))
 
 
-def fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Masked order lines from locations starting with C, for fraud review."""
-    return fraud_flagged(_masked(spark, root, "key", *PAYLOAD))
+def fraud_alerts(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
+    """Masked order lines from locations starting with C, for fraud review.
+
+    With ``log_dir`` they are also entered into the fraud log there.
+    """
+    masked = _masked(spark, root, "key", *PAYLOAD)
+    if log_dir:
+        log_fraud(masked, log_dir)
+    return fraud_flagged(masked)
 
 
 def fraud_totals(spark: SparkSession, root: str) -> DataFrame:

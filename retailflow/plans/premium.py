@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import asof_lookup
 from retailflow.operators.latest import latest_per_key
+from retailflow.operators.neighbours import value_periods
 from retailflow.operators.records import keyed, without_copies_ok
 from retailflow.sources.topics import read_topic
 
@@ -65,6 +66,18 @@ def current_members(users: DataFrame) -> DataFrame:
     return latest.where(is_premium()).select("key", "level", "updated_ts")
 
 
+def level_periods(users: DataFrame) -> DataFrame:
+    """Which level each user had, and from when to when.
+
+    Of several changes at one instant the last counts.  A tombstone or a null level
+    ends a period; the same level again, with nothing in between, extends it.
+    """
+    # Grouping by instant also takes care of copies.
+    points = users.where(keyed(users)).groupBy(F.col("key").alias("username"), "record_ts").agg(
+        F.max_by(F.struct(F.when(~F.col("tombstone"), F.col("level")).alias("level")), "src_offset").alias("_v"))
+    return value_periods(points.select("username", "record_ts", "_v.level"), "username", "record_ts", "level")
+
+
 def offers_by_level(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Premium offers per lowercased level."""
     offers = premium_offers(purchases, users)
@@ -98,6 +111,11 @@ def premium_offer_by_level(spark: SparkSession, root: str) -> DataFrame:
     return offers_by_level(*_inputs(spark, root))
 
 
+def premium_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of user levels: one row per user and unbroken period at a level."""
+    return level_periods(read_topic(spark, root, USERS))
+
+
 # --- SQL stating the expected result (DuckDB, topic tables as views) ----------
 
 _AT_PURCHASE = """WITH ev AS (
@@ -130,3 +148,12 @@ SELECT key, level, record_ts AS updated_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY src_offset DESC) AS rn
   FROM (SELECT DISTINCT * FROM premium_user_log WHERE key IS NOT NULL))
 WHERE rn = 1 AND NOT tombstone AND lower(level) IN ('gold', 'diamond')"""
+
+PREMIUM_LEVEL_HISTORY_SQL = """
+WITH p AS (
+  SELECT key AS username, record_ts, arg_max({'l': CASE WHEN NOT tombstone THEN level END}, src_offset).l AS level
+  FROM premium_user_log WHERE key IS NOT NULL GROUP BY key, record_ts),
+c AS (SELECT * FROM p QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITION BY username ORDER BY record_ts)),
+v AS (SELECT username, level, record_ts AS valid_from,
+             lead(record_ts) OVER (PARTITION BY username ORDER BY record_ts) AS valid_to FROM c)
+SELECT * FROM v WHERE level IS NOT NULL"""

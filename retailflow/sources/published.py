@@ -73,6 +73,28 @@ class Outputs:
     def has(self, batch_id: int) -> bool:
         return any(batch == batch_id for batch, _ in self._shown("_published"))
 
+    def next_batch(self) -> int:
+        """The batch number for a writer that is no stream."""
+        shown = self._shown("_published")
+        return shown[-1][0] + 1 if shown else 0
+
+    def add_new(self, table: str, rows: DataFrame, ids: Sequence[str]) -> DataFrame | None:
+        """Add the rows whose ``ids`` the table lacks, as a batch of their own; returns them, if any.
+
+        Whoever repeats rows, in the same run or another, adds nothing.  One writer at a time.
+        """
+        batch_id = self.next_batch()
+        if batch_id:
+            rows = rows.join(self.read(table).select(*ids), list(ids), "left_anti")
+        rows = rows.dropDuplicates(list(ids)).persist()
+        try:
+            if rows.isEmpty():
+                return None
+            self.publish(batch_id, {table: rows})
+        finally:
+            rows.unpersist()
+        return self.spark.read.parquet(f"{self.path}/{table}/{self._shown('_published')[-1][1]}").drop(BATCH)
+
     def publish(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         """Write the tables of a micro-batch and show them together, unless they are shown already."""
         if self.has(batch_id):

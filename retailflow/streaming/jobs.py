@@ -119,6 +119,49 @@ def order_fanout_stream(spark: SparkSession, root: str, run_dir: str | None = No
                                  for name, view in orders.FANOUT_OUTPUTS.items()})
 
 
+def orders_masked_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order lines passed on as they arrive, with the card number masked first."""
+    run_dir, ckpt = run_dirs(spark, "orders_masked_stream", run_dir)
+    masked = orders.masked_view(orders.masked_orders(source(spark, root, orders.TABLE, max_files_per_trigger)))
+    run_available(masked, append_batches(f"{run_dir}/output"), ckpt)
+    return read_appended(spark, f"{run_dir}/output", masked.schema)
+
+
+def fraud_log_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                     max_files_per_trigger: int | None = None, log_dir: str | None = None) -> DataFrame:
+    """Suspicious order lines entered into the fraud log as they arrive, each once.
+
+    The log itself tells which records it has, so the stream keeps no state, and runs
+    that share a ``log_dir`` share its entries.
+    """
+    run_dir, ckpt = run_dirs(spark, "fraud_log_stream", run_dir)
+    log_dir = log_dir or f"{run_dir}/fraud_log"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        orders.log_fraud(orders.masked_orders(as_distinct(batch)), log_dir)
+
+    run_available(_raw_source(spark, root, orders.TABLE, max_files_per_trigger), sink, ckpt)
+    return orders.read_fraud_log(spark, log_dir)
+
+
+def sentiment_words_stream(spark: SparkSession, root: str, run_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Good and bad words of arriving feedback, in the separate outputs ``good`` and ``bad``."""
+    run_dir, ckpt = run_dirs(spark, "sentiment_words_stream", run_dir)
+    words = feedback.sentiment_rows(source(spark, root, feedback.TABLE, max_files_per_trigger))
+    outputs, kinds = Outputs(spark, run_dir), ("good", "bad")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        outputs.publish(batch_id, {kind: batch.where(F.col("sentiment") == kind) for kind in kinds})
+        batch.unpersist()
+
+    run_available(words, sink, ckpt)
+    good, bad = (outputs.read(kind, words.schema) for kind in kinds)
+    return good.unionByName(bad)
+
+
 # --- running aggregates and totals -----------------------------------------
 
 def sentiment_by_location_stream(spark: SparkSession, root: str, run_dir: str | None = None,

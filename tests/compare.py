@@ -26,7 +26,7 @@ def _norm_value(v):
         return None
     if pd.api.types.is_scalar(v) and pd.isna(v):
         return None
-    if isinstance(v, (pd.Timestamp, np.datetime64, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, np.datetime64, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

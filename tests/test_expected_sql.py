@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from retailflow.plans import (design, feedback, flashsale, inventory, landing, orders, payments,
-                              premium, ratings)
+from retailflow.plans import (design, feedback, flashsale, inventory, items, landing, orders,
+                              payments, premium, ratings)
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = {
@@ -20,6 +20,10 @@ CASES = {
                                       inventory.INVENTORY_TUMBLING_LOCAL_ZONE_SQL),
     "inventory_late_records": (inventory.inventory_late_records,
                                inventory.INVENTORY_LATE_RECORDS_SQL),
+    "stock_out_periods": (inventory.stock_out_periods, inventory.STOCK_OUT_PERIODS_SQL),
+    "items_bought_together": (items.items_bought_together, items.ITEMS_BOUGHT_TOGETHER_SQL),
+    "stock_sales_gap": (items.stock_sales_gap, items.STOCK_SALES_GAP_SQL),
+    "premium_level_history": (premium.premium_level_history, premium.PREMIUM_LEVEL_HISTORY_SQL),
     "orders_masked": (orders.orders_masked, orders.ORDERS_MASKED_SQL),
     "order_pattern": (orders.order_pattern, orders.ORDER_PATTERN_SQL),
     "order_pattern_routed": (orders.order_pattern_routed, orders.ORDER_PATTERN_ROUTED_SQL),
@@ -67,6 +71,7 @@ CASES = {
     "design_pair_tally": (design.design_pair_tally, design.DESIGN_PAIR_TALLY_SQL),
     "topic_replay_duplicates": (landing.topic_replay_duplicates,
                                 landing.TOPIC_REPLAY_DUPLICATES_SQL),
+    "topic_compaction": (landing.topic_compaction, landing.TOPIC_COMPACTION_SQL),
     "topic_dedup_merge": (landing.topic_dedup_merge, landing.TOPIC_DEDUP_MERGE_SQL),
 }
 

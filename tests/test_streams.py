@@ -35,6 +35,9 @@ EXACT = {
     "inventory_gross_stream": (jobs.inventory_gross_stream, inventory.inventory_gross),
     "inventory_event_time_stream": (jobs.inventory_event_time_stream,
                                     inventory.inventory_event_time),
+    "orders_masked_stream": (jobs.orders_masked_stream, orders.orders_masked),
+    "fraud_log_stream": (jobs.fraud_log_stream, orders.fraud_alerts),
+    "sentiment_words_stream": (jobs.sentiment_words_stream, feedback.sentiment_words),
     "sentiment_by_word_stream": (jobs.sentiment_by_word_stream, feedback.sentiment_by_word),
     "design_vote_inner_stream": (jobs.design_vote_inner_stream, design.design_vote_inner),
     "design_vote_left_stream": (jobs.design_vote_left_stream, design.design_vote_left),
