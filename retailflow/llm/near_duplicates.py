@@ -11,9 +11,10 @@ the inverted lists of single shingles.  ``boundary`` picks the size up to which
 subsets cost less.  Sets near it do both, so that small and large ones meet.
 
 Lists of sets with a common signature are not expanded into pairs.  Each set is
-first compared with a few pivots of its lists, which join most of a group.  Then
-only sets outside their list's main component are compared with the others, so
-no link between different groups is missed and none inside a group is repeated.
+first compared with a few pivots of its lists, which join most of a group, then with
+other pivots until these find little more.  Then only sets outside their list's main
+component are compared with the others, so no link between different groups is missed
+and none inside a group is repeated.
 Two sets have none of the shingles before their first shared one in common, so the
 place of a signature bounds the size of a partner that it can lead to.  The last
 comparison meets only partners within these bounds.
@@ -383,8 +384,8 @@ class NearDuplicates:
         component = lists.select("class", F.col("class").alias("component")).distinct()
         # The set with the fewest rare shingles is close to most others of its list.  Then
         # several others are pivots; whoever still stands apart is compared with all.
-        for step, orders in enumerate([
-                [F.struct(-F.col("reach"), "class")], [F.xxhash64(F.lit(i), "class") for i in range(PIVOTS)], None]):
+        step, orders, found_first = 0, [F.struct(-F.col("reach"), "class")], None
+        while True:
             placed = lists.join(component, "class")
             if orders is not None:
                 pivots = placed.groupBy("list").agg(
@@ -411,24 +412,36 @@ class NearDuplicates:
             pairs = pairs.distinct()
             if tried is not None:
                 pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            # Pairs are stored before anything joins them: where they are few, Spark sees it
+            # from the files and need not shuffle the sets.
+            pairs = self._stored(pairs, f"pairs{step}")
             # Sketches are small and rule out most pairs; only the others meet with whole sets.
             sketched = _with_both(pairs, known.select("class", F.struct("size", "sketch").alias("of")))
             both = F.col("first.size") + F.col("second.size")
             near = sketched.where(
                 (100 * F.least("first.size", "second.size") >= PERCENT * F.greatest("first.size", "second.size"))
                 & (_least_different("first.sketch", "second.sketch") * (100 + PERCENT) <= both * (100 - PERCENT)))
-            judged = _with_both(near.select("a", "b"), known.select("class", F.col("set").alias("of"))).select(
+            near = self._stored(near.select("a", "b"), f"near{step}")
+            judged = _with_both(near, known.select("class", F.col("set").alias("of"))).select(
                 "a", "b", _linked("first", "second").alias("linked"))
             result = self._stored(judged, f"judged{step}")
             met = result.select("a", "b")
             tried = met if tried is None else tried.unionByName(met)
             new = result.where("linked").select("a", "b")
             links = new if links is None else links.unionByName(new)
-            if orders is not None:
-                found = connected_components(links).withColumnRenamed("node", "class")
-                component = lists.select("class").distinct().join(found, "class", "left").select(
-                    "class", F.coalesce("component", "class").alias("component")).checkpoint()
-        return links
+            if orders is None:
+                return links
+            found = connected_components(links).withColumnRenamed("node", "class")
+            component = lists.select("class").distinct().join(found, "class", "left").select(
+                "class", F.coalesce("component", "class").alias("component")).checkpoint()
+            # New pivots as long as they find much; what they join needs no comparison with all.
+            orders = [F.xxhash64(F.lit(step * PIVOTS + i), "class") for i in range(PIVOTS)]
+            if step:
+                count = new.count()
+                found_first = found_first or count
+                if 100 * count <= found_first:
+                    orders = None
+            step += 1
 
     def membership(self) -> DataFrame:
         """Each document's class, set size and group; alone, a class is its own group."""
@@ -453,13 +466,13 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     found = NearDuplicates(docs, key, text).membership().where("group is not null")
     least = F.struct(F.col("id").isNull(), "id", "row")
     chosen = found.groupBy("group").agg(F.min(least).alias("first")).select("first.id", "first.row")
-    copies = found.groupBy("id", "row").agg(F.count("*").alias("copies"))
-    row, name = spare_name(docs, "text_hash"), spare_name(docs, "chosen")
+    row, name, times = (spare_name(docs, base) for base in ("text_hash", "chosen", "times"))
+    copies = found.groupBy("id", "row").agg(F.count("*").alias(times))
     chosen = chosen.join(copies, (chosen.id.eqNullSafe(copies.id)) & (chosen.row == copies.row)).select(
-        chosen.id.alias(name), chosen.row.alias(row), "copies")
+        chosen.id.alias(name), chosen.row.alias(row), times)
     marked = docs.withColumn(row, F.xxhash64(text))
     empty = docs.where(~F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t-\r]"))
     kept = marked.join(chosen, marked[key].eqNullSafe(chosen[name]) & (marked[row] == chosen[row]))
-    once = kept.where("copies = 1").select(*docs.columns)
-    again = kept.where("copies > 1").select(*docs.columns).dropDuplicates([key, text])
+    once = kept.where(F.col(times) == 1).select(*docs.columns)
+    again = kept.where(F.col(times) > 1).select(*docs.columns).dropDuplicates([key, text])
     return once.unionByName(again).unionByName(empty)
