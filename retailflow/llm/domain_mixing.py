@@ -127,13 +127,13 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text: s
     """Add a struct ``name``: ``tokens``, ``domains`` (probabilities), ``rate`` and ``copies``.
 
     ``labelled`` has texts with a known ``domain``.  Tokens are words here.
-    ``source_weights`` are shares of all tokens by the column ``source``.
+    ``source_weights`` are shares of all tokens by the column ``source``.  A column
+    called ``name`` is replaced.
     """
     model = fit_domains(labelled, text, domain)
     wanted = np.array([max(weights.get(d, 0.0), 0.0) for d in model.domains])
     target = (wanted / wanted.sum() if wanted.sum() else np.full(len(wanted), 1 / len(wanted))).tolist()
-    words = F.size(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"[ \t\n\x0B\f\r]+"))
-    tokens = F.when(F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t-\r]"), words).otherwise(0)
+    tokens = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^ \t-\r]+"))
     seed, p = spare_name(docs, "mixing_seed"), spare_name(docs, "mixing_domains")
     count = spare_name(docs, "mixing_tokens")
     scored = with_posteriors(docs.withColumn(count, tokens.cast("long")).withColumn(

@@ -3,7 +3,8 @@
 Menus, notices and teasers are the same element on many pages of a host.  One
 pass hashes the element subtrees of every page and Spark counts them by host; a
 subtree found on at least ``MIN_PAGES`` pages of a host, however large the host is,
-is part of the site's template.  A second pass drops template subtrees and elements
+is part of the site's template.  Pages with the same content count as one there, so
+a story under several addresses is none.  A second pass drops template subtrees and elements
 that say what they are (``nav``, ``footer``, ``class="ad"``), and returns the
 rest block by block.  A name such as ``has-sidebar`` can also be on the wrapper of
 the whole page, so no element goes by its name if it holds most of the page's prose,
@@ -12,6 +13,7 @@ elsewhere on the page, don't count as such.  Paragraph-long prose and anything i
 ``main`` element is never taken for a template, so articles that a site
 publishes more than once keep their text.  Text outside these elements stays too,
 because on some sites only the cards of other stories are ``article`` elements.
+Where templates would leave nothing of a page with that much text, they don't apply.
 
 Each page gets only the templates that it holds, so no list grows with the host.
 
@@ -45,11 +47,12 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
-RAW = frozenset("script style template noscript textarea title svg math iframe object".split())
+RAW = frozenset("script style template noscript textarea title svg annotation iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var br wbr img".split())
+    "small span strike strong sub sup time tt u var br wbr img math semantics mi mn mo ms mtext mspace "
+    "mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd".split())
 JUNK_TAGS = frozenset("nav footer aside form head button select dialog menu".split())
 JUNK_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
@@ -76,6 +79,8 @@ class Page:
     def __init__(self, html: str | None, templates: frozenset[int] = frozenset()):
         self.html, self.templates = html or "", templates
         self.blocks: list[tuple[str, bool]] = []  # text, and whether it is in a content element
+        # Words of the blocks so far, and how many blocks are in content elements.
+        self._words, self._content = [0], [0]
         self.hashes: set[int] = set()
         self._text: list[str] = []
         # Open elements: tag, where it starts, its first block, junk, inside content, junk by name.
@@ -92,6 +97,8 @@ class Page:
         self._text.clear()
         if text:
             self.blocks.append((text, self._open[-1][4]))
+            self._words.append(self._words[-1] + len(text.split()))
+            self._content.append(self._content[-1] + self._open[-1][4])
 
     def _close(self, end: int) -> None:
         tag, start, first, junk, inside, named = self._open[-1]
@@ -103,22 +110,20 @@ class Page:
             self._drop_from(first)
             return
         if tag in CONTENT_TAGS and not named:
-            longest = max(longest, sum(len(text.split()) for text, _ in self.blocks[first:]))
+            longest = max(longest, self._words[-1] - self._words[first])
         self._longest[-1] = max(self._longest[-1], longest)
         if named:
             self._named.append((first, len(self.blocks), longest))
         elif tag not in INLINE and tag not in ("html", "body") and not inside \
                 and len(self.blocks) > first:
-            own = self.blocks[first:]
-            if sum(len(text.split()) for text, _ in own) < PROSE_WORDS and not any(
-                    content for _, content in own):
+            if self._words[-1] - self._words[first] < PROSE_WORDS and self._content[-1] == self._content[first]:
                 found = xxhash.xxh3_64_intdigest(self.html[start:end].strip()) - 2**63
                 self.hashes.add(found)
                 if found in self.templates:
                     self._drop_from(first)
 
     def _drop_from(self, first: int) -> None:
-        del self.blocks[first:]
+        del self.blocks[first:], self._words[first + 1:], self._content[first + 1:]
         while self._named and self._named[-1][1] > first:
             self._named.pop()
 
@@ -141,16 +146,16 @@ class Page:
     def _start(self, tag: str, rest: str, at: int) -> None:
         if tag not in INLINE:
             self._flush()
-            names = [entry[0] for entry in self._open]
             # A block ends an open paragraph, and a list item or cell ends the one before it.
             implied = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
                        "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}.get(tag, ("p",))
-            for depth in range(len(names) - 1, 0, -1):
-                if names[depth] in implied:
+            for depth in range(len(self._open) - 1, 0, -1):
+                name = self._open[depth][0]
+                if name in implied:
                     while len(self._open) > depth:
                         self._close(at)
                     break
-                if names[depth] not in INLINE and names[depth] != "p":
+                if name not in INLINE and name != "p":
                     break
         inside = self._open[-1][4]
         junk, named = _is_junk(tag, rest, inside), _has_junk_name(tag, rest)
@@ -182,7 +187,7 @@ class Page:
                 at = closing.end() if closing else len(html)
             elif tag in VOID:
                 if tag in INLINE:
-                    self._text.append(" ")
+                    self._text.append("" if tag == "wbr" else " ")
                 else:
                     self._flush()
             else:
@@ -202,9 +207,17 @@ def _subtrees(pages: pd.Series) -> pd.Series:
     return pd.Series([sorted(Page(html).hashes) for html in pages], dtype=object)
 
 
+def main_text(html: str | None, templates: frozenset[int]) -> str:
+    text = Page(html, templates).text()
+    if not text and templates:
+        whole = Page(html).text()
+        return whole if len(whole.split()) >= PROSE_WORDS else ""
+    return text
+
+
 @pandas_udf(StringType())
 def _main_text(pages: pd.Series, templates: pd.Series) -> pd.Series:
-    return pd.Series([Page(html, frozenset(() if known is None else known)).text()
+    return pd.Series([main_text(html, frozenset(() if known is None else known))
                       for html, known in zip(pages, templates)], dtype=object)
 
 
@@ -228,7 +241,7 @@ def page_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     subtrees = spark.read.parquet(f"{folder}/subtrees")
     # Written as tables, both results have a known size: Spark sends them to all
     # tasks if they are small and otherwise joins by key, splitting frequent keys.
-    subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(
+    subtrees.distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(
         F.col("pages") >= MIN_PAGES).drop("pages").write.parquet(f"{folder}/templates")
     subtrees.join(spark.read.parquet(f"{folder}/templates"), ["host", "subtree"]).groupBy("page").agg(
         F.collect_set("subtree").alias("templates")).write.parquet(f"{folder}/pages")
@@ -237,7 +250,10 @@ def page_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
                       name: str = "text") -> DataFrame:
-    """Add each page's main text, blocks separated by an empty line."""
+    """Add each page's main text as ``name``, blocks separated by an empty line.
+
+    A column called ``name`` is replaced.
+    """
     key, templates = spare_name(pages, "page_key"), spare_name(pages, "page_templates")
     known = page_templates(pages, url, html).select(
         F.col("page").alias(key), F.col("templates").alias(templates))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
 BITS = 11
@@ -11,11 +9,10 @@ SIZE = 2**BITS
 
 # ASCII letters count in lower case, other ASCII characters as blanks.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text and _LETTER.search(text))
+    return any(map(str.isalpha, text or ""))
 
 
 def _slots(data: np.ndarray) -> np.ndarray:
