@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.columns import read_table
+from retailflow.llm.columns import read_table, spare_name
 from retailflow.llm.domain_mixing import mix_languages
 from retailflow.llm.near_duplicates import keep_one_of_each
 from retailflow.llm.personal_data import redact_personal_data
@@ -37,8 +37,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    mixed = mix_languages(docs, name="mixing")
-    return mixed.where("mixing.copies > 0").select(*docs.columns, "mixing.rate", "mixing.copies")
+    docs = docs.drop("rate", "copies")  # of an earlier mixture
+    name = spare_name(docs, "mixing")
+    mixed = mix_languages(docs, name=name)
+    return mixed.where(F.col(name)["copies"] > 0).select(*docs.columns, f"{name}.rate", f"{name}.copies")
 
 
 STAGES = [
