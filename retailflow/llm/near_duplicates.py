@@ -439,7 +439,7 @@ class NearDuplicates:
             if step:
                 count = new.count()
                 found_first = found_first or count
-                if 100 * count <= found_first:
+                if 4 * count <= found_first:
                     orders = None
             step += 1
 
