@@ -11,16 +11,19 @@ the inverted lists of single shingles.  ``boundary`` picks the size up to which
 subsets cost less.  Sets near it do both, so that small and large ones meet.
 
 Lists of sets with a common signature are not expanded into pairs.  Each set is
-first compared with a few pivots of its lists, which join most of a group, then with
-other pivots until these find little more.  Then only sets outside their list's main
-component are compared with the others, so no link between different groups is missed
-and none inside a group is repeated.
+first compared with the centre of a list, which joins most of a group, then with all
+centres of lists that many are still outside of.  Then only sets outside the component of their list's centre are compared
+with the others, so no link between different groups is missed and none inside a group
+is repeated.
 Two sets have none of the shingles before their first shared one in common, so the
 place of a signature bounds the size of a partner that it can lead to.  The last
-comparison meets only partners within these bounds.
+comparison meets only partners within these bounds.  Where many sets of a list are
+outside, they look for partners with the shingles that the centre lacks: sets that have
+none of these in common share at most what they share with the centre, and that is
+enough only for small partners, which are compared by size as in other lists.
 
-Sets are compared through hashes of 64 bits for signatures and 32 bits for
-overlaps.  Equal sets form one class and count as one.  Null texts and texts
+Sets are compared through hashes of 64 bits; overlaps of sets of up to 2048 shingles
+through 32 bits, which such sets hardly ever share by chance.  Equal sets form one class and count as one.  Null texts and texts
 without words have an empty set and no links.  Repeated rows are linked to each
 other like any copies; null ids take part but never name a component unless
 there is no other.
@@ -34,10 +37,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from ..session import run_folder, ship_package
 from .columns import read_table, spare_name
@@ -48,9 +51,11 @@ PERCENT = 75
 FREQUENT = 2**18
 FREQUENT_FROM = 6
 SKETCH_BITS = 4096
-PIVOTS = 6
 FILTER_BITS = 2**24
 TOLD = 2**18
+CROWD = 32  # sets outside a list's centre from which shingles that it lacks cost less than comparisons
+PIECE = 256  # members of a list that one task compares
+LONG = 2**11
 SIZE_STEPS = 20  # steps of size by which sets are dealt out, for each factor e
 
 CHUNK_BYTES = 2**18
@@ -256,11 +261,37 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield lists(*rows)
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """A set's hashes, shortened to 32 bits if it has up to ``LONG`` shingles."""
+    return (tokens if len(tokens) > LONG else (tokens >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
+def _unpacked(*sets: bytes) -> list[np.ndarray]:
+    """The hashes of sets to be compared, in the longest form that all have."""
+    found = [np.frombuffer(s, np.uint64 if len(s) > 4 * LONG else np.uint32) for s in sets]
+    if len({tokens.dtype for tokens in found}) > 1:
+        found = [(t >> np.uint64(32)).astype(np.uint32) if t.dtype == np.uint64 else t for t in found]
+    return found
+
+
+@pandas_udf(StructType().add("shared", LongType()).add("rest", ArrayType(LongType())))
+def _beside(members: pd.Series, centres: pd.Series) -> pd.DataFrame:
+    """How many shingles a set shares with a centre, and 32 bits of each of its others."""
+    shared, rest = [], []
+    for member, centre in zip(members, centres):
+        tokens, others = _unpacked(member, centre)
+        known = np.isin(tokens, others)
+        shared.append(int(known.sum()))
+        left = tokens[~known]
+        rest.append(np.unique(left >> np.uint64(32) if left.dtype == np.uint64 else left).astype(np.int64))
+    return pd.DataFrame({"shared": shared, "rest": rest})
+
+
 @pandas_udf(BooleanType())
 def _linked(first: pd.Series, second: pd.Series) -> pd.Series:
     found = []
     for a, b in zip(first, second):
-        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+        a, b = _unpacked(a, b)
         both = np.sort(np.concatenate([a, b]), kind="stable")
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
         found.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
@@ -296,11 +327,35 @@ def _size_step(size: Column) -> Column:
     return F.floor(F.log(size) * SIZE_STEPS)
 
 
+def _largest_partner(shared: Column) -> Column:
+    """Size of the largest set linked to one of ``size``, if they share this many shingles."""
+    return F.floor(shared * (100 + PERCENT) / PERCENT) - F.col("size")
+
+
 def _with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Add what is known ``of`` both classes of a pair."""
     return pairs.join(known.toDF("a", "first"), "a").join(known.toDF("b", "second"), "b")
 
 
+def _centred(placed: DataFrame) -> DataFrame:
+    """Add each list's centre, the centre's component and how many members are outside it.
+
+    The set with the fewest rare shingles is close to most others of its list.  Lists
+    of one component are left out.
+    """
+    found = placed.groupBy("list", "component").agg(
+        F.count("*").alias("n"), F.min(F.struct(-F.col("reach"), "class")).alias("first")).groupBy("list").agg(
+        F.min_by(F.struct(F.col("first.class").alias("centre"), F.col("component").alias("main"), "n"),
+                 "first").alias("inner"), F.sum("n").alias("members")).select(
+        "list", "inner.centre", "inner.main", (F.col("members") - F.col("inner.n")).alias("outside"),
+        F.ceil(F.col("members") / PIECE).alias("pieces")).where("outside > 0")
+    return placed.join(found, "list")
+
+
+def _ordered(first: str, second: str) -> tuple[Column, Column]:
+    return F.greatest(first, second).alias("a"), F.least(first, second).alias("b")
+
+
 class NearDuplicates:
     """Groups of near-duplicate texts: ``documents`` has their classes, ``groups`` the components."""
 
@@ -315,7 +370,13 @@ class NearDuplicates:
         stored = self._stored(survey, "survey")
         self.documents = stored.where("token is null").select("id", "row", "class", "size")
         lists = self._lists(stored)
+        self._release()
         self.groups = connected_components(self._links(lists))
+        self._release()
+
+    def _release(self) -> None:
+        """Let Spark delete shuffle files of finished steps; it does so when their plans are collected."""
+        self.spark.sparkContext._jvm.System.gc()
 
     def _stored(self, rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{self.folder}/{name}")
@@ -373,42 +434,26 @@ class NearDuplicates:
                         told.add(name)
                         classes.append(name)
                         sketches.append(_sketch(tokens))
-                        values.append((tokens >> np.uint64(32)).astype(np.uint32).tobytes())
+                        values.append(_packed(tokens))
                 yield pa.RecordBatch.from_pydict({"class": pa.array(classes, pa.int64()),
                                                   "sketch": pa.array(sketches, pa.binary()),
                                                   "set": pa.array(values, pa.binary())})
 
         known = self._stored(self.texts.mapInArrow(sets, "class long, sketch binary, set binary").dropDuplicates(
-            ["class"]).withColumn("size", F.length("set") / 4), "sets")
-        links, tried = None, None
+            ["class"]).withColumn("size", F.length("set") / F.when(F.length("set") > 4 * LONG, 8).otherwise(4)), "sets")
+        self._release()
         component = lists.select("class", F.col("class").alias("component")).distinct()
-        # The set with the fewest rare shingles is close to most others of its list.  Then
-        # several others are pivots; whoever still stands apart is compared with all.
-        step, orders, found_first = 0, [F.struct(-F.col("reach"), "class")], None
-        while True:
-            placed = lists.join(component, "class")
-            if orders is not None:
-                pivots = placed.groupBy("list").agg(
-                    F.min("component").alias("low"), F.max("component").alias("high"),
-                    F.array(*[F.min_by(F.struct("class", "component"), order) for order in orders]).alias(
-                        "pivots")).where("low < high")
-                pairs = placed.join(pivots, "list").select(
-                    "class", "component", F.posexplode("pivots").alias("turn", "pivot")).where(
-                    "component != pivot.component").groupBy("class", "turn").agg(F.min("pivot.class").alias("other")).select(
-                    F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b"))
+        links, tried = None, None
+        for step in range(3):
+            placed = _centred(lists.join(component, "class"))
+            if step == 0:  # one centre for each set
+                pairs = placed.where("component != main").groupBy("class").agg(
+                    F.min("centre").alias("centre")).select(*_ordered("class", "centre"))
+            elif step == 1:  # all centres of crowded lists
+                pairs = placed.where((F.col("outside") > CROWD) & (F.col("component") != F.col("main"))).select(
+                    *_ordered("class", "centre"))
             else:
-                main = placed.groupBy("list", "component").count().groupBy("list").agg(
-                    F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-                members = placed.join(main, "list").join(known.select("class", "size"), "class").withColumn(
-                    "step", _size_step(F.col("size")))
-                outside = members.where("component != main").select(
-                    "list", F.col("class").alias("other"), F.col("component").alias("apart"),
-                    F.col("size").alias("other_size"), F.col("reach").alias("other_reach"),
-                    F.explode(F.sequence(_size_step(F.col("size") * PERCENT / 100),
-                                         _size_step(F.greatest("reach", F.col("size") * PERCENT / 100)))).alias("step"))
-                pairs = members.join(outside, ["list", "step"]).where(
-                    "component != apart and size <= other_reach and other_size <= reach").select(
-                    F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b"))
+                pairs = self._with_outsiders(placed, known)
             pairs = pairs.distinct()
             if tried is not None:
                 pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -425,23 +470,57 @@ class NearDuplicates:
             judged = _with_both(near, known.select("class", F.col("set").alias("of"))).select(
                 "a", "b", _linked("first", "second").alias("linked"))
             result = self._stored(judged, f"judged{step}")
-            met = result.select("a", "b")
+            met, new = result.select("a", "b"), result.where("linked").select("a", "b")
             tried = met if tried is None else tried.unionByName(met)
-            new = result.where("linked").select("a", "b")
             links = new if links is None else links.unionByName(new)
-            if orders is None:
-                return links
-            found = connected_components(links).withColumnRenamed("node", "class")
-            component = lists.select("class").distinct().join(found, "class", "left").select(
-                "class", F.coalesce("component", "class").alias("component")).checkpoint()
-            # New pivots as long as they find much; what they join needs no comparison with all.
-            orders = [F.xxhash64(F.lit(step * PIVOTS + i), "class") for i in range(PIVOTS)]
-            if step:
-                count = new.count()
-                found_first = found_first or count
-                if 4 * count <= found_first:
-                    orders = None
-            step += 1
+            if step < 2:
+                found = connected_components(links).withColumnRenamed("node", "class")
+                component = lists.select("class").distinct().join(found, "class", "left").select(
+                    "class", F.coalesce("component", "class").alias("component")).checkpoint()
+        return links
+
+    def _with_outsiders(self, placed: DataFrame, known: DataFrame) -> DataFrame:
+        """All pairs of different components that may be linked.
+
+        At least one of the two is outside the component of their list's centre.
+        """
+        members = self._stored(placed.join(known.select("class", "size"), "class"), "members")
+
+        crowded = members.where(F.col("outside") > CROWD).select("class", "centre", "component", "main", "size").distinct()
+        sets = known.select("class", "set")
+        beside = self._stored(crowded.join(sets, "class").join(sets.toDF("centre", "centre_set"), "centre").select(
+            "class", "centre", "component", "main", "size", _beside("set", "centre_set").alias("beside")).select(
+            "class", "centre", "component", "main", "size", "beside.*"), "beside")
+        # Rare ones first, so that the place of the first shared one bounds the partner's size.
+        rest = beside.select("centre", "class", "component", "main", "size", F.explode("rest").alias("token"))
+        often = rest.groupBy("centre", "token").agg(F.count("*").alias("often")).where("often > 1")
+        place = F.size("rest") - F.col("left")
+        rest = rest.join(often, ["centre", "token"]).withColumn("left", F.row_number().over(
+            Window.partitionBy("centre", "class").orderBy(F.desc("often"), "token")))
+        rest = self._stored(rest.join(beside.select("centre", "class", "rest"), ["centre", "class"]).withColumn(
+            "reach", _largest_partner(F.col("size") - place)).where(F.col("reach") * 100 >= F.col("size") * PERCENT).drop(
+            "rest", "left", "often"), "rest")
+        one, two = rest, rest.where("component != main").select(
+            "centre", "token", F.col("class").alias("other"), F.col("component").alias("apart"),
+            F.col("size").alias("other_size"), F.col("reach").alias("farthest"))
+        by_rest = one.join(two, ["centre", "token"]).where(
+            "component != apart and size <= farthest and other_size <= reach")
+
+        # Partners larger than this share a shingle that the centre lacks.
+        covered = beside.select("class", "centre", _largest_partner(F.col("shared")).alias("covered"))
+        least = F.col("size") * PERCENT / 100
+        outside = members.where("component != main").join(covered, ["class", "centre"], "left").withColumn(
+            "farthest", F.least("reach", "covered")).where(F.col("farthest") >= least).select(
+            "list", F.col("class").alias("other"), F.col("component").alias("apart"),
+            F.col("size").alias("other_size"), F.col("farthest"),
+            F.explode(F.sequence(_size_step(least), _size_step(F.col("farthest")))).alias("step"), "pieces").select(
+            "*", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")).drop("pieces")
+        by_size = members.select("list", "class", "component", "size", "reach", _size_step(F.col("size")).alias("step"),
+                                 F.pmod(F.xxhash64("class"), "pieces").alias("piece")).join(
+            outside, ["list", "step", "piece"]).where(
+            "component != apart and size <= farthest and other_size <= reach")
+        pair = _ordered("class", "other")
+        return by_rest.select(*pair).unionByName(by_size.select(*pair))
 
     def membership(self) -> DataFrame:
         """Each document's class, set size and group; alone, a class is its own group."""
