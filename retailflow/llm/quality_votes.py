@@ -1,13 +1,14 @@
 """Quality filtering by rules that vote, weighted by how reliable each rule turns out to be.
 
-Every rule looks at a few counts of a text and votes good, votes bad or
+Every rule looks at a few counts of a text and votes good, bad or very bad, or
 abstains.  No labels are needed: expectation-maximisation over the corpus's
 vote patterns estimates how often each rule is right, and a document is kept
-when its posterior probability of being good is high enough.  One odd count
-therefore doesn't reject a document that all other rules find good.
+when its posterior probability of being good is high enough.  A count that is
+somewhat odd therefore doesn't reject a document that the other rules find good;
+an extreme one, or several odd ones, can.
 
 The counts come from one pass over the whole texts.  Only the table of vote
-patterns (at most 3 to the power of the number of rules) reaches the driver.
+patterns (at most 4 to the power of the number of rules) reaches the driver.
 
 Null texts count as empty.  Empty texts and texts below the base limits are
 rejected.  Repeated rows each get the same verdict; other columns pass through.
@@ -35,7 +36,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-GOOD, ABSTAIN, BAD = 1, 0, -1
+GOOD, ABSTAIN, BAD, VERY_BAD = range(4)
 RULES = ("length", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals",
          "sentence_ends")
 
@@ -72,9 +73,9 @@ def repeated_lines(data: bytes) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
-def _vote(value: float, good: tuple[float, float], fair: tuple[float, float]) -> int:
-    """Good inside the first range, bad outside the second, else no vote."""
-    return GOOD if good[0] <= value <= good[1] else ABSTAIN if fair[0] <= value <= fair[1] else BAD
+def _vote(value: float, *ranges: tuple[float, float]) -> int:
+    """Good inside the first range, no vote inside the second, bad inside the third, else very bad."""
+    return next((vote for vote, (low, high) in enumerate(ranges) if low <= value <= high), VERY_BAD)
 
 
 def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
@@ -94,15 +95,15 @@ def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
     lower = len(data) - len(data.translate(None, UPPER.lower()))
     some = max(n, 1)
     votes = (
-        _vote(n, (50, float("inf")), (MIN_WORDS, float("inf"))),
-        _vote(chars / some, (2.5, 12), (2, 20)),
-        _vote(symbols / some, (0, 0.02), (0, 0.1)),
-        _vote(dup_lines / max(lines, 1), (0, 0.1), (0, 0.3)) if lines > 2 else ABSTAIN,
-        _vote(repeated / some, (0, 0.1), (0, 0.3)),
-        _vote(upper / (upper + lower), (0, 0.2), (0, 0.5)) if upper + lower >= 20 else ABSTAIN,
-        _vote(ends / some, (0.01, 0.3), (0, 0.5)),
+        _vote(n, (50, float("inf")), (MIN_WORDS, float("inf")), (5, float("inf"))),
+        _vote(chars / some, (2.5, 12), (2, 20), (1.5, 40)),
+        _vote(symbols / some, (0, 0.02), (0, 0.1), (0, 0.2)),
+        _vote(dup_lines / max(lines, 1), (0, 0.1), (0, 0.3), (0, 0.6)) if lines > 2 else ABSTAIN,
+        _vote(repeated / some, (0, 0.1), (0, 0.3), (0, 0.6)),
+        _vote(upper / (upper + lower), (0, 0.2), (0, 0.5), (0, 0.8)) if upper + lower >= 20 else ABSTAIN,
+        _vote(ends / some, (0.01, 0.3), (0, 0.5), (0, 0.8)),
     )
-    packed = sum((vote + 1) * 3**k for k, vote in enumerate(votes))
+    packed = sum(vote << 2 * k for k, vote in enumerate(votes))
     return n, chars, symbols, dup_lines, repeated, packed
 
 
@@ -122,58 +123,73 @@ measured = _measured.asNondeterministic()
 class VoteModel:
     """What expectation-maximisation found out about the rules.
 
-    ``accuracy``: by rule, the share of its bad votes that fall on bad texts.
-    ``posterior``: by packed votes, the probability that the text is good.
+    ``accuracy``: by rule, the share of its bad and very bad votes that fall on bad texts.
+    ``prior``: log odds that any text is good.
+    ``weights``: by rule and vote, what the vote adds to them.
     """
 
     accuracy: tuple[float, ...]
-    posterior: tuple[float, ...]
+    prior: float
+    weights: tuple[tuple[float, ...], ...]
 
     def probability(self, votes: Column) -> Column:
-        return F.element_at(F.lit(list(self.posterior)), (votes + 1).cast("int"))
+        """Probability that a text with these packed votes is good."""
+        odds = F.lit(self.prior)
+        for k, weights in enumerate(self.weights):
+            odds += F.element_at(F.lit(list(weights)), (F.shiftright(votes, 2 * k).bitwiseAND(3) + 1).cast("int"))
+        return 1 / (1 + F.exp(-odds))
+
+
+#: How often good and bad texts get each vote, before any text is seen.
+EXPECTED = np.array([[0.97, 0, 0.029, 0.001], [0.7, 0, 0.1, 0.2]])
 
 
 def estimate(patterns: list[tuple[int, int]], rounds: int = 50) -> VoteModel:
-    """Fit a mixture to (packed votes, documents) by expectation-maximisation.
+    """Fit good and bad texts to (packed votes, documents) by expectation-maximisation.
 
-    Texts go wrong in one way at a time: symbols, shouting or repetition seldom
-    meet.  So the mixture has one class of good texts and, for each rule, a
-    class of bad ones that starts at that rule's bad vote.  Abstentions carry no
-    evidence.  The good class keeps a small share of bad votes at most, which
-    fixes the meaning of the classes.
+    Abstentions carry no evidence.  ``EXPECTED`` counts like as many texts as a hundredth
+    of the corpus, at least 100, and good texts keep its small shares of bad votes at most
+    threefold, which fixes the meaning of the two classes.
     """
-    size = len(RULES)
-    every = np.arange(3**size)[:, None] // 3 ** np.arange(size) % 3 - 1
-    weights = np.zeros(len(every))
-    for code, count in patterns:
-        weights[code] += count
-    weights = weights / max(weights.sum(), 1)
-    is_bad, is_good = (every == BAD).astype(float), (every == GOOD).astype(float)
-    # By class and rule: how often a vote of the rule, if it votes, is a bad one.
-    bad = np.vstack([np.full(size, 0.01), np.full((size, size), 0.1) + 0.8 * np.eye(size)])
-    share = np.full(size + 1, 0.1 / size)
-    share[0] = 0.9
-    pseudo = 1e-3
+    codes, counts = np.array(patterns or [(0, 0)], np.int64).T
+    cast = (codes[:, None] >> 2 * np.arange(len(RULES)) & 3)[:, :, None] == np.arange(4)
+    cast[:, :, ABSTAIN] = False
+    total = counts.sum()
+    imagined = max(total / 100, 100)
+    expected = np.repeat(EXPECTED[:, None], len(RULES), 1)
+    chance, share = expected, np.array([0.9, 0.1])
     for _ in range(rounds):
-        score = np.log(share) + is_bad @ np.log(bad).T + is_good @ np.log(1 - bad).T
+        evidence = np.log(np.where(chance > 0, chance, 1))
+        score = np.log(share) + np.einsum("prv,crv->pc", cast, evidence)
         member = np.exp(score - score.max(1, keepdims=True))
         member /= member.sum(1, keepdims=True)
-        held = member * weights[:, None]
-        share = (held.sum(0) + pseudo) / (1 + pseudo * (size + 1))
-        voted_bad, voted_good = held.T @ is_bad, held.T @ is_good
-        bad = (voted_bad + pseudo * bad) / (voted_bad + voted_good + pseudo)
-        bad[0] = np.minimum(bad[0], 0.02)
-        bad = np.clip(bad, 1e-4, 1 - 1e-4)
-    good = member[:, 0]
-    fired = weights @ is_bad
-    accuracy = np.divide((weights * (1 - good)) @ is_bad, fired, np.ones(size), where=fired > 0)
-    return VoteModel(tuple(accuracy.tolist()), tuple(good.tolist()))
+        held = member * counts[:, None]
+        share = (held.sum(0) + imagined * np.array([0.9, 0.1])) / (total + imagined)
+        chance = np.einsum("pc,prv->crv", held, cast) + imagined * expected
+        chance /= chance.sum(2, keepdims=True)
+        odd = slice(BAD, None)
+        chance[0, :, odd] = np.minimum(chance[0, :, odd], 3 * expected[0, :, odd])
+        chance[0, :, GOOD] = 1 - chance[0, :, odd].sum(1)
+    evidence = np.log(np.where(chance > 0, chance, 1))
+    fired = counts @ cast[:, :, BAD:].any(2)
+    right = held[:, 1] @ cast[:, :, BAD:].any(2)
+    accuracy = np.divide(right, fired, np.ones(len(RULES)), where=fired > 0)
+    return VoteModel(tuple(accuracy.tolist()), float(np.log(share[0] / share[1])),
+                     tuple(map(tuple, (evidence[0] - evidence[1]).tolist())))
+
+
+def _failed(m: Column) -> Column:
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
 
 
 def fit_votes(docs: DataFrame, text: str = "text") -> VoteModel:
-    """Estimate the rules' reliabilities on all documents."""
+    """Estimate the rules' reliabilities on all documents within the base limits.
+
+    The others are rejected anyway, often by several rules at once that see the same
+    repetition; they would make each of these rules look surer than it is alone.
+    """
     ship_package(docs.sparkSession)
-    votes = docs.select(measured(F.col(text)).alias("m")).groupBy("m.votes").count()
+    votes = docs.select(measured(F.col(text)).alias("m")).where(~_failed(F.col("m"))).groupBy("m.votes").count()
     return estimate([tuple(row) for row in votes.collect()])
 
 
@@ -184,13 +200,11 @@ def judge(docs: DataFrame, text: str = "text", threshold: float = 0.5,
     raw = spare_name(docs, "measured")
     counts = docs.withColumn(raw, measured(F.col(text)))
     m = F.col(raw)
-    failed = (m["n_words"] < MIN_WORDS) | (
-        100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
     probability = model.probability(m["votes"])
     return counts.withColumn(name, F.struct(
-        *[m[c].alias(c) for c in COUNTS], failed.alias("base_failed"),
+        *[m[c].alias(c) for c in COUNTS], _failed(m).alias("base_failed"),
         probability.alias("probability"),
-        (~failed & (probability >= threshold)).alias("kept"))).drop(raw)
+        (~_failed(m) & (probability >= threshold)).alias("kept"))).drop(raw)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -46,6 +46,28 @@ def test_quality_votes(spark):
     assert quality_votes.keep_good(table(spark, [])).count() == 0
 
 
+def test_several_good_votes_outweigh_a_bad_one_but_not_an_extreme_one(spark):
+    good = [(100 + i, prose(i), "en", "x") for i in range(60)]
+    lines = [prose(70 + i, 10) for i in range(8)]
+    again = ["ka lo"] * 5
+    shouted = [line.upper() + " ##" for line in lines[:6]] + lines[6:]
+    odd = [(1, prose(80) + " #" * 15, "en", "x"), (2, prose(81).replace(" ", "# "), "en", "x"),
+           (3, "\n".join(lines + again), "en", "x"), (4, "\n".join(shouted + again), "en", "x")]
+    judged = keyed_rows(quality_votes.judge(table(spark, good + odd)), "doc_id", "quality.kept")
+    assert all(judged[g[0]] for g in good)
+    assert [judged[i] for i in (1, 2, 3, 4)] == [True, False, True, False]
+
+
+def test_counts_equal_plain_ones():
+    rng = random.Random(2)
+    for _ in range(500):
+        text = "".join(rng.choices(["a", "é ", " ", "\n", "#", "<", "\u00a0", "b c\n", "\t"], k=rng.randint(0, 40)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert quality_votes.measure(text)[:4] == (
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
+
+
 def test_repeated_window_words():
     rng = random.Random(1)
     for _ in range(300):
