@@ -1,11 +1,12 @@
 """Personal data in texts: certain patterns, and further spans by weak supervision.
 
 Emails, IP addresses, payment cards and international phone numbers have a form
-that can be checked, so they are always reported.  Other numbers and names may
-or may not be personal; a name can follow a title or a phrase such as "my name is",
-or start with a known given name.  For those, three labelers vote or abstain: a pattern
-labeler looks at the form, a gazetteer at known names and known harmless
-neighbours (units, ISBN, versions), and a context labeler at cue words before
+that can be checked, so they are always reported.  Other numbers, names and long runs of
+letters and digits may or may not be personal; a name can follow a title or a phrase such
+as "my name is", or start with a known given name, and a run can be a password or an access
+key.  For those, three labelers vote or abstain: a pattern labeler looks at the form (of a
+secret, how random it is), a gazetteer at known names, known beginnings of keys and known harmless
+neighbours (units, ISBN, versions, checksums), and a context labeler at cue words before
 the span.  Expectation-maximisation over all candidates of the corpus estimates
 how reliable the labelers are, and a logistic span classifier is trained on the
 resulting posteriors and the form of the spans.  It decides on each candidate.
@@ -31,7 +32,7 @@ from ..session import ship_package
 from .columns import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-MORE_KINDS = ("number", "name")
+MORE_KINDS = ("number", "name", "secret")
 KINDS = BASE_KINDS + MORE_KINDS
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -77,6 +78,16 @@ NOT_NAMES = frozenset(
     "All Colleague Colleagues Customer Customers Editor Friend Friends Guest Madam Member Members Reader "
     "Readers Sir Sirs Student Students Support Team The User Users".split())
 
+# Secrets: runs that may be random, beginnings of access keys, and words that stand before either kind of run.
+_RUN = re.compile(r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,512}(?![A-Za-z0-9_+/=-]|\.\w)")
+KEY_BEGINNINGS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ")
+SECRET_CUE = re.compile(
+    r"(token|secret|password|passwort|contraseña|mot de passe|passwd|pwd|credentials?|bearer|(api|access|private|auth)[ _-]?key)"
+    r"[\"']?( is| ist| es| est)?[ :=>\"'`]{1,6}\Z", re.I)
+PUBLIC_CUE = re.compile(
+    r"\b(sha-?[0-9]+|md5|checksum|digest|hash|commit|revision|etag|uuid|guid|isbn|doi|id)[\"']?[ :=>\"'`]{1,6}\Z", re.I)
+RANDOM_BITS = 3.0  # entropy of a run's characters from which it looks random
+
 YES, NO_VOTE, NO = 2, 1, 0
 
 
@@ -142,6 +153,23 @@ def _untitled_names(text: str) -> list[tuple[int, int, int]]:
     return names
 
 
+def _secrets(text: str) -> list[tuple[int, int, int]]:
+    """Runs that may be passwords or access keys: start, end, form and votes."""
+    found = []
+    for m in _RUN.finditer(text):
+        run, before = m[0], text[max(0, m.start() - 40):m.start()]
+        digits = sum(c in "0123456789" for c in run)
+        if digits == len(run) or not any(c.isalpha() for c in run):
+            continue
+        shares = np.unique(list(run), return_counts=True)[1] / len(run)
+        # Words with a number, as in "chapter-12-of-the-book", have few digits in few places.
+        random = -(shares * np.log2(shares)).sum() >= RANDOM_BITS and len(re.findall("[0-9]+", run)) > 2
+        known = YES if run.startswith(KEY_BEGINNINGS) else NO if PUBLIC_CUE.search(before) else NO_VOTE
+        cue = YES if SECRET_CUE.search(before) else NO
+        found.append((*m.span(), _pack(2, min(3, len(run) // 16 - 1), YES if random else NO, known, cue)))
+    return found
+
+
 def _pack(kind: int, form: int, *votes: int) -> int:
     return (kind * 8 + form) * 27 + votes[0] * 9 + votes[1] * 3 + votes[2]
 
@@ -188,6 +216,8 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple
             more.append((m.start(1), 5, m.end(1), _pack(1, len(words) - 1, form, known, cue)))
             titled.add(m.start(1))
     more += [(start, 5, end, code) for start, end, code in _untitled_names(text) if start not in titled]
+    more += [(start, 6, end, code) for start, end, code in _secrets(text)
+             if not any(s < end and start < e for s, _, e in base)]
     base.sort()
     return base, more
 
@@ -224,7 +254,7 @@ def train(counts: dict[int, int], rounds: int = 60) -> list[bool]:
                 right[k, j] = np.clip(
                     (w @ agree + first[j] * imagined) / (w @ voted + imagined), 0.55, 0.98)
     features = np.hstack([np.eye(len(MORE_KINDS))[kind], 0.3 * np.eye(8)[form],
-                          votes * (kind == 0)[:, None], votes * (kind == 1)[:, None]])
+                          *[votes * (kind == k)[:, None] for k in range(len(MORE_KINDS))]])
     w = (weight + 1e-2) / (weight + 1e-2).sum()
     theta = np.zeros(features.shape[1])
     for _ in range(5000):
@@ -302,11 +332,11 @@ def _count(spans: Column, kind: str) -> Column:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Counts, a digest of the certain spans, and all spans, for every document."""
+    """For every document the counts of all kinds, a digest of the certain spans, and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_personal_data(docs)
     spans = F.col("personal")
     return found.select(
         "doc_id", *[_count(spans, kind).alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(_joined(F.filter(spans, lambda s: s["certain"])), 256).alias("base_sha256"),
-        _joined(spans).alias("spans"))
+        _joined(spans).alias("spans"), *[_count(spans, kind).alias(f"n_{kind}") for kind in MORE_KINDS])

@@ -94,6 +94,25 @@ def test_base_spans_equal_plain_patterns():
         assert personal_data.find_spans(text)[0] == expected, text
 
 
+def test_secrets_are_found_and_checksums_are_not(spark):
+    # All keys and passwords here are made up for the test.
+    rng = random.Random(9)
+    run = lambda size, letters="0123456789abcdef": "".join(rng.choices(letters, k=size))
+    secret = [f'{prose(i, 9)} {cue}{run(32)}" {prose(i, 5)}' for i in range(10)
+              for cue in ('token = "', 'api_key: "', 'Das Passwort ist "', 'SECRET="')]
+    harmless = [f"{prose(i, 9)} {cue}{prose(i, 5)}" for i in range(10) for cue in (
+        f"sha256: {run(64)} ", f"commit {run(40)} ", "chapter-12-of-the-long-book ", f"{run(20, '123')} ")]
+    docs = table(spark, ODD + [(100 + i, t, "en", "x") for i, t in enumerate(secret + harmless)])
+    found = keyed_rows(personal_data.find_personal_data(docs), "doc_id", "personal")
+    for i, text in enumerate(secret):
+        start = text.index('"') + 1
+        assert ("secret", start, start + 32) in [tuple(s)[:3] for s in found[100 + i]]
+    assert not any(s.kind == "secret" for i in range(len(harmless)) for s in found[100 + len(secret) + i])
+    redacted = keyed_rows(personal_data.redact_personal_data(docs), "doc_id", "text")
+    assert redacted[100] == re.sub("[0-9a-f]{32}", "<SECRET>", secret[0])
+    assert personal_data.find_personal_data(table(spark, [])).count() == 0
+
+
 def test_personal_data_by_weak_supervision(spark):
     rows = [(10 + i, f"please call phone 555-010-{1000 + i} now", "en", "x") for i in range(20)]
     rows += [(50 + i, f"see ISBN 555-010-{1000 + i} and 2024-01-02 here", "en", "x") for i in range(20)]
