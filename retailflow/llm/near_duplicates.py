@@ -50,6 +50,7 @@ WORDS = 5
 PERCENT = 75
 FREQUENT = 2**18
 FREQUENT_FROM = 6
+HOT = 32
 SKETCH_BITS = 4096
 FILTER_BITS = 2**24
 TOLD = 2**18
@@ -193,17 +194,28 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray,
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's class and size, and shingles that several sets of the task have."""
+    """Each document's class and size, and shingles that several sets of the task have.
+
+    Those are seen at once in a batch.  Over all batches, counters that shingles share find
+    the ones in more than ``HOT`` sets, so the list of no other one is longer than that
+    times the number of tasks.
+    """
+    told: set[int | None] = {None}
+    counters, added = np.zeros(2**20, np.int64), 0
     for batch in batches:
-        classes, sizes, sets = [], [], {}
+        classes, sizes, sets = [], [], [np.zeros(0, np.uint64)]
         for tokens in shingle_sets(batch["text"]):
             classes.append(set_class(tokens) if len(tokens) else None)
             sizes.append(len(tokens))
-            sets[classes[-1]] = tokens
-        sets.pop(None, None)
-        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]),
-                                   return_counts=True)
-        often = counts > 2
+            if classes[-1] not in told:
+                told.add(classes[-1])
+                sets.append(tokens)
+        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        places = (values % np.uint64(len(counters))).astype(np.int64)
+        before = added / len(counters)  # what the others in a counter come to, on average
+        np.add.at(counters, places, counts)
+        added += int(counts.sum())
+        often = (counts > 2) | (counters[places] > HOT + 4 * before)
         yield pa.RecordBatch.from_pydict({
             "id": batch["id"], "row": batch["row"], "class": pa.array(classes, pa.int64()),
             "size": pa.array(sizes, pa.int64()), "token": pa.nulls(len(batch), pa.int64()),

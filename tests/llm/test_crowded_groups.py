@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,13 @@ def test_long_sets_share_nothing_by_chance():
     short = first[:near_duplicates.LONG]
     a, b = near_duplicates._unpacked(near_duplicates._packed(short), near_duplicates._packed(first))
     assert len(np.intersect1d(a, b)) == len(short)
+
+
+def test_a_shingle_that_each_batch_has_once_counts_as_frequent():
+    rng = random.Random(1)
+    line = "one line that many texts share"  # two shingles
+    batches = [pa.RecordBatch.from_pydict({"id": [0, 1], "row": [0, 1], "text": [
+        " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + end for end in ("", f" {line}")]}) for _ in range(200)]
+    told = [t for rows in near_duplicates._survey(iter(batches)) for t in rows["token"].to_pylist() if t is not None]
+    often = {t for t in told if told.count(t) > 100}
+    assert often == set(near_duplicates.shingles(line).view("int64").tolist())
