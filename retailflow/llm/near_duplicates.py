@@ -18,9 +18,11 @@ is repeated.
 Two sets have none of the shingles before their first shared one in common, so the
 place of a signature bounds the size of a partner that it can lead to.  The last
 comparison meets only partners within these bounds.  Where many sets of a list are
-outside, they look for partners with the shingles that the centre lacks: sets that have
-none of these in common share at most what they share with the centre, and that is
-enough only for small partners, which are compared by size as in other lists.
+outside and of similar sizes, they look for partners with the shingles that the centre
+lacks: sets that have none of these in common share at most what they share with the
+centre, and that is enough only for small partners, which are compared by size as in
+other lists.  Texts that merely have a passage or a few words in common form long lists
+too; comparing them by size costs less than all the shingles that they don't share.
 
 Sets are compared through hashes of 64 bits; overlaps of sets of up to 2048 shingles
 through 32 bits, which such sets hardly ever share by chance.  Equal sets form one class and count as one.  Null texts and texts
@@ -54,10 +56,12 @@ HOT = 32
 SKETCH_BITS = 4096
 FILTER_BITS = 2**24
 TOLD = 2**18
-CROWD = 32  # sets outside a list's centre from which shingles that it lacks cost less than comparisons
+CROWD = 32  # sets outside a list's centre from which shingles that it lacks may cost less than comparisons
+COMPARED = 8  # shingles that take as much room as a comparison
 PIECE = 256  # members of a list that one task compares
 LONG = 2**11
 SIZE_STEPS = 20  # steps of size by which sets are dealt out, for each factor e
+LINKED_STEPS = 6  # most steps between the sizes of linked sets
 
 CHUNK_BYTES = 2**18
 
@@ -339,6 +343,16 @@ def _size_step(size: Column) -> Column:
     return F.floor(F.log(size) * SIZE_STEPS)
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """Lists in which comparisons by size would take more room than the shingles of all members."""
+    around = Window.partitionBy("list").orderBy("step").rangeBetween(-LINKED_STEPS, LINKED_STEPS)
+    return members.where(F.col("outside") > CROWD).groupBy("list", _size_step(F.col("size")).alias("step")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("component") != F.col("main")).alias("apart"),
+        F.sum("size").alias("shingles")).withColumn("met", F.col("apart") * F.sum("n").over(around)).groupBy(
+        "list").agg(F.sum("met").alias("met"), F.sum("shingles").alias("shingles")).where(
+        F.col("met") * COMPARED > F.col("shingles")).select("list", F.lit(True).alias("crowded"))
+
+
 def _largest_partner(shared: Column) -> Column:
     """Size of the largest set linked to one of ``size``, if they share this many shingles."""
     return F.floor(shared * (100 + PERCENT) / PERCENT) - F.col("size")
@@ -497,8 +511,10 @@ class NearDuplicates:
         At least one of the two is outside the component of their list's centre.
         """
         members = self._stored(placed.join(known.select("class", "size"), "class"), "members")
+        lists = self._stored(_crowded(members), "crowded")
+        members = members.join(lists, "list", "left")
 
-        crowded = members.where(F.col("outside") > CROWD).select("class", "centre", "component", "main", "size").distinct()
+        crowded = members.where("crowded").select("class", "centre", "component", "main", "size").distinct()
         sets = known.select("class", "set")
         beside = self._stored(crowded.join(sets, "class").join(sets.toDF("centre", "centre_set"), "centre").select(
             "class", "centre", "component", "main", "size", _beside("set", "centre_set").alias("beside")).select(
@@ -518,10 +534,11 @@ class NearDuplicates:
         by_rest = one.join(two, ["centre", "token"]).where(
             "component != apart and size <= farthest and other_size <= reach")
 
-        # Partners larger than this share a shingle that the centre lacks.
-        covered = beside.select("class", "centre", _largest_partner(F.col("shared")).alias("covered"))
+        # In a crowded list, partners larger than this share a shingle that the centre lacks.
+        covered = beside.select("class", "centre", F.lit(True).alias("crowded"),
+                                _largest_partner(F.col("shared")).alias("covered"))
         least = F.col("size") * PERCENT / 100
-        outside = members.where("component != main").join(covered, ["class", "centre"], "left").withColumn(
+        outside = members.where("component != main").join(covered, ["class", "centre", "crowded"], "left").withColumn(
             "farthest", F.least("reach", "covered")).where(F.col("farthest") >= least).select(
             "list", F.col("class").alias("other"), F.col("component").alias("apart"),
             F.col("size").alias("other_size"), F.col("farthest"),

@@ -57,6 +57,21 @@ def test_groups_that_no_centre_joins(spark, seed, most):
     assert found == dict(enumerate(expected))
 
 
+def test_texts_with_a_passage_in_common_are_compared_by_size(spark):
+    """Their other shingles, nearly all they have, are not listed one by one."""
+    rng = random.Random(3)
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(100 + 10 * i)) + f" {passage}" for i in range(60)]
+    texts += [f"{texts[5]} end", f"{texts[50]} end"]
+    # Two texts in each task, so that no task sees that the passage is frequent.
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 31), "doc_id long, text string")
+    found = near_duplicates.NearDuplicates(docs)
+    assert spark.read.parquet(f"{found.folder}/members").where(F.col("outside") > near_duplicates.CROWD).count() > 0
+    assert spark.read.parquet(f"{found.folder}/beside").count() == 0
+    groups = found.membership().groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert sorted(r.ids for r in groups.where("size(ids) > 1").collect()) == [[5, 60], [50, 61]]
+
+
 def test_long_sets_share_nothing_by_chance():
     rng = np.random.default_rng(1)
     first, second = (np.unique(rng.integers(0, 2**64, 300_000, np.uint64)) for _ in range(2))
