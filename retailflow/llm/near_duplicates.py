@@ -34,7 +34,8 @@ there is no other.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,7 @@ PIECE = 256  # members of a list that one task compares
 LONG = 2**11
 SIZE_STEPS = 20  # steps of size by which sets are dealt out, for each factor e
 LINKED_STEPS = 6  # most steps between the sizes of linked sets
+PORTION = 2**28  # bytes of sets that may travel to their partners at once, or a quarter of all sets if that is more
 
 CHUNK_BYTES = 2**18
 
@@ -339,6 +341,11 @@ def _filter_of(classes: DataFrame) -> np.ndarray:
     return found
 
 
+def _has_bit(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    places = names % FILTER_BITS
+    return (bits[places >> 6] >> (places & 63) & 1).astype(bool)
+
+
 def _size_step(size: Column) -> Column:
     return F.floor(F.log(size) * SIZE_STEPS)
 
@@ -360,7 +367,8 @@ def _largest_partner(shared: Column) -> Column:
 
 def _with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Add what is known ``of`` both classes of a pair."""
-    return pairs.join(known.toDF("a", "first"), "a").join(known.toDF("b", "second"), "b")
+    a, b = pairs.columns
+    return pairs.join(known.toDF(a, "first"), a).join(known.toDF(b, "second"), b)
 
 
 def _centred(placed: DataFrame) -> DataFrame:
@@ -398,16 +406,50 @@ class NearDuplicates:
         lists = self._lists(stored)
         self._release()
         self.groups = connected_components(self._links(lists))
+        self._delete("sets", "sketches")
         self._release()
 
     def _release(self) -> None:
         """Let Spark delete shuffle files of finished steps; it does so when their plans are collected."""
         self.spark.sparkContext._jvm.System.gc()
 
+    def _delete(self, *names: str) -> None:
+        """Delete tables that this object stored and needs no more."""
+        for name in names:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
     def _stored(self, rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def _compared(self, pairs: DataFrame, known: DataFrame, width: float, compare: Callable[[DataFrame], DataFrame],
+                  name: str) -> DataFrame:
+        """Store what ``compare`` finds in pairs with all that is known of both.
+
+        Of each pair, ``width`` bytes travel.  Many pairs are compared in portions, with the
+        files of one deleted before the next, so that disk use doesn't grow with their number.
+        """
+        portions = max(1, math.ceil(pairs.count() * width / self.portion))
+        for k in range(portions):
+            part = pairs if portions == 1 else pairs.where(F.pmod(F.xxhash64(*pairs.columns), F.lit(portions)) == k)
+            compare(_with_both(part, known)).write.mode("append").parquet(f"{self.folder}/{name}")
+            self._release()
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def _compared_sets(self, pairs: DataFrame, compare: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+        """The same with whole sets; only those of the given pairs leave the place where they are stored."""
+        a, b = pairs.columns
+        bits = self.spark.sparkContext.broadcast(_filter_of(
+            pairs.select(F.col(a).alias("class")).unionByName(pairs.select(F.col(b).alias("class")))))
+
+        @pandas_udf(BooleanType())
+        def needed(names: pd.Series) -> pd.Series:
+            return pd.Series(_has_bit(bits.value, names.to_numpy()))
+
+        known = self.sets.where(needed("class")).select("class", F.col("set").alias("of")).dropDuplicates(["class"])
+        return self._compared(pairs, known, self.width, compare, name)
+
     def _lists(self, survey: DataFrame) -> DataFrame:
         seen = survey.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
         # The order of the shingles needs no complete list of frequent ones, only the same for all.
@@ -450,24 +492,27 @@ class NearDuplicates:
         needed = self.spark.sparkContext.broadcast(_filter_of(lists))
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits, told = needed.value, set()
+            told: set[int] = set()
             for batch in batches:
-                classes, values, sketches = [], [], []
+                classes, sizes, values, sketches = [], [], [], []
                 for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
-                    bit = name % FILTER_BITS
-                    if len(tokens) and int(bits[bit >> 6]) >> (bit & 63) & 1 and name not in told:
+                    if len(tokens) and name not in told and _has_bit(needed.value, np.array([name]))[0]:
                         told.add(name)
                         classes.append(name)
+                        sizes.append(len(tokens))
                         sketches.append(_sketch(tokens))
                         values.append(_packed(tokens))
-                yield pa.RecordBatch.from_pydict({"class": pa.array(classes, pa.int64()),
-                                                  "sketch": pa.array(sketches, pa.binary()),
-                                                  "set": pa.array(values, pa.binary())})
+                yield pa.RecordBatch.from_pydict({
+                    "class": pa.array(classes, pa.int64()), "size": pa.array(sizes, pa.int64()),
+                    "sketch": pa.array(sketches, pa.binary()), "set": pa.array(values, pa.binary())})
 
-        known = self._stored(self.texts.mapInArrow(sets, "class long, sketch binary, set binary").dropDuplicates(
-            ["class"]).withColumn("size", F.length("set") / F.when(F.length("set") > 4 * LONG, 8).otherwise(4)), "sets")
+        # Sets stay as each task found them.  Few of them are compared as a whole, and only those are shuffled.
+        self.sets = self._stored(self.texts.mapInArrow(sets, "class long, size long, sketch binary, set binary"), "sets")
+        known = self._stored(self.sets.select("class", "size", "sketch").dropDuplicates(["class"]), "sketches")
         self._release()
+        total = known.agg(F.sum(F.col("size") * F.when(F.col("size") > LONG, 8).otherwise(4))).first()[0] or 0
+        self.width, self.portion = total / max(1, known.count()), max(PORTION, total / 4)
         component = lists.select("class", F.col("class").alias("component")).distinct()
         links, tried = None, None
         for step in range(3):
@@ -479,7 +524,7 @@ class NearDuplicates:
                 pairs = placed.where((F.col("outside") > CROWD) & (F.col("component") != F.col("main"))).select(
                     *_ordered("class", "centre"))
             else:
-                pairs = self._with_outsiders(placed, known)
+                pairs = self._with_outsiders(placed, known.select("class", "size"))
             pairs = pairs.distinct()
             if tried is not None:
                 pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -487,15 +532,13 @@ class NearDuplicates:
             # from the files and need not shuffle the sets.
             pairs = self._stored(pairs, f"pairs{step}")
             # Sketches are small and rule out most pairs; only the others meet with whole sets.
-            sketched = _with_both(pairs, known.select("class", F.struct("size", "sketch").alias("of")))
             both = F.col("first.size") + F.col("second.size")
-            near = sketched.where(
-                (100 * F.least("first.size", "second.size") >= PERCENT * F.greatest("first.size", "second.size"))
-                & (_least_different("first.sketch", "second.sketch") * (100 + PERCENT) <= both * (100 - PERCENT)))
-            near = self._stored(near.select("a", "b"), f"near{step}")
-            judged = _with_both(near, known.select("class", F.col("set").alias("of"))).select(
-                "a", "b", _linked("first", "second").alias("linked"))
-            result = self._stored(judged, f"judged{step}")
+            close = ((100 * F.least("first.size", "second.size") >= PERCENT * F.greatest("first.size", "second.size"))
+                     & (_least_different("first.sketch", "second.sketch") * (100 + PERCENT) <= both * (100 - PERCENT)))
+            near = self._compared(pairs, known.select("class", F.struct("size", "sketch").alias("of")), SKETCH_BITS / 8,
+                                  lambda sketched: sketched.where(close).select("a", "b"), f"near{step}")
+            result = self._compared_sets(near, lambda whole: whole.select(
+                "a", "b", _linked("first", "second").alias("linked")), f"judged{step}")
             met, new = result.select("a", "b"), result.where("linked").select("a", "b")
             tried = met if tried is None else tried.unionByName(met)
             links = new if links is None else links.unionByName(new)
@@ -505,20 +548,19 @@ class NearDuplicates:
                     "class", F.coalesce("component", "class").alias("component")).checkpoint()
         return links
 
-    def _with_outsiders(self, placed: DataFrame, known: DataFrame) -> DataFrame:
+    def _with_outsiders(self, placed: DataFrame, sizes: DataFrame) -> DataFrame:
         """All pairs of different components that may be linked.
 
         At least one of the two is outside the component of their list's centre.
         """
-        members = self._stored(placed.join(known.select("class", "size"), "class"), "members")
+        members = self._stored(placed.join(sizes, "class"), "members")
         lists = self._stored(_crowded(members), "crowded")
         members = members.join(lists, "list", "left")
 
         crowded = members.where("crowded").select("class", "centre", "component", "main", "size").distinct()
-        sets = known.select("class", "set")
-        beside = self._stored(crowded.join(sets, "class").join(sets.toDF("centre", "centre_set"), "centre").select(
-            "class", "centre", "component", "main", "size", _beside("set", "centre_set").alias("beside")).select(
-            "class", "centre", "component", "main", "size", "beside.*"), "beside")
+        beside = self._compared_sets(crowded.select("class", "centre"), lambda whole: whole.select(
+            "class", "centre", _beside("first", "second").alias("beside")).select("class", "centre", "beside.*"), "shared")
+        beside = self._stored(crowded.join(beside, ["class", "centre"]), "beside")
         # Rare ones first, so that the place of the first shared one bounds the partner's size.
         rest = beside.select("centre", "class", "component", "main", "size", F.explode("rest").alias("token"))
         often = rest.groupBy("centre", "token").agg(F.count("*").alias("often")).where("often > 1")

@@ -1,5 +1,6 @@
 """Near duplicates in groups whose members are mostly not linked to the group's centre."""
 
+import os
 import random
 
 import numpy as np
@@ -72,6 +73,20 @@ def test_texts_with_a_passage_in_common_are_compared_by_size(spark):
     assert sorted(r.ids for r in groups.where("size(ids) > 1").collect()) == [[5, 60], [50, 61]]
 
 
+def test_portions_find_the_same_and_sets_leave_the_disk(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PORTION", 1)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(120)]
+    texts = [edited(words, rng.randint(0, 12), rng) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = near_duplicates.NearDuplicates(docs)
+    groups = found.membership()
+    names = groups.groupBy("group").agg(F.min("id").alias("name"))
+    assert {r.id: r.name for r in groups.join(names, "group").collect()} == dict(enumerate(smallest_reachable(texts)))
+    left = os.listdir(found.folder.removeprefix("file:"))
+    assert "lists" in left and "sets" not in left
+
+
 def test_long_sets_share_nothing_by_chance():
     rng = np.random.default_rng(1)
     first, second = (np.unique(rng.integers(0, 2**64, 300_000, np.uint64)) for _ in range(2))
