@@ -66,6 +66,8 @@ LINKED_STEPS = 6  # most steps between the sizes of linked sets
 PORTION = 2**28  # bytes of sets that may travel to their partners at once, or a quarter of all sets if that is more
 
 CHUNK_BYTES = 2**18
+ROWS = 2**10  # texts whose sets or signatures a task holds at once
+RANGES = 16  # parts of all hashes that are counted one after another
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**63, 2 * WORDS, dtype=np.uint64) | np.uint64(1)
@@ -199,6 +201,30 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray,
     return np.concatenate(found), reach(n, np.concatenate(places))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``ROWS`` at a time, so that what is made of them takes little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
+def _place(tokens: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (tokens % np.uint64(len(counters))).astype(np.int64)
+
+
+def _counted(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All shingles of sorted sets and how many sets have each, by ranges of hashes.
+
+    Sorting them all at once would take several times the memory of the sets.
+    """
+    cuts = np.arange(1, RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)
+    ends = [np.r_[0, np.searchsorted(tokens, cuts), len(tokens)] for tokens in sets]
+    for k in range(RANGES if sets else 0):
+        yield np.unique(np.concatenate([tokens[end[k]:end[k + 1]] for tokens, end in zip(sets, ends)]),
+                        return_counts=True)
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's class and size, and shingles that several sets of the task have.
 
@@ -209,27 +235,30 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     told: set[int | None] = {None}
     counters, added = np.zeros(2**20, np.int64), 0
     for batch in batches:
-        classes, sizes, sets = [], [], [np.zeros(0, np.uint64)]
+        classes, sizes, sets = [], [], []
+        before = added / len(counters)  # what the others in a counter come to, on average
         for tokens in shingle_sets(batch["text"]):
             classes.append(set_class(tokens) if len(tokens) else None)
             sizes.append(len(tokens))
             if classes[-1] not in told:
                 told.add(classes[-1])
                 sets.append(tokens)
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        places = (values % np.uint64(len(counters))).astype(np.int64)
-        before = added / len(counters)  # what the others in a counter come to, on average
-        np.add.at(counters, places, counts)
-        added += int(counts.sum())
-        often = (counts > 2) | (counters[places] > HOT + 4 * before)
+                np.add.at(counters, _place(tokens, counters), 1)
+                added += len(tokens)
+        found, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for values, counts in _counted(sets):
+            often = (counts > 2) | (counters[_place(values, counters)] > HOT + 4 * before)
+            found.append(values[often])
+            seen.append(counts[often])
+        tokens, counts = np.concatenate(found), np.concatenate(seen)
         yield pa.RecordBatch.from_pydict({
             "id": batch["id"], "row": batch["row"], "class": pa.array(classes, pa.int64()),
             "size": pa.array(sizes, pa.int64()), "token": pa.nulls(len(batch), pa.int64()),
             "seen": pa.nulls(len(batch), pa.int64())})
-        rest = pa.nulls(int(often.sum()), pa.int64())
+        rest = pa.nulls(len(tokens), pa.int64())
         yield pa.RecordBatch.from_pydict({
             "id": rest.cast(batch["id"].type), "row": rest, "class": rest, "size": rest,
-            "token": pa.array(values[often].view(np.int64)), "seen": pa.array(counts[often])})
+            "token": pa.array(tokens.view(np.int64)), "seen": pa.array(counts)})
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -466,7 +495,7 @@ class NearDuplicates:
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             frequent, rank, small = shared.value
             told: set[int] = set()  # copies in one task are told once
-            for batch in batches:
+            for batch in _pieces(batches):
                 found, classes, reaches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
@@ -493,7 +522,7 @@ class NearDuplicates:
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             told: set[int] = set()
-            for batch in batches:
+            for batch in _pieces(batches):
                 classes, sizes, values, sketches = [], [], [], []
                 for tokens in shingle_sets(batch["text"]):
                     name = set_class(tokens)
