@@ -54,7 +54,7 @@ PERCENT = 75
 FREQUENT = 2**18
 FREQUENT_FROM = 6
 HOT = 32
-SKETCH_BITS = 4096
+SKETCH_BITS = 4096  # at least
 FILTER_BITS = 2**24
 TOLD = 2**18
 CROWD = 32  # sets outside a list's centre from which shingles that it lacks may cost less than comparisons
@@ -346,17 +346,27 @@ def _linked(first: pd.Series, second: pd.Series) -> pd.Series:
 
 
 def _sketch(tokens: np.ndarray) -> bytes:
-    """A bitmap with the bit of every shingle."""
-    bits = np.zeros(SKETCH_BITS, bool)
-    bits[(tokens % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    """A bitmap with the bit of every shingle.
+
+    It has at least as many bits as the set has shingles: in a full one all long texts look alike.
+    """
+    bits = np.zeros(max(SKETCH_BITS, 1 << (len(tokens) - 1).bit_length()), bool)
+    bits[(tokens % np.uint64(len(bits))).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
 @pandas_udf(LongType())
 def _least_different(first: pd.Series, second: pd.Series) -> pd.Series:
-    """Shingles that only one of two sets has, at least: each differing bit stands for one."""
-    a, b = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, SKETCH_BITS // 64) for s in (first, second))
-    return pd.Series(np.bitwise_count(a ^ b).sum(1, dtype=np.int64))
+    """Shingles that only one of two sets has, at least: each differing bit stands for one.
+
+    The longer bitmap is folded to the length of the other, which gives the one that it would have had.
+    """
+    found = []
+    for pair in zip(first, second):
+        words = min(map(len, pair)) // 8
+        a, b = (np.bitwise_or.reduce(np.frombuffer(s, np.uint64).reshape(-1, words)) for s in pair)
+        found.append(int(np.bitwise_count(a ^ b).sum(dtype=np.int64)))
+    return pd.Series(found, dtype=np.int64)
 
 
 def _filter_of(classes: DataFrame) -> np.ndarray:
@@ -540,8 +550,9 @@ class NearDuplicates:
         self.sets = self._stored(self.texts.mapInArrow(sets, "class long, size long, sketch binary, set binary"), "sets")
         known = self._stored(self.sets.select("class", "size", "sketch").dropDuplicates(["class"]), "sketches")
         self._release()
-        total = known.agg(F.sum(F.col("size") * F.when(F.col("size") > LONG, 8).otherwise(4))).first()[0] or 0
-        self.width, self.portion = total / max(1, known.count()), max(PORTION, total / 4)
+        total, sketched, count = known.agg(F.sum(F.col("size") * F.when(F.col("size") > LONG, 8).otherwise(4)),
+                                           F.sum(F.length("sketch")), F.count("*")).first()
+        self.width, self.portion = (total or 0) / max(1, count), max(PORTION, (total or 0) / 4)
         component = lists.select("class", F.col("class").alias("component")).distinct()
         links, tried = None, None
         for step in range(3):
@@ -564,7 +575,8 @@ class NearDuplicates:
             both = F.col("first.size") + F.col("second.size")
             close = ((100 * F.least("first.size", "second.size") >= PERCENT * F.greatest("first.size", "second.size"))
                      & (_least_different("first.sketch", "second.sketch") * (100 + PERCENT) <= both * (100 - PERCENT)))
-            near = self._compared(pairs, known.select("class", F.struct("size", "sketch").alias("of")), SKETCH_BITS / 8,
+            near = self._compared(pairs, known.select("class", F.struct("size", "sketch").alias("of")),
+                                  (sketched or 0) / max(1, count),
                                   lambda sketched: sketched.where(close).select("a", "b"), f"near{step}")
             result = self._compared_sets(near, lambda whole: whole.select(
                 "a", "b", _linked("first", "second").alias("linked")), f"judged{step}")

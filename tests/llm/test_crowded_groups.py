@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,16 @@ def test_a_shingle_that_each_batch_has_once_counts_as_frequent():
     told = [t for rows in near_duplicates._survey(iter(batches)) for t in rows["token"].to_pylist() if t is not None]
     often = {t for t in told if told.count(t) > 100}
     assert often == set(near_duplicates.shingles(line).view("int64").tolist())
+
+
+def test_sketches_tell_long_texts_apart():
+    """Whole sets needn't travel to find that two long texts differ; sets that are linked always pass."""
+    rng = np.random.default_rng(2)
+    for size in (300, 3000, 9000, 20_000, 70_000):
+        first, second, more = (np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (size, size, size // 4))
+        near = np.union1d(first, more)
+        sketches = [near_duplicates._sketch(s) for s in (first, first, first)], [
+            near_duplicates._sketch(s) for s in (first, second, near)]
+        same, apart, least = near_duplicates._least_different.func(*map(pd.Series, sketches)).tolist()
+        allowed = 2 * size * (100 - near_duplicates.PERCENT) / (100 + near_duplicates.PERCENT)
+        assert same == 0 and apart > allowed and 0 < least <= len(more)
