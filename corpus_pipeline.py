@@ -17,7 +17,7 @@ from retailflow.llm.near_duplicates import keep_one_of_each
 from retailflow.llm.personal_data import redact_personal_data
 from retailflow.llm.quality_votes import keep_good
 from retailflow.llm.template_leaks import drop_leaks
-from retailflow.session import run_folder
+from retailflow.session import run_folder, small_batches
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,6 +57,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     folder = run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+        with small_batches(spark):
+            stage(spark, docs, root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

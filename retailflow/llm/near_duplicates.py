@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
-from ..session import run_folder, ship_package
+from ..session import run_folder, ship_package, small_batches
 from .columns import read_table, spare_name
 from .components import connected_components
 
@@ -440,11 +440,12 @@ class NearDuplicates:
         kind = dict(docs.dtypes)[key]
         survey = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias(
             "text")).mapInArrow(_survey, f"id {kind}, row long, class long, size long, token long, seen long")
-        stored = self._stored(survey, "survey")
-        self.documents = stored.where("token is null").select("id", "row", "class", "size")
-        lists = self._lists(stored)
-        self._release()
-        self.groups = connected_components(self._links(lists))
+        with small_batches(self.spark):
+            stored = self._stored(survey, "survey")
+            self.documents = stored.where("token is null").select("id", "row", "class", "size")
+            lists = self._lists(stored)
+            self._release()
+            self.groups = connected_components(self._links(lists))
         self._delete("sets", "sketches")
         self._release()
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from retailflow.llm import near_duplicates
+from retailflow.session import BATCH_BYTES, small_batches
 
 
 def made_up_batch(texts: int, words: int) -> pa.RecordBatch:
@@ -40,3 +41,24 @@ def test_shingles_are_counted_over_all_sets_of_a_batch():
     found = dict(zip(told["token"].to_numpy().view(np.uint64).tolist(), told["seen"].to_pylist()))
     assert found == dict(zip(values[counts > 2].tolist(), counts[counts > 2].tolist()))
     assert list(found.values()).count(1000) == 6
+
+
+def test_texts_reach_tasks_in_small_batches(spark, monkeypatch):
+    before, during, stored = spark.conf.get(BATCH_BYTES), set(), near_duplicates.NearDuplicates._stored
+
+    def noted(self, rows, name):
+        during.add(spark.conf.get(BATCH_BYTES))
+        return stored(self, rows, name)
+
+    monkeypatch.setattr(near_duplicates.NearDuplicates, "_stored", noted)
+    near_duplicates.NearDuplicates(spark.createDataFrame([(1, "a few words"), (2, "a few words")], "doc_id long, text string"))
+    assert during == {"4m"} and spark.conf.get(BATCH_BYTES) == before
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    texts = spark.range(0, 6000, 1, 1).selectExpr("repeat('word ', 600) as text")
+    with small_batches(spark):
+        found = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) > 6000 * 3000 and max(found) < 5 * 2**20
