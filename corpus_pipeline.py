@@ -57,7 +57,8 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     folder = run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
+        kept = stage(spark, docs, root)
         with small_batches(spark):
-            stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+            kept.write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

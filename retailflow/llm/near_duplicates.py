@@ -440,9 +440,9 @@ class NearDuplicates:
         kind = dict(docs.dtypes)[key]
         survey = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias(
             "text")).mapInArrow(_survey, f"id {kind}, row long, class long, size long, token long, seen long")
+        stored = self._stored(survey, "survey")  # finds frequent shingles within a batch, so it needs large ones
+        self.documents = stored.where("token is null").select("id", "row", "class", "size")
         with small_batches(self.spark):
-            stored = self._stored(survey, "survey")
-            self.documents = stored.where("token is null").select("id", "row", "class", "size")
             lists = self._lists(stored)
             self._release()
             self.groups = connected_components(self._links(lists))

@@ -44,15 +44,16 @@ def test_shingles_are_counted_over_all_sets_of_a_batch():
 
 
 def test_texts_reach_tasks_in_small_batches(spark, monkeypatch):
-    before, during, stored = spark.conf.get(BATCH_BYTES), set(), near_duplicates.NearDuplicates._stored
+    before, during, stored = spark.conf.get(BATCH_BYTES), {}, near_duplicates.NearDuplicates._stored
 
     def noted(self, rows, name):
-        during.add(spark.conf.get(BATCH_BYTES))
+        during[name] = spark.conf.get(BATCH_BYTES)
         return stored(self, rows, name)
 
     monkeypatch.setattr(near_duplicates.NearDuplicates, "_stored", noted)
     near_duplicates.NearDuplicates(spark.createDataFrame([(1, "a few words"), (2, "a few words")], "doc_id long, text string"))
-    assert during == {"4m"} and spark.conf.get(BATCH_BYTES) == before
+    assert during.pop("survey") == before  # it finds frequent shingles within a batch
+    assert set(during.values()) == {"4m"} and spark.conf.get(BATCH_BYTES) == before
 
     def sizes(batches):
         for batch in batches:
